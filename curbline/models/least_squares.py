@@ -4,7 +4,7 @@ A linear fit depends on its rows only through sums of products of their columns.
 those sums, per label and pair of labels instead of over one-hot vectors, and what is left is an
 equation with one unknown per label and number. Sums add up, so one scan also serves every month
 of a backtest and every penalty of a search. Rare zones that only occur together make the equation
-singular; it is solved by pseudo-inverse, which still gives a best fit.
+singular; of the equally good fits, the one with the smallest weights is then taken.
 """
 
 from collections.abc import Sequence
@@ -24,6 +24,8 @@ MAX_TERMS = 4096
 
 # Relative sizes below this are floating-point noise in the sums.
 _NOISE = 1e-11
+# Far above that noise, and far below the variance of any real direction in standardized inputs.
+_DAMPING = 1e-8
 
 
 @dataclass(frozen=True)
@@ -62,9 +64,9 @@ class Moments:
         scale = np.sqrt(np.diag(covariance)[inputs])
         correlation = covariance[np.ix_(inputs, inputs)] / np.outer(scale, scale)
         ridge = penalty + (inputs > target) * label_prior_rows / (rows * scale**2)
-        inverse = np.linalg.pinv(correlation + np.diag(ridge), rcond=_NOISE, hermitian=True)
+        with_target = covariance[inputs, target] / scale
         weights = np.zeros(len(means))
-        weights[inputs] = inverse @ (covariance[inputs, target] / scale) / scale
+        weights[inputs] = _shortest_solution(correlation + np.diag(ridge), with_target) / scale
         weights[0] = means[target] - weights @ means
 
         names = (INTERCEPT, *self.spec.numbers)
@@ -99,10 +101,14 @@ def measure_by(rows: DataFrame, spec: ModelSpec, part: Column) -> dict[object, M
     }
 
 
-def product_sums(values: Sequence[Column], weight: Column | None = None) -> list[Column]:
-    """Aggregates of all products of two values, in the order that ``symmetric`` expects."""
-    pairs = combinations_with_replacement(values, 2)
-    return [F.sum(a * b if weight is None else weight * a * b) for a, b in pairs]
+def pairwise_products(values: Sequence[str]) -> list[str]:
+    """SQL for all products of two of the values, in the order that ``symmetric`` expects."""
+    return [f"{left} * {right}" for left, right in combinations_with_replacement(values, 2)]
+
+
+def with_constant(columns: Sequence[str]) -> list[str]:
+    """SQL for the constant 1, followed by the columns as doubles."""
+    return ["1D", *[f"double(`{name}`)" for name in columns]]
 
 
 def symmetric(upper_triangle: Sequence[float], size: int) -> np.ndarray:
@@ -115,23 +121,30 @@ def symmetric(upper_triangle: Sequence[float], size: int) -> np.ndarray:
 def _sums_by_label(rows: DataFrame, spec: ModelSpec, part: Column) -> DataFrame:
     """Per part: all sums of products, each label's plain sums, and each pair of labels' count."""
     numeric = (*spec.numbers, spec.target)
-    values = [F.lit(1.0), *[F.col(name).cast("double") for name in numeric]]
-    sums = {f"_sum{i}": total for i, total in enumerate(product_sums(values))}
+    values = with_constant(numeric)
+    products = pairwise_products(values)
     cells = (
         rows.dropna(subset=[*numeric, *spec.categories])
         .groupBy(part.alias("_part"), *spec.categories)
-        .agg(*[total.alias(name) for name, total in sums.items()])
+        .agg(*[F.expr(f"sum({product}) AS _sum{i}") for i, product in enumerate(products)])
     )
     groupings = [["_part", *kept] for n in (0, 1, 2) for kept in combinations(spec.categories, n)]
+    totals = F.array(*[F.sum(f"_sum{i}") for i in range(len(products))])
     # The first value is 1, so the sums begin with the count and then the plain sums.
-    labels_kept = len(spec.categories) - F.bit_count(F.grouping_id())
-    needed = F.when(labels_kept == 0, len(sums)).when(labels_kept == 1, len(values)).otherwise(1)
+    labels = len(spec.categories) - F.bit_count(F.grouping_id())
+    needed = F.when(labels == 0, len(products)).when(labels == 1, len(values)).otherwise(1)
     return cells.groupingSets(groupings, "_part", *spec.categories).agg(
-        labels_kept.alias("_labels"),
-        F.slice(F.array(*[F.sum(name) for name in sums]), 1, needed).alias("_sums"),
+        labels.alias("_labels"), F.slice(totals, 1, needed).alias("_sums")
     )
 
 
+def _shortest_solution(matrix: np.ndarray, right_side: np.ndarray) -> np.ndarray:
+    """Solve a possibly singular system: damp it slightly, then take the damping's error out."""
+    damped = matrix + _DAMPING * np.eye(len(matrix))
+    first = np.linalg.solve(damped, right_side)
+    return first + np.linalg.solve(damped, _DAMPING * first)
+
+
 def _product_matrix(
     sums: pd.DataFrame, spec: ModelSpec, labels: Sequence[tuple[str, str]]
 ) -> np.ndarray:

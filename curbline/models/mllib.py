@@ -7,7 +7,8 @@ labels than ``least_squares`` solves for. It finds the same fit, in several scan
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from curbline.models.spec import ModelSpec
 
@@ -32,3 +33,16 @@ def fit_vector_model(train: DataFrame, spec: ModelSpec) -> PipelineModel:
         LinearRegression(labelCol=spec.target, maxIter=1000, tol=1e-10),
     ]
     return Pipeline(stages=stages).fit(train)
+
+
+def vector_columns() -> list[Column]:
+    """``features`` in plain types, as ``vector_size``, ``vector_indices`` and ``vector_values``."""
+    vector = F.unwrap_udt("features")
+    # A dense vector stores its values only.
+    size = F.coalesce(vector["size"], F.size(vector["values"]))
+    indices = F.coalesce(vector["indices"], F.sequence(F.lit(0), size - 1))
+    return [
+        size.alias("vector_size"),
+        indices.alias("vector_indices"),
+        vector["values"].alias("vector_values"),
+    ]

@@ -1,7 +1,6 @@
 """The models, each trained on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curbline.models import (
     boosted,
@@ -34,14 +33,13 @@ def tip_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tip_vector_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out fifth as ``pyspark.ml`` scores it: each row's sparse vector and predicted tip."""
+    """The held-out fifth as ``pyspark.ml`` scores it: each row's vector and predicted tip."""
     features = _features(spark, data_dir).drop(PICKUP_TIME)
     rows = materialize(splits.random_split(features), "split-features")
     is_train = F.col("split") == splits.TRAIN
     model = mllib.fit_vector_model(rows.where(is_train), tip_model.tip_spec(features))
-    vector = F.unwrap_udt("features")
-    parts = [vector[part].alias(f"vector_{part}") for part in ("size", "indices", "values")]
-    return model.transform(rows.where(~is_train)).select(*FEATURE_COLUMNS, *parts, "prediction")
+    scored = model.transform(rows.where(~is_train))
+    return scored.select(*FEATURE_COLUMNS, *mllib.vector_columns(), "prediction")
 
 
 def stable_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

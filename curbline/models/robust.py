@@ -8,12 +8,12 @@ import logging
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.models.least_squares import product_sums, symmetric
+from curbline.models.least_squares import pairwise_products, symmetric, with_constant
 from curbline.models.spec import ModelSpec
-from curbline.sources.tables import materialize, small_table
+from curbline.sources.tables import small_table, temporary_table
 
 log = logging.getLogger(__name__)
 
@@ -51,12 +51,11 @@ def fit_huber(
     Each step takes one scan. Steps grow bolder while they succeed, and the search ends when even
     a bold one promises less than ``tolerance`` of the loss. Without rows there is no result row.
     """
-    columns = [*spec.numbers, spec.target]
-    stored = materialize(rows.select(*columns).dropna(), "robust-fit-input")
     result = []
-    if not stored.isEmpty():
-        best = _minimize(stored, spec, threshold, tolerance, max_scans)
-        result.append((best.rows, best.loss, *best.weights.tolist()))
+    with temporary_table(rows.select(*spec.numbers, spec.target).dropna(), "robust-fit") as stored:
+        if not stored.isEmpty():
+            best = _minimize(stored, spec, threshold, tolerance, max_scans)
+            result.append((best.rows, best.loss, *best.weights.tolist()))
     fields = ["mean_loss", "intercept", *[f"w_{name}" for name in spec.numbers]]
     schema = ", ".join(["feature_rows bigint", *[f"{name} double" for name in fields]])
     return small_table(rows.sparkSession, result, schema)
@@ -82,20 +81,23 @@ def _minimize(
 
 
 def _probe(rows: DataFrame, spec: ModelSpec, threshold: float, weights: np.ndarray) -> _Probe:
-    inputs = [F.lit(1.0), *[F.col(name).cast("double") for name in spec.numbers]]
-    fitted = sum(value * weight for value, weight in zip(inputs, weights.tolist(), strict=True))
-    error, size = F.col("_error"), F.abs("_error")
-    is_near = size <= threshold
-    pull = threshold / F.greatest(size, F.lit(threshold))
-    loss = F.when(is_near, error * error / 2).otherwise(threshold * (size - threshold / 2))
+    inputs = with_constant(spec.numbers)
+    fitted = " + ".join(f"{value} * {weight}D" for value, weight in zip(inputs, weights.tolist()))
+    error = f"`{spec.target}` - ({fitted})"
+
+    def pulled_sums(terms: list[str]) -> Column:
+        return F.array(*[F.expr(f"sum(pull * {term})") for term in terms])
+
+    # A row's pull is 1 in the quadratic part, and beyond it caps the error at the threshold.
     sides = (
-        rows.withColumn("_error", F.col(spec.target) - fitted)
-        .groupBy(is_near.alias("is_near"))
+        rows.selectExpr("*", f"{error} AS error")
+        .selectExpr("*", f"{threshold}D / greatest(abs(error), {threshold}D) AS pull")
+        .groupBy(F.expr("pull = 1 AS is_near"))
         .agg(
-            F.count("*").alias("rows"),
-            F.sum(loss).alias("loss"),
-            F.array(*[F.sum(pull * error * value) for value in inputs]).alias("descent"),
-            F.array(*product_sums(inputs, pull)).alias("products"),
+            F.expr("count(*) AS rows"),
+            F.expr("sum(pull * (1 - pull / 2) * error * error) AS loss"),
+            pulled_sums([f"error * {value}" for value in inputs]).alias("descent"),
+            pulled_sums(pairwise_products(inputs)).alias("products"),
         )
         .collect()
     )

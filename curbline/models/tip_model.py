@@ -15,7 +15,7 @@ from curbline.models.metrics import r_squared, rmse
 from curbline.models.spec import ModelSpec
 from curbline.models.splits import TEST, TRAIN, random_split, with_known_tip
 from curbline.schemas import PICKUP_TIME
-from curbline.sources.tables import materialize, small_table, write_table
+from curbline.sources.tables import small_table, temporary_table, write_table
 from curbline.trips.features import FEATURE_COLUMNS, TIP
 
 log = logging.getLogger(__name__)
@@ -44,10 +44,10 @@ def train_and_evaluate(feature_table: DataFrame, folder: str) -> Evaluation:
 
     Writes the tables ``coefficients``, ``predictions`` and ``metrics`` under ``folder``.
     """
-    rows = materialize(random_split(with_known_tip(feature_table)), "split-features")
-    model = fit_tip_model(rows.where(F.col("split") == TRAIN))
-    model.save(rows.sparkSession, f"{folder}/coefficients")
-    predictions = write_table(model.predict(rows), f"{folder}/predictions")
+    with temporary_table(random_split(with_known_tip(feature_table)), "split-features") as rows:
+        model = fit_tip_model(rows.where(F.col("split") == TRAIN))
+        predictions = write_table(model.predict(rows), f"{folder}/predictions")
+    model.save(feature_table.sparkSession, f"{folder}/coefficients")
     metrics = write_table(held_out_metrics(predictions), f"{folder}/metrics")
     log.info("Tip model on the test rows: RMSE %(rmse)s, R2 %(r2)s.", metrics.first().asDict())
     return Evaluation(model, predictions, metrics)

@@ -2,8 +2,8 @@
 
 Rows are first reduced to a histogram, one row per group and distinct value. That shuffle is keyed
 by the value too, so a hot group spreads over the cluster. For money, whose distinct amounts are
-few however many trips there are, the histogram is all it takes. Ratios and speeds have about as
-many values as rows; ``condense`` shrinks their histograms without changing the wanted quantiles.
+few however many trips there are, ``histogram`` is all it takes. Ratios and speeds have about as
+many values as rows, and take ``condensed_histogram``.
 """
 
 from collections.abc import Sequence
@@ -13,10 +13,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbline.operators.joins import broadcast_if_small
+from curbline.sources.tables import materialize
+
 VALUE = "value"
 FREQUENCY = "frequency"
 
-_BANDS_PER_DOUBLING = 256
 # Lifts the logarithm of the smallest positive double, -1074, above zero.
 _EXPONENT_SHIFT = 1075
 
@@ -47,45 +49,65 @@ def quantile(fraction: float | Sequence[float]) -> Column:
     return F.percentile(VALUE, fraction, F.col(FREQUENCY))
 
 
-def condense(counts: DataFrame, keys: Sequence[str], fractions: Sequence[float]) -> DataFrame:
-    """Shrink a histogram to one with the same row counts and the same quantiles at ``fractions``.
+def condensed_histogram(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    fractions: Sequence[float],
+    bands_per_doubling: int = 256,
+) -> DataFrame:
+    """A small histogram with the rows' counts, their means and their quantiles at ``fractions``.
 
-    Values are sorted into bands that are 0.3% wide. The bands' totals tell which of them hold a
-    wanted rank. Those keep their values; each of the others becomes one row at its mean, so the
-    group's mean is kept as well.
+    A first scan counts the rows in narrow bands of the value, which tells the bands that hold a
+    wanted rank. A second scan counts the values in just those. Each stretch of bands between them
+    is stood in for by one row at its mean. Finer bands make the first shuffle larger and the
+    second smaller, so they suit few large groups.
     """
-    banded = counts.select(
-        F.struct(*keys).alias("_group"), _band(F.col(VALUE)).alias("_band"), VALUE, FREQUENCY
-    )
-    bands = banded.groupBy("_group", "_band").agg(
-        F.least(F.greatest(mean(), F.min(VALUE)), F.max(VALUE)).alias("_mean"),
-        row_count().alias("_rows"),
-        rows_where(F.col(VALUE).isNotNull()).alias("_ranked"),
-    )
-    bands = bands.withColumn("_wanted", _holds_any_rank(fractions))
-
-    # The band is matched as part of a struct, which is never null. On the bare column Spark would
-    # push a null filter into this branch alone, and compute the histogram a second time for it.
-    place = F.struct("_group", "_band").alias("_place")
-    wanted = bands.where("_wanted").select(place)
-    kept = banded.select(place, VALUE, FREQUENCY).join(wanted, "_place", "left_semi")
-    merged = bands.where(~F.col("_wanted")).select(
-        "_group.*", F.col("_mean").alias(VALUE), F.col("_rows").alias(FREQUENCY)
-    )
-    return kept.select("_place._group.*", VALUE, FREQUENCY).unionByName(merged)
+    values = rows.select(*keys, value.alias(VALUE))
+    banded = values.withColumn("band", _band(F.col(VALUE), bands_per_doubling))
+    stretches = materialize(_stretches(banded, keys, fractions), "quantile-bands")
 
+    # Packed into a struct, null keys match too.
+    place = F.struct(*keys, "band").alias("place")
+    wanted = broadcast_if_small(stretches.where(F.col("band").isNotNull()).select(place))
+    inside = banded.select("*", place).join(wanted, "place", "left_semi")
+    outside = stretches.where(F.col("band").isNull()).drop("band")
+    return histogram(inside, keys, F.col(VALUE)).unionByName(outside)
 
-def _band(value: Column) -> Column:
+
+def _band(value: Column, bands_per_doubling: int) -> Column:
     """A whole number that never falls as the value rises."""
-    magnitude = F.floor((F.log2(F.abs(value)) + _EXPONENT_SHIFT) * _BANDS_PER_DOUBLING)
+    magnitude = F.floor((F.log2(F.abs(value)) + _EXPONENT_SHIFT) * bands_per_doubling)
     return F.when(value > 0, magnitude).when(value < 0, -magnitude).when(value == 0, 0)
 
 
-def _holds_any_rank(fractions: Sequence[float]) -> Column:
-    """Whether a band holds one of the two ranks between which some quantile is interpolated."""
-    in_order = Window.partitionBy("_group").orderBy("_band")
+def _stretches(banded: DataFrame, keys: Sequence[str], fractions: Sequence[float]) -> DataFrame:
+    """A row per wanted band and, with a null band, per stretch of others and for null values."""
+    bands = banded.groupBy(*keys, "band").agg(
+        F.count("*").alias(FREQUENCY),
+        F.count(VALUE).alias("ranked"),
+        F.sum(VALUE).alias("total"),
+        F.min(VALUE).alias("least"),
+        F.max(VALUE).alias("most"),
+    )
+    in_order = Window.partitionBy(*keys).orderBy("band")
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    end = F.sum("_ranked").over(in_order)
-    start = end - F.col("_ranked")
-    positions = [(F.sum("_ranked").over(whole_group) - 1) * fraction for fraction in fractions]
-    return reduce(or_, [(start <= F.ceil(at)) & (end > F.floor(at)) for at in positions])
+    ranks = {
+        "end": F.sum("ranked").over(in_order),
+        "last_rank": F.sum("ranked").over(whole_group) - 1,
+    }
+    # A quantile is interpolated between the two ranks around its position.
+    start, end = F.col("end") - F.col("ranked"), F.col("end")
+    positions = [F.col("last_rank") * fraction for fraction in fractions]
+    wanted = reduce(or_, [(start <= F.ceil(at)) & (end > F.floor(at)) for at in positions])
+    # The mean is held within its stretch, which the error of a long sum could otherwise leave.
+    mean_value = F.try_divide(F.sum("total"), F.sum("ranked"))
+    stand_in = F.least(F.greatest(mean_value, F.min("least")), F.max("most"))
+    return (
+        bands.withColumns(ranks)
+        .withColumn("wanted", wanted)
+        .withColumn("stretch", F.when(F.col("ranked") > 0, F.count_if("wanted").over(in_order)))
+        .groupBy(*keys, "stretch", F.when(F.col("wanted"), F.col("band")).alias("band"))
+        .agg(stand_in.alias(VALUE), row_count().alias(FREQUENCY))
+        .drop("stretch")
+    )

@@ -28,11 +28,11 @@ def fold_preceding(
 ) -> DataFrame:
     """Add ``output``: the fold of ``value`` over all rows of smaller position; null for the first.
 
-    Positions must be distinct, non-null whole numbers. Each entry ``b`` of ``block_bits`` adds a
-    level whose blocks hold at most ``2**b`` rows. The blocks of the last level meet in one task,
-    so together the entries should cover all but some twenty bits of the positions' range.
+    Positions are non-null whole numbers that few rows share. Each entry ``b`` of ``block_bits``
+    adds a level whose blocks span ``2**b`` positions. The blocks of the last level meet in one
+    task, so together the entries should cover all but some twenty bits of the positions' range.
     """
-    before = Window.orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
     if not block_bits:
         return rows.withColumn(output, fold.aggregate(value).over(before))
 

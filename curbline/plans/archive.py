@@ -5,20 +5,23 @@ from pyspark.sql import functions as F
 
 from curbline.functions.clock import epoch_micros
 from curbline.operators.running import SUM, fold_preceding
-from curbline.schemas import PICKUP_TIME
+from curbline.schemas import DROPOFF_TIME, PICKUP_TIME
 from curbline.sources.tables import write_table
 
 # Microseconds in blocks of about 18 minutes, which makes some 30,000 blocks a year.
 _TIME_BLOCK_BITS = (30,)
+# The trips of one instant fetch their rank in up to this many separate groups.
+_SALTS = 256
 
 
 def with_pickup_rank(trips: DataFrame) -> DataFrame:
     """Add ``pickup_rank``: 1 plus the number of trips that were picked up strictly earlier."""
-    instants = trips.groupBy(PICKUP_TIME).count().withColumn("at", epoch_micros(F.col(PICKUP_TIME)))
-    ranks = fold_preceding(instants, "at", "count", SUM, "earlier", _TIME_BLOCK_BITS).select(
-        PICKUP_TIME, (F.coalesce("earlier", F.lit(0)) + 1).alias("pickup_rank")
-    )
-    return trips.join(ranks, PICKUP_TIME).select(*trips.columns, "pickup_rank")
+    salt = F.pmod(F.xxhash64(DROPOFF_TIME, "trip_distance", "total_amount"), F.lit(_SALTS))
+    keyed = trips.withColumns({"_at": epoch_micros(F.col(PICKUP_TIME)), "_salt": salt})
+    groups = keyed.groupBy("_at", "_salt").count()
+    earlier = fold_preceding(groups, "_at", "count", SUM, "_earlier", _TIME_BLOCK_BITS)
+    rank = F.coalesce("_earlier", F.lit(0)) + 1
+    return keyed.join(earlier, ["_at", "_salt"]).select(*trips.columns, rank.alias("pickup_rank"))
 
 
 def write_archive(clean: DataFrame, path: str) -> DataFrame:

@@ -5,6 +5,8 @@ table is therefore partitioned by pickup month and, below that, by delivery. A l
 its own partitions, and never reads or rewrites what other deliveries brought.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -32,19 +34,21 @@ def source_months(raw_trips: DataFrame) -> list[str]:
     return sorted(month for (month,) in raw_trips.select("source_month").distinct().collect())
 
 
-def load_delivery(
+def load_deliveries(
     table: PartitionedTable,
     raw_trips: DataFrame,
     zones: DataFrame,
-    source_month: str,
+    months: Iterable[str],
     rules: CleaningRules = DEFAULT_RULES,
 ) -> None:
-    """Replace what ``source_month`` brought earlier by its trips in ``raw_trips``.
+    """For each source month in turn, replace what it brought earlier by its trips in ``raw_trips``.
 
     A load that was stopped halfway is simply run again.
     """
-    delivery = partition_token(F.lit(source_month))
-    loaded_before = table.partitions_of(table.read().where(F.col("delivery") == delivery))
-    trips = enrich_trips(raw_trips.where(F.col("source_month") == source_month), zones, rules)
-    placement = {"pickup_month": month_name(month_start(PICKUP_TIME)), "delivery": delivery}
-    table.replace(trips.withColumns(placement), outdated=loaded_before)
+    enriched = enrich_trips(raw_trips, zones, rules)
+    trips = enriched.withColumn("pickup_month", month_name(month_start(PICKUP_TIME)))
+    for month in months:
+        delivery = partition_token(F.lit(month))
+        loaded_before = table.partitions_of(table.read().where(F.col("delivery") == delivery))
+        delivered = trips.where(F.col("source_month") == month).withColumn("delivery", delivery)
+        table.replace(delivered, outdated=loaded_before)

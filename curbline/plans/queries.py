@@ -21,8 +21,7 @@ def monthly_trip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     trips, zones = data.taxi_trips(), data.zones()
     table = monthly_loads.monthly_table(spark, work_folder(spark, "monthly-trips"))
     months = monthly_loads.source_months(trips)
-    for month in months + months[-1:]:
-        monthly_loads.load_delivery(table, trips, zones, month)
+    monthly_loads.load_deliveries(table, trips, zones, months + months[-1:])
     return (
         table.read()
         .groupBy("pickup_month", "source_month")

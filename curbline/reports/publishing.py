@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.reports import popularity, tips
-from curbline.sources.tables import write_table
+from curbline.sources.tables import cached, write_table
 
 _POPULARITY_KEYS = {
     "popular_pickup": ("pulocation",),
@@ -25,9 +25,10 @@ def publish_reports(enriched: DataFrame, folder: str) -> dict[str, DataFrame]:
     The trips are scanned twice, once for routes and once for tips. All seven reports are cut from
     those two small summaries.
     """
-    routes = popularity.count_trips(enriched, popularity.ROUTE).persist()
-    profiles = tips.stacked_tip_profiles(enriched).persist()
-    try:
+    with (
+        cached(popularity.count_trips(enriched, popularity.ROUTE)) as routes,
+        cached(tips.stacked_tip_profiles(enriched)) as profiles,
+    ):
         reports = {}
         for name, keys in _POPULARITY_KEYS.items():
             counts = routes.groupBy(*keys).agg(F.sum("trips").alias("trips"))
@@ -35,9 +36,6 @@ def publish_reports(enriched: DataFrame, folder: str) -> dict[str, DataFrame]:
         for name, dimension in _TIP_DIMENSIONS.items():
             reports[name] = tips.unstack(profiles, dimension)
         return {name: write_table(rows, f"{folder}/{name}") for name, rows in reports.items()}
-    finally:
-        routes.unpersist()
-        profiles.unpersist()
 
 
 def as_one_table(reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.operators import quantiles
-from curbline.operators.quantiles import FREQUENCY, VALUE
+from curbline.operators.quantiles import VALUE
 from curbline.schemas import CARD, PICKUP_TIME
 
 # Zones with fewer card trips than this are too thin to rank by their tips.
@@ -82,8 +82,8 @@ def stacked_tip_profiles(
     trips: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> DataFrame:
     """Profile card tips along several dimensions in one scan, keyed by name and group as text."""
-    counts = _stacked_histogram(trips, F.col("tip_amount"), dimensions)
-    return summarize_tips(counts, _STACKED_KEYS)
+    stacked = _stack(trips, F.col("tip_amount"), dimensions)
+    return summarize_tips(quantiles.histogram(stacked, _STACKED_KEYS, F.col(VALUE)), _STACKED_KEYS)
 
 
 def unstack(profiles: DataFrame, dimension: Dimension) -> DataFrame:
@@ -99,9 +99,9 @@ def tip_rates(trips: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) ->
     A trip has no rate if its tip is null or its bill is 0; ``rated_trips`` counts the others.
     """
     rate = F.try_divide("tip_amount", F.col("total_amount") - F.col("tip_amount"))
-    counts = _stacked_histogram(trips, rate, dimensions)
+    stacked = _stack(trips, rate, dimensions)
     profiles = (
-        quantiles.condense(counts, _STACKED_KEYS, [0.5])
+        quantiles.condensed_histogram(stacked, _STACKED_KEYS, F.col(VALUE), [0.5])
         .groupBy(*_STACKED_KEYS)
         .agg(
             quantiles.row_count().alias("trips"),
@@ -128,20 +128,10 @@ def approximate_tip_quantiles(
     return groups.select(*keys, "tip_count", *estimates)
 
 
-def _stacked_histogram(
-    trips: DataFrame, value: Column, dimensions: Sequence[Dimension]
-) -> DataFrame:
-    """One histogram per dimension. Keys keep their types until the trips have been counted."""
-    columns = [d.column for d in dimensions]
-    name = F.coalesce(*[F.when(F.grouping(d.column) == 0, d.name) for d in dimensions])
-    counts = (
-        card_trips(trips)
-        .withColumn(VALUE, value)
-        .groupingSets([[column, VALUE] for column in columns], *columns, VALUE)
-        .agg(name.alias("dimension"), F.count("*").alias(FREQUENCY))
-    )
-    group_key = F.coalesce(*[F.col(column).cast("string") for column in columns])
-    return counts.select("dimension", group_key.alias("group_key"), VALUE, FREQUENCY)
+def _stack(trips: DataFrame, value: Column, dimensions: Sequence[Dimension]) -> DataFrame:
+    """Each card trip's value once per dimension, with the trip's group in it as text."""
+    groups = [F.col(d.column).cast("string").alias(d.name) for d in dimensions]
+    return card_trips(trips).select(value.alias(VALUE), *groups).unpivot(VALUE, None, *_STACKED_KEYS)
 
 
 def _rank(profile: DataFrame, dimension: Dimension) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbline.functions.clock import iso_weekday, month_name, month_start
+from curbline.functions.clock import HOUR, iso_weekday, month_name, month_start
 from curbline.operators import quantiles
 from curbline.operators.quantiles import FREQUENCY, VALUE
 from curbline.reports.popularity import ROUTE
@@ -13,6 +13,9 @@ from curbline.trips.cleaning import DEFAULT_RULES, CleaningRules
 from curbline.trips.enrichment import attach_zone
 from curbline.trips.features import trip_duration
 
+# Routes are many, so their quantiles are sought in fairly coarse bands, each 4% wide.
+_ROUTE_BANDS = 16
+
 
 def flows_between_boroughs(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, revenue and mean card tip per pair of boroughs, per pickup borough and overall.
@@ -80,12 +83,11 @@ def daily_trend(clean: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
 def travel_times(trips: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of the duration, and median speed, of every route."""
     timed = trips.withColumn("seconds", trip_duration().cast("double")).where("seconds > 0")
-    timed = timed.withColumn("mph", F.col("trip_distance") * 3600 / F.col("seconds"))
+    timed = timed.withColumn("mph", F.col("trip_distance") * HOUR / F.col("seconds"))
     keys, fractions = [*ROUTE, "measure"], [0.5, 0.9]
-    measures = timed.unpivot(list(ROUTE), ["seconds", "mph"], "measure", "reading")
-    counts = quantiles.histogram(measures, keys, F.col("reading"))
+    measures = timed.unpivot(list(ROUTE), ["seconds", "mph"], "measure", VALUE)
     per_measure = (
-        quantiles.condense(counts, keys, fractions)
+        quantiles.condensed_histogram(measures, keys, F.col(VALUE), fractions, _ROUTE_BANDS)
         .groupBy(*keys)
         .agg(quantiles.row_count().alias("trips"), quantiles.quantile(fractions).alias("at"))
     )

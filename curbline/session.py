@@ -3,6 +3,7 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -15,8 +16,13 @@ _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this encoding has statistics that time filters can skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python line behind every column expression makes building plans much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Streams call back on threads of their own, which must not undo each other's scoped settings.
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; master, memory and parallelism are left to ``spark-submit``."""
@@ -38,12 +44,13 @@ def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
 @contextmanager
 def scoped_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one session setting for the length of a ``with`` block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

@@ -54,7 +54,7 @@ def _files_by_layout(spark: SparkSession, root: str, schema: StructType) -> dict
 
     # Nested functions travel by value, so the executors need not have this package installed.
     def layout_of(uri: str) -> str:
-        system, path = FileSystem.from_uri(uri)
+        system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
         columns = read_metadata(path, filesystem=system).schema
         types = {
             column.path: f"{column.physical_type} {column.logical_type}"

@@ -1,5 +1,9 @@
 """Small operations on any file system that Spark can reach. They never touch table rows."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -10,6 +14,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def same_place(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths are the same once both are spelt out in full."""
+    places = [_locate(spark, path) for path in (first, second)]
+    return len({system.makeQualified(location).toString() for system, location in places}) == 1
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file."""
     system, location = _locate(spark, path)
@@ -46,6 +62,18 @@ def release(spark: SparkSession, source: str, target: str, modified_ms: int) ->
         raise OSError(f"Could not move {source} to {target}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Make a new folder whose path begins with ``prefix``, and remove it after the block."""
+    path = f"{prefix}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,6 +1,7 @@
 """Parquet tables: whole ones, and ones that are maintained partition by partition."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from curbline.session import work_folder
+from curbline.session import scoped_setting, work_folder
 from curbline.sources import files
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def read_tree(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """Read one Parquet file, or all files at any depth under a folder, as one table."""
@@ -44,7 +47,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table that a job maintains; it is empty until the job first writes to it."""
     if not files.exists(spark, path):
         return small_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    # Spark would otherwise start a task for every single partition folder that it lists.
+    with scoped_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -52,6 +57,24 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, work_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that are only needed within a ``with`` block."""
+    spark = rows.sparkSession
+    with files.scratch_folder(spark, work_folder(spark, purpose)) as folder:
+        yield write_table(rows, folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors during a ``with`` block; lost ones are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
@@ -115,17 +138,29 @@ class PartitionedTable:
             write_table(no_rows, f"{self.path}/{name}")
 
     def register(self, name: str) -> None:
-        """Enter the table in the session's catalog, or bring its entry up to date."""
-        if not self.spark.catalog.tableExists(name):
-            location = self.path.replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(
-                f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet "
-                f"PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION '{location}'"
-            )
-        if not files.exists(self.spark, self.path):
-            self.append(self.read())
+        """Enter the table in the session's catalog, with all partitions that it has so far."""
+        files.make_folder(self.spark, self.path)
+        location = self.path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION '{location}'"
+        )
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+        registered = {row.col_name: row.data_type for row in details}.get("Location")
+        if not registered or not files.same_place(self.spark, registered, self.path):
+            raise ValueError(f"The catalog name {name} is taken by the table at {registered}.")
         self.spark.catalog.recoverPartitions(name)
 
+    def announce(self, name: str, partitions: Collection[str]) -> None:
+        """Tell the catalog that these partitions of the table registered as ``name`` changed."""
+        specs = [
+            "PARTITION ({}')".format(partition.replace("=", "='").replace("/", "', "))
+            for partition in partitions
+        ]
+        if specs:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(specs)}")
+        self.spark.catalog.refreshTable(name)
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gathers a small partition into one file and splits a hot one over many tasks.
         arranged = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)

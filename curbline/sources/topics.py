@@ -5,8 +5,7 @@ Both deliver rows of ``schemas.MESSAGE``, so no job needs to know which kind it
 
 import json
 import time
-import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -16,7 +15,10 @@ from pyspark.sql.streaming.listener import SourceProgress
 
 from curbline.schemas import MESSAGE
 from curbline.sources import files
-from curbline.sources.tables import materialize, read_tree, stream_tree, write_table
+from curbline.sources.tables import read_tree, stream_tree, temporary_table, write_table
+
+# From a reader's progress and the number of messages it has had, the number still waiting for it.
+BacklogMeter = Callable[[SourceProgress, int], int]
 
 
 class Topic(Protocol):
@@ -31,8 +33,8 @@ class Topic(Protocol):
         No reader gets a message before those of all lower slices are in the log.
         """
 
-    def backlog(self, progress: SourceProgress, consumed: int) -> int:
-        """How many messages still wait for a reader that has had ``consumed`` of them."""
+    def backlog_meter(self) -> BacklogMeter:
+        """A way to tell how far readers are behind the log as it stands now."""
 
 
 @dataclass(frozen=True)
@@ -58,20 +60,20 @@ class FolderTopic:
         # Streams take files by modification time, so the files are then released in log order.
         first_offset = self._next_offset()
         offset = F.monotonically_increasing_id() + first_offset
-        hidden = f"{self.path}/_publishing/{uuid.uuid4().hex}"
-        log = _in_log_order(messages).withColumn("msg_offset", offset)
-        write_table(log.select(*MESSAGE.names), hidden)
-
-        parts = [name for name in files.list_names(self.spark, hidden) if name.startswith("part-")]
-        parts.sort(key=lambda name: (int(name.split("-")[1]), name))
-        released_ms = 0
-        for number, part in enumerate(parts):
-            released_ms = max(released_ms + 1, time.time_ns() // 1_000_000)
-            target = f"{self.path}/{first_offset:020d}-{number:08d}.parquet"
-            files.release(self.spark, f"{hidden}/{part}", target, released_ms)
-
-    def backlog(self, progress: SourceProgress, consumed: int) -> int:
-        return max(self.read().count() - consumed, 0)
+        log = _in_log_order(messages).withColumn("msg_offset", offset).select(*MESSAGE.names)
+        with files.scratch_folder(self.spark, f"{self.path}/_publishing") as hidden:
+            write_table(log, hidden)
+            parts = [n for n in files.list_names(self.spark, hidden) if n.startswith("part-")]
+            parts.sort(key=lambda name: (int(name.split("-")[1]), name))
+            released_ms = 0
+            for number, part in enumerate(parts):
+                released_ms = max(released_ms + 1, time.time_ns() // 1_000_000)
+                target = f"{self.path}/{first_offset:020d}-{number:08d}-{part}"
+                files.release(self.spark, f"{hidden}/{part}", target, released_ms)
+
+    def backlog_meter(self) -> BacklogMeter:
+        length = self.read().count()
+        return lambda _, consumed: max(length - consumed, 0)
 
     def _next_offset(self) -> int:
         if not files.exists(self.spark, self.path):
@@ -103,17 +105,20 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> None:
         # Tasks of one job send side by side, so each slice needs a job of its own. The stored copy
         # is sorted by slice, which lets each of those jobs skip the other slices' row groups.
-        stored = materialize(_in_log_order(messages), "outgoing-messages")
-        records = stored.withColumnsRenamed({"msg_key": "key", "msg_value": "value"})
-        for (number,) in sorted(stored.select("slice").distinct().collect()):
-            writer = records.where(F.col("slice") == number).select("key", "value").write
-            writer = writer.format(self.connector).options(topic=self.name, **self._connection())
-            writer.mode("append").save()
-
-    def backlog(self, progress: SourceProgress, consumed: int) -> int:
-        newest = json.loads(progress.latestOffset)[self.name]
-        reached = json.loads(progress.endOffset)[self.name]
-        return max(sum(newest.values()) - sum(reached.values()), 0)
+        with temporary_table(_in_log_order(messages), "outgoing-messages") as stored:
+            records = stored.withColumnsRenamed({"msg_key": "key", "msg_value": "value"})
+            for (number,) in sorted(stored.select("slice").distinct().collect()):
+                writer = records.where(F.col("slice") == number).select("key", "value").write
+                writer = writer.options(topic=self.name, **self._connection())
+                writer.format(self.connector).mode("append").save()
+
+    def backlog_meter(self) -> BacklogMeter:
+        def offsets_behind(progress: SourceProgress, _: int) -> int:
+            offsets = json.loads(progress.json)
+            newest, reached = offsets["latestOffset"][self.name], offsets["endOffset"][self.name]
+            return max(sum(newest.values()) - sum(reached.values()), 0)
+
+        return offsets_behind
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}

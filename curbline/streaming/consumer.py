@@ -36,7 +36,8 @@ class Consumer:
 
     ``events`` is the latest version of every event, in the catalog as ``table_name``. ``counter``
     is the number of trips under way. Both are refreshed at ``refresh_interval``. ``board`` gets
-    the busiest pickup and dropoff zone of each window as soon as the window closes.
+    the busiest pickup and dropoff zone of each window as soon as the window closes. With ``echo``,
+    counter and board are shown on the console as well.
     """
 
     topic: Topic
@@ -45,6 +46,7 @@ class Consumer:
     table_name: str = "ride_events"
     refresh_interval: str = "1 minute"
     table_period_seconds: int = DAY
+    echo: bool = False
 
     def start(self, until_caught_up: bool = False) -> dict[str, LiveTable]:
         """Start all three streams, or none if one cannot start."""
@@ -52,7 +54,7 @@ class Consumer:
 
         def sink(name: str, interval: str) -> Sink:
             trigger = UNTIL_CAUGHT_UP if until_caught_up else every(interval)
-            return Sink(f"{self.folder}/{name}", trigger)
+            return Sink(f"{self.folder}/{name}", trigger, self.echo)
 
         with ExitStack() as on_failure:
             board = keep_window_winners(events, self.zones, sink("board", "0 seconds"))

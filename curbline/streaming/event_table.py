@@ -1,8 +1,9 @@
 """The event table: the latest version of every event, merged from the message stream."""
 
+import json
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -18,6 +19,7 @@ from curbline.schemas import EVENT
 from curbline.sources import files
 from curbline.sources.tables import (
     PartitionedTable,
+    cached,
     is_finished,
     partition_token,
     read_table,
@@ -64,42 +66,34 @@ class EventTable:
         """Each event with the key, time stamp and offset of the message that last set it."""
         return self._partitions.read().select(*_ROW.names)
 
-    def register(self) -> None:
-        """Make the table's current rows and partitions visible under its catalog name."""
+    def open(self) -> None:
+        """Prepare for writing: enter the catalog, and finish a merge that was cut short."""
         if self.name:
             self._partitions.register(self.name)
+        self._finish_pending_rewrite()
 
-    def changes(self, events: DataFrame) -> DataFrame:
-        """What merging the events would do, with one row per uuid among them.
+    def merge(
+        self, events: DataFrame, on_changes: Callable[[DataFrame], object] | None = None
+    ) -> None:
+        """Insert new uuids and replace older versions. Merging a batch again changes nothing.
 
-        ``change_type`` is ``insert`` for a new uuid, ``update`` if the event's content changes,
-        and ``resend`` otherwise.
+        ``on_changes`` is called first, with what the merge will do; see ``describe_changes``.
         """
-        pairs = _pair(_latest(events), self.read())
-        winner = F.when(_supersedes(), F.col("arrived")).otherwise(F.col("stored"))
-        change_type = (
-            F.when(F.col("stored").isNull(), "insert")
-            .when(_fields("winner", _CONTENT) == _fields("stored", _CONTENT), "resend")
-            .otherwise("update")
-        )
-        return pairs.withColumn("winner", winner).select(
-            "uuid",
-            change_type.alias("change_type"),
-            *[f"winner.{column}" for column in ("msg_offset", *_CONTENT)],
-            F.col("stored.msg_offset").alias("previous_offset"),
-            F.col("stored.location_id").alias("previous_location_id"),
-        )
-
-    def merge(self, events: DataFrame) -> None:
-        """Insert new uuids and replace older versions. Merging a batch again changes nothing."""
         self._finish_pending_rewrite()
-        stored = self._partitions.read()
-        if stored.isEmpty():
-            self._partitions.replace(self._place(_latest(events)))
-        else:
-            self._stage_rewrite(events, stored)
-            self._finish_pending_rewrite()
-        self.register()
+        table = self._partitions
+        stored = table.read()
+        with cached(_latest(events)) as arrived:
+            gaining = table.partitions_of(self._place(arrived))
+            # The semi join lets a small batch find its stored rows without shuffling the table.
+            uuids = broadcast_if_small(arrived.select("uuid"))
+            with cached(stored.join(uuids, "uuid", "left_semi")) as known:
+                if on_changes:
+                    on_changes(describe_changes(arrived, known))
+                if stored.isEmpty():
+                    self._replace(self._place(arrived), gaining)
+                else:
+                    self._stage_rewrite(arrived, known, stored)
+        self._finish_pending_rewrite()
 
     @property
     def _partitions(self) -> PartitionedTable:
@@ -114,44 +108,70 @@ class EventTable:
             }
         )
 
-    def _stage_rewrite(self, events: DataFrame, stored: DataFrame) -> None:
+    def _stage_rewrite(self, arrived: DataFrame, known: DataFrame, stored: DataFrame) -> None:
         """Save the new content of the partitions that change, and then their names.
 
         Replacing partitions is not atomic. With this copy, a replacement that was cut short can
         be done again without losing the older rows of a half-replaced partition.
         """
-        table = self._partitions
-        arrived = _latest(events).persist()
-        arrived.count()
-        pairs = _pair(arrived, stored).where(_supersedes()).persist()
-        try:
-            winners = self._place(pairs.select("arrived.*"))
-            losers = self._place(pairs.where(F.col("stored").isNotNull()).select("stored.*"))
-            changed = table.partitions_of(winners.unionByName(losers))
-            kept = stored.where(table.partition_name().isin(changed)).join(
-                broadcast_if_small(losers.select("uuid")), "uuid", "left_anti"
-            )
-            write_table(kept.unionByName(winners), f"{self.path}/_pending/rows")
-            files.write_note(self.spark, f"{self.path}/_pending/partitions", "\n".join(changed))
-        finally:
-            pairs.unpersist()
-            arrived.unpersist()
+        table, pairs = self._partitions, _pair(arrived, known)
+        moving = pairs.where(_supersedes()).select(F.inline(F.array("arrived", "stored")))
+        changed = sorted(table.partitions_of(self._place(moving.where("uuid IS NOT NULL"))))
+        if not changed:
+            return
+        bystanders = stored.join(broadcast_if_small(known.select("uuid")), "uuid", "left_anti")
+        merged = bystanders.unionByName(self._place(pairs.select("winner.*")))
+        rewritten = merged.where(table.partition_name().isin(changed))
+        write_table(rewritten, f"{self.path}/_pending/rows")
+        files.write_note(self.spark, f"{self.path}/_pending/partitions", json.dumps(changed))
 
     def _finish_pending_rewrite(self) -> None:
-        table, note = self._partitions, f"{self.path}/_pending/partitions"
-        changed = files.read_note(self.spark, note)
-        if changed:
-            rows = read_table(self.spark, f"{self.path}/_pending/rows", table.schema)
-            table.replace(rows, outdated=changed.splitlines())
+        note = f"{self.path}/_pending/partitions"
+        listing = files.read_note(self.spark, note) or ""
+        # Without its closing bracket the note was cut short itself, before anything was replaced.
+        if listing.endswith("]"):
+            changed = json.loads(listing)
+            rows = read_table(self.spark, f"{self.path}/_pending/rows", self._partitions.schema)
+            self._replace(rows, changed, outdated=changed)
             files.write_note(self.spark, note, "")
 
+    def _replace(
+        self, rows: DataFrame, partitions: Collection[str], outdated: Collection[str] = ()
+    ) -> None:
+        # The catalog hears first: a retry that finds its rows stored would have nothing to tell it.
+        if self.name:
+            self._partitions.announce(self.name, partitions)
+        self._partitions.replace(rows, outdated)
+        if self.name:
+            self.spark.catalog.refreshTable(self.name)
+
+
+def describe_changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each arrived uuid, the row that wins and the one that was stored before.
+
+    ``change_type`` is ``insert`` for a new uuid, ``update`` if the event's content changes, and
+    ``resend`` otherwise.
+    """
+    change_type = (
+        F.when(F.col("stored").isNull(), "insert")
+        .when(_fields("winner", _CONTENT) == _fields("stored", _CONTENT), "resend")
+        .otherwise("update")
+    )
+    return _pair(arrived, stored).select(
+        "uuid",
+        change_type.alias("change_type"),
+        *[f"winner.{column}" for column in ("msg_offset", *_CONTENT)],
+        F.col("stored.msg_offset").alias("previous_offset"),
+        F.col("stored.location_id").alias("previous_location_id"),
+    )
+
 
 def keep_event_table(
     events: DataFrame, sink: Sink, name: str | None = None, period_seconds: int = DAY
 ) -> LiveTable:
     """Merge each batch of events into the event table of the sink."""
     table = EventTable(events.sparkSession, sink.table, name, period_seconds)
-    table.register()
+    table.open()
     query = sink.for_each_batch(
         events.select(*_ROW.names), lambda batch, _: with_retries(lambda: table.merge(batch))
     )
@@ -166,27 +186,22 @@ def keep_change_feed(
     A run that works off one delivery passes its number; otherwise batches are numbered from 1.
     """
 
-    def numbered_changes(batch: DataFrame, batch_id: int) -> DataFrame:
+    def numbered(changes: DataFrame, batch_id: int) -> DataFrame:
         number = batch_id + 1 if delivery is None else delivery
-        return table.changes(batch).select(F.lit(number).alias("delivery"), "*")
+        return changes.select(F.lit(number).alias("delivery"), "*")
 
-    def record_and_merge(batch: DataFrame, batch_id: int) -> None:
-        # The changes are written first and only once: after the merge they could not be told.
-        if not is_finished(table.spark, sink.batch_folder(batch_id)):
-            write_table(numbered_changes(batch, batch_id), sink.batch_folder(batch_id))
-        table.merge(batch)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        def record(changes: DataFrame) -> None:
+            # A batch that is retried after its merge would look like nothing but resends.
+            if not is_finished(table.spark, sink.batch_folder(batch_id)):
+                write_table(numbered(changes, batch_id), sink.batch_folder(batch_id))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        arrived = _latest(batch).persist()
-        try:
-            arrived.count()
-            with_retries(lambda: record_and_merge(arrived, batch_id))
-        finally:
-            arrived.unpersist()
+        with_retries(lambda: table.merge(batch, record))
 
+    table.open()
     rows = events.select(*_ROW.names)
-    schema = numbered_changes(empty_batch(rows), 0).schema
-    return sink.live_table(rows, sink.for_each_batch(rows, process), schema)
+    no_changes = numbered(describe_changes(empty_batch(rows), empty_batch(rows)), 0)
+    return sink.live_table(sink.for_each_batch(rows, merge), no_changes)
 
 
 def with_retries(
@@ -209,12 +224,12 @@ def _latest(events: DataFrame) -> DataFrame:
 
 
 def _pair(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each arrived uuid with its two rows as the structs ``arrived`` and ``stored``."""
+    """Each arrived uuid with whole rows as the structs ``arrived``, ``stored`` and ``winner``."""
     row = F.struct(*_ROW.names)
-    # The semi join comes first so that the table is only scanned, not shuffled, for a small batch.
-    matches = stored.join(broadcast_if_small(arrived.select("uuid")), "uuid", "left_semi")
-    return arrived.select("uuid", row.alias("arrived")).join(
-        matches.select("uuid", row.alias("stored")), "uuid", "left"
+    return (
+        arrived.select("uuid", row.alias("arrived"))
+        .join(broadcast_if_small(stored.select("uuid", row.alias("stored"))), "uuid", "left")
+        .withColumn("winner", F.when(_supersedes(), F.col("arrived")).otherwise(F.col("stored")))
     )
 
 

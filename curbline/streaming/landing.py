@@ -11,7 +11,7 @@ from curbline.functions.clock import HOUR, period_number
 from curbline.functions.event_json import is_json_object
 from curbline.operators.joins import broadcast_if_small
 from curbline.schemas import EVENT
-from curbline.sources.tables import PartitionedTable
+from curbline.sources.tables import PartitionedTable, cached
 from curbline.streaming.sinks import LiveTable, Sink
 
 LANDED_COLUMNS = ("msg_offset", "msg_key", "broker_time", *EVENT.names)
@@ -52,14 +52,12 @@ def land_distinct_events(events: DataFrame, sink: Sink) -> LiveTable:
     event = F.struct(*_DISTINCT_EVENT.names).alias("event")
 
     def append_unseen(batch: DataFrame, _: int) -> None:
-        arrived = batch.distinct().select(event).persist()
-        try:
-            hours = table.partitions_of(arrived.select("event.*"))
-            stored = table.read().where(table.partition_name().isin(hours)).select(event)
-            seen = stored.join(broadcast_if_small(arrived), "event", "left_semi")
-            table.append(arrived.join(seen, "event", "left_anti").select("event.*"))
-        finally:
-            arrived.unpersist()
+        with cached(batch.distinct()) as arrived:
+            in_same_hours = table.partition_name().isin(table.partitions_of(arrived))
+            stored = table.read().where(in_same_hours).select(event)
+            candidates = arrived.select(event)
+            seen = stored.join(broadcast_if_small(candidates), "event", "left_semi")
+            table.append(candidates.join(seen, "event", "left_anti").select("event.*"))
 
     event_hour = F.coalesce(period_number("event_time", HOUR), F.lit(0)).alias("event_hour")
     named = events.where(F.col("uuid").isNotNull()).select(*EVENT.names, event_hour)

@@ -89,7 +89,7 @@ class HealthLog:
 
     def record(self, outputs: Mapping[str, LiveTable]) -> None:
         """Append the batches that have ended since the last call."""
-        rows = []
+        ended = []
         for name, output in outputs.items():
             for progress in output.query.recentProgress:
                 last_batch, consumed = self._recorded.get(name, (-1, 0))
@@ -97,30 +97,35 @@ class HealthLog:
                 if progress.batchId > last_batch and "addBatch" in progress.durationMs:
                     consumed += progress.numInputRows
                     self._recorded[name] = (progress.batchId, consumed)
-                    rows.append(self._describe(name, progress, consumed))
-        if rows:
-            new_rows = small_table(self._spark, rows, _HEALTH)
-            new_rows.coalesce(1).write.mode("append").parquet(self._path)
-
-    def _describe(self, name: str, progress: StreamingQueryProgress, consumed: int) -> tuple:
-        started_at = datetime.fromisoformat(progress.timestamp)
-        duration = progress.durationMs["triggerExecution"] / 1000
-        arrivals = progress.observedMetrics.get(_ARRIVALS)
-        delay = None
-        if arrivals and arrivals["newest_ms"] is not None:
-            delay = started_at.timestamp() + duration - arrivals["newest_ms"] / 1000
-        return (
-            name,
-            progress.batchId,
-            started_at,
-            duration,
-            progress.numInputRows,
-            self._topic.backlog(progress.sources[0], consumed),
-            delay,
-            sum(state.numRowsTotal for state in progress.stateOperators),
-            sum(state.memoryUsedBytes for state in progress.stateOperators),
-            _late_rows(progress),
-        )
+                    ended.append((name, progress, consumed))
+        if ended:
+            backlog = self._topic.backlog_meter()
+            rows = [
+                _health_row(name, progress, backlog(progress.sources[0], consumed))
+                for name, progress, consumed in ended
+            ]
+            small_table(self._spark, rows, _HEALTH).coalesce(1).write.parquet(self._path, "append")
+
+
+def _health_row(name: str, progress: StreamingQueryProgress, backlog: int) -> tuple:
+    started_at = datetime.fromisoformat(progress.timestamp)
+    duration = progress.durationMs["triggerExecution"] / 1000
+    arrivals = progress.observedMetrics.get(_ARRIVALS)
+    delay = None
+    if arrivals and arrivals["newest_ms"] is not None:
+        delay = started_at.timestamp() + duration - arrivals["newest_ms"] / 1000
+    return (
+        name,
+        progress.batchId,
+        started_at,
+        duration,
+        progress.numInputRows,
+        backlog,
+        delay,
+        sum(state.numRowsTotal for state in progress.stateOperators),
+        sum(state.memoryUsedBytes for state in progress.stateOperators),
+        _late_rows(progress),
+    )
 
 
 def _late_rows(progress: StreamingQueryProgress) -> int:

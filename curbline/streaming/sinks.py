@@ -1,10 +1,11 @@
 """Starting streams that write to Parquet tables and can resume after any stop."""
 
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field, replace
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -42,11 +43,13 @@ class Sink:
     """Where and how often a stream writes.
 
     ``folder`` holds the output in ``table`` and the saved progress in ``checkpoint``. Starting the
-    same stream on the same folder resumes it.
+    same stream on the same folder resumes it. With ``echo``, results that are written batch by
+    batch are also shown on the console.
     """
 
     folder: str
     trigger: Trigger = field(default_factory=lambda: UNTIL_CAUGHT_UP)
+    echo: bool = False
 
     @property
     def table(self) -> str:
@@ -63,19 +66,21 @@ class Sink:
 
     def append(self, stream: DataFrame) -> LiveTable:
         """Append each row of the stream to the table exactly once."""
-        writer = stream.writeStream.format("parquet").option("path", self.table)
-        return self.live_table(stream, self._start(stream, writer), stream.schema)
+        with _few_state_partitions(stream.sparkSession):
+            query = self._start(stream.writeStream.format("parquet").option("path", self.table))
+        return self.live_table(query, empty_batch(stream))
 
     def append_per_batch(
         self, stream: DataFrame, finish: Callable[[DataFrame, int], DataFrame]
     ) -> LiveTable:
-        """Append what ``finish`` makes of each batch and its id. A retry overwrites its own rows."""
+        """Append what ``finish`` makes of each batch and its id; a retry replaces its own rows."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            write_table(finish(batch, batch_id), self.batch_folder(batch_id))
+            self._publish(finish(batch, batch_id), self.batch_folder(batch_id))
 
-        query = self.for_each_batch(stream, write)
-        return self.live_table(stream, query, finish(empty_batch(stream), 0).schema)
+        with _few_state_partitions(stream.sparkSession):
+            query = self.for_each_batch(stream, write)
+        return self.live_table(query, finish(empty_batch(stream), 0))
 
     def keep_current(
         self, aggregate: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -83,31 +88,44 @@ class Sink:
         """After each batch, replace the table by what ``finish`` makes of the whole aggregate."""
 
         def write(current: DataFrame, _: int) -> None:
-            write_table(finish(current), self.table)
+            self._publish(finish(current), self.table)
 
-        query = self.for_each_batch(aggregate, write, "complete")
-        return self.live_table(aggregate, query, finish(empty_batch(aggregate)).schema)
+        with _few_state_partitions(aggregate.sparkSession):
+            query = self.for_each_batch(aggregate, write, "complete")
+        return self.live_table(query, finish(empty_batch(aggregate)))
 
     def for_each_batch(
         self, stream: DataFrame, action: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Call ``action`` with each batch and its id. After a failure it gets the batch again."""
-        return self._start(stream, stream.writeStream.outputMode(mode).foreachBatch(action))
+        return self._start(stream.writeStream.outputMode(mode).foreachBatch(action))
 
-    def live_table(self, stream: DataFrame, query: StreamingQuery, schema: StructType) -> LiveTable:
-        """Pair a started query with this sink's table."""
-        return LiveTable(query, lambda: read_table(stream.sparkSession, self.table, schema))
+    def live_table(self, query: StreamingQuery, example: DataFrame) -> LiveTable:
+        """Pair a started query with this sink's table, which has the columns of ``example``."""
+        spark, schema = example.sparkSession, example.schema
+        return LiveTable(query, lambda: read_table(spark, self.table, schema))
 
-    def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
-        # Every state partition writes files in every batch, and adaptive execution cannot merge
-        # them. The states here are small, so more partitions than cores would only add delay.
-        spark, key = stream.sparkSession, "spark.sql.shuffle.partitions"
-        cores = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with scoped_setting(spark, key, str(min(int(spark.conf.get(key)), cores))):
-            return writer.trigger(**self.trigger).start()
+        return writer.trigger(**self.trigger).start()
+
+    def _publish(self, rows: DataFrame, path: str) -> None:
+        written = write_table(rows, path)
+        if self.echo:
+            written.show(truncate=False)
 
 
 def empty_batch(stream: DataFrame) -> DataFrame:
     """A table without rows that has the stream's columns."""
     return small_table(stream.sparkSession, [], stream.schema)
+
+
+def _few_state_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give a stream that starts within the block no more state partitions than there are cores.
+
+    Every state partition writes files in every batch, and adaptive execution cannot merge them.
+    The states in this package are small, so more partitions would only add delay.
+    """
+    key = "spark.sql.shuffle.partitions"
+    cores = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+    return scoped_setting(spark, key, str(min(int(spark.conf.get(key)), cores)))

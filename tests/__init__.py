@@ -1,0 +1,4 @@
+import os
+
+# The dense fits that models are compared with are small, and threads would only fight Spark's.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's."""
+"""Helpers for comparing Spark results with expected rows and with DuckDB's results."""
 
 from pathlib import Path
 
@@ -20,6 +20,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns of a small result as tuples, sorted with nulls first."""
+    records = (table.select(*columns) if columns else table).toArrow().to_pylist()
+    rows = [tuple(record.values()) for record in records]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
     """Assert equal columns, types and rows in any order; doubles may differ in the last digits."""
     left = _plain(actual.toArrow())
