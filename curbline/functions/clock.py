@@ -14,6 +14,8 @@ MINUTE = 60
 HOUR = 3600
 DAY = 86400
 
+_EPOCH = date(1970, 1, 1)
+
 
 def parse_day(day: date | str) -> date:
     """Accept a date, or year-month-day text with or without padding, such as ``2024-9-03``."""
@@ -33,7 +35,7 @@ def within_days(wall_time: str, first: date, last: date) -> Column:
 
 def epoch_micros(wall_time: Column) -> Column:
     """Microseconds from the start of 1970 to a wall-clock time."""
-    elapsed = wall_time - midnight(date(1970, 1, 1))
+    elapsed = wall_time - midnight(_EPOCH)
     return F.call_function("div", elapsed, F.expr("INTERVAL '0.000001' SECOND"))
 
 
@@ -42,14 +44,22 @@ def as_instant(wall_time: Column) -> Column:
     return F.timestamp_micros(epoch_micros(wall_time))
 
 
+def epoch_seconds(wall_time: str) -> Column:
+    """Seconds from the start of 1970 to a wall-clock time that is cut to a whole second."""
+    # unix_timestamp is much the cheaper of the two, but it rounds earlier times up.
+    time = F.col(wall_time)
+    rounded_down = F.unix_seconds(as_instant(time))
+    return F.when(time < midnight(_EPOCH), rounded_down).otherwise(F.unix_timestamp(time))
+
+
 def seconds_between(start: str, end: str) -> Column:
     """Wall-clock seconds from ``start`` to ``end``, each first cut to a whole second."""
-    return F.unix_timestamp(end) - F.unix_timestamp(start)
+    return epoch_seconds(end) - epoch_seconds(start)
 
 
 def seconds_since_midnight(wall_time: str) -> Column:
     """Whole seconds from the start of the day to a wall-clock time."""
-    return F.pmod(F.unix_timestamp(wall_time), F.lit(DAY)).cast("int")
+    return F.pmod(epoch_seconds(wall_time), F.lit(DAY)).cast("int")
 
 
 def iso_weekday(wall_time: str) -> Column:

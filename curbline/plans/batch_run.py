@@ -4,7 +4,6 @@ import hashlib
 import json
 import logging
 from dataclasses import asdict, dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,12 +61,12 @@ class BatchRun:
 
     def write_enriched(self) -> DataFrame:
         """Write the clean trips with their zone labels, and return them as read back."""
-        enriched = enrich_trips(self._raw_trips, self._zones, self.rules)
+        enriched = enrich_trips(self._raw_trips(), self._zones(), self.rules)
         return write_table(enriched, self._path("enriched"))
 
     def write_features(self) -> DataFrame:
         """Write the tip model's feature table, and return it as read back."""
-        features = tip_features(self._raw_trips, self._zones, self.rules)
+        features = tip_features(self._raw_trips(), self._zones(), self.rules)
         return write_table(features, self._path("features"))
 
     def write_reports(self) -> None:
@@ -93,16 +92,14 @@ class BatchRun:
             reports,
             self.stored("model/predictions"),
         )
-        counts = _count("raw", self._raw_trips)
+        counts = _count("raw", self._raw_trips())
         for stage, rows in zip(STAGES, outputs, strict=True):
             counts = counts.unionByName(_count(stage, rows))
         return counts
 
-    @cached_property
     def _raw_trips(self) -> DataFrame:
         return read_tree(self.spark, self.trips_root, TAXI_TRIP)
 
-    @cached_property
     def _zones(self) -> DataFrame:
         return read_zone_csv(self.spark, self.zones_csv)
 

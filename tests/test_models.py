@@ -222,8 +222,8 @@ def test_robust_fit_reaches_the_least_huber_loss(spark, data_dir):
 
     best = np.zeros(6)
     for _ in range(300):
-        weighted = inputs.T / np.maximum(np.abs(tips - inputs @ best), 1)
-        best = np.linalg.solve(weighted @ inputs, weighted @ tips)
+        pull = np.maximum(np.abs(tips - inputs @ best), 1) ** -0.5
+        best = np.linalg.lstsq(inputs * pull[:, None], tips * pull)[0]
     ((count, mean_loss, *weights),) = rows_of(queries.tip_robust_regression(spark, data_dir))
     assert (count, mean_loss) == pytest.approx((len(rows), loss(weights)))
     assert mean_loss <= loss(best) * 1.0001
