@@ -24,6 +24,7 @@ from curbline.sources.topics import FolderTopic, KafkaTopic, Topic
 from curbline.sources.zones import read_zone_csv
 from curbline.streaming import queries as stream_queries
 from curbline.streaming.consumer import Consumer
+from curbline.streaming.event_table import Layout
 from curbline.trips.cleaning import DEFAULT_RULES, CleaningRules
 
 Job = Callable[[SparkSession, argparse.Namespace], None]
@@ -92,7 +93,7 @@ def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
         options.output,
         table_name=options.table_name,
         refresh_interval=options.interval,
-        table_period_seconds=options.table_period,
+        table_layout=Layout(options.table_period, options.by_key),
         echo=options.echo,
     )
     consumer.run(options.until_caught_up)
@@ -149,6 +150,9 @@ def _parser() -> argparse.ArgumentParser:
     consume.add_argument("--table-name", default=Consumer.table_name, help="name in the catalog")
     consume.add_argument("--interval", default=Consumer.refresh_interval, help="between refreshes")
     consume.add_argument("--table-period", type=int, default=DAY, help="seconds per partition")
+    consume.add_argument(
+        "--by-key", action=argparse.BooleanOptionalAction, default=True, help="a partition per key"
+    )
     consume.add_argument("--until-caught-up", action="store_true", help="stop at the log's end")
     consume.add_argument("--echo", action="store_true", help="print counter and board too")
     for messaging in (publish, consume):

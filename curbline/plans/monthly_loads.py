@@ -26,7 +26,7 @@ _SCHEMA = StructType(
 
 def monthly_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The enriched table stored by month at ``path``."""
-    return PartitionedTable(spark, path, _SCHEMA, _PARTITION_BY)
+    return PartitionedTable(spark, path, _SCHEMA, _PARTITION_BY, _gather_late_trips)
 
 
 def source_months(raw_trips: DataFrame) -> list[str]:
@@ -52,3 +52,10 @@ def load_deliveries(
         loaded_before = table.partitions_of(table.read().where(F.col("delivery") == delivery))
         delivered = trips.where(F.col("source_month") == month).withColumn("delivery", delivery)
         table.replace(delivered, outdated=loaded_before)
+
+
+def _gather_late_trips(trips: DataFrame) -> DataFrame:
+    """Shuffle only the few trips of other months; every task would make tiny files of those."""
+    on_time = F.col("pickup_month") == F.col("source_month")
+    late_trips = trips.where(~on_time).hint("rebalance", *_PARTITION_BY)
+    return trips.where(on_time).unionByName(late_trips)

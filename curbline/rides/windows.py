@@ -30,13 +30,10 @@ def placed_events(events: DataFrame) -> DataFrame:
     return events.where(is_trip_event()).dropna(subset=["event_time", "location_id"])
 
 
-def zone_counts(events: DataFrame, zones: DataFrame, event_count: Column) -> DataFrame:
-    """Aggregate a table or stream of placed events per window, listed zone and event type."""
-    counts = events.groupBy(sliding_window(), "location_id", "event_type").agg(
-        event_count.alias("event_count")
-    )
+def label_counts(counts: DataFrame, zones: DataFrame) -> DataFrame:
+    """Keep the window counts of listed zones, and add those zones' labels."""
     return attach_zone(counts, zones).select(
-        *window_bounds(), "location_id", "event_type", "location", "event_count"
+        "window_start", "window_end", "location_id", "event_type", "location", "event_count"
     )
 
 
@@ -44,11 +41,18 @@ def historic_zone_counts(events: DataFrame, zones: DataFrame) -> DataFrame:
     """Count stored events per window, listed zone and event type.
 
     They are counted per minute first, so that the minutes are copied into their five windows and
-    not the events.
+    not the events. A window's zones end up in one task, so comparing them takes no more shuffles.
     """
     minute = period_start("event_time", MINUTE).alias("event_time")
     minutes = placed_events(events).groupBy(minute, "location_id", "event_type").count()
-    return zone_counts(minutes, zones, F.sum("count"))
+    counts = (
+        minutes.withColumn("window", sliding_window())
+        .select(*window_bounds(), "location_id", "event_type", "count")
+        .repartition("window_start", "event_type")
+        .groupBy("window_start", "window_end", "location_id", "event_type")
+        .agg(F.sum("count").alias("event_count"))
+    )
+    return label_counts(counts, zones)
 
 
 def busiest(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Parquet tables: whole ones, and ones that are maintained partition by partition."""
 
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -100,12 +100,16 @@ class PartitionedTable:
 
     A partition is named by its folder, such as ``day=2024-09-03/zone=77``. Partition values must
     be dates, numbers or the output of ``partition_token``, and never null.
+
+    Before a write, rows are rebalanced, which gathers a small partition into one file and splits a
+    hot one over many tasks. A table that knows its writes better does that step in ``arrange``.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Sequence[str]
+    arrange: Callable[[DataFrame], DataFrame] | None = None
 
     def read(self) -> DataFrame:
         """All rows, with their partition columns."""
@@ -162,7 +166,7 @@ class PartitionedTable:
         self.spark.catalog.refreshTable(name)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        # Rebalancing gathers a small partition into one file and splits a hot one over many tasks.
-        arranged = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
-        writer = arranged.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        rows = rows.select(*self.schema.names)
+        rows = self.arrange(rows) if self.arrange else rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.path)

@@ -7,14 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.clock import DAY
 from curbline.quality.rules import ReconciliationError
 from curbline.rides.events import decode_messages
 from curbline.rides.windows import busiest
 from curbline.schemas import DROPOFF, PICKUP
 from curbline.sources.tables import small_table
 from curbline.sources.topics import Topic
-from curbline.streaming.event_table import keep_event_table
+from curbline.streaming.event_table import DEFAULT_LAYOUT, Layout, keep_event_table
 from curbline.streaming.monitoring import HealthLog, observe_arrivals, supervise
 from curbline.streaming.sinks import UNTIL_CAUGHT_UP, LiveTable, Sink, every
 from curbline.streaming.totals import keep_ongoing_trips
@@ -45,7 +44,7 @@ class Consumer:
     folder: str
     table_name: str = "ride_events"
     refresh_interval: str = "1 minute"
-    table_period_seconds: int = DAY
+    table_layout: Layout = DEFAULT_LAYOUT
     echo: bool = False
 
     def start(self, until_caught_up: bool = False) -> dict[str, LiveTable]:
@@ -62,7 +61,7 @@ class Consumer:
             counter = keep_ongoing_trips(events, sink("counter", self.refresh_interval))
             on_failure.callback(counter.query.stop)
             table_sink = sink("events", self.refresh_interval)
-            table = keep_event_table(events, table_sink, self.table_name, self.table_period_seconds)
+            table = keep_event_table(events, table_sink, self.table_name, self.table_layout)
             on_failure.pop_all()
         return {"events": table, "counter": counter, "board": board}
 

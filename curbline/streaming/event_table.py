@@ -3,7 +3,8 @@
 import json
 import logging
 import time
-from collections.abc import Callable, Collection
+from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -23,14 +24,19 @@ from curbline.sources.tables import (
     is_finished,
     partition_token,
     read_table,
+    small_table,
+    temporary_table,
     write_table,
 )
-from curbline.streaming.sinks import LiveTable, Sink, empty_batch
+from curbline.streaming.sinks import LiveTable, Sink
 
 log = logging.getLogger(__name__)
 
 # How often a failed merge is tried again before the stream gives up.
 WRITE_RETRIES = 6
+# Each batch adds a small file to the partitions that it brings rows for. Every so many batches,
+# these partitions are rewritten, which joins their files.
+BATCHES_PER_COMPACTION = 60
 
 _ROW = StructType(
     [
@@ -48,103 +54,114 @@ _CONTENT = ("event_type", "event_time", "location_id")
 _VERSION = ("broker_time", "msg_offset")
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How an event table is partitioned: by period of arrival and, within it, by message key.
+
+    The heavier the feed, the shorter the period should be. A light feed can do without ``by_key``,
+    and then writes a file per batch instead of one per zone.
+    """
+
+    period_seconds: int = DAY
+    by_key: bool = True
+
+
+DEFAULT_LAYOUT = Layout()
+
+
 @dataclass(frozen=True)
 class EventTable:
     """A Parquet table with one row per uuid, known to the catalog as ``name`` if that is given.
 
-    It is partitioned by message key within periods of arrival, and a merge rewrites only the
-    partitions that gain or lose a row. Most resends follow their original closely, so those are
-    recent ones. The heavier the feed, the shorter ``period_seconds`` should be.
+    New rows are appended, and only the partitions that lose a row are rewritten. Most resends
+    follow their original closely, so those are recent ones.
     """
 
     spark: SparkSession
     path: str
     name: str | None = None
-    period_seconds: int = DAY
+    layout: Layout = DEFAULT_LAYOUT
 
     def read(self) -> DataFrame:
         """Each event with the key, time stamp and offset of the message that last set it."""
-        return self._partitions.read().select(*_ROW.names)
+        return self._table.read().select(*_ROW.names)
 
     def open(self) -> None:
-        """Prepare for writing: enter the catalog, and finish a merge that was cut short."""
-        if self.name:
-            self._partitions.register(self.name)
+        """Prepare for writing: finish a merge that was cut short, and enter the catalog."""
         self._finish_pending_rewrite()
+        if self.name:
+            self._table.register(self.name)
 
     def merge(
-        self, events: DataFrame, on_changes: Callable[[DataFrame], object] | None = None
+        self,
+        events: DataFrame,
+        on_changes: Callable[[DataFrame], object] | None = None,
+        compact: bool = False,
     ) -> None:
         """Insert new uuids and replace older versions. Merging a batch again changes nothing.
 
         ``on_changes`` is called first, with what the merge will do; see ``describe_changes``.
+        With ``compact``, the small files of the partitions that gain rows are joined as well.
         """
         self._finish_pending_rewrite()
-        table = self._partitions
-        stored = table.read()
-        with cached(_latest(events)) as arrived:
-            gaining = table.partitions_of(self._place(arrived))
-            # The semi join lets a small batch find its stored rows without shuffling the table.
-            uuids = broadcast_if_small(arrived.select("uuid"))
-            with cached(stored.join(uuids, "uuid", "left_semi")) as known:
+        table, stored = self._table, self._table.read()
+        with cached(self._place(_latest(events))) as arrived:
+            gaining = table.partitions_of(arrived)
+            needed = stored.drop("msg_key", *(() if on_changes else _CONTENT))
+            with _look_up(needed, arrived.select("uuid")) as known:
                 if on_changes:
                     on_changes(describe_changes(arrived, known))
-                if stored.isEmpty():
-                    self._replace(self._place(arrived), gaining)
-                else:
-                    self._stage_rewrite(arrived, known, stored)
-        self._finish_pending_rewrite()
+                winners = _pair(arrived, known).where(_supersedes())
+                replaced = winners.where(F.col("stored").isNotNull()).select("stored.*")
+                losing = table.partitions_of(replaced)
+                self._rewrite(stored, losing | gaining if compact else losing, without=replaced)
+                table.append(winners.select("arrived.*"))
+        if self.name:
+            table.announce(self.name, gaining)
 
     @property
-    def _partitions(self) -> PartitionedTable:
+    def _table(self) -> PartitionedTable:
         schema = StructType([*_ROW, *_PARTITIONS])
-        return PartitionedTable(self.spark, self.path, schema, _PARTITIONS.names)
+        levels = _PARTITIONS.names if self.layout.by_key else _PARTITIONS.names[:1]
+
+        def on_all_cores(rows: DataFrame) -> DataFrame:
+            # Rebalancing goes by bytes, and would leave one task to open all of a batch's files.
+            cores = self.spark.sparkContext.defaultParallelism
+            return rows.repartitionByRange(cores, *levels, "uuid")
+
+        return PartitionedTable(self.spark, self.path, schema, levels, on_all_cores)
 
     def _place(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(
             {
-                "arrival_period": period_number("broker_time", self.period_seconds),
+                "arrival_period": period_number("broker_time", self.layout.period_seconds),
                 "message_key": partition_token(F.col("msg_key")),
             }
         )
 
-    def _stage_rewrite(self, arrived: DataFrame, known: DataFrame, stored: DataFrame) -> None:
-        """Save the new content of the partitions that change, and then their names.
+    def _rewrite(self, stored: DataFrame, partitions: set[str], without: DataFrame) -> None:
+        """Write some partitions anew, leaving out the rows of some uuids.
 
-        Replacing partitions is not atomic. With this copy, a replacement that was cut short can
-        be done again without losing the older rows of a half-replaced partition.
+        Replacing partitions is not atomic. Their new content is saved first, and then their names,
+        so that a replacement that was cut short can be done again without losing a row.
         """
-        table, pairs = self._partitions, _pair(arrived, known)
-        moving = pairs.where(_supersedes()).select(F.inline(F.array("arrived", "stored")))
-        changed = sorted(table.partitions_of(self._place(moving.where("uuid IS NOT NULL"))))
-        if not changed:
+        if not partitions:
             return
-        bystanders = stored.join(broadcast_if_small(known.select("uuid")), "uuid", "left_anti")
-        merged = bystanders.unionByName(self._place(pairs.select("winner.*")))
-        rewritten = merged.where(table.partition_name().isin(changed))
-        write_table(rewritten, f"{self.path}/_pending/rows")
-        files.write_note(self.spark, f"{self.path}/_pending/partitions", json.dumps(changed))
+        old_rows = stored.where(self._table.partition_name().isin(partitions))
+        write_table(old_rows.join(without, "uuid", "left_anti"), f"{self.path}/_pending/rows")
+        note = json.dumps(sorted(partitions))
+        files.write_note(self.spark, f"{self.path}/_pending/partitions", note)
+        self._finish_pending_rewrite()
 
     def _finish_pending_rewrite(self) -> None:
         note = f"{self.path}/_pending/partitions"
         listing = files.read_note(self.spark, note) or ""
         # Without its closing bracket the note was cut short itself, before anything was replaced.
         if listing.endswith("]"):
-            changed = json.loads(listing)
-            rows = read_table(self.spark, f"{self.path}/_pending/rows", self._partitions.schema)
-            self._replace(rows, changed, outdated=changed)
+            rows = read_table(self.spark, f"{self.path}/_pending/rows", self._table.schema)
+            self._table.replace(rows, outdated=json.loads(listing))
             files.write_note(self.spark, note, "")
 
-    def _replace(
-        self, rows: DataFrame, partitions: Collection[str], outdated: Collection[str] = ()
-    ) -> None:
-        # The catalog hears first: a retry that finds its rows stored would have nothing to tell it.
-        if self.name:
-            self._partitions.announce(self.name, partitions)
-        self._partitions.replace(rows, outdated)
-        if self.name:
-            self.spark.catalog.refreshTable(self.name)
-
 
 def describe_changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """For each arrived uuid, the row that wins and the one that was stored before.
@@ -152,30 +169,33 @@ def describe_changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     ``change_type`` is ``insert`` for a new uuid, ``update`` if the event's content changes, and
     ``resend`` otherwise.
     """
-    change_type = (
-        F.when(F.col("stored").isNull(), "insert")
-        .when(_fields("winner", _CONTENT) == _fields("stored", _CONTENT), "resend")
-        .otherwise("update")
-    )
+
+    def of_winner(column: str) -> Column:
+        arrived_value, stored_value = F.col(f"arrived.{column}"), F.col(f"stored.{column}")
+        return F.when(_supersedes(), arrived_value).otherwise(stored_value).alias(column)
+
+    differs = _fields("arrived", _CONTENT) != _fields("stored", _CONTENT)
+    change_type = F.when(F.col("stored").isNull(), "insert").when(_supersedes() & differs, "update")
     return _pair(arrived, stored).select(
         "uuid",
-        change_type.alias("change_type"),
-        *[f"winner.{column}" for column in ("msg_offset", *_CONTENT)],
+        change_type.otherwise("resend").alias("change_type"),
+        *[of_winner(column) for column in ("msg_offset", *_CONTENT)],
         F.col("stored.msg_offset").alias("previous_offset"),
         F.col("stored.location_id").alias("previous_location_id"),
     )
 
 
 def keep_event_table(
-    events: DataFrame, sink: Sink, name: str | None = None, period_seconds: int = DAY
+    events: DataFrame, sink: Sink, name: str | None = None, layout: Layout = DEFAULT_LAYOUT
 ) -> LiveTable:
     """Merge each batch of events into the event table of the sink."""
-    table = EventTable(events.sparkSession, sink.table, name, period_seconds)
+    table = EventTable(events.sparkSession, sink.table, name, layout)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        with_retries(lambda: table.merge(batch, compact=_is_time_to_compact(batch_id)))
+
     table.open()
-    query = sink.for_each_batch(
-        events.select(*_ROW.names), lambda batch, _: with_retries(lambda: table.merge(batch))
-    )
-    return LiveTable(query, table.read)
+    return LiveTable(sink.for_each_batch(events.select(*_ROW.names), merge), table.read)
 
 
 def keep_change_feed(
@@ -196,12 +216,12 @@ def keep_change_feed(
             if not is_finished(table.spark, sink.batch_folder(batch_id)):
                 write_table(numbered(changes, batch_id), sink.batch_folder(batch_id))
 
-        with_retries(lambda: table.merge(batch, record))
+        with_retries(lambda: table.merge(batch, record, _is_time_to_compact(batch_id)))
 
     table.open()
-    rows = events.select(*_ROW.names)
-    no_changes = numbered(describe_changes(empty_batch(rows), empty_batch(rows)), 0)
-    return sink.live_table(sink.for_each_batch(rows, merge), no_changes)
+    no_rows = small_table(table.spark, [], _ROW)
+    query = sink.for_each_batch(events.select(*_ROW.names), merge)
+    return sink.live_table(query, numbered(describe_changes(no_rows, no_rows), 0))
 
 
 def with_retries(
@@ -217,20 +237,31 @@ def with_retries(
     return write()
 
 
+def _is_time_to_compact(batch_id: int) -> bool:
+    return (batch_id + 1) % BATCHES_PER_COMPACTION == 0
+
+
 def _latest(events: DataFrame) -> DataFrame:
     """The winning message of each uuid."""
     named = events.where(F.col("uuid").isNotNull()).select(*_ROW.names)
     return first_per_group(named, ["uuid"], [F.desc(column) for column in _VERSION])
 
 
+def _look_up(stored: DataFrame, uuids: DataFrame) -> AbstractContextManager[DataFrame]:
+    """A copy of the stored rows of some uuids, which stays readable while the table is rewritten.
+
+    A small batch finds them in one scan, without shuffling the table.
+    """
+    if stored.isEmpty():
+        return nullcontext(stored.limit(0))
+    found = stored.join(broadcast_if_small(uuids), "uuid", "left_semi")
+    return temporary_table(found, "known-events")
+
+
 def _pair(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each arrived uuid with whole rows as the structs ``arrived``, ``stored`` and ``winner``."""
-    row = F.struct(*_ROW.names)
-    return (
-        arrived.select("uuid", row.alias("arrived"))
-        .join(broadcast_if_small(stored.select("uuid", row.alias("stored"))), "uuid", "left")
-        .withColumn("winner", F.when(_supersedes(), F.col("arrived")).otherwise(F.col("stored")))
-    )
+    """Each arrived uuid with its whole rows as the structs ``arrived`` and, or null, ``stored``."""
+    known = broadcast_if_small(stored.select("uuid", F.struct("*").alias("stored")))
+    return arrived.select("uuid", F.struct("*").alias("arrived")).join(known, "uuid", "left")
 
 
 def _fields(row: str, columns: tuple[str, ...]) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from curbline.session import scoped_setting
-from curbline.sources.tables import read_table, small_table, write_table
+from curbline.sources.tables import cached, read_table, small_table, write_table
 
 Trigger = Mapping[str, str | bool]
 
@@ -88,7 +88,10 @@ class Sink:
         """After each batch, replace the table by what ``finish`` makes of the whole aggregate."""
 
         def write(current: DataFrame, _: int) -> None:
-            self._publish(finish(current), self.table)
+            # A write first clears its table, so the batch is worked out before the write begins.
+            with cached(finish(current)) as snapshot:
+                snapshot.count()
+                self._publish(snapshot, self.table)
 
         with _few_state_partitions(aggregate.sparkSession):
             query = self.for_each_batch(aggregate, write, "complete")

@@ -18,8 +18,13 @@ def closed_zone_counts(
 
     Events of unlisted zones give no rows, but they do move time forward.
     """
-    timed = windows.placed_events(events).withWatermark("event_time", lateness)
-    return windows.zone_counts(timed, zones, F.count("*"))
+    counts = (
+        windows.placed_events(events)
+        .withWatermark("event_time", lateness)
+        .groupBy(windows.sliding_window(), "location_id", "event_type")
+        .agg(F.count("*").alias("event_count"))
+    )
+    return windows.label_counts(counts.select("*", *windows.window_bounds()), zones)
 
 
 def keep_zone_counts(events: DataFrame, zones: DataFrame, sink: Sink) -> LiveTable:

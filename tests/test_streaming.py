@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from curbline import cli
+from curbline.functions.clock import HOUR
 from curbline.models.linear import LinearModel, Term
 from curbline.quality.rules import ReconciliationError
 from curbline.rides.events import decode_messages
@@ -19,7 +20,7 @@ from curbline.sources.tables import PartitionedTable, small_table, stream_tree
 from curbline.sources.topics import FolderTopic
 from curbline.streaming import event_table, landing, queries, sql, totals, trip_files, windows
 from curbline.streaming.consumer import Consumer, check_replay, summarize
-from curbline.streaming.event_table import EventTable
+from curbline.streaming.event_table import EventTable, Layout
 from curbline.streaming.monitoring import report_late_rows, supervise
 from curbline.streaming.sinks import LiveTable, Sink, every
 from tests import samples
@@ -168,12 +169,54 @@ def test_event_moves_to_its_new_key_and_the_catalog_follows(spark, tmp_path):
     assert bystander_files and bystander_files == set(tmp_path.glob("*/message_key=5/part-*"))
 
 
+def test_new_events_are_appended_until_their_partition_is_compacted(spark, tmp_path):
+    table = EventTable(spark, str(tmp_path), layout=Layout(HOUR, by_key=False))
+    seen_files = set()
+    for batch in range(3):
+        table.merge(decoded(spark, *[message(i, f"{batch}/{i}") for i in range(8)]))
+        assert seen_files < set(tmp_path.glob("arrival_period=*/part-*"))
+        seen_files = set(tmp_path.glob("arrival_period=*/part-*"))
+
+    table.merge(decoded(spark, message(9, "last")), compact=True)
+
+    assert len(list(tmp_path.glob("arrival_period=*/part-*"))) < len(seen_files) / 2
+    assert table.read().select("uuid").distinct().count() == table.read().count() == 25
+
+
+def test_merge_survives_losing_its_cached_rows(spark, tmp_path):
+    table = EventTable(spark, str(tmp_path))
+    table.merge(decoded(spark, message(1, "a"), message(2, "b", sent="09:00")))
+    later = decoded(spark, message(3, "a", zone=2), message(4, "b", zone=2), message(5, "c"))
+    table.merge(later, on_changes=lambda _: spark.catalog.clearCache())
+    assert rows_of(table.read(), "uuid", "msg_offset") == [("a", 3), ("b", 2), ("c", 5)]
+
+
+@pytest.mark.parametrize("step", ["append", "announce"])
+def test_merge_that_dies_after_its_rewrite_is_completed_by_a_retry(
+    spark, tmp_path, monkeypatch, step
+):
+    table = EventTable(spark, str(tmp_path), f"events_before_{step}")
+    table.open()
+    table.merge(decoded(spark, message(1, "a")))
+    correction = decoded(spark, message(2, "a", zone=2))
+
+    def die(*_):
+        raise OSError("connection lost")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(PartitionedTable, step, die)
+        table.merge(correction)
+    table.merge(correction)
+
+    assert rows_of(spark.table(table.name), "uuid", "location_id") == [("a", 2)]
+
+
 def test_merge_that_dies_while_replacing_partitions_loses_nothing(spark, tmp_path, monkeypatch):
     table = EventTable(spark, str(tmp_path))
     table.merge(decoded(spark, message(1, "a"), message(2, "bystander")))
     correction = decoded(spark, message(3, "a", zone=2))
 
-    def clear_and_die(*_):
+    def clear_and_die(*_, **__):
         for path in tmp_path.glob("*/message_key=1/*"):
             path.unlink()
         raise OSError("connection lost")
@@ -257,7 +300,7 @@ def test_consumer_resumes_and_records_its_health(spark, feed, zones, tmp_path, c
 
 
 def test_failure_of_one_output_stops_the_running_consumer(spark, feed, zones, tmp_path, monkeypatch):
-    def fail(*_):
+    def fail(*_, **__):
         raise ValueError("broken output")
 
     monkeypatch.setattr(EventTable, "merge", fail)
@@ -267,6 +310,18 @@ def test_failure_of_one_output_stops_the_running_consumer(spark, feed, zones, tm
     assert spark.streams.active == []
 
 
+def test_failed_batch_leaves_the_last_snapshot_in_place(feed, sink):
+    def start(events):
+        limit = F.assert_true(F.col("count") < 2, "made to fail").isNull()
+        return sink.keep_current(events.groupBy().count(), lambda total: total.where(limit))
+
+    published = start(feed.deliver(message(1, "a")))
+    published.result()
+    with pytest.raises(StreamingQueryException, match="made to fail"):
+        start(feed.deliver(message(2, "b"))).result()
+    assert rows_of(published.read()) == [(1,)]
+
+
 def test_running_stream_picks_up_new_messages(feed, tmp_path):
     sink = Sink(str(tmp_path / "out"), every("200 milliseconds"))
     counter = totals.keep_ongoing_trips(feed.deliver(message(1, "a")), sink)
