@@ -44,8 +44,10 @@ def is_json_object(value: str) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """Read an ISO 8601 date and time, as UTC unless it has an offset; null if it is neither."""
+    # Nearly all times are whole and in UTC, which three characters show sooner than a pattern.
+    is_usual = text.endswith("Z") & (text.substr(11, 1) == "T") & (text.substr(17, 1) == ":")
     with_offset = (
-        F.when(text.rlike(rf"{_DATE_AND_MINUTE}{_SECONDS}{_OFFSET}\z"), text)
+        F.when(is_usual | text.rlike(rf"{_DATE_AND_MINUTE}{_SECONDS}{_OFFSET}\z"), text)
         .when(text.rlike(rf"{_DATE_AND_MINUTE}{_SECONDS}\z"), F.concat(text, F.lit("Z")))
         .when(text.rlike(rf"{_DATE_AND_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
         .when(

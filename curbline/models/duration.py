@@ -6,7 +6,7 @@ Its prediction is then a typical duration, which the odd very slow trip does not
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.clock import DAY, HOUR, iso_weekday
@@ -25,6 +25,8 @@ _PLAUSIBLE_MPH = (1.0, 80.0)
 # Assumed when there is nothing to learn from.
 _DEFAULT_MPH = 12.0
 _PRIOR_TRIPS = 10
+# Ids outside this range are faults. They share one effect, which bounds the size of the model.
+_ZONE_IDS = (0, 999)
 
 
 def timed_trips(clean: DataFrame) -> DataFrame:
@@ -55,10 +57,15 @@ def _with_model_columns(trips: DataFrame) -> DataFrame:
     return trips.withColumns(
         {
             "log_seconds": F.log("trip_duration"),
-            "origin": F.col("pulocationid").cast("string"),
-            "goal": F.col("dolocationid").cast("string"),
+            "origin": _zone("pulocationid"),
+            "goal": _zone("dolocationid"),
             "hour_of_day": F.concat_ws(" ", kind_of_day, F.hour(PICKUP_TIME)),
             "log_miles": F.log("trip_distance"),
             "log1p_miles": F.log1p("trip_distance"),
         }
     )
+
+
+def _zone(id_column: str) -> Column:
+    zone_id = F.col(id_column)
+    return F.when(zone_id.between(*_ZONE_IDS), zone_id.cast("string")).otherwise("other")

@@ -25,20 +25,19 @@ from curbline.trips.features import FEATURE_COLUMNS, dated_tip_features, tip_fea
 
 def tip_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row with its side of an 80/20 split and the linear model's predicted tip."""
-    return _evaluate_on_stored_features(spark, data_dir).predictions
+    return tip_model.train_and_evaluate(_feature_table(spark, data_dir)).predictions
 
 
 def tip_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear tip model's RMSE and R squared on the held-out fifth."""
-    return _evaluate_on_stored_features(spark, data_dir).metrics
+    return tip_model.train_and_evaluate(_feature_table(spark, data_dir)).metrics
 
 
 def tip_vector_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out fifth as ``pyspark.ml`` scores it: each row's vector and predicted tip."""
-    features = _features(spark, data_dir).drop(PICKUP_TIME)
-    rows = materialize(splits.random_split(features), "split-features")
+    rows = splits.stored_split(splits.with_known_tip(_feature_table(spark, data_dir)))
     is_train = F.col("split") == splits.TRAIN
-    model = mllib.fit_vector_model(rows.where(is_train), tip_model.tip_spec(features))
+    model = mllib.fit_vector_model(rows.where(is_train), tip_model.tip_spec(rows))
     scored = model.transform(rows.where(~is_train))
     return scored.select(*FEATURE_COLUMNS, *mllib.vector_columns(), "prediction")
 
@@ -138,7 +137,6 @@ def _features(spark: SparkSession, data_dir: str, payment_type: int = CARD) -> D
     return splits.with_known_tip(features)
 
 
-def _evaluate_on_stored_features(spark: SparkSession, data_dir: str) -> tip_model.Evaluation:
+def _feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
-    stored = materialize(tip_features(data.taxi_trips(), data.zones()), "features")
-    return tip_model.train_and_evaluate(stored, work_folder(spark, "tip-model"))
+    return materialize(tip_features(data.taxi_trips(), data.zones()), "features")

@@ -1,7 +1,7 @@
 """Ways to divide feature rows into training and test rows.
 
-None of them depends on how rows are partitioned, as ``randomSplit`` does. A rerun, another cluster
-size or a retried task therefore never moves a row to the other side.
+None of them depends on how a scan is cut into tasks, as ``randomSplit`` does. So the rows need
+not be sorted or cached, and a second scan or a retried task never moves a row to the other side.
 """
 
 from collections.abc import Sequence
@@ -39,10 +39,24 @@ def stable_split(
     return rows.withColumn("split", _draw_side(rows.columns, test_share, seed))
 
 
+def stored_split(
+    table: DataFrame, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED
+) -> DataFrame:
+    """Add ``split`` to rows read from Parquet files, drawn anew for each place in those files.
+
+    Equal rows are thereby divided like any others, without a shuffle. A table that is written
+    again in the same layout is split in the same way.
+    """
+    # Spark names a file "part-NUMBER-" and then something that differs with every write.
+    part = F.substring_index("_metadata.file_name", "-", 2)
+    place = (part, "_metadata.row_index")
+    return table.withColumn("split", _draw_side([*place, *table.columns], test_share, seed))
+
+
 def random_split(
     rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED
 ) -> DataFrame:
-    """Add ``split``, drawn anew for each copy of a row, so that repeats cannot tilt the shares."""
+    """Like ``stored_split``, but for any rows and the same in every layout. It costs a shuffle."""
     numbered = number_copies(rows, "_copy")
     return stable_split(numbered, test_share, seed).drop("_copy")
 
@@ -53,6 +67,6 @@ def split_at(rows: DataFrame, day: date = HOLDOUT_START) -> tuple[DataFrame, Dat
     return rows.where(earlier), rows.where(~earlier)
 
 
-def _draw_side(columns: Sequence[str], test_share: float, seed: int) -> Column:
+def _draw_side(columns: Sequence[Column | str], test_share: float, seed: int) -> Column:
     ticket = F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(_TICKETS))
     return F.when(ticket < test_share * _TICKETS, TEST).otherwise(TRAIN)

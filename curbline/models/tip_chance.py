@@ -17,6 +17,9 @@ log = logging.getLogger(__name__)
 
 # Each trait's effect is shrunk as if this many further trips had shown it to have none.
 _PRIOR_TRIPS = 20
+# One combination of traits weighs at most this share of all trips, or else as much as the prior.
+# A record that was sent a million times would otherwise bend the effects of all its traits.
+_GREATEST_SHARE = 0.002
 _LEAST_CHANCE = 1e-6
 
 
@@ -59,11 +62,15 @@ def _with_chance(rows: DataFrame, counts: DataFrame) -> DataFrame:
     regression = GeneralizedLinearRegression(
         family="binomial",
         labelCol="share",
-        weightCol="trips",
+        weightCol="weight",
         predictionCol="chance",
         regParam=_PRIOR_TRIPS / trips,
         tol=1e-3,
     )
     stages = [CountVectorizer(inputCol="words", outputCol="features"), regression]
-    observed = counts.withColumns({"words": words, "share": F.col("tips") / F.col("trips")})
+    observed = counts.select(
+        words.alias("words"),
+        (F.col("tips") / F.col("trips")).alias("share"),
+        F.least("trips", F.lit(max(trips * _GREATEST_SHARE, _PRIOR_TRIPS))).alias("weight"),
+    )
     return Pipeline(stages=stages).fit(observed).transform(rows.withColumn("words", words))

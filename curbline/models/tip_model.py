@@ -1,7 +1,7 @@
 """The linear tip model: training it, measuring it, and what can be read from it."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -13,9 +13,9 @@ from curbline.models.least_squares import measure, measure_by
 from curbline.models.linear import INTERCEPT, LinearModel, predict_by_key
 from curbline.models.metrics import r_squared, rmse
 from curbline.models.spec import ModelSpec
-from curbline.models.splits import TEST, TRAIN, random_split, with_known_tip
+from curbline.models.splits import TEST, TRAIN, stored_split, with_known_tip
 from curbline.schemas import PICKUP_TIME
-from curbline.sources.tables import small_table, temporary_table, write_table
+from curbline.sources.tables import small_table, write_table
 from curbline.trips.features import FEATURE_COLUMNS, TIP
 
 log = logging.getLogger(__name__)
@@ -28,6 +28,12 @@ class Evaluation(NamedTuple):
     predictions: DataFrame
     metrics: DataFrame
 
+    def save(self, folder: str) -> None:
+        """Write the tables ``coefficients``, ``predictions`` and ``metrics`` under ``folder``."""
+        self.model.save(self.metrics.sparkSession, f"{folder}/coefficients")
+        write_table(self.predictions, f"{folder}/predictions")
+        write_table(self.metrics, f"{folder}/metrics")
+
 
 def tip_spec(features: DataFrame) -> ModelSpec:
     """The tip on the other feature columns: text ones as categories, the rest as numbers."""
@@ -39,18 +45,17 @@ def fit_tip_model(features: DataFrame) -> LinearModel:
     return measure(features, tip_spec(features)).solve()
 
 
-def train_and_evaluate(feature_table: DataFrame, folder: str) -> Evaluation:
-    """Fit on a random 80% of the rows with a tip, and test on the others.
-
-    Writes the tables ``coefficients``, ``predictions`` and ``metrics`` under ``folder``.
-    """
-    with temporary_table(random_split(with_known_tip(feature_table)), "split-features") as rows:
-        model = fit_tip_model(rows.where(F.col("split") == TRAIN))
-        predictions = write_table(model.predict(rows), f"{folder}/predictions")
-    model.save(feature_table.sparkSession, f"{folder}/coefficients")
-    metrics = write_table(held_out_metrics(predictions), f"{folder}/metrics")
-    log.info("Tip model on the test rows: RMSE %(rmse)s, R2 %(r2)s.", metrics.first().asDict())
-    return Evaluation(model, predictions, metrics)
+def train_and_evaluate(
+    feature_table: DataFrame, split: Callable[[DataFrame], DataFrame] = stored_split
+) -> Evaluation:
+    """Fit on 80% of the stored rows that have a tip, and test on the others; a scan for each."""
+    rows = split(with_known_tip(feature_table))
+    model = fit_tip_model(rows.where(F.col("split") == TRAIN))
+    predictions = model.predict(rows)
+    summary = held_out_metrics(predictions)
+    metrics = summary.first()
+    log.info("Tip model on the test rows: RMSE %s, R2 %s.", metrics.rmse, metrics.r2)
+    return Evaluation(model, predictions, small_table(rows.sparkSession, [metrics], summary.schema))
 
 
 def held_out_metrics(predictions: DataFrame) -> DataFrame:

@@ -22,6 +22,9 @@ class Fold(NamedTuple):
 SUM = Fold(F.sum, lambda left, right: F.coalesce(left + right, left, right))
 MAX = Fold(F.max, F.greatest)
 
+# For positions that are minutes: blocks of nearly six days, under a million in ten thousand years.
+MINUTE_BLOCKS = (13,)
+
 
 def fold_preceding(
     rows: DataFrame, position: str, value: str, fold: Fold, output: str, block_bits: Sequence[int]

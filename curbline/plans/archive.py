@@ -4,29 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.clock import epoch_micros
-from curbline.operators.running import SUM, fold_preceding
-from curbline.schemas import DROPOFF_TIME, PICKUP_TIME
+from curbline.operators.ordering import sort_and_rank
+from curbline.schemas import PICKUP_TIME
 from curbline.sources.tables import write_table
 
-# Microseconds in blocks of about 18 minutes, which makes some 30,000 blocks a year.
-_TIME_BLOCK_BITS = (30,)
-# The trips of one instant fetch their rank in up to this many separate groups.
-_SALTS = 256
-
-
-def with_pickup_rank(trips: DataFrame) -> DataFrame:
-    """Add ``pickup_rank``: 1 plus the number of trips that were picked up strictly earlier."""
-    salt = F.pmod(F.xxhash64(DROPOFF_TIME, "trip_distance", "total_amount"), F.lit(_SALTS))
-    keyed = trips.withColumns({"_at": epoch_micros(F.col(PICKUP_TIME)), "_salt": salt})
-    groups = keyed.groupBy("_at", "_salt").count()
-    earlier = fold_preceding(groups, "_at", "count", SUM, "_earlier", _TIME_BLOCK_BITS)
-    rank = F.coalesce("_earlier", F.lit(0)) + 1
-    return keyed.join(earlier, ["_at", "_salt"]).select(*trips.columns, rank.alias("pickup_rank"))
-
 
 def write_archive(clean: DataFrame, path: str) -> DataFrame:
-    """Write ranked trips so that pickup times rise within each file and from file to file."""
-    # Breaking ties by the position in the scan lets a crowded instant span several files.
-    numbered = clean.withColumn("_position", F.monotonically_increasing_id())
-    ordered = with_pickup_rank(numbered).orderBy(PICKUP_TIME, "_position")
-    return write_table(ordered.drop("_position"), path)
+    """Write the trips so that pickup times rise within each file and from file to file.
+
+    ``pickup_rank`` is added: 1 plus the number of trips that were picked up strictly earlier.
+    """
+    return write_table(sort_and_rank(clean, epoch_micros(F.col(PICKUP_TIME)), "pickup_rank"), path)

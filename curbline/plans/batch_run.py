@@ -75,7 +75,7 @@ class BatchRun:
 
     def write_model(self) -> None:
         """Train the tip model on the stored feature table, and write it with its results."""
-        train_and_evaluate(self.stored("features"), self._path("model"))
+        train_and_evaluate(self.stored("features")).save(self._path("model"))
 
     def stored(self, table: str) -> DataFrame:
         """An output table, such as ``enriched``, ``reports/tip_by_hour`` or ``model/metrics``."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.reports import popularity, tips
+from curbline.session import side_by_side
 from curbline.sources.tables import cached, write_table
 
 _POPULARITY_KEYS = {
@@ -29,13 +30,16 @@ def publish_reports(enriched: DataFrame, folder: str) -> dict[str, DataFrame]:
         cached(popularity.count_trips(enriched, popularity.ROUTE)) as routes,
         cached(tips.stacked_tip_profiles(enriched)) as profiles,
     ):
-        reports = {}
-        for name, keys in _POPULARITY_KEYS.items():
-            counts = routes.groupBy(*keys).agg(F.sum("trips").alias("trips"))
-            reports[name] = popularity.rank_counts(counts, keys)
-        for name, dimension in _TIP_DIMENSIONS.items():
-            reports[name] = tips.unstack(profiles, dimension)
-        return {name: write_table(rows, f"{folder}/{name}") for name, rows in reports.items()}
+
+        def publish(name: str) -> DataFrame:
+            if name in _TIP_DIMENSIONS:
+                report = tips.unstack(profiles, _TIP_DIMENSIONS[name])
+            else:
+                counts = routes.groupBy(*REPORT_KEYS[name]).agg(F.sum("trips").alias("trips"))
+                report = popularity.rank_counts(counts, REPORT_KEYS[name])
+            return write_table(report, f"{folder}/{name}")
+
+        return dict(zip(REPORT_KEYS, side_by_side(enriched.sparkSession, publish, REPORT_KEYS)))
 
 
 def as_one_table(reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -4,13 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.clock import HOUR, MINUTE, period_number, period_start, utc_date
-from curbline.operators.running import SUM, fold_preceding
+from curbline.operators.running import MINUTE_BLOCKS, SUM, fold_preceding
 from curbline.rides.events import counts_by_type, trip_events, with_both_times
 from curbline.rides.windows import placed_events
 
-# Blocks of 2**13 minutes, nearly six days. Ten thousand years make under a million of them.
-_MINUTE_BLOCK_BITS = (13,)
-
 
 def rides_under_way(rides: DataFrame) -> DataFrame:
     """For each minute with events, the rides under way at its end and at its peak.
@@ -33,7 +30,7 @@ def rides_under_way(rides: DataFrame) -> DataFrame:
         .withColumn("change", change)
     )
     opening = F.coalesce("opening", F.lit(0))
-    return fold_preceding(minutes, "minute", "change", SUM, "opening", _MINUTE_BLOCK_BITS).select(
+    return fold_preceding(minutes, "minute", "change", SUM, "opening", MINUTE_BLOCKS).select(
         F.timestamp_seconds(F.col("minute") * MINUTE).alias("minute_start"),
         "pickups",
         "dropoffs",

@@ -5,11 +5,17 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -38,6 +44,12 @@ def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        # On a local disk, the default manager starts several processes for each file it renames.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
     }
 
 
@@ -53,6 +65,15 @@ def scoped_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+def side_by_side(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Call ``action`` for all items at once, so that their jobs share the cluster's idle cores."""
+    with ThreadPoolExecutor() as pool:
+        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [call.result() for call in calls]
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path that every executor can reach, under ``spark.checkpoint.dir``."""
     return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"

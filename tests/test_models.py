@@ -6,17 +6,28 @@ import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
-from curbline.models import demand, flow_rank, least_squares, queries, splits, tip_model
+from curbline.models import (
+    demand,
+    duration,
+    flow_rank,
+    least_squares,
+    metrics,
+    queries,
+    splits,
+    tip_chance,
+    tip_model,
+)
 from curbline.models.linear import LinearModel
 from curbline.models.spec import ModelSpec
-from curbline.schemas import PICKUP_TIME, RIDE_TRIP
+from curbline.schemas import PICKUP_TIME, RIDE_TRIP, TAXI_TRIP
+from curbline.session import scoped_setting
 from curbline.sources.dataset import Dataset
-from curbline.sources.tables import small_table
+from curbline.sources.tables import materialize, small_table
 from curbline.streaming.queries import stream_tip_scoring
-from curbline.trips.features import FEATURE_COLUMNS, TIP, dated_tip_features
+from curbline.trips.features import FEATURE_COLUMNS, TIP, dated_tip_features, tip_features
 from curbline.trips.sql import CLEAN, DURATION, FEATURES
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.samples import frame, ride
+from tests.samples import frame, ride, trip
 
 LABELS = ["pulocation", "dolocation"]
 NUMBERS = ["no_tip_amount", "starting_time", "trip_duration", "trip_distance", "passenger_count"]
@@ -103,18 +114,18 @@ def test_regression_is_a_best_fit_on_its_train_rows(spark, request, folder):
     scored = test.dropna()
     error = rmse(scored[TIP], scored.prediction)
     sizes = (len(rows), len(train), len(scored), len(test) - len(scored))
-    (metrics,) = rows_of(queries.tip_model_metrics(spark, data_dir))
-    assert metrics == pytest.approx((*sizes, error, 1 - error**2 / scored[TIP].var(ddof=0)))
+    (reported,) = rows_of(queries.tip_model_metrics(spark, data_dir))
+    assert reported == pytest.approx((*sizes, error, 1 - error**2 / scored[TIP].var(ddof=0)))
 
 
 def test_vector_model_agrees_with_the_direct_fit(spark, medium_dir):
     scored = queries.tip_vector_predictions(spark, medium_dir)
-    metrics = queries.tip_model_metrics(spark, medium_dir).first()
+    direct = queries.tip_model_metrics(spark, medium_dir).first()
     for name in ("rmse", "r2"):
         measured = RegressionEvaluator(labelCol=TIP, metricName=name).evaluate(scored)
-        assert measured == pytest.approx(metrics[name], rel=1e-4)
+        assert measured == pytest.approx(direct[name], rel=1e-4)
     rows = fetch(scored)
-    assert len(rows) == metrics.scored_rows
+    assert len(rows) == direct.scored_rows
     assert list(rows.vector_values.str[-1]) == list(rows.passenger_count)
     assert list(rows.vector_indices.str[-1]) == list(rows.vector_size - 1)
 
@@ -126,6 +137,30 @@ def test_random_split_divides_the_copies_of_one_row(spark):
     assert splits.random_split(copies.repartition(3)).where("split = 'test'").count() == held_out
 
 
+def test_stored_split_divides_copies_and_ignores_how_the_files_are_scanned(spark):
+    copies = spark.range(10_000, numPartitions=5).select(F.lit(1).alias("x"))
+
+    def held_out_per_file():
+        held_out = splits.stored_split(materialize(copies, "copies")).where("split = 'test'")
+        return [count for _, count in rows_of(held_out.groupBy("_metadata.file_name").count())]
+
+    counts = held_out_per_file()
+    assert abs(sum(counts) - 2000) <= 200
+    assert len(set(counts)) > 1
+    with scoped_setting(spark, "spark.sql.files.maxPartitionBytes", "100"):
+        assert held_out_per_file() == counts
+
+
+def test_evaluation_can_use_a_split_that_is_the_same_in_every_layout(spark, small_dir):
+    data = Dataset(spark, small_dir)
+    features = tip_features(data.taxi_trips(), data.zones())
+    first, second = (
+        tip_model.train_and_evaluate(features.repartition(parts), splits.random_split).metrics
+        for parts in (2, 3)
+    )
+    assert rows_of(first)[0] == pytest.approx(rows_of(second)[0])
+
+
 def test_stable_split_is_even_and_ignores_other_rows(spark, medium_dir):
     result = queries.stable_train_test_split(spark, medium_dir)
     rows = fetch(result)
@@ -261,6 +296,27 @@ def test_tip_chance_beats_the_pickup_zones_rates(spark, medium_dir):
     assert log_loss(rows.tip_probability) < log_loss(rows.pulocation.map(rates).fillna(tipped.mean()))
 
 
+def test_flood_of_copies_hardly_moves_other_trips_chances(spark, medium_dir, tmp_path):
+    data = Dataset(spark, medium_dir)
+    features = splits.with_known_tip(dated_tip_features(data.taxi_trips(), data.zones()))
+    train, held_out = splits.split_at(features)
+    untipped = train.where(F.col(TIP) == 0).orderBy(*train.columns).limit(1)
+    flood = untipped.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(15_000)))).drop("copy")
+
+    def held_out_loss(rows, name):
+        chances = tip_chance.predict_tip_chance(rows, held_out, str(tmp_path / name))
+        return chances.agg(metrics.log_loss("tipped", "tip_probability")).first()[0]
+
+    assert held_out_loss(train.union(flood), "flooded") < 1.02 * held_out_loss(train, "plain")
+
+
+def test_duration_model_takes_any_number_of_faulty_zone_ids(spark, tmp_path):
+    faulty = [trip(pulocationid=-zone) for zone in range(1, least_squares.MAX_TERMS + 2)]
+    trips = duration.timed_trips(frame(spark, faulty, TAXI_TRIP))
+    predicted = duration.predict_durations(trips, trips, str(tmp_path))
+    np.testing.assert_allclose(fetch(predicted).predicted_seconds, 600)
+
+
 def test_duration_model_beats_the_median_pace(spark, medium_dir):
     timed = f"WITH {CLEAN} SELECT *, {DURATION} AS duration FROM clean WHERE duration > 0"
     train, test = split_at_september(run_sql(medium_dir, timed).to_pandas())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbline.operators import quantiles
 from curbline.operators.copies import number_copies
 from curbline.operators.joins import broadcast_if_small
+from curbline.operators.ordering import sort_and_rank
 from curbline.operators.ranking import top_per_group
 from curbline.operators.running import MAX, SUM, fold_preceding
 from curbline.sources.tables import small_table
@@ -74,6 +75,19 @@ def test_fold_preceding_matches_a_plain_loop(spark, fold, brute_force, block_bit
         assert before == (brute_force(earlier) if earlier else None)
 
 
+@pytest.mark.parametrize("keys", [[], [0], [5] * 40, [*range(-300, 300, 3), *[7] * 200, 2**51]])
+def test_sorted_rows_rise_across_even_parts_and_ties_share_a_rank(spark, keys):
+    shuffled = random.Random(3).sample(keys, len(keys))
+    rows = small_table(spark, [(key,) for key in shuffled], "key long")
+
+    ranked = sort_and_rank(rows, F.col("key"), "rank")
+    found = ranked.withColumn("part", F.spark_partition_id()).collect()
+
+    assert [row.key for row in found] == sorted(keys)
+    assert [row.rank for row in found] == [sorted(keys).index(row.key) + 1 for row in found]
+    assert all(size <= len(keys) / 2 + 1 for size in Counter(row.part for row in found).values())
+
+
 def test_copies_are_numbered_without_gaps_across_runs(spark):
     copies = {"a": 1, "b": 5, "c": 6, "d": 23, None: 10}
     rows = small_table(spark, [(name,) for name in Counter(copies).elements()], "name string")
