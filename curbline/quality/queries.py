@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.quality import lateness, profiles, rules
+from curbline.quality import feed, lateness, profiles, rules, voids
 from curbline.session import work_folder
 from curbline.sources.dataset import Dataset
 
@@ -21,6 +21,11 @@ def rejected_trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected
 
 
+def voided_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's clean trips, and how much of its revenue, were later voided."""
+    return voids.audit_voids(Dataset(spark, data_dir).taxi_trips())
+
+
 def monthly_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls, repeats, stray dates and impossible durations in each monthly file."""
     return profiles.profile_files(Dataset(spark, data_dir).taxi_trips())
@@ -42,3 +47,14 @@ def unmatched_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of events that each of several allowances for lateness would miss."""
     return lateness.late_shares(Dataset(spark, data_dir).ride_messages().read())
+
+
+def reused_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uuids shared by unrelated events, of which the event table can keep only one."""
+    return feed.reused_ids(Dataset(spark, data_dir).ride_messages().read())
+
+
+def borough_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a borough's messages stopped while the rest of the city's kept coming."""
+    data = Dataset(spark, data_dir)
+    return feed.silences(data.ride_messages().read(), data.zones())

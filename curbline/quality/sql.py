@@ -1,7 +1,7 @@
 """What the data quality checks return, stated in DuckDB SQL for the tests to compare with."""
 
 from curbline.rides.sql import DECODED
-from curbline.trips.sql import ZONES
+from curbline.trips.sql import CLEAN, ZONES
 
 _RULE_NAMES = """['date_range', 'flag', 'passengers', 'total', 'fare', 'distance', 'pickup_zone',
                   'dropoff_zone', 'lookup']"""
@@ -34,6 +34,24 @@ WITH {_JUDGED}
 SELECT * EXCLUDE (failed), array_to_string(list_select({_RULE_NAMES}, failed), ',') AS reasons
 FROM judged WHERE len(failed) > 0"""
 
+VOIDED_TRIP_AUDIT = f"""
+WITH {CLEAN},
+voided AS (
+    SELECT * EXCLUDE (source_month) FROM clean
+    INTERSECT ALL
+    SELECT * EXCLUDE (source_month)
+           REPLACE (-fare_amount AS fare_amount, -tip_amount AS tip_amount,
+                    -total_amount AS total_amount)
+    FROM taxi_trips),
+marked AS (
+    SELECT tpep_pickup_datetime, total_amount, false AS is_void FROM clean
+    UNION ALL SELECT tpep_pickup_datetime, total_amount, true FROM voided)
+SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month,
+       count(*) FILTER (NOT is_void) AS trips, count(*) FILTER (is_void) AS voided_trips,
+       sum(total_amount) FILTER (NOT is_void) AS total_sum,
+       coalesce(sum(total_amount) FILTER (is_void), 0) AS voided_sum
+FROM marked GROUP BY 1"""
+
 MONTHLY_FILE_PROFILE = """
 WITH different AS (
     SELECT source_month, count(*) AS n FROM (SELECT DISTINCT * FROM taxi_trips) GROUP BY 1),
@@ -75,3 +93,28 @@ tallies AS (
                AS late_events
     FROM (VALUES (0), (1), (5), (15), (60)) AS allowances(allowed_minutes))
 SELECT *, late_events / nullif(event_count, 0) AS late_fraction FROM tallies"""
+
+REUSED_EVENT_IDS = f"""
+WITH {DECODED}
+SELECT uuid, count(*) AS message_count,
+       count(DISTINCT (event_type, event_time, location_id)) AS versions,
+       min(event_time) AS first_event_time, max(event_time) AS last_event_time
+FROM decoded WHERE uuid IS NOT NULL GROUP BY uuid HAVING versions >= 3"""
+
+BOROUGH_FEED_SILENCES = f"""
+WITH {ZONES}, {DECODED},
+located AS (
+    SELECT borough, date_trunc('minute', broker_time) AS minute_start
+    FROM decoded JOIN zones USING (location_id)),
+heard AS (
+    SELECT DISTINCT borough, minute_start,
+           rank() OVER (ORDER BY minute_start) - 1 AS sent_before,
+           count(*) OVER (ORDER BY minute_start) AS sent_by_its_end,
+           count(*) OVER (PARTITION BY borough) AS own, count(*) OVER () AS total
+    FROM located)
+SELECT borough, lag(minute_start) OVER history + INTERVAL 1 MINUTE AS silent_from,
+       minute_start AS silent_until,
+       (sent_before - lag(sent_by_its_end) OVER history) * own / nullif(total - own, 0)
+           AS missed_messages
+FROM heard WINDOW history AS (PARTITION BY borough ORDER BY minute_start)
+QUALIFY missed_messages >= 20"""

@@ -1,11 +1,14 @@
 """Helpers for comparing Spark results with expected rows and with DuckDB's results."""
 
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from curbline.session import side_by_side
 
 TABLES = ("taxi_trips", "ride_trips", "ride_messages", "taxi_zones")
 
@@ -43,6 +46,15 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
         )
 
 
+def assert_matches_sql(spark: SparkSession, query: Callable, sql: str, folders: list[str]) -> None:
+    """Assert that a query returns the rows of an SQL statement on each of the data folders."""
+
+    def check(data_dir: str) -> None:
+        assert_same_rows(query(spark, data_dir), run_sql(data_dir, sql))
+
+    side_by_side(spark, check, folders)
+
+
 def _plain(table: pa.Table) -> pa.Table:
     """Instants as UTC times without a zone, and lists as text, so that rows can be sorted."""
     columns = []

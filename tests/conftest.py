@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Tests run many tiny jobs, which never earn back what optimizing compilation costs.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("curbline tests", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -5,7 +5,7 @@ from importlib import import_module
 import pytest
 
 from curbline.cli import named_queries
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_matches_sql
 
 
 def statement_of(query):
@@ -17,7 +17,6 @@ STATED = {name: query for name, query in named_queries().items() if statement_of
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("folder", ["odd_dir", "medium_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, folder, name):
-    data_dir, query = request.getfixturevalue(folder), STATED[name]
-    assert_same_rows(query(spark, data_dir), run_sql(data_dir, statement_of(query)))
+def test_query_matches_its_sql(spark, odd_dir, medium_dir, empty_dir, name):
+    query = STATED[name]
+    assert_matches_sql(spark, query, statement_of(query), [odd_dir, medium_dir, empty_dir])
