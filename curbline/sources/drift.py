@@ -16,7 +16,7 @@ from pyarrow.fs import FileSystem
 from pyarrow.parquet import read_metadata
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from curbline.sources.tables import read_tree, small_table
 
@@ -34,20 +34,31 @@ def read_drifting_tree(spark: SparkSession, root: str, schema: StructType) -> Da
     """
     scans = []
     for layout, paths in sorted(_files_by_layout(spark, root, schema).items()):
-        stored = {name.lower(): name for name in json.loads(layout)}
+        stored = {name.lower() for name in json.loads(layout)}
         missing = [name for name in schema.names if name.lower() not in stored]
         if missing:
             raise MissingColumnError(
                 f"{min(paths)} lacks {', '.join(missing)} ({len(paths)} file(s) of this layout)"
             )
-        columns = [F.col(stored[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema]
-        scan = spark.read.option("recursiveFileLookup", True).parquet(
-            *[path.translate(_ESCAPE_GLOB) for path in paths]
-        )
-        scans.append(scan.select(*columns))
+        scans.append(_read_layout(spark, [path.translate(_ESCAPE_GLOB) for path in paths], schema))
     return reduce(DataFrame.unionByName, scans) if scans else small_table(spark, [], schema)
 
 
+def _read_layout(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    """Read files of one layout in their own types, and cast them to the declared ones."""
+    reader = spark.read.option("recursiveFileLookup", True)
+    stored = {field.name.lower(): field for field in reader.parquet(paths[0]).schema}
+    fields, columns = [], []
+    for declared in schema:
+        field = stored[declared.name.lower()]
+        # Read as a wall-clock time, an instant gives its UTC time. A cast would use the local zone.
+        if (field.dataType, declared.dataType) == (TimestampType(), TimestampNTZType()):
+            field = StructField(field.name, declared.dataType)
+        fields.append(field)
+        columns.append(F.col(field.name).cast(declared.dataType).alias(declared.name))
+    return reader.schema(StructType(fields)).parquet(*paths).select(*columns)
+
+
 def _files_by_layout(spark: SparkSession, root: str, schema: StructType) -> dict[str, list[str]]:
     """Group the files by the stored names and types of the declared columns, as JSON text."""
     declared = {name.lower() for name in schema.names}

@@ -1,5 +1,6 @@
 """Parquet tables: whole ones, and ones that are maintained partition by partition."""
 
+import secrets
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,7 +26,8 @@ def stream_tree(
     spark: SparkSession, root: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a folder tree of Parquet files as a stream, oldest file first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark skips, without a word, a new file that is dated a week before the newest.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(root)
@@ -38,6 +40,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add rows to a table."""
+    # Under the default attempt id, a write would also commit what a killed one had left staged.
+    writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether ``write_table`` got to the end of the table at ``path``."""
     return files.exists(spark, f"{path}/_SUCCESS")
@@ -127,7 +136,7 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their partitions."""
-        self._write(rows, "append")
+        append_rows(self._arranged(rows), self.path, self.partition_by)
 
     def replace(self, rows: DataFrame, outdated: Collection[str] = ()) -> None:
         """Make ``rows`` the whole content of the partitions they belong in.
@@ -136,7 +145,8 @@ class PartitionedTable:
         are. Doing this twice is the same as doing it once.
         """
         emptied = set(outdated) - self.partitions_of(rows) if outdated else set()
-        self._write(rows, "overwrite")
+        writer = self._arranged(rows).write.option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").partitionBy(*self.partition_by).parquet(self.path)
         for name in sorted(emptied):
             no_rows = small_table(self.spark, [], self.schema).drop(*self.partition_by)
             write_table(no_rows, f"{self.path}/{name}")
@@ -165,8 +175,6 @@ class PartitionedTable:
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(specs)}")
         self.spark.catalog.refreshTable(name)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.schema.names)
-        rows = self.arrange(rows) if self.arrange else rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        return self.arrange(rows) if self.arrange else rows.hint("rebalance", *self.partition_by)

@@ -92,8 +92,10 @@ class KafkaTopic:
     connector: str = "kafka"
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.format(self.connector)
-        reader = reader.options(subscribe=self.name, startingOffsets="earliest")
+        reader = self.spark.readStream.format(self.connector).option("subscribe", self.name)
+        # Messages are keyed by zone, so a busy zone's partition must be read by several tasks.
+        cores = self.spark.sparkContext.defaultParallelism
+        reader = reader.options(startingOffsets="earliest", minPartitions=cores)
         records = reader.options(**self._connection()).load()
         return records.select(
             F.col("offset").alias("msg_offset"),

@@ -17,7 +17,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from curbline.sources.tables import read_table, small_table
+from curbline.sources.tables import append_rows, read_table, small_table
 from curbline.sources.topics import Topic
 from curbline.streaming.sinks import LiveTable
 
@@ -66,7 +66,8 @@ def supervise(outputs: Iterable[LiveTable], on_poll: Callable[[], None] = lambda
 def report_late_rows(query: StreamingQuery) -> int:
     """Log and return how many partial counts the query's recent batches dropped as late."""
     dropped = sum(_late_rows(progress) for progress in query.recentProgress)
-    log.info("Dropped %d partial counts whose windows had already closed.", dropped)
+    level = logging.WARNING if dropped else logging.INFO
+    log.log(level, "Dropped %d partial counts whose windows had already closed.", dropped)
     return dropped
 
 
@@ -104,7 +105,7 @@ class HealthLog:
                 _health_row(name, progress, backlog(progress.sources[0], consumed))
                 for name, progress, consumed in ended
             ]
-            small_table(self._spark, rows, _HEALTH).coalesce(1).write.parquet(self._path, "append")
+            append_rows(small_table(self._spark, rows, _HEALTH).coalesce(1), self._path)
 
 
 def _health_row(name: str, progress: StreamingQueryProgress, backlog: int) -> tuple:

@@ -1,10 +1,10 @@
+import os
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import SourceProgress
 from pyspark.sql.types import StructType
 
@@ -12,7 +12,13 @@ from curbline.schemas import MESSAGE, TAXI_TRIP
 from curbline.session import scoped_setting, work_folder
 from curbline.sources.dataset import Dataset
 from curbline.sources.drift import MissingColumnError, read_drifting_tree
-from curbline.sources.tables import PartitionedTable, read_tree, small_table, temporary_table
+from curbline.sources.tables import (
+    PartitionedTable,
+    read_tree,
+    small_table,
+    stream_tree,
+    temporary_table,
+)
 from curbline.sources.topics import FolderTopic, KafkaTopic
 from curbline.sources.zones import read_zone_csv
 from curbline.streaming.sinks import Sink
@@ -56,10 +62,31 @@ def test_tree_is_read_at_any_depth(spark, tmp_path):
     assert read_tree(spark, str(tmp_path), TAXI_TRIP).count() == 3
 
 
+def test_stream_picks_up_a_file_that_arrives_with_an_old_date(spark, tmp_path):
+    def trips_so_far():
+        trips = stream_tree(spark, str(tmp_path / "trips"), TAXI_TRIP)
+        return Sink(str(tmp_path / "out")).append(trips).result().count()
+
+    samples.write_file(tmp_path / "trips/new.parquet", [samples.trip()], TAXI_TRIP)
+    assert trips_so_far() == 1
+    samples.write_file(tmp_path / "trips/restored.parquet", [samples.trip()], TAXI_TRIP)
+    os.utime(tmp_path / "trips/restored.parquet", (1e9, 1e9))
+    assert trips_so_far() == 2
+
+
+@pytest.mark.parametrize("int96", [False, True])
+def test_times_stored_as_instants_are_read_as_utc_wall_clock(spark, tmp_path, int96):
+    trips = samples.arrow(samples.ODD_TRIPS, TAXI_TRIP)
+    instants = trips[0].cast(pa.timestamp("us", "UTC"))
+    stored = trips.set_column(0, trips.schema[0].name, instants)
+    pq.write_table(stored, tmp_path / "old.parquet", use_deprecated_int96_timestamps=int96)
+    assert_same_rows(read_drifting_tree(spark, str(tmp_path), TAXI_TRIP), trips)
+
+
 def test_drifting_layouts_are_brought_to_the_declared_schema(spark, tmp_path):
     trips = samples.arrow(samples.ODD_TRIPS, TAXI_TRIP)
     old_types = {"passenger_count": pa.float64(), "pulocationid": pa.int64()}
-    retyped = pa.table({f.name: trips[f.name].cast(old_types.get(f.name, f.type)) for f in trips.schema})
+    retyped = trips.cast(pa.schema([(f.name, old_types.get(f.name, f.type)) for f in trips.schema]))
     renamed = pa.table({name.upper(): retyped[name] for name in reversed(TAXI_TRIP.names)})
     extended = renamed.append_column("NOTE", pa.array(["x"] * len(trips)))
     (tmp_path / "old [1] 100%" / "a=b").mkdir(parents=True)
@@ -89,9 +116,19 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, tmp_path):
     assert rows_of(table.read()) == [(3, "007"), (4, "a")]
 
 
+def test_append_ignores_what_a_killed_write_left_behind(spark, tmp_path):
+    schema = StructType.fromDDL("x int, part string")
+    orphan = tmp_path / "_temporary/0/task_202410010000_0001_m_000000/part=a/part-00000.parquet"
+    samples.write_file(orphan, [{"x": 1}], StructType.fromDDL("x int"))
+    table = PartitionedTable(spark, str(tmp_path), schema, ["part"])
+    table.append(small_table(spark, [(1, "a")], schema))
+    assert rows_of(table.read()) == [(1, "a")]
+
+
 def test_catalog_name_of_another_table_is_refused(spark, tmp_path):
     schema = StructType.fromDDL("x int, part string")
-    first, second = (PartitionedTable(spark, str(tmp_path / n), schema, ["part"]) for n in ("it's a", "b"))
+    first = PartitionedTable(spark, str(tmp_path / "it's a"), schema, ["part"])
+    second = PartitionedTable(spark, str(tmp_path / "b"), schema, ["part"])
     first.register("contested")
     first.register("contested")
     with pytest.raises(ValueError, match="taken"):
@@ -155,8 +192,9 @@ def test_kafka_records_arrive_as_messages(spark, tmp_path):
 
 
 def test_kafka_backlog_adds_up_the_partitions(spark, tmp_path):
+    unused = ["description", "startOffset", "inputRowsPerSecond", "processedRowsPerSecond"]
     progress = SourceProgress.fromJson(
-        dict.fromkeys(["description", "startOffset", "inputRowsPerSecond", "processedRowsPerSecond"])
+        dict.fromkeys(unused)
         | {
             "numInputRows": 1,
             "endOffset": {"rides": {"0": 5, "1": 7}},
