@@ -3,11 +3,12 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.functions.clock import DAY, parse_day
+from curbline.functions.clock import parse_day
 from curbline.models import queries as model_queries
 from curbline.plans import monthly_loads
 from curbline.plans import queries as plan_queries
@@ -16,19 +17,21 @@ from curbline.quality import queries as quality_queries
 from curbline.reports import queries as report_queries
 from curbline.rides import backfill, replay
 from curbline.rides import queries as ride_queries
+from curbline.rides.events import decode_messages
 from curbline.schemas import RIDE_TRIP, TAXI_TRIP
 from curbline.session import build_session, local_settings
 from curbline.sources.drift import read_drifting_tree
-from curbline.sources.tables import read_tree, write_table
+from curbline.sources.tables import read_tree, stream_tree, write_table
 from curbline.sources.topics import FolderTopic, KafkaTopic, Topic
 from curbline.sources.zones import read_zone_csv
+from curbline.streaming import event_table, landing, totals, trip_files, windows
 from curbline.streaming import queries as stream_queries
 from curbline.streaming.consumer import Consumer
-from curbline.streaming.event_table import Layout
+from curbline.streaming.event_table import EventTable, Layout
+from curbline.streaming.monitoring import HealthLog, observe_arrivals, supervise
+from curbline.streaming.sinks import UNTIL_CAUGHT_UP, Sink, every
 from curbline.trips.cleaning import DEFAULT_RULES, CleaningRules
 
-Job = Callable[[SparkSession, argparse.Namespace], None]
-
 _QUERY_MODULES = (
     plan_queries,
     report_queries,
@@ -38,6 +41,46 @@ _QUERY_MODULES = (
     stream_queries,
 )
 
+_OPTIONS = {
+    "trips": dict(required=True, help="folder tree of taxi trip files"),
+    "rides": dict(required=True, help="Parquet file or folder of ride-hail trips"),
+    "zones": dict(required=True, help="CSV file of the zone lookup"),
+    "model": dict(required=True, help="a saved tip model, such as a batch's model/coefficients"),
+    "output": dict(required=True, help="folder for the results"),
+    "first-day": dict(type=parse_day, default=DEFAULT_RULES.first_day, help="of the clean trips"),
+    "last-day": dict(type=parse_day, default=DEFAULT_RULES.last_day, help="of the clean trips"),
+    "topic": dict(required=True, help="a folder, or with --kafka the name of a topic"),
+    "kafka": dict(metavar="SERVERS", help="Kafka bootstrap servers"),
+    "kafka-option": dict(nargs=2, action="append", default=[], metavar=("KEY", "VALUE")),
+    "table-name": dict(default=Consumer.table_name, help="of the event table in the catalog"),
+    "table-period": dict(type=int, default=Layout.period_seconds, help="seconds per partition"),
+    "by-key": dict(action=argparse.BooleanOptionalAction, default=True, help="a partition per key"),
+    "interval": dict(default=Consumer.refresh_interval, help="between batches"),
+    "until-caught-up": dict(action="store_true", help="stop when no input is waiting"),
+    "echo": dict(action="store_true", help="also print totals and winners"),
+}
+_DAYS = ("first-day", "last-day")
+_TOPIC = ("topic", "kafka", "kafka-option")
+_TABLE = ("table-name", "table-period", "by-key")
+_SINK = ("output", "interval", "until-caught-up", "echo")
+
+# What `follow` can run: each job, and the inputs that it takes before its sink.
+STREAMS = {
+    "decoded": (landing.land_events, ["events"]),
+    "quarantine": (landing.land_with_quarantine, ["events"]),
+    "distinct": (landing.land_distinct_events, ["events"]),
+    "changes": (event_table.keep_change_feed, ["events", "event_table"]),
+    "counter": (totals.keep_ongoing_trips, ["events"]),
+    "zone-balances": (totals.keep_zone_balances, ["events", "zones"]),
+    "resends": (totals.keep_distinct_estimates, ["events"]),
+    "surges": (totals.keep_surges, ["events", "rides"]),
+    "zone-counts": (windows.keep_zone_counts, ["events", "zones"]),
+    "city-counts": (windows.keep_city_counts, ["events"]),
+    "window-winners": (windows.keep_window_winners, ["events", "zones"]),
+    "announcements": (windows.keep_announcements, ["events", "zones"]),
+}
+_INPUT_OPTIONS = {"events": _TOPIC, "event_table": _TABLE, "zones": ["zones"], "rides": ["rides"]}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the arguments, start a session and run the chosen job."""
@@ -45,7 +88,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("curbline").setLevel(logging.INFO)
     settings = local_settings(options.local_cores) if options.local_cores else {}
-    options.job(build_session(f"curbline {options.command}", settings), options)
+    options.job(_Call(build_session(f"curbline {options.command}", settings), options))
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -58,110 +101,162 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _batch(spark: SparkSession, options: argparse.Namespace) -> None:
+@dataclass(frozen=True)
+class _Call:
+    """A session and the parsed options, with the inputs and outputs that those name."""
+
+    spark: SparkSession
+    options: argparse.Namespace
+
+    def topic(self) -> Topic:
+        options = self.options
+        if options.kafka:
+            return KafkaTopic(self.spark, options.kafka, options.topic, dict(options.kafka_option))
+        return FolderTopic(self.spark, options.topic)
+
+    def events(self) -> DataFrame:
+        return decode_messages(observe_arrivals(self.topic().stream()))
+
+    def arriving_trips(self) -> DataFrame:
+        return stream_tree(self.spark, self.options.trips, TAXI_TRIP)
+
+    def rides(self) -> DataFrame:
+        return read_tree(self.spark, self.options.rides, RIDE_TRIP)
+
+    def zones(self) -> DataFrame:
+        return read_zone_csv(self.spark, self.options.zones)
+
+    def rules(self) -> CleaningRules:
+        return CleaningRules(self.options.first_day, self.options.last_day)
+
+    def layout(self) -> Layout:
+        return Layout(self.options.table_period, self.options.by_key)
+
+    def event_table(self) -> EventTable:
+        path = f"{self.options.output}/events"
+        return EventTable(self.spark, path, self.options.table_name, self.layout())
+
+    def sink(self) -> Sink:
+        options = self.options
+        trigger = UNTIL_CAUGHT_UP if options.until_caught_up else every(options.interval)
+        return Sink(options.output, trigger, options.echo)
+
+
+def _batch(call: _Call) -> None:
     """Clean the trips, write the reports and train the tip model; finished stages are skipped."""
-    run = BatchRun(spark, options.trips, options.zones, options.output, _rules(options))
+    options = call.options
+    run = BatchRun(call.spark, options.trips, options.zones, options.output, call.rules())
     run.run(options.last_stage)
 
 
-def _load_months(spark: SparkSession, options: argparse.Namespace) -> None:
+def _load_months(call: _Call) -> None:
     """Load monthly trip files, of any layout, into the enriched table that is kept by month."""
-    trips = read_drifting_tree(spark, options.trips, TAXI_TRIP)
-    months = options.month or monthly_loads.source_months(trips)
-    table = monthly_loads.monthly_table(spark, options.output)
-    zones = read_zone_csv(spark, options.zones)
-    monthly_loads.load_deliveries(table, trips, zones, months, _rules(options))
+    trips = read_drifting_tree(call.spark, call.options.trips, TAXI_TRIP)
+    months = call.options.month or monthly_loads.source_months(trips)
+    table = monthly_loads.monthly_table(call.spark, call.options.output)
+    monthly_loads.load_deliveries(table, trips, call.zones(), months, call.rules())
 
 
-def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+def _backfill(call: _Call) -> None:
     """Store the pickup and dropoff events of all rides, or of some days, by day."""
-    history = backfill.event_history(spark, options.output)
-    backfill.backfill_events(read_tree(spark, options.rides, RIDE_TRIP), history, options.day or ())
+    history = backfill.event_history(call.spark, call.options.output)
+    backfill.backfill_events(call.rides(), history, call.options.day or ())
 
 
-def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
+def _replay(call: _Call) -> None:
     """Publish one day of rides as pickup and dropoff messages."""
-    rides = read_tree(spark, options.rides, RIDE_TRIP)
-    replay.replay_day(rides, _topic(spark, options), options.day)
+    replay.replay_day(call.rides(), call.topic(), call.options.day)
 
 
-def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
+def _consume(call: _Call) -> None:
     """Keep the event table, the counter of ongoing trips and the board of busiest zones."""
+    options = call.options
     consumer = Consumer(
-        _topic(spark, options),
-        read_zone_csv(spark, options.zones),
+        call.topic(),
+        call.zones(),
         options.output,
         table_name=options.table_name,
         refresh_interval=options.interval,
-        table_layout=Layout(options.table_period, options.by_key),
+        table_layout=call.layout(),
         echo=options.echo,
     )
     consumer.run(options.until_caught_up)
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+def _follow(call: _Call) -> None:
+    """Run a single job on the live feed, and record the health of each of its batches."""
+    health = HealthLog(call.spark, f"{call.options.output}/health", call.topic())
+    start, inputs = STREAMS[call.options.stream]
+    started = start(*[getattr(call, name)() for name in inputs], call.sink())
+    outputs = started if isinstance(started, dict) else {call.options.stream: started}
+    supervise(outputs.values(), lambda: health.record(outputs))
+
+
+def _profile_tips(call: _Call) -> None:
+    """Keep monthly tip profiles current as trip files arrive."""
+    trips, zones = call.arriving_trips(), call.zones()
+    supervise([trip_files.keep_tip_profiles(trips, zones, call.sink(), call.rules())])
+
+
+def _score_tips(call: _Call) -> None:
+    """Predict the tips of arriving trips with a saved model."""
+    rules = call.rules()
+    scores = trip_files.keep_tip_predictions(
+        call.arriving_trips(), call.zones(), call.options.model, rules.first_day, call.sink(), rules
+    )
+    supervise([scores])
+
+
+def _query(call: _Call) -> None:
     """Run a named query on a data folder, and show or store its result."""
-    result = named_queries()[options.name](spark, options.data)
+    options = call.options
+    result = named_queries()[options.name](call.spark, options.data)
     if options.output:
         write_table(result, options.output)
     else:
         result.show(options.rows, truncate=False)
 
 
-def _rules(options: argparse.Namespace) -> CleaningRules:
-    return CleaningRules(options.first_day, options.last_day)
-
-
-def _topic(spark: SparkSession, options: argparse.Namespace) -> Topic:
-    if options.kafka:
-        return KafkaTopic(spark, options.kafka, options.topic)
-    return FolderTopic(spark, options.topic)
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="curbline", description=__doc__)
     parser.add_argument("--local-cores", type=int, metavar="N", help="run on this machine")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, job: Job, **paths: str) -> argparse.ArgumentParser:
+    def command(name: str, job: Callable[[_Call], None], *options: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         added.set_defaults(job=job)
-        for option, meaning in paths.items():
-            added.add_argument(f"--{option}", required=True, help=meaning)
+        _add_options(added, options)
         return added
 
-    trips, zones = "folder tree of taxi trip files", "CSV file of the zone lookup"
-    rides, topic = "Parquet file or folder of ride-hail trips", "folder, or with --kafka a topic"
-
-    batch = command("batch", _batch, trips=trips, zones=zones, output="folder for all results")
+    batch = command("batch", _batch, "trips", "zones", "output", *_DAYS)
     batch.add_argument("--last-stage", choices=STAGES, default=STAGES[-1])
-    load = command("load-months", _load_months, trips=trips, zones=zones, output="the table")
+    load = command("load-months", _load_months, "trips", "zones", "output", *_DAYS)
     load.add_argument("--month", action="append", help="source month to load; by default all")
-    for cleaning in (batch, load):
-        cleaning.add_argument("--first-day", type=parse_day, default=DEFAULT_RULES.first_day)
-        cleaning.add_argument("--last-day", type=parse_day, default=DEFAULT_RULES.last_day)
-
-    history = command("backfill", _backfill, rides=rides, output="the event history")
+    history = command("backfill", _backfill, "rides", "output")
     history.add_argument("--day", type=parse_day, action="append", help="by default all days")
-
-    publish = command("replay", _replay, rides=rides, topic=topic)
+    publish = command("replay", _replay, "rides", *_TOPIC)
     publish.add_argument("--day", type=parse_day, default=replay.DEFAULT_SERVICE_DAY)
-    consume = command("consume", _consume, topic=topic, zones=zones, output="folder for all tables")
-    consume.add_argument("--table-name", default=Consumer.table_name, help="name in the catalog")
-    consume.add_argument("--interval", default=Consumer.refresh_interval, help="between refreshes")
-    consume.add_argument("--table-period", type=int, default=DAY, help="seconds per partition")
-    consume.add_argument(
-        "--by-key", action=argparse.BooleanOptionalAction, default=True, help="a partition per key"
-    )
-    consume.add_argument("--until-caught-up", action="store_true", help="stop at the log's end")
-    consume.add_argument("--echo", action="store_true", help="print counter and board too")
-    for messaging in (publish, consume):
-        messaging.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
 
-    query = command("query", _query, data="folder that holds the input tables")
+    command("consume", _consume, *_TOPIC, "zones", *_TABLE, *_SINK)
+    streams = command("follow", _follow).add_subparsers(dest="stream", required=True, metavar="JOB")
+    for name, (start, inputs) in STREAMS.items():
+        stream = streams.add_parser(name, help=start.__doc__.splitlines()[0])
+        for needed in inputs:
+            _add_options(stream, _INPUT_OPTIONS[needed])
+        _add_options(stream, _SINK)
+    command("profile-tips", _profile_tips, "trips", "zones", *_DAYS, *_SINK)
+    command("score-tips", _score_tips, "trips", "zones", "model", *_DAYS, *_SINK)
+
+    query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
+    query.add_argument("--data", required=True, help="folder that holds the input tables")
     query.add_argument("--output", help="write the result here instead of showing it")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in named_queries().items())
     return parser
+
+
+def _add_options(parser: argparse.ArgumentParser, names: Iterable[str]) -> None:
+    for name in names:
+        parser.add_argument(f"--{name}", **_OPTIONS[name])

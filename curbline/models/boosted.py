@@ -37,7 +37,8 @@ def compare_with_linear(train: DataFrame, held_out: DataFrame, path: str) -> Dat
     corrected = _with_correction(scored, linear.predict(train, _LINEAR))
     prediction = (F.col(_LINEAR) + F.col("correction")).alias("prediction")
     predictions = write_table(corrected.select(*FEATURE_COLUMNS, _LINEAR, prediction), path)
-    errors = [metric(TIP, model) for model in (_LINEAR, "prediction") for metric in (rmse, r_squared)]
+    models = (_LINEAR, "prediction")
+    errors = [metric(TIP, model) for model in models for metric in (rmse, r_squared)]
     log.info("Linear: RMSE %s, R2 %s. Boosted: RMSE %s, R2 %s.", *predictions.agg(*errors).first())
     return predictions
 
@@ -54,7 +55,8 @@ def _with_correction(rows: DataFrame, train: DataFrame) -> DataFrame:
     residuals = banding.transform(train).groupBy(*bands).agg(
         F.count("*").alias("trips"), F.avg(F.col(TIP) - F.col(_LINEAR)).alias("residual")
     )
-    cells = materialize(residuals, "tip-residuals")
+    # The trees draw their candidate splits from a sample, which only repeats in a fixed order.
+    cells = materialize(residuals.orderBy(*bands), "tip-residuals")
     if cells.isEmpty():
         return rows.withColumn("correction", F.lit(0.0))
     trees = GBTRegressor(

@@ -83,10 +83,9 @@ def cluster_zones(rides: DataFrame, kinds: int = 4) -> DataFrame:
 
 def _fit_without_empty_cluster(points: DataFrame, kinds: int) -> KMeansModel:
     """Run k-means until it stands still; an unlucky start is followed by the next seed."""
+    means = KMeans(k=kinds, weightCol="pickups", predictionCol="cluster_id", tol=1e-12, maxIter=500)
     for seed in range(_CLUSTERING_ATTEMPTS):
-        model = KMeans(
-            k=kinds, weightCol="pickups", predictionCol="cluster_id", seed=seed, tol=1e-12, maxIter=500
-        ).fit(points)
+        model = means.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == kinds:
             return model
     raise RuntimeError(f"Found no grouping into {kinds} kinds of zone.")

@@ -22,9 +22,10 @@ def rank_zones(
     With ``follow_chance`` a vehicle takes one of the trips that start in its zone. Otherwise, and
     always if there is none, it jumps to any zone. The trips are scanned once, to count each route.
     """
+    origin, goal = F.col("pulocationid"), F.col("dolocationid")
     routes = materialize(
-        trips.where((F.col("pulocationid") != UNKNOWN_ZONE) & (F.col("dolocationid") != UNKNOWN_ZONE))
-        .groupBy(F.col("pulocationid").alias("origin"), F.col("dolocationid").alias("goal"))
+        trips.where((origin != UNKNOWN_ZONE) & (goal != UNKNOWN_ZONE))
+        .groupBy(origin.alias("origin"), goal.alias("goal"))
         .agg(F.count("*").alias("trips")),
         "routes",
     )

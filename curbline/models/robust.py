@@ -48,7 +48,7 @@ def fit_huber(
 ) -> DataFrame:
     """One row: the row count, the least mean loss, the intercept and ``w_NAME`` for each number.
 
-    Each step takes one scan. Steps grow bolder while they succeed, and the search ends when even
+    Each step takes one scan. Steps grow bolder while they fall short, and the search ends when
     a bold one promises less than ``tolerance`` of the loss. Without rows there is no result row.
     """
     result = []
@@ -69,11 +69,13 @@ def _minimize(
     for _ in range(max_scans):
         if best.descent @ best.step(caution=1e-3) <= tolerance * best.loss + 1e-20:
             return best
-        trial = _probe(rows, spec, threshold, best.weights + best.step(caution))
+        step = best.step(caution)
+        trial = _probe(rows, spec, threshold, best.weights + step)
         if trial.loss < best.loss:
-            best, caution = trial, caution / 4
+            overshot = trial.descent @ step < 0
+            best, caution = trial, caution if overshot else caution / 4
         elif caution < 1:
-            caution = min(caution * 4, 1.0)
+            caution = min(caution * 16, 1.0)
         else:
             return best
     log.warning("The robust fit was still improving after %d scans.", max_scans)

@@ -25,7 +25,8 @@ blocks AS (SELECT *, [CAST(i = label_index AS DOUBLE) FOR i IN range(width)] AS
 dense AS (
     SELECT known.* EXCLUDE (tpep_pickup_datetime),
            origin.block || goal.block
-           || [no_tip_amount, starting_time, trip_duration, trip_distance, passenger_count] AS vector
+           || [no_tip_amount, starting_time, trip_duration, trip_distance, passenger_count]
+           AS vector
     FROM known
     JOIN blocks origin ON origin.column_name = 'pulocation' AND origin.label = pulocation
     JOIN blocks goal ON goal.column_name = 'dolocation' AND goal.label = dolocation)

@@ -148,7 +148,8 @@ def select_penalty(
     moments = measure(train, tip_spec(train))
     models = {per_mille: moments.solve(penalty=per_mille / 1000) for per_mille in per_milles}
     candidates = held_out.withColumn(key, F.explode(F.lit(list(per_milles))))
-    errors = predict_by_key(candidates, key, models).groupBy(key).agg(F.count("prediction"), rmse(TIP))
+    scored = predict_by_key(candidates, key, models)
+    errors = scored.groupBy(key).agg(F.count("prediction"), rmse(TIP))
     results = dict.fromkeys(per_milles, (0, None))
     results.update({per_mille: (rows, error) for per_mille, rows, error in errors.collect()})
     best = min(per_milles, key=lambda per_mille: results[per_mille][1] or 0.0)

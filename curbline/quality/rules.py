@@ -6,6 +6,7 @@ from operator import add, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbline.session import side_by_side
 from curbline.sources.tables import write_table
 from curbline.trips.cleaning import DEFAULT_RULES, CleaningRules
 from curbline.trips.enrichment import enrich_trips, label_both_ends
@@ -64,8 +65,12 @@ def quarantine_trips(
 
     The two are selected independently, so checking their sizes against the input's is a real test.
     """
-    accepted = write_table(enrich_trips(raw_trips, zones, rules), f"{folder}/accepted")
-    rejected = write_table(rejected_trips(raw_trips, zones, rules), f"{folder}/rejected")
+    selections = {"accepted": enrich_trips, "rejected": rejected_trips}
+
+    def write(name: str) -> DataFrame:
+        return write_table(selections[name](raw_trips, zones, rules), f"{folder}/{name}")
+
+    accepted, rejected = side_by_side(raw_trips.sparkSession, write, selections)
     written, read = accepted.count() + rejected.count(), raw_trips.count()
     if written != read:
         raise ReconciliationError(f"Read {read} trips, but accepted or rejected {written}.")

@@ -131,7 +131,8 @@ def approximate_tip_quantiles(
 def _stack(trips: DataFrame, value: Column, dimensions: Sequence[Dimension]) -> DataFrame:
     """Each card trip's value once per dimension, with the trip's group in it as text."""
     groups = [F.col(d.column).cast("string").alias(d.name) for d in dimensions]
-    return card_trips(trips).select(value.alias(VALUE), *groups).unpivot(VALUE, None, *_STACKED_KEYS)
+    wide = card_trips(trips).select(value.alias(VALUE), *groups)
+    return wide.unpivot(VALUE, None, *_STACKED_KEYS)
 
 
 def _rank(profile: DataFrame, dimension: Dimension) -> DataFrame:

@@ -45,7 +45,8 @@ QUALIFY row_number() OVER (
     PARTITION BY window_start, event_type ORDER BY event_count DESC, location_id) = 1"""
 
 ON_SERVICE_DAY = """
-    CAST(pickup_datetime AS DATE) = '2024-09-03' AND CAST(dropoff_datetime AS DATE) = '2024-09-03'"""
+    CAST(pickup_datetime AS DATE) = '2024-09-03'
+    AND CAST(dropoff_datetime AS DATE) = '2024-09-03'"""
 
 
 def events_of_rides(condition: str = "true") -> str:

@@ -24,6 +24,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python line behind every column expression makes building plans much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every stream would get a class loader of its own, and compile all generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Streams call back on threads of their own, which must not undo each other's scoped settings.

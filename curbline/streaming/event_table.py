@@ -253,7 +253,7 @@ def _look_up(stored: DataFrame, uuids: DataFrame) -> AbstractContextManager[Data
     A small batch finds them in one scan, without shuffling the table.
     """
     if stored.isEmpty():
-        return nullcontext(stored.limit(0))
+        return nullcontext(small_table(stored.sparkSession, [], stored.schema))
     found = stored.join(broadcast_if_small(uuids), "uuid", "left_semi")
     return temporary_table(found, "known-events")
 

@@ -7,7 +7,6 @@ from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from curbline.session import scoped_setting
 from curbline.sources.tables import cached, read_table, small_table, write_table

@@ -74,9 +74,10 @@ def keep_surges(events: DataFrame, past_rides: DataFrame, sink: Sink) -> LiveTab
 
 def usual_pickups(past_rides: DataFrame) -> DataFrame:
     """Past pickups per hour of the day and zone, as ``past_in_zone``."""
+    hour = F.hour("pickup_datetime").alias("hour")
     return (
         past_rides.where("pickup_datetime IS NOT NULL AND pulocationid IS NOT NULL")
-        .groupBy(F.hour("pickup_datetime").alias("hour"), F.col("pulocationid").alias("location_id"))
+        .groupBy(hour, F.col("pulocationid").alias("location_id"))
         .agg(F.count("*").alias("past_in_zone"))
     )
 

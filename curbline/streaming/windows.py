@@ -1,4 +1,4 @@
-"""Live sliding-window counts. A window is emitted once, when it closes, and its state is dropped."""
+"""Live sliding-window counts. When a window closes, it is emitted and its state is dropped."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -95,7 +95,7 @@ def test_singular_problem_still_gets_a_best_fit(spark):
 
 
 def test_too_many_labels_are_refused(spark):
-    rows = spark.range(least_squares.MAX_TERMS + 1).select(F.col("id").cast("string").alias("c"), "id")
+    rows = spark.range(least_squares.MAX_TERMS + 1).withColumn("c", F.col("id").cast("string"))
     with pytest.raises(ValueError, match="mllib"):
         least_squares.measure(rows, ModelSpec("id", ("c",), ()))
 
@@ -212,7 +212,8 @@ def test_cash_tips_are_summed_for_known_labels_only(spark, medium_dir):
 def test_backtest_trains_on_earlier_months_only(spark, medium_dir):
     rows = features_of(medium_dir)
     month = rows[PICKUP_TIME].dt.strftime("%Y-%m")
-    found = {name: rest for name, *rest in rows_of(queries.tip_model_monthly_backtest(spark, medium_dir))}
+    backtest = queries.tip_model_monthly_backtest(spark, medium_dir)
+    found = {name: rest for name, *rest in rows_of(backtest)}
     assert list(found) == sorted(month.unique())[1:]
     for name in ("2024-02", "2024-04"):
         train, test = rows[month < name], rows[month == name]
@@ -293,7 +294,8 @@ def test_tip_chance_beats_the_pickup_zones_rates(spark, medium_dir):
     def log_loss(chance):
         return -np.log(np.where(rows.tipped, chance, 1 - chance)).mean()
 
-    assert log_loss(rows.tip_probability) < log_loss(rows.pulocation.map(rates).fillna(tipped.mean()))
+    baseline = rows.pulocation.map(rates).fillna(tipped.mean())
+    assert log_loss(rows.tip_probability) < log_loss(baseline)
 
 
 def test_flood_of_copies_hardly_moves_other_trips_chances(spark, medium_dir, tmp_path):
@@ -349,7 +351,8 @@ def test_forecast_beats_the_mean_of_the_last_three_weeks(spark, medium_dir):
     hours = rows.hour_start.dt.tz_convert(None)
 
     def counted(days_earlier):
-        cells = pd.MultiIndex.from_arrays([rows.location_id, hours - pd.Timedelta(days=days_earlier)])
+        then = hours - pd.Timedelta(days=days_earlier)
+        cells = pd.MultiIndex.from_arrays([rows.location_id, then])
         return counts.reindex(cells, fill_value=0).to_numpy()
 
     known = rides[rides.pickup_datetime < "2024-09-24"].pulocationid.nunique()
@@ -384,7 +387,8 @@ def test_every_zone_is_nearest_to_its_own_cluster_centre(spark, data_dir):
     assert set(cluster) == {0, 1, 2, 3}
     centres = np.array([counts[cluster == k].sum(0) / counts[cluster == k].sum() for k in range(4)])
     distances = np.linalg.norm(shares[:, None] - centres[None], axis=2)
-    np.testing.assert_allclose(rows.centre_distance, distances[range(len(rows)), cluster], atol=1e-9)
+    to_own_centre = distances[range(len(rows)), cluster]
+    np.testing.assert_allclose(rows.centre_distance, to_own_centre, atol=1e-9)
     np.testing.assert_allclose(rows.centre_distance, distances.min(axis=1), atol=1e-6)
     assert_same_rows(queries.zone_demand_clusters(spark, data_dir), result)
 

@@ -31,9 +31,10 @@ def test_stopped_run_goes_on_with_the_missing_stages(run, odd_dir):
     assert replace(run).run() == ["reports", "model"]
     assert replace(run).run() == []
 
-    enriched = run_sql(odd_dir, f"WITH {LABELLED} FROM labelled")
+    labelled = run_sql(odd_dir, f"WITH {LABELLED} FROM labelled")
+    enriched = labelled.drop_columns(["pulocationid", "dolocationid"])
     features = run_sql(odd_dir, f"WITH {FEATURES} FROM features")
-    assert_same_rows(run.stored("enriched"), enriched.drop_columns(["pulocationid", "dolocationid"]))
+    assert_same_rows(run.stored("enriched"), enriched)
     assert_same_rows(run.stored("features"), features.drop_columns(PICKUP_TIME))
     assert dict(rows_of(run.row_counts())) == {
         "raw": len(samples.ODD_TRIPS),
@@ -92,7 +93,11 @@ def test_reissued_file_replaces_only_its_own_trips(spark, zones, tmp_path):
     load("2024-01", "2024-01-05 10:00")
     january_files = set(tmp_path.rglob("part-*"))
     with_late_trip = load("2024-02", "2024-02-05 10:00", "2024-01-31 10:00")
-    assert with_late_trip == [("2024-01", "2024-01"), ("2024-01", "2024-02"), ("2024-02", "2024-02")]
+    assert with_late_trip == [
+        ("2024-01", "2024-01"),
+        ("2024-01", "2024-02"),
+        ("2024-02", "2024-02"),
+    ]
     assert load("2024-02", "2024-02-05 10:00", "2024-01-31 10:00") == with_late_trip
     assert load("2024-02", "2024-02-05 10:00") == [("2024-01", "2024-01"), ("2024-02", "2024-02")]
     assert january_files <= set(tmp_path.rglob("part-*"))
@@ -100,7 +105,8 @@ def test_reissued_file_replaces_only_its_own_trips(spark, zones, tmp_path):
 
 def test_command_line_runs_the_batch_jobs(spark, run, odd_dir, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda *_: spark)
-    inputs = f"--trips {run.trips_root} --zones {run.zones_csv} --first-day 2024-8-1 --last-day 2024-8-31"
+    august = "--first-day 2024-8-1 --last-day 2024-8-31"
+    inputs = f"--trips {run.trips_root} --zones {run.zones_csv} {august}"
 
     cli.main(f"batch {inputs} --output {run.output} --last-stage enriched".split())
     cli.main(f"load-months {inputs} --output {tmp_path}/monthly --month 2024-08".split())

@@ -16,6 +16,7 @@ from curbline.quality.rules import ReconciliationError
 from curbline.rides.events import decode_messages
 from curbline.rides.sql import DECODED
 from curbline.schemas import MESSAGE, RIDE_TRIP, TAXI_TRIP
+from curbline.session import side_by_side
 from curbline.sources.tables import PartitionedTable, small_table, stream_tree
 from curbline.sources.topics import FolderTopic
 from curbline.streaming import event_table, landing, queries, sql, totals, trip_files, windows
@@ -299,7 +300,7 @@ def test_consumer_resumes_and_records_its_health(spark, feed, zones, tmp_path, c
         check_replay(topic.read(), tables)
 
 
-def test_failure_of_one_output_stops_the_running_consumer(spark, feed, zones, tmp_path, monkeypatch):
+def test_failure_of_one_output_stops_the_consumer(spark, feed, zones, tmp_path, monkeypatch):
     def fail(*_, **__):
         raise ValueError("broken output")
 
@@ -368,7 +369,8 @@ def test_saved_model_scores_each_arriving_trip_once(spark, zones, sink, tmp_path
 def test_command_line_replays_and_consumes(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda *_: spark)
     pyarrow.csv.write_csv(samples.ZONES, tmp_path / "zones.csv")
-    rides, topic = f"--rides {odd_dir}/ride_trips.parquet --day 2024-3-10", f"--topic {tmp_path}/log"
+    rides = f"--rides {odd_dir}/ride_trips.parquet --day 2024-3-10"
+    topic = f"--topic {tmp_path}/log"
 
     cli.main(f"backfill {rides} --output {tmp_path}/history".split())
     cli.main(f"replay {rides} {topic}".split())
@@ -378,3 +380,41 @@ def test_command_line_replays_and_consumes(spark, odd_dir, tmp_path, monkeypatch
     stored = rows_of(spark.table("replayed_events"), "uuid", "location_id")
     assert stored == rows_of(spark.read.parquet(f"{tmp_path}/history"), "uuid", "location_id")
     assert len(stored) == 2
+
+
+def test_command_line_follows_the_feed_with_every_job(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    pyarrow.csv.write_csv(samples.ZONES, tmp_path / "zones.csv")
+    options = {
+        "events": f"--topic {odd_dir}/ride_messages.parquet",
+        "event_table": "--table-name followed_events --no-by-key",
+        "zones": f"--zones {tmp_path}/zones.csv",
+        "rides": f"--rides {odd_dir}/ride_trips.parquet",
+    }
+
+    def follow(job):
+        inputs = " ".join(options[name] for name in cli.STREAMS[job][1])
+        cli.main(f"follow {job} {inputs} --output {tmp_path}/{job} --until-caught-up".split())
+        assert list((tmp_path / job).glob("**/table/**/part-*"))
+        assert list((tmp_path / job).glob("health/part-*"))
+
+    side_by_side(spark, follow, cli.STREAMS)
+
+    balances = spark.read.parquet(f"{tmp_path}/zone-balances/table")
+    assert_same_rows(balances, run_sql(odd_dir, sql.STREAM_ZONE_BALANCE))
+    assert spark.table("followed_events").count() == len(run_sql(odd_dir, sql.STREAM_UPSERT_EVENTS))
+
+
+def test_command_line_follows_trip_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    pyarrow.csv.write_csv(samples.ZONES, tmp_path / "zones.csv")
+    samples.write_file(tmp_path / "trips/a.parquet", [trip(), trip("2024-04-30 10:00")], TAXI_TRIP)
+    LinearModel((Term("intercept", None, 1, 1.5),)).save(spark, f"{tmp_path}/model")
+    inputs = f"--trips {tmp_path}/trips --zones {tmp_path}/zones.csv --first-day 2024-5-1"
+    common = f"{inputs} --until-caught-up --output {tmp_path}"
+
+    cli.main(f"profile-tips {common}/profiles".split())
+    cli.main(f"score-tips {common}/scores --model {tmp_path}/model".split())
+
+    assert rows_of(spark.read.parquet(f"{tmp_path}/profiles/table"), "trips") == [(1,)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/scores/table"), "prediction") == [(1.5,)]
