@@ -31,36 +31,47 @@ def reused_ids(messages: DataFrame, min_versions: int = 3) -> DataFrame:
     )
 
 
-def silences(messages: DataFrame, zones: DataFrame, min_missed: int = 20) -> DataFrame:
-    """The runs of minutes in which a borough sent nothing although the others were busy.
+def silences(
+    messages: DataFrame,
+    zones: DataFrame,
+    quiet_share: float = 0.25,
+    min_expected: int = 20,
+    min_minutes: int = 5,
+) -> DataFrame:
+    """The runs of minutes in which a borough sent under ``quiet_share`` of its expected messages.
 
-    ``missed_messages`` is what the borough would have sent at its overall ratio to the others.
-    Going by that and not by the clock, a quiet night in a small borough is no outage. Only
-    silences that have ended are listed, and only messages from listed zones count.
+    A borough is expected to keep its overall ratio to the other boroughs. Going by that and not by
+    the clock, a quiet night in a small borough is no outage. Nor is a run under ``min_minutes``,
+    which a burst elsewhere can cause. Only silences that have ended are listed, and only messages
+    from listed zones count.
     """
     located = attach_zone(decode_messages(messages), zones, output="borough", attribute="borough")
     minute = period_number("broker_time", MINUTE).alias("minute")
     counts = materialize(located.groupBy("borough", minute).count(), "borough-minutes")
+    borough = Window.partitionBy("borough")
+    in_order = borough.orderBy("minute")
+
+    own_before = F.sum("count").over(in_order) - F.col("count")
+    own_total, total = F.sum("count").over(borough), counts.agg(F.sum("count")).scalar()
     timeline = fold_preceding(counts, "minute", "count", SUM, "before", MINUTE_BLOCKS).withColumns(
         {
-            "before": F.coalesce("before", F.lit(0)),
-            "during": F.sum("count").over(Window.partitionBy("minute")),
+            "others_before": F.coalesce("before", F.lit(0)) - own_before,
+            "others": F.sum("count").over(Window.partitionBy("minute")) - F.col("count"),
+            "ratio": F.try_divide(own_total, total - own_total),
         }
     )
-    borough = Window.partitionBy("borough")
-    in_order = borough.orderBy("minute")
-    gaps = timeline.select(
-        "borough",
-        (F.lag("minute").over(in_order) + 1).alias("start"),
-        F.col("minute").alias("end"),
-        (F.col("before") - F.lag(F.col("before") + F.col("during")).over(in_order)).alias("others"),
-        F.sum("count").over(borough).alias("own_total"),
+    heard = timeline.where(F.col("count") >= F.col("others") * F.col("ratio") * quiet_share)
+    others_until_silence = F.lag(F.col("others_before") + F.col("others")).over(in_order)
+    expected = (F.col("others_before") - others_until_silence) * F.col("ratio")
+    start = F.lag("minute").over(in_order) + 1
+    return (
+        heard.withColumns({"start": start, "expected_messages": expected})
+        .where(F.col("expected_messages") >= min_expected)
+        .where(F.col("minute") - F.col("start") >= min_minutes)
+        .select(
+            "borough",
+            F.timestamp_seconds(F.col("start") * MINUTE).alias("silent_from"),
+            F.timestamp_seconds(F.col("minute") * MINUTE).alias("silent_until"),
+            "expected_messages",
+        )
     )
-    others_total = counts.agg(F.sum("count")).scalar() - F.col("own_total")
-    missed = F.try_divide(F.col("others").cast("double") * F.col("own_total"), others_total)
-    return gaps.select(
-        "borough",
-        F.timestamp_seconds(F.col("start") * MINUTE).alias("silent_from"),
-        F.timestamp_seconds(F.col("end") * MINUTE).alias("silent_until"),
-        missed.alias("missed_messages"),
-    ).where(F.col("missed_messages") >= min_missed)

@@ -106,15 +106,18 @@ WITH {ZONES}, {DECODED},
 located AS (
     SELECT borough, date_trunc('minute', broker_time) AS minute_start
     FROM decoded JOIN zones USING (location_id)),
-heard AS (
-    SELECT DISTINCT borough, minute_start,
-           rank() OVER (ORDER BY minute_start) - 1 AS sent_before,
-           count(*) OVER (ORDER BY minute_start) AS sent_by_its_end,
-           count(*) OVER (PARTITION BY borough) AS own, count(*) OVER () AS total
-    FROM located)
-SELECT borough, lag(minute_start) OVER history + INTERVAL 1 MINUTE AS silent_from,
-       minute_start AS silent_until,
-       (sent_before - lag(sent_by_its_end) OVER history) * own / nullif(total - own, 0)
-           AS missed_messages
-FROM heard WINDOW history AS (PARTITION BY borough ORDER BY minute_start)
-QUALIFY missed_messages >= 20"""
+minutes AS (
+    SELECT borough, minute_start, count(*) AS own,
+           sum(count(*)) OVER (PARTITION BY minute_start) - count(*) AS others,
+           sum(count(*)) OVER (PARTITION BY borough) AS own_total, sum(count(*)) OVER () AS total
+    FROM located GROUP BY borough, minute_start),
+gaps AS (
+    SELECT borough, own_total / nullif(total - own_total, 0) AS ratio, minute_start AS silent_until,
+           lag(minute_start) OVER (PARTITION BY borough ORDER BY minute_start) + INTERVAL 1 MINUTE
+               AS silent_from
+    FROM minutes WHERE own >= others * ratio / 4)
+SELECT gaps.borough, silent_from, silent_until, sum(own) * ratio AS expected_messages
+FROM gaps JOIN minutes ON minute_start >= silent_from AND minute_start < silent_until
+WHERE minutes.borough IS DISTINCT FROM gaps.borough
+  AND silent_until >= silent_from + INTERVAL 5 MINUTE
+GROUP BY gaps.borough, silent_from, silent_until, ratio HAVING expected_messages >= 20"""

@@ -32,9 +32,10 @@ def test_resends_and_a_correction_are_no_reuse(spark):
     assert rows_of(found) == [("0", 4, 3, instant("08:00"), instant("09:00"))]
 
 
-def test_silence_counts_only_while_other_boroughs_are_heard(spark, zones):
-    north = [(f"08:{minute:02}", 1) for minute in range(12)]
-    south = [(time, 3) for time in ("05:00", "08:00", "08:01", "08:10:30", "08:11", "11:00")]
-    log = [message(i, i, time, zone) for i, (time, zone) in enumerate(north + south)]
-    found = feed.silences(frame(spark, log, MESSAGE), zones, min_missed=1)
-    assert rows_of(found) == [("South", instant("08:02"), instant("08:10"), 4.0)]
+def test_silence_needs_busy_neighbours_and_is_not_ended_by_a_stray_message(spark, zones):
+    north = [(f"08:{minute:02}", 1) for minute in range(12)] * 10
+    south = [(time, 3) for time in ("08:00", "08:01", "08:10:30")] * 19
+    stray = [(time, 3) for time in ("05:00", "08:05", "11:00")]
+    log = [message(i, i, time, zone) for i, (time, zone) in enumerate(north + south + stray)]
+    found = feed.silences(frame(spark, log, MESSAGE), zones)
+    assert rows_of(found) == [("South", instant("08:02"), instant("08:10"), 40.0)]
