@@ -112,7 +112,7 @@ class _Call:
         options = self.options
         if options.kafka:
             return KafkaTopic(self.spark, options.kafka, options.topic, dict(options.kafka_option))
-        return FolderTopic(self.spark, options.topic)
+        return FolderTopic(self.spark, options.topic, spread=True)
 
     def events(self) -> DataFrame:
         return decode_messages(observe_arrivals(self.topic().stream()))

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbline.sources.tables import estimated_bytes
+
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 
 def broadcast_if_small(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a join side for broadcast if Spark's size statistics put it within the limit.
+    """Mark a join side for broadcast if its size is known to be within the limit.
 
-    The statistics are file sizes for stored tables and measured sizes for cached ones, so the
-    check runs no job. A side that is larger, or of unknown size, is returned as it is and takes
-    part in a shuffle join, whose hot keys adaptive execution splits.
+    A side that is larger, or of unknown size, is returned as it is and takes part in a shuffle
+    join, whose hot keys adaptive execution splits.
     """
-    size = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(side) if int(str(size)) <= limit_bytes else side
+    return F.broadcast(side) if estimated_bytes(side) <= limit_bytes else side

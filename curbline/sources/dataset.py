@@ -32,7 +32,7 @@ class Dataset:
 
     def ride_messages(self) -> FolderTopic:
         """The log of live pickup and dropoff messages."""
-        return FolderTopic(self.spark, self._path("ride_messages"))
+        return FolderTopic(self.spark, self._path("ride_messages"), spread=True)
 
     def zones(self) -> DataFrame:
         """The zone lookup, from ``taxi_zones.csv`` or else from a Parquet copy of its text."""

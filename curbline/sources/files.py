@@ -14,10 +14,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def same_place(spark: SparkSession, first: str, second: str) -> bool:
-    """Whether two paths are the same once both are spelt out in full."""
-    places = [_locate(spark, path) for path in (first, second)]
-    return len({system.makeQualified(location).toString() for system, location in places}) == 1
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path spelt out from the root of its file system, and with that system's name."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -84,6 +84,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of stored rows' files, or the measured size of cached rows; huge if it is unknown.
+
+    It comes from Spark's statistics, so no job is run.
+    """
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
@@ -154,14 +162,16 @@ class PartitionedTable:
     def register(self, name: str) -> None:
         """Enter the table in the session's catalog, with all partitions that it has so far."""
         files.make_folder(self.spark, self.path)
-        location = self.path.replace("\\", "\\\\").replace("'", "\\'")
+        # The catalog would look for a relative path in its own warehouse.
+        path = files.full_path(self.spark, self.path)
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}) USING parquet "
             f"PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION '{location}'"
         )
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
         registered = {row.col_name: row.data_type for row in details}.get("Location")
-        if not registered or not files.same_place(self.spark, registered, self.path):
+        if not registered or files.full_path(self.spark, registered) != path:
             raise ValueError(f"The catalog name {name} is taken by the table at {registered}.")
         self.spark.catalog.recoverPartitions(name)
 

@@ -3,9 +3,9 @@
 import json
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from contextlib import AbstractContextManager, nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -21,6 +21,7 @@ from curbline.sources import files
 from curbline.sources.tables import (
     PartitionedTable,
     cached,
+    estimated_bytes,
     is_finished,
     partition_token,
     read_table,
@@ -38,6 +39,8 @@ WRITE_RETRIES = 6
 # these partitions are rewritten, which joins their files.
 BATCHES_PER_COMPACTION = 60
 
+_BYTES_PER_WRITER = 64 * 1024 * 1024
+
 _ROW = StructType(
     [
         *EVENT,
@@ -59,7 +62,7 @@ class Layout:
     """How an event table is partitioned: by period of arrival and, within it, by message key.
 
     The heavier the feed, the shorter the period should be. A light feed can do without ``by_key``,
-    and then writes a file per batch instead of one per zone.
+    and then writes a file per batch instead of one per zone. A table cannot change that choice.
     """
 
     period_seconds: int = DAY
@@ -107,15 +110,18 @@ class EventTable:
         table, stored = self._table, self._table.read()
         with cached(self._place(_latest(events))) as arrived:
             gaining = table.partitions_of(arrived)
+            appender = self._writer(arrived, gaining)
             needed = stored.drop("msg_key", *(() if on_changes else _CONTENT))
             with _look_up(needed, arrived.select("uuid")) as known:
                 if on_changes:
                     on_changes(describe_changes(arrived, known))
                 winners = _pair(arrived, known).where(_supersedes())
                 replaced = winners.where(F.col("stored").isNotNull()).select("stored.*")
-                losing = table.partitions_of(replaced)
-                self._rewrite(stored, losing | gaining if compact else losing, without=replaced)
-                table.append(winners.select("arrived.*"))
+                kept = stored.join(replaced, "uuid", "left_anti")
+                self._rewrite(table.partitions_of(replaced), kept)
+                appender.append(winners.select("arrived.*"))
+        if compact:
+            self._rewrite(gaining, table.read())
         if self.name:
             table.announce(self.name, gaining)
 
@@ -123,13 +129,18 @@ class EventTable:
     def _table(self) -> PartitionedTable:
         schema = StructType([*_ROW, *_PARTITIONS])
         levels = _PARTITIONS.names if self.layout.by_key else _PARTITIONS.names[:1]
+        return PartitionedTable(self.spark, self.path, schema, levels)
 
-        def on_all_cores(rows: DataFrame) -> DataFrame:
-            # Rebalancing goes by bytes, and would leave one task to open all of a batch's files.
-            cores = self.spark.sparkContext.defaultParallelism
-            return rows.repartitionByRange(cores, *levels, "uuid")
+    def _writer(self, rows: DataFrame, partitions: Collection[str]) -> PartitionedTable:
+        """The table, set up to write about so many rows to these partitions.
 
-        return PartitionedTable(self.spark, self.path, schema, levels, on_all_cores)
+        Rebalancing goes by bytes, and would leave one task to open all the files of a small write.
+        """
+        table, tasks = self._table, min(len(partitions), self.spark.sparkContext.defaultParallelism)
+        if estimated_bytes(rows) >= tasks * _BYTES_PER_WRITER:
+            return table
+        order = (*table.partition_by, "uuid")
+        return replace(table, arrange=lambda written: written.repartitionByRange(tasks, *order))
 
     def _place(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(
@@ -139,16 +150,16 @@ class EventTable:
             }
         )
 
-    def _rewrite(self, stored: DataFrame, partitions: set[str], without: DataFrame) -> None:
-        """Write some partitions anew, leaving out the rows of some uuids.
+    def _rewrite(self, partitions: set[str], kept: DataFrame) -> None:
+        """Write some partitions anew, with those of their rows that are among ``kept``.
 
         Replacing partitions is not atomic. Their new content is saved first, and then their names,
         so that a replacement that was cut short can be done again without losing a row.
         """
         if not partitions:
             return
-        old_rows = stored.where(self._table.partition_name().isin(partitions))
-        write_table(old_rows.join(without, "uuid", "left_anti"), f"{self.path}/_pending/rows")
+        rows = kept.where(self._table.partition_name().isin(partitions))
+        write_table(rows, f"{self.path}/_pending/rows")
         note = json.dumps(sorted(partitions))
         files.write_note(self.spark, f"{self.path}/_pending/partitions", note)
         self._finish_pending_rewrite()
@@ -159,7 +170,8 @@ class EventTable:
         # Without its closing bracket the note was cut short itself, before anything was replaced.
         if listing.endswith("]"):
             rows = read_table(self.spark, f"{self.path}/_pending/rows", self._table.schema)
-            self._table.replace(rows, outdated=json.loads(listing))
+            partitions = json.loads(listing)
+            self._writer(rows, partitions).replace(rows, outdated=partitions)
             files.write_note(self.spark, note, "")
 
 

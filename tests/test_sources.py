@@ -5,11 +5,13 @@ import pyarrow as pa
 import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import SourceProgress
 from pyspark.sql.types import StructType
 
 from curbline.schemas import MESSAGE, TAXI_TRIP
 from curbline.session import scoped_setting, work_folder
+from curbline.sources import topics
 from curbline.sources.dataset import Dataset
 from curbline.sources.drift import MissingColumnError, read_drifting_tree
 from curbline.sources.tables import (
@@ -135,6 +137,14 @@ def test_catalog_name_of_another_table_is_refused(spark, tmp_path):
         second.register("contested")
 
 
+def test_table_at_a_relative_path_is_found_by_its_catalog_name(spark, tmp_path):
+    schema = StructType.fromDDL("x int, part string")
+    table = PartitionedTable(spark, os.path.relpath(tmp_path / "table"), schema, ["part"])
+    table.append(small_table(spark, [(1, "a")], schema))
+    table.register("relative")
+    assert rows_of(spark.table("relative")) == [(1, "a")]
+
+
 def test_temporary_table_lives_in_the_shared_folder_for_its_block(spark):
     with temporary_table(spark.range(3), "numbers") as stored:
         paths = stored.inputFiles()
@@ -168,6 +178,18 @@ def test_folder_topic_hands_out_slices_in_rising_order(spark, tmp_path):
     assert offsets == sorted(set(offsets))
 
 
+def test_only_a_small_log_is_dealt_out_to_all_cores(spark, tmp_path, monkeypatch):
+    samples.write_file(tmp_path / "log.parquet", samples.ODD_MESSAGES, MESSAGE)
+    topic = FolderTopic(spark, str(tmp_path), spread=True)
+
+    def tasks():
+        return len(set(rows_of(topic.read().select(F.spark_partition_id()))))
+
+    assert tasks() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(topics, "estimated_bytes", lambda _: 10**12)
+    assert tasks() == 1
+
+
 def stand_in_broker(spark, folder):
     """A Kafka topic whose connector is replaced by a folder, as no broker runs in the tests."""
     return KafkaTopic(spark, "nowhere:1", "rides", {"path": str(folder)}, connector="parquet")

@@ -184,6 +184,19 @@ def test_new_events_are_appended_until_their_partition_is_compacted(spark, tmp_p
     assert table.read().select("uuid").distinct().count() == table.read().count() == 25
 
 
+def test_rewrite_reads_only_the_partitions_that_lose_a_row(spark, tmp_path):
+    table = EventTable(spark, str(tmp_path))
+    table.merge(decoded(spark, message(1, "a"), message(2, "b", zone=5)))
+    (bystander,) = tmp_path.glob("*/message_key=5/part-*")
+    content = bystander.read_bytes()
+
+    # Once the uuids are looked up, the file is spoilt on purpose: reading it again would fail.
+    table.merge(decoded(spark, message(3, "a", zone=2)), lambda _: bystander.write_bytes(b"spoilt"))
+
+    bystander.write_bytes(content)
+    assert rows_of(table.read(), "uuid", "location_id") == [("a", 2), ("b", 5)]
+
+
 def test_merge_survives_losing_its_cached_rows(spark, tmp_path):
     table = EventTable(spark, str(tmp_path))
     table.merge(decoded(spark, message(1, "a"), message(2, "b", sent="09:00")))
