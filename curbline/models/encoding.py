@@ -43,12 +43,11 @@ def one_hot_vectors(rows: DataFrame, index: DataFrame, spec: ModelSpec) -> DataF
         entries.append((F.lit(size), F.col(name).cast("double")))
         size += 1
 
-    def unless_zero(value: Column, item: Column) -> Column:
-        return F.when(value != 0, F.array(item)).otherwise(F.array())
-
+    indices = F.array(*[F.when(value != 0, at).otherwise(-1) for at, value in entries])
+    values = F.array(*[value for _, value in entries])
     return encoded.select(
         *rows.columns,
         F.lit(size).alias("vector_size"),
-        F.concat(*[unless_zero(value, at) for at, value in entries]).alias("vector_indices"),
-        F.concat(*[unless_zero(value, value) for _, value in entries]).alias("vector_values"),
+        F.array_remove(indices, -1).alias("vector_indices"),
+        F.array_remove(values, 0.0).alias("vector_values"),
     )

@@ -56,6 +56,6 @@ def load_deliveries(
 
 def _gather_late_trips(trips: DataFrame) -> DataFrame:
     """Shuffle only the few trips of other months; every task would make tiny files of those."""
-    on_time = F.col("pickup_month") == F.col("source_month")
+    on_time = month_start(PICKUP_TIME).eqNullSafe(F.col("source_month").try_cast("date"))
     late_trips = trips.where(~on_time).hint("rebalance", *_PARTITION_BY)
     return trips.where(on_time).unionByName(late_trips)

@@ -52,13 +52,13 @@ def tip_histogram(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
     return quantiles.histogram(card_trips(trips), keys, F.col("tip_amount"))
 
 
-def summarize_tips(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+def summarize_tips(histogram: DataFrame, keys: Sequence[str], strict: bool = False) -> DataFrame:
     """Reduce a tip histogram to one profile per group.
 
-    A trip has ``tipped`` unless its tip is exactly 0, so null and negative tips count. The median
-    and the mean are amounts of money and skip null tips.
+    A trip has ``tipped`` unless its tip is exactly 0, so null and negative tips count; with
+    ``strict``, they do not. The median and the mean are amounts of money and skip null tips.
     """
-    tipped = quantiles.rows_where(~F.col(VALUE).eqNullSafe(0))
+    tipped = quantiles.rows_where(F.col(VALUE) > 0 if strict else ~F.col(VALUE).eqNullSafe(0))
     return histogram.groupBy(*keys).agg(
         quantiles.row_count().alias("trips"),
         tipped.alias("tipped"),
@@ -68,9 +68,9 @@ def summarize_tips(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def tip_profile(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
+def tip_profile(trips: DataFrame, keys: Sequence[str], strict: bool = False) -> DataFrame:
     """Profile the card tips of enriched trips per group; see ``summarize_tips``."""
-    return summarize_tips(tip_histogram(trips, keys), keys)
+    return summarize_tips(tip_histogram(trips, keys), keys, strict)
 
 
 def ranked_tip_profile(trips: DataFrame, dimension: Dimension) -> DataFrame:

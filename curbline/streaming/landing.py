@@ -26,19 +26,24 @@ def land_events(events: DataFrame, sink: Sink) -> LiveTable:
 
 def land_with_quarantine(events: DataFrame, sink: Sink) -> dict[str, LiveTable]:
     """Append each message to ``accepted`` or, with its bytes and a reason, to ``rejected``."""
-    complete = F.col("uuid").isNotNull() & F.col("event_type").isNotNull()
-    rejected = events.where(~complete).select(
-        "msg_offset",
-        _rejection_reason().alias("reason"),
-        "broker_time",
-        F.octet_length("msg_value").alias("value_bytes"),
-        "msg_key",
-        "msg_value",
-    )
-    return {
-        "accepted": land_events(events.where(complete), sink.child("accepted")),
-        "rejected": sink.child("rejected").append(rejected),
-    }
+    incomplete = F.col("uuid").isNull() | F.col("event_type").isNull()
+
+    def accepted(batch: DataFrame) -> DataFrame:
+        return batch.where(~incomplete).select(*LANDED_COLUMNS)
+
+    def rejected(batch: DataFrame) -> DataFrame:
+        return batch.where(incomplete).select(
+            "msg_offset",
+            _rejection_reason().alias("reason"),
+            "broker_time",
+            F.octet_length("msg_value").alias("value_bytes"),
+            "msg_key",
+            "msg_value",
+        )
+
+    bytes_if_needed = F.when(incomplete, F.col("msg_value")).alias("msg_value")
+    judged = events.select(*LANDED_COLUMNS, bytes_if_needed)
+    return sink.fan_out(judged, {"accepted": accepted, "rejected": rejected})
 
 
 def land_distinct_events(events: DataFrame, sink: Sink) -> LiveTable:

@@ -55,10 +55,6 @@ class Sink:
         """The path of the output table."""
         return f"{self.folder}/table"
 
-    def child(self, name: str) -> "Sink":
-        """The sink for one of a job's several outputs."""
-        return replace(self, folder=f"{self.folder}/{name}")
-
     def batch_folder(self, batch_id: int) -> str:
         """The partition of the output table that belongs to one batch."""
         return f"{self.table}/batch_id={batch_id}"
@@ -81,6 +77,25 @@ class Sink:
             query = self.for_each_batch(stream, write)
         return self.live_table(query, finish(empty_batch(stream), 0))
 
+    def fan_out(
+        self, stream: DataFrame, outputs: Mapping[str, Callable[[DataFrame], DataFrame]]
+    ) -> dict[str, LiveTable]:
+        """Compute each batch once, and append what each output makes of it to a table of its own.
+
+        The outputs share their saved progress, and a retry replaces the batch's rows in all.
+        """
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                for name, select in outputs.items():
+                    self._publish(select(batch), self._child(name).batch_folder(batch_id))
+
+        query, no_rows = self.for_each_batch(stream, write), empty_batch(stream)
+        return {
+            name: self._child(name).live_table(query, select(no_rows))
+            for name, select in outputs.items()
+        }
+
     def keep_current(
         self, aggregate: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> LiveTable:
@@ -107,6 +122,9 @@ class Sink:
         spark, schema = example.sparkSession, example.schema
         return LiveTable(query, lambda: read_table(spark, self.table, schema))
 
+    def _child(self, name: str) -> "Sink":
+        return replace(self, folder=f"{self.folder}/{name}")
+
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.trigger(**self.trigger).start()

@@ -76,7 +76,7 @@ def decoded(spark, *messages):
 
 
 def rejected_only(events, _, sink):
-    outputs = landing.land_with_quarantine(events, Sink(str(Path(sink.folder).parent)))
+    outputs = landing.land_with_quarantine(events, sink)
     supervise(outputs.values())
     rejected = outputs["rejected"]
     return LiveTable(rejected.query, lambda: rejected.read().drop("msg_key", "msg_value"))
