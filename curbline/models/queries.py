@@ -20,7 +20,7 @@ from curbline.session import work_folder
 from curbline.sources.dataset import Dataset
 from curbline.sources.tables import materialize
 from curbline.trips.cleaning import clean_trips
-from curbline.trips.features import FEATURE_COLUMNS, dated_tip_features, tip_features
+from curbline.trips.features import FEATURE_COLUMNS, dated_tip_features, write_feature_table
 
 
 def tip_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,4 +139,4 @@ def _features(spark: SparkSession, data_dir: str, payment_type: int = CARD) -> D
 
 def _feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
-    return materialize(tip_features(data.taxi_trips(), data.zones()), "features")
+    return write_feature_table(data.taxi_trips(), data.zones(), work_folder(spark, "features"))

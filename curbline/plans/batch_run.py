@@ -16,7 +16,7 @@ from curbline.sources.tables import read_tree, write_table
 from curbline.sources.zones import read_zone_csv
 from curbline.trips.cleaning import DEFAULT_RULES, CleaningRules
 from curbline.trips.enrichment import enrich_trips
-from curbline.trips.features import tip_features
+from curbline.trips.features import write_feature_table
 
 log = logging.getLogger(__name__)
 
@@ -66,8 +66,8 @@ class BatchRun:
 
     def write_features(self) -> DataFrame:
         """Write the tip model's feature table, and return it as read back."""
-        features = tip_features(self._raw_trips(), self._zones(), self.rules)
-        return write_table(features, self._path("features"))
+        path = self._path("features")
+        return write_feature_table(self._raw_trips(), self._zones(), path, self.rules)
 
     def write_reports(self) -> None:
         """Write the seven standard reports from the stored enriched table."""

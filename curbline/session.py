@@ -7,7 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,7 +29,7 @@ _DEFAULT_SETTINGS = {
 }
 
 # Streams call back on threads of their own, which must not undo each other's scoped settings.
-_SETTINGS_LOCK = threading.RLock()
+_SETTING_LOCKS: dict[str, AbstractContextManager] = {}
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -58,13 +58,16 @@ def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
 @contextmanager
 def scoped_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one session setting for the length of a ``with`` block."""
-    with _SETTINGS_LOCK:
-        before = spark.conf.get(key)
+    with _SETTING_LOCKS.setdefault(key, threading.RLock()):
+        before = spark.conf.get(key, None)
         spark.conf.set(key, value)
         try:
             yield
         finally:
-            spark.conf.set(key, before)
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
 
 
 def side_by_side(

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from curbline.functions.clock import seconds_between, seconds_since_midnight
 from curbline.schemas import CARD, DROPOFF_TIME, OUTSIDE_CITY, PICKUP_TIME
+from curbline.session import scoped_setting
+from curbline.sources.tables import write_table
 from curbline.trips.cleaning import DEFAULT_RULES, CleaningRules
 from curbline.trips.enrichment import enrich_trips
 
@@ -62,3 +64,15 @@ def tip_features(
 ) -> DataFrame:
     """The rows of the feature table. Those without a tip stay; the models skip them."""
     return dated_tip_features(raw_trips, zones, rules).drop(PICKUP_TIME)
+
+
+def write_feature_table(
+    raw_trips: DataFrame, zones: DataFrame, path: str, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Write the feature table, replacing an earlier one, and return it as read back.
+
+    The same raw files always give the same layout, and with it the same training and test rows.
+    """
+    # By default, Spark cuts a small input by the number of cores that happen to be there.
+    with scoped_setting(raw_trips.sparkSession, "spark.sql.files.minPartitionNum", "32"):
+        return write_table(tip_features(raw_trips, zones, rules), path)

@@ -24,7 +24,13 @@ from curbline.session import scoped_setting
 from curbline.sources.dataset import Dataset
 from curbline.sources.tables import materialize, small_table
 from curbline.streaming.queries import stream_tip_scoring
-from curbline.trips.features import FEATURE_COLUMNS, TIP, dated_tip_features, tip_features
+from curbline.trips.features import (
+    FEATURE_COLUMNS,
+    TIP,
+    dated_tip_features,
+    tip_features,
+    write_feature_table,
+)
 from curbline.trips.sql import CLEAN, DURATION, FEATURES
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.samples import frame, ride, trip
@@ -151,6 +157,20 @@ def test_stored_split_divides_copies_and_ignores_how_the_files_are_scanned(spark
         assert held_out_per_file() == counts
 
 
+def test_feature_table_is_split_alike_on_clusters_of_any_size(spark, medium_dir, tmp_path):
+    data = Dataset(spark, medium_dir)
+
+    def split_with(cores):
+        with (
+            scoped_setting(spark, "spark.sql.leafNodeDefaultParallelism", cores),
+            scoped_setting(spark, "spark.sql.files.openCostInBytes", "1k"),
+        ):
+            path = str(tmp_path / cores)
+            return splits.stored_split(write_feature_table(data.taxi_trips(), data.zones(), path))
+
+    assert_same_rows(split_with("2"), split_with("7"))
+
+
 def test_evaluation_can_use_a_split_that_is_the_same_in_every_layout(spark, small_dir):
     data = Dataset(spark, small_dir)
     features = tip_features(data.taxi_trips(), data.zones())
