@@ -56,13 +56,14 @@ _OPTIONS = {
     "table-period": dict(type=int, default=Layout.period_seconds, help="seconds per partition"),
     "by-key": dict(action=argparse.BooleanOptionalAction, default=True, help="a partition per key"),
     "interval": dict(default=Consumer.refresh_interval, help="between batches"),
+    "files-per-batch": dict(type=int, help="work off a folder's backlog in steps of this size"),
     "until-caught-up": dict(action="store_true", help="stop when no input is waiting"),
     "echo": dict(action="store_true", help="also print totals and winners"),
 }
 _DAYS = ("first-day", "last-day")
 _TOPIC = ("topic", "kafka", "kafka-option")
 _TABLE = ("table-name", "table-period", "by-key")
-_SINK = ("output", "interval", "until-caught-up", "echo")
+_STREAM = ("output", "interval", "files-per-batch", "until-caught-up", "echo")
 
 # What `follow` can run: each job, and the inputs that it takes before its sink.
 STREAMS = {
@@ -112,13 +113,13 @@ class _Call:
         options = self.options
         if options.kafka:
             return KafkaTopic(self.spark, options.kafka, options.topic, dict(options.kafka_option))
-        return FolderTopic(self.spark, options.topic, spread=True)
+        return FolderTopic(self.spark, options.topic, options.files_per_batch, spread=True)
 
     def events(self) -> DataFrame:
         return decode_messages(observe_arrivals(self.topic().stream()))
 
     def arriving_trips(self) -> DataFrame:
-        return stream_tree(self.spark, self.options.trips, TAXI_TRIP)
+        return stream_tree(self.spark, self.options.trips, TAXI_TRIP, self.options.files_per_batch)
 
     def rides(self) -> DataFrame:
         return read_tree(self.spark, self.options.rides, RIDE_TRIP)
@@ -236,16 +237,17 @@ def _parser() -> argparse.ArgumentParser:
     history.add_argument("--day", type=parse_day, action="append", help="by default all days")
     publish = command("replay", _replay, "rides", *_TOPIC)
     publish.add_argument("--day", type=parse_day, default=replay.DEFAULT_SERVICE_DAY)
+    publish.set_defaults(files_per_batch=None)
 
-    command("consume", _consume, *_TOPIC, "zones", *_TABLE, *_SINK)
+    command("consume", _consume, *_TOPIC, "zones", *_TABLE, *_STREAM)
     streams = command("follow", _follow).add_subparsers(dest="stream", required=True, metavar="JOB")
     for name, (start, inputs) in STREAMS.items():
         stream = streams.add_parser(name, help=start.__doc__.splitlines()[0])
         for needed in inputs:
             _add_options(stream, _INPUT_OPTIONS[needed])
-        _add_options(stream, _SINK)
-    command("profile-tips", _profile_tips, "trips", "zones", *_DAYS, *_SINK)
-    command("score-tips", _score_tips, "trips", "zones", "model", *_DAYS, *_SINK)
+        _add_options(stream, _STREAM)
+    command("profile-tips", _profile_tips, "trips", "zones", *_DAYS, *_STREAM)
+    command("score-tips", _score_tips, "trips", "zones", "model", *_DAYS, *_STREAM)
 
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="NAME")

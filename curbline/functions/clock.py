@@ -77,6 +77,11 @@ def month_name(day: Column | str) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
+def plus_days(instant: str, days: int) -> Column:
+    """Move an instant by days of exactly 24 hours."""
+    return F.timestamp_micros(F.unix_micros(instant) + days * DAY * 1_000_000)
+
+
 def period_number(instant: str, seconds: int) -> Column:
     """How many whole periods of ``seconds`` lie between the epoch and an instant."""
     return F.floor(F.unix_seconds(instant) / seconds)

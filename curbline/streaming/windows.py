@@ -1,8 +1,11 @@
 """Live sliding-window counts. When a window closes, it is emitted and its state is dropped."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbline.functions.clock import plus_days
 from curbline.rides import windows
 from curbline.rides.events import counts_by_type, is_trip_event
 from curbline.streaming.sinks import LiveTable, Sink
@@ -10,6 +13,10 @@ from curbline.streaming.sinks import LiveTable, Sink
 # A window closes once the newest counted event is this far past its end.
 ALLOWED_LATENESS = "5 minutes"
 
+# Spark's watermark starts at 1970, which would make every earlier event late. Windows are therefore
+# kept exactly 2,000 years ahead, and a stream's progress shows a watermark of 2024 as 4024.
+_DAYS_AHEAD = 730_485
+
 
 def closed_zone_counts(
     events: DataFrame, zones: DataFrame, lateness: str = ALLOWED_LATENESS
@@ -18,13 +25,9 @@ def closed_zone_counts(
 
     Events of unlisted zones give no rows, but they do move time forward.
     """
-    counts = (
-        windows.placed_events(events)
-        .withWatermark("event_time", lateness)
-        .groupBy(windows.sliding_window(), "location_id", "event_type")
-        .agg(F.count("*").alias("event_count"))
-    )
-    return windows.label_counts(counts.select("*", *windows.window_bounds()), zones)
+    keys, count = ["location_id", "event_type"], F.count("*").alias("event_count")
+    counts = _closed_windows(windows.placed_events(events), keys, [count], lateness)
+    return windows.label_counts(counts, zones)
 
 
 def keep_zone_counts(events: DataFrame, zones: DataFrame, sink: Sink) -> LiveTable:
@@ -65,10 +68,21 @@ def keep_announcements(
 
 def keep_city_counts(events: DataFrame, sink: Sink, lateness: str = ALLOWED_LATENESS) -> LiveTable:
     """Append every closed window's pickups and dropoffs in the whole city, whatever their zone."""
-    counts = (
-        events.where(is_trip_event())
+    trip_events = events.where(is_trip_event())
+    return sink.append(_closed_windows(trip_events, [], counts_by_type(), lateness))
+
+
+def _closed_windows(
+    events: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], lateness: str
+) -> DataFrame:
+    """Aggregate a stream per sliding window and group, emitting each window when it closes."""
+    bounds = {name: plus_days(name, -_DAYS_AHEAD) for name in ("window_start", "window_end")}
+    return (
+        events.withColumn("event_time", plus_days("event_time", _DAYS_AHEAD))
         .withWatermark("event_time", lateness)
-        .groupBy(windows.sliding_window())
-        .agg(*counts_by_type())
+        .groupBy(windows.sliding_window(), *keys)
+        .agg(*aggregates)
+        .select(*windows.window_bounds(), "*")
+        .withColumns(bounds)
+        .drop("window")
     )
-    return sink.append(counts.select(*windows.window_bounds(), "pickups", "dropoffs"))

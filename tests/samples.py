@@ -138,6 +138,7 @@ ODD_MESSAGES = [
     message(10, 7, "09:00", kind="PICKUP", msg_key=b""),
     message(11, 8, "09:00", kind=None, msg_key=b"a/b=%" * 80),
     message(12, 9, "2019-01-01 00:00", kind="", sent="09:00", msg_key=b"007"),
+    message(13, 13, "1969-12-31 23:58:30", sent="05:00"),
     message(2**30, 3, "05:58", kind="dropoff", sent="18:00"),
     message(2**50, 10, "19:00", zone=2, kind="dropoff"),
     message(2**62, 11, "19:10", zone=999),
