@@ -21,6 +21,8 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType, Timesta
 from curbline.sources.tables import read_tree, small_table
 
 _ESCAPE_GLOB = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})
+# Starting a task's Python worker takes longer than reading this many footers.
+_FOOTERS_PER_TASK = 32
 
 
 class MissingColumnError(ValueError):
@@ -80,7 +82,7 @@ def _files_by_layout(spark: SparkSession, root: str, schema: StructType) -> dict
             yield batch.append_column("layout", pa.array(layouts, pa.string()))
 
     uris = [(uri,) for uri in read_tree(spark, root, schema).inputFiles()]
-    listing = small_table(spark, uris, "uri string")
+    listing = small_table(spark, uris, "uri string").coalesce(len(uris) // _FOOTERS_PER_TASK + 1)
     groups = defaultdict(list)
     for uri, layout in listing.mapInArrow(read_footers, "uri string, layout string").collect():
         groups[layout].append(unquote(uri))
