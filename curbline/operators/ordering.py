@@ -1,6 +1,6 @@
 """Sorting a whole table and ranking its rows, with a single shuffle.
 
-``rank()`` over a window without partitions would pass every row through one task. Here two narrow
+``rank()`` over a window without partitions would pass every row through one task. Here narrow
 scans first cut the sort key into ranges and count their rows. That tells where in the output each
 range begins, so every task can rank its own ranges without hearing from the others.
 """
@@ -16,6 +16,7 @@ from curbline.operators.joins import broadcast_if_small
 from curbline.sources.tables import small_table
 
 _RANGES_PER_PART = 4
+_DRAWS_PER_RANGE = 25
 
 
 def sort_and_rank(rows: DataFrame, key: Column, output: str) -> DataFrame:
@@ -50,10 +51,13 @@ def sort_and_rank(rows: DataFrame, key: Column, output: str) -> DataFrame:
 def _with_range(keyed: DataFrame, steps: int) -> DataFrame:
     """Add ``_range``: an odd number for each quantile of the key, even ones for what lies between.
 
-    A hot key is always among the quantiles, and so gets a range to itself.
+    A hot key is among the quantiles, and so gets a range to itself. As in Spark's own sort, they
+    are estimated from a few drawn keys; that decides how even the parts are, and never a rank.
     """
-    quantiles = keyed.approxQuantile("_key", [i / steps for i in range(steps)], 0.25 / steps)
-    edges = [edge for at in sorted({0.0, *quantiles}) for edge in (at, at + 0.5)]
+    share = min(steps * _DRAWS_PER_RANGE / max(keyed.count(), 1), 1.0)
+    drawn = sorted(keyed.select("_key").sample(share, seed=0).toArrow()["_key"].to_pylist())
+    quantiles = {0.0, *drawn[:: max(len(drawn) // steps, 1)]}
+    edges = [edge for at in sorted(quantiles) for edge in (at, at + 0.5)]
     cutter = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="_key", outputCol="_range")
     return cutter.transform(keyed).withColumn("_range", F.col("_range").cast("int"))
 

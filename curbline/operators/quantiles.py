@@ -21,6 +21,7 @@ FREQUENCY = "frequency"
 
 # Lifts the logarithm of the smallest positive double, -1074, above zero.
 _EXPONENT_SHIFT = 1075
+_MAX_SKETCHES = 10_000
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
@@ -75,6 +76,14 @@ def condensed_histogram(
     return histogram(inside, keys, F.col(VALUE)).unionByName(outside)
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Bound the number of tasks that read rows for ``percentile_approx``.
+
+    Each task makes a sizable sketch per group, and a single task merges all those of a group.
+    """
+    return rows.coalesce(_MAX_SKETCHES)
+
+
 def _band(value: Column, bands_per_doubling: int) -> Column:
     """A whole number that never falls as the value rises."""
     magnitude = F.floor((F.log2(F.abs(value)) + _EXPONENT_SHIFT) * bands_per_doubling)

@@ -1,4 +1,4 @@
-"""How far events arrive out of order, to judge how long windows should wait for them."""
+"""How far events arrive out of order, to decide how long windows should wait for them."""
 
 from collections.abc import Sequence
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.clock import month_name, month_start
+from curbline.operators.quantiles import for_sketching
 from curbline.rides.events import decode_messages
 from curbline.schemas import DROPOFF_TIME, PICKUP_TIME
 from curbline.trips.enrichment import attach_zone
@@ -49,7 +50,8 @@ def tail_cutoffs(
     ]
     cutoffs = F.explode(F.map_from_arrays(F.lit(list(per_milles)), "cutoffs"))
     return (
-        raw_trips.withColumn("trip_duration", trip_duration())
+        for_sketching(raw_trips)
+        .withColumn("trip_duration", trip_duration())
         .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
         .select("*", cutoffs.alias("per_mille", "cutoff"))

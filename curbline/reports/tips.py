@@ -119,7 +119,7 @@ def approximate_tip_quantiles(
 ) -> DataFrame:
     """Estimate the median and upper card tips, to within ``1/accuracy`` of the group in rank."""
     tips = card_trips(trips).where(F.col("tip_amount").isNotNull())
-    groups = tips.groupBy(*keys).agg(
+    groups = quantiles.for_sketching(tips).groupBy(*keys).agg(
         F.count("*").alias("tip_count"),
         F.percentile_approx("tip_amount", [0.5, 0.9, 0.99], accuracy).alias("estimates"),
     )

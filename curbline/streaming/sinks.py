@@ -17,6 +17,7 @@ Trigger = Mapping[str, str | bool]
 UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 
 _MIN_STATE_PARTITIONS = 8
+_MAX_STATE_PARTITIONS = 128
 
 
 def every(interval: str) -> Trigger:
@@ -148,4 +149,5 @@ def _few_state_partitions(spark: SparkSession) -> AbstractContextManager[None]:
     """
     key = "spark.sql.shuffle.partitions"
     cores = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
-    return scoped_setting(spark, key, str(min(int(spark.conf.get(key)), cores)))
+    partitions = min(int(spark.conf.get(key)), cores, _MAX_STATE_PARTITIONS)
+    return scoped_setting(spark, key, str(partitions))
