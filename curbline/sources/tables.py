@@ -15,6 +15,7 @@ from curbline.session import scoped_setting, work_folder
 from curbline.sources import files
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_ADAPT_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def read_tree(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
@@ -77,7 +78,9 @@ def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors during a ``with`` block; lost ones are computed again."""
-    rows.persist()
+    # Without this, every use of a small result would start a task per shuffle partition.
+    with scoped_setting(rows.sparkSession, _ADAPT_CACHED_PARTITIONS, "true"):
+        rows.persist()
     try:
         yield rows
     finally:
