@@ -1,0 +1,16 @@
+"""Keeping or dropping documents by id, with their columns unchanged and in their order."""
+
+from pyspark.sql import DataFrame
+
+from curbline.operators.joins import broadcast_if_small
+
+
+def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is in a stored table."""
+    return documents.join(broadcast_if_small(ids), documents["doc_id"] == ids["doc_id"], "semi")
+
+
+def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is neither null nor in a stored table."""
+    named = documents.dropna(subset="doc_id")
+    return named.join(broadcast_if_small(ids), named["doc_id"] == ids["doc_id"], "anti")
