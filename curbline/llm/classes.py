@@ -4,8 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbline.llm.joins import broadcast_if_few
 from curbline.llm.scratch import Store
-from curbline.operators.joins import broadcast_if_small
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def expand_copies(
             F.coalesce("root", "id").alias("class_id"),
         )
     )
-    linked = broadcast_if_small(store(outcomes.where(F.col("n_links") > 0)))
+    linked = broadcast_if_few(store(outcomes.where(F.col("n_links") > 0)))
     return rows.join(linked, "fingerprint", "left").select(
         "id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -52,7 +52,7 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     """
 
     def lowest_roots(edges: DataFrame) -> DataFrame:
-        return broadcast_if_small(store(edges.groupBy("id").agg(F.min("root").alias("lowest"))))
+        return broadcast_if_few(store(edges.groupBy("id").agg(F.min("root").alias("lowest"))))
 
     edges = store(edges.where(F.col("id") != F.col("root")).select("id", "root").distinct())
     while not _are_stars(edges):

@@ -5,10 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbline.llm.joins import broadcast_if_few, without_ids
 from curbline.llm.phrase_index import PhraseIndex, terms_of
 from curbline.llm.scratch import scratch_tables
-from curbline.llm.selecting import without_ids
-from curbline.operators.joins import broadcast_if_small
 from curbline.session import work_folder
 from curbline.sources import files
 from curbline.sources.tables import materialize
@@ -51,7 +50,7 @@ def find_contamination(
         spans = materialize(_merge_spans(matches), "hit-spans")
         hits = spans.groupBy("doc_id").agg(F.sum(F.col("stop") - F.col("start")).alias("n_hit"))
         items = (
-            matches.join(broadcast_if_small(phrases), "phrase_id")
+            matches.join(broadcast_if_few(phrases), "phrase_id")
             .select("doc_id", F.explode("item_ids").alias("item_id"))
             .groupBy("doc_id")
             .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))

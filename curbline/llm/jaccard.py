@@ -32,10 +32,9 @@ from curbline.llm.batches import (
     to_bytes,
     to_list,
 )
+from curbline.llm.joins import broadcast_if_few, with_ids, without_ids
 from curbline.llm.scratch import Store, scratch_tables
-from curbline.llm.selecting import with_ids, without_ids
 from curbline.llm.tiles import TILE, deal_tiles, pairs_of
-from curbline.operators.joins import broadcast_if_small
 from curbline.sources.tables import materialize
 
 _SHINGLES_PER_BLOCK = 1_000_000
@@ -150,7 +149,7 @@ def _candidate_tiles(distinct: DataFrame, settings: JoinSettings, store: Store)
     buckets = entries.groupBy("bucket").agg(F.min("id").alias("group"), F.count("*").alias("size"))
     shared = store(buckets.where(F.col("size") > 1).drop("size"))
     groups = (
-        entries.join(broadcast_if_small(shared), "bucket")
+        entries.join(broadcast_if_few(shared), "bucket")
         .groupBy("id")
         .agg(F.collect_set("group").alias("groups"))
     )
@@ -208,13 +207,14 @@ def _verify(survivors: DataFrame, texts: DataFrame, settings: JoinSettings) -> D
             columns = [batch["id"], _fingerprints(hashes, bounds), from_bytes(hashes, bounds)]
             yield pa.record_batch(columns, ["id", "fingerprint", "shingles"])
 
-    needed = texts.join(broadcast_if_small(survivors), "id", "semi")
+    survivors = broadcast_if_few(survivors)
+    needed = texts.join(survivors, "id", "semi")
     shingled = map_batches(
         needed.select("id", text_or_empty("text")),
         shingle,
         "id long, fingerprint binary, shingles binary",
     )
-    tiles = shingled.join(broadcast_if_small(survivors), ["id", "fingerprint"])
+    tiles = shingled.join(survivors, ["id", "fingerprint"])
     verify = partial(_verify_tile, settings.threshold)
     return map_groups(tiles, TILE, verify, "id long, links long, root long")
 

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.llm.batches import share_package, text_or_empty, text_ranges
+from curbline.llm.joins import broadcast_if_few
 from curbline.llm.lattice import Vocabulary
 from curbline.llm.piece_model import PieceModel
 from curbline.llm.words import LETTERS_ONLY, Words, count_words, split_words
-from curbline.operators.joins import broadcast_if_small
 from curbline.sources.tables import small_table, temporary_table
 
 UNDETERMINED = "und"
@@ -56,7 +56,7 @@ class LanguageModel:
         if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values.")
         draws = [(lang, n, texts_per_language / sizes[lang]) for n, lang in enumerate(sizes)]
-        draws = broadcast_if_small(small_table(spark, draws, "lang string, label int, rate double"))
+        draws = broadcast_if_few(small_table(spark, draws, "lang string, label int, rate double"))
         chance = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2**53
         drawn = labelled.join(draws, "lang").where(chance < F.col("rate"))
         with temporary_table(count_words(drawn, _letter_runs), "language-words") as counts:

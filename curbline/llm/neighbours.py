@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from curbline.llm import classes, vectors
 from curbline.llm.batches import Batches, map_batches, map_groups
+from curbline.llm.joins import broadcast_if_few
 from curbline.llm.scratch import Store, scratch_tables
 from curbline.llm.tiles import TILE, deal_blocks, deal_tiles, pairs_of
-from curbline.operators.joins import broadcast_if_small
 from curbline.sources.tables import materialize, small_table
 
 _LEAVES_PER_TASK = 50
@@ -276,7 +276,7 @@ class _Graph:
             links = classes.local_links(tile["copies"].to_numpy(), left, right)
             return pa.table({"id": tile["id"], "links": links})
 
-        placed = self.nodes.join(crowded, "id").join(broadcast_if_small(roots), "id", "left")
+        placed = self.nodes.join(crowded, "id").join(broadcast_if_few(roots), "id", "left")
         members = placed.select(F.coalesce("root", "id").alias("group"), "id", "vector", "copies")
         tiles = deal_tiles(self._store(members), F.lit(1 / self._settings.cell_size), self._store)
         return map_groups(tiles, TILE, count_links, "id long, links long")

@@ -24,8 +24,8 @@ from curbline.llm.batches import (
     text_slices,
 )
 from curbline.llm.binary import join_bytes
+from curbline.llm.joins import broadcast_if_few
 from curbline.llm.tokenizing import Tokenizer
-from curbline.operators.joins import broadcast_if_small
 from curbline.sources.tables import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -91,7 +91,7 @@ def pack_pieces(
         partial(_pack_group, capacity),
         "piece long, opener long, offset long",
     )
-    places = broadcast_if_small(materialize(places, "places"))
+    places = broadcast_if_few(materialize(places, "places"))
     return numbered.join(places, numbered["sequence_id"] == places["piece"], "left").select(
         *[numbered[name] for name in numbered.columns if name != "sequence_id"],
         F.coalesce(places["opener"], numbered["sequence_id"]).alias("sequence_id"),

@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbline.llm.joins import broadcast_if_few
 from curbline.llm.scratch import Store, scratch_tables
-from curbline.operators.joins import broadcast_if_small
 from curbline.sources.tables import materialize, write_table
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
@@ -48,7 +48,7 @@ class PhraseIndex:
         )
         if vocabulary is not None:
             end = documents.sparkSession.range(1).select(F.lit(_END).alias("term"))
-            postings = postings.join(broadcast_if_small(vocabulary.unionByName(end)), "term")
+            postings = postings.join(broadcast_if_few(vocabulary.unionByName(end)), "term")
         return cls(write_table(postings, path))
 
     @classmethod
@@ -70,7 +70,7 @@ class PhraseIndex:
         greatest displacement as ``distance``, which is 0 for an exact match.
         """
         with scratch_tables(phrases.sparkSession, "phrase-search") as store:
-            plans = store(self._rarest_first(phrases, store))
+            plans = broadcast_if_few(store(self._rarest_first(phrases, store)))
             candidates = store(self._intersect_rarest(plans, slop, store))
             return materialize(self._intersect_all(candidates, plans, slop), "phrase-matches")
 
@@ -78,7 +78,7 @@ class PhraseIndex:
         """Each phrase whose terms all occur, with its ``terms`` and their offsets by frequency."""
         terms = phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term"))
         counts = self._lists_of(store(terms.select("term").distinct())).groupBy("term").count()
-        counted = terms.join(broadcast_if_small(store(counts)), "term", "left")
+        counted = terms.join(broadcast_if_few(store(counts)), "term", "left")
         ordered = F.sort_array(F.collect_list(F.struct("count", "offset", "term"))).alias("terms")
         plans = counted.groupBy("phrase_id").agg(ordered)
         return plans.where(F.col("terms")[0]["count"].isNotNull())
@@ -100,20 +100,20 @@ class PhraseIndex:
         )
         leads = store(leading.select(*lead).distinct())
         anchors = self.postings.withColumnsRenamed({"term": "first_term", "position": "anchor"})
-        expected = anchors.join(broadcast_if_small(leads), "first_term")
+        expected = anchors.join(broadcast_if_few(leads), "first_term")
         paired = _around(expected, F.col("anchor") + F.col("gap"), slop).join(
             self._lists_of(leads), ["doc_id", "position", "term"], "semi"
         )
         origin = (F.col("anchor") - F.col("offset")).alias("origin")
-        placed = paired.join(broadcast_if_small(leading), lead)
+        placed = paired.join(leading, lead)
         return placed.select("phrase_id", "doc_id", origin).distinct()
 
     def _intersect_all(self, candidates: DataFrame, plans: DataFrame, slop: int) -> DataFrame:
         """Keep the candidates for which the list of every term has a posting in place."""
-        expected = candidates.join(broadcast_if_small(plans), "phrase_id").select(
+        expected = candidates.join(plans, "phrase_id").select(
             *candidates.columns, F.size("terms").alias("n_terms"), F.inline("terms")
         )
-        nearby = self.postings.join(broadcast_if_small(candidates), "doc_id", "semi")
+        nearby = self.postings.join(broadcast_if_few(candidates), "doc_id", "semi")
         found = _around(expected, F.col("origin") + F.col("offset"), slop).join(
             nearby, ["doc_id", "position", "term"]
         )
@@ -135,7 +135,7 @@ class PhraseIndex:
         )
 
     def _lists_of(self, terms: DataFrame) -> DataFrame:
-        return self.postings.join(broadcast_if_small(terms), "term", "semi")
+        return self.postings.join(broadcast_if_few(terms), "term", "semi")
 
 
 def _around(rows: DataFrame, position: Column, slop: int) -> DataFrame:

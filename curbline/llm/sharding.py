@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.llm.gap_tree import GapTree
+from curbline.llm.joins import broadcast_if_few
 from curbline.llm.scratch import scratch_tables
-from curbline.operators.joins import broadcast_if_small
 from curbline.sources.tables import materialize, small_table
 
 # What a stored document takes besides its text.
@@ -132,7 +132,7 @@ def _assign(rows: DataFrame, plan: Callable[[Mapping[int, int]], Iterator[Run]])
         schema = "size long, first long, stop long, shard int"
         runs = small_table(rows.sparkSession, plan(sizes), schema)
         shards = store(_hand_out(_ranked(groups, "size", ["group"], lanes), runs))
-        placed = store(stored.join(broadcast_if_small(shards), "group"))
+        placed = store(stored.join(broadcast_if_few(shards), "group"))
         slots = _ranked(placed, "shard", ["doc_id", "group"], lanes)
         return materialize(slots.select("row.*", "shard", F.col("rank").alias("slot")), "shards")
 

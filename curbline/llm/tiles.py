@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbline.llm.joins import broadcast_if_few
 from curbline.llm.scratch import Store
-from curbline.operators.joins import broadcast_if_small
 
 TILE = ("group", "low_block", "high_block")
 
@@ -22,7 +22,7 @@ def deal_blocks(members: DataFrame, share: Column, store: Store) -> DataFrame:
     ``share`` is the part of a block that a member takes up.
     """
     sizes = members.groupBy("group").agg(F.ceil(F.sum(share)).alias("blocks"))
-    large = broadcast_if_small(store(sizes.where(F.col("blocks") > 1)))
+    large = broadcast_if_few(store(sizes.where(F.col("blocks") > 1)))
     sized = members.join(large, "group", "left").fillna(1, ["blocks"])
     return sized.withColumn("block", F.pmod(F.xxhash64("group", "id"), "blocks"))
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from curbline.llm.batches import Batches, bounded_ranges, map_batches, to_list
 from curbline.llm.binary import cut_bytes, join_bytes
+from curbline.llm.joins import broadcast_if_few
 from curbline.llm.scratch import Store, scratch_tables
-from curbline.operators.joins import broadcast_if_small
 from curbline.sources.tables import materialize
 
 SEGMENT_BYTES = 16 * 1024
@@ -67,7 +67,7 @@ def write_warc(
     date = F.lit(captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
     with scratch_tables(pages.sparkSession, "warc") as store:
         revisits = _revisits(captures, store)
-        responses = captures.join(broadcast_if_small(revisits), "record_id", "anti")
+        responses = captures.join(broadcast_if_few(revisits), "record_id", "anti")
         records = _response_records(responses, date, segment_bytes, chunk_bytes)
         writer = records.union(_revisit_records(revisits, date)).write
         writer = writer.option("maxRecordsPerFile", records_per_file)
@@ -118,7 +118,7 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     offered = holders.select(F.col("record_id").alias("refers_to"), "original")
     wanted = offered.join(revisits.select("refers_to").distinct(), "refers_to")
     originals = materialize(wanted.dropDuplicates(["refers_to"]), "originals")
-    return holders.unionByName(revisits.join(broadcast_if_small(originals), "refers_to", "left"))
+    return holders.unionByName(revisits.join(broadcast_if_few(originals), "refers_to", "left"))
 
 
 def _captures(pages: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def _revisits(captures: DataFrame, store: Store) -> DataFrame:
     large = store(captures.where(F.length("payload") >= MIN_REVISIT_BYTES).drop("payload"))
     first = F.min(F.struct(F.isnull("page_id"), "page_id", "record_id"))["record_id"]
     payloads = large.groupBy("digest").agg(first.alias("refers_to"), F.count("*").alias("pages"))
-    repeated = broadcast_if_small(store(payloads.where(F.col("pages") > 1).drop("pages")))
+    repeated = broadcast_if_few(store(payloads.where(F.col("pages") > 1).drop("pages")))
     return store(large.join(repeated, "digest").where(F.col("record_id") != F.col("refers_to")))
 
 
