@@ -80,6 +80,8 @@ def main_text(html: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -
         for line in lines[stretch.first : stretch.stop]
         if line.length or line.block.tag == "p" or line.block.tag in HEADINGS
     ]
+    if not article:
+        kept = _without_boxed_ends(kept)
     if not any(line.block.tag == "h1" for line in kept) and kept[0].block.tag not in HEADINGS:
         kept = _headline_above(lines[: own[0].first], window) + kept
     return " ".join(line.text for line in kept)
@@ -125,7 +127,9 @@ def _stretches(lines: list[Line], window: int) -> list[_Stretch]:
             filled = [number for number in run if lengths[number]]
             first, stop = filled[0], filled[-1] + 1
             peak, container = max(sums[first:stop]), lines[first].block.container
-            stretches.append(_Stretch(first, stop, peak, _weight(lines[first:stop]), container))
+            # A headline that stands alone speaks for the text after it.
+            since = stretches[-1].first if stretches and not stretches[-1].weight else first
+            stretches.append(_Stretch(first, stop, peak, _weight(lines[since:stop]), container))
     return stretches
 
 
@@ -149,6 +153,18 @@ def _outside_sections(container: Element) -> Element:
     return container
 
 
+def _without_boxed_ends(lines: list[Line]) -> list[Line]:
+    """Drop lines in boxes of their own from both ends of text that mostly stands in none."""
+
+    def is_boxed(block: Element) -> bool:
+        boxes = () if block.tag in HEADINGS else (block, block.parent)
+        return any(box and box.tag == "div" and box.lines == 1 for box in boxes)
+
+    bare = [number for number, line in enumerate(lines) if not is_boxed(line.block)]
+    is_mostly_bare = 2 * sum(lines[n].length for n in bare) > sum(line.length for line in lines)
+    return lines[bare[0] : bare[-1] + 1] if is_mostly_bare else lines
+
+
 def _headline_above(lines: list[Line], window: int) -> list[Line]:
     """The headline among the last few lines before an article, if there is one."""
     nearest = [line for line in lines if line.text][-window:]

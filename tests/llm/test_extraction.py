@@ -31,6 +31,16 @@ LAYOUTS = {
         f"<div><h3>More</h3><p>{OTHER}</p>{MENU}</div></div><div>{REMARK * 20}</div>"
         "<div>Legal</div>"
     ),
+    "boxes beside bare paragraphs": (
+        f"<div><p>We use cookies.</p></div>{BODY}<div>{OTHER}</div><div>Legal</div>"
+    ),
+    "a box for each paragraph": (
+        f"<div>{MENU}</div><div>{BODY.replace('p>', 'div>')}</div><div>Legal</div>"
+    ),
+    "headline apart": (
+        f"<div><h1>Title</h1></div><div>{BODY.removeprefix('<h1>Title</h1>')}</div>"
+        f"<div>{f'<p>{OTHER}</p>' * 5}</div>"
+    ),
     "table": (
         f"<table><tr><td>Site name<tr><td>{MENU}<td>{BODY}<td><b>Offer</b><br>{OTHER}"
         "<tr><td>Legal</table>"
