@@ -1,21 +1,17 @@
 """A tip model with curves and interactions: boosted trees that correct the linear model."""
 
-import logging
-
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.models.metrics import r_squared, rmse
+from curbline.models.metrics import r_squared, rmse, store_metrics
 from curbline.models.splits import SPLIT_SEED
 from curbline.models.tip_model import fit_tip_model
 from curbline.sources.tables import materialize, write_table
 from curbline.trips.features import FEATURE_COLUMNS, TIP
 
-log = logging.getLogger(__name__)
-
 _LINEAR = "linear_prediction"
 
 # The trees see their inputs in these bands. Zones reach them through the linear prediction.
@@ -30,16 +26,23 @@ _BAND_EDGES = {
 _MIN_SHARE_PER_LEAF = 0.005
 
 
-def compare_with_linear(train: DataFrame, held_out: DataFrame, path: str) -> DataFrame:
-    """Write the held-out rows of known labels with ``linear_prediction`` and ``prediction``."""
+def compare_with_linear(train: DataFrame, held_out: DataFrame, folder: str) -> DataFrame:
+    """Write the held-out rows of known labels with ``linear_prediction`` and ``prediction``.
+
+    Beside them, ``metrics`` has the RMSE and R squared of both models.
+    """
     linear = fit_tip_model(train)
     scored = linear.predict(held_out, _LINEAR).where(F.col(_LINEAR).isNotNull())
     corrected = _with_correction(scored, linear.predict(train, _LINEAR))
     prediction = (F.col(_LINEAR) + F.col("correction")).alias("prediction")
-    predictions = write_table(corrected.select(*FEATURE_COLUMNS, _LINEAR, prediction), path)
-    models = (_LINEAR, "prediction")
-    errors = [metric(TIP, model) for model in models for metric in (rmse, r_squared)]
-    log.info("Linear: RMSE %s, R2 %s. Boosted: RMSE %s, R2 %s.", *predictions.agg(*errors).first())
+    rows = corrected.select(*FEATURE_COLUMNS, _LINEAR, prediction)
+    predictions = write_table(rows, f"{folder}/predictions")
+    errors = [
+        metric(TIP, column).alias(f"{model}_{name}")
+        for model, column in (("linear", _LINEAR), ("boosted", "prediction"))
+        for name, metric in (("rmse", rmse), ("r2", r_squared))
+    ]
+    store_metrics(predictions.agg(*errors), folder)
     return predictions
 
 

@@ -19,41 +19,44 @@ _CLUSTERING_ATTEMPTS = 20
 
 
 def forecast_week(
-    rides: DataFrame, first_day: date = DEFAULT_FORECAST_START, weeks: int = 3
+    rides: DataFrame, first_day: date = DEFAULT_FORECAST_START, weekly_decay: float = 0.9
 ) -> DataFrame:
     """Forecast and actual pickups in the 168 hours from ``first_day``, for each zone seen before.
 
-    The forecast is the zone's mean at that hour of the last ``weeks`` weeks, drawn toward what the
-    city's weekly rhythm implies for a zone of its size. Busy zones hardly move; in quiet ones a
-    single chance pickup no longer repeats every week.
+    The forecast is the zone's mean at that hour of all earlier weeks, each of which weighs
+    ``weekly_decay`` times as much as the next. It is drawn toward what the city's weekly rhythm
+    implies for a zone of its size. Busy zones hardly move; in quiet ones a single chance pickup no
+    longer repeats every week.
     """
     start = F.unix_timestamp(midnight(first_day))
     hour = F.floor((F.unix_timestamp("pickup_datetime") - start) / HOUR)
-    observed = (
-        _pickups(rides)
-        .withColumn("hour", hour)
-        .groupBy("location_id", F.pmod("hour", F.lit(_WEEK_HOURS)).alias("hour_of_week"))
-        .agg(
-            F.bool_or(F.col("hour") < 0).alias("known"),
-            F.count_if(F.col("hour").between(-weeks * _WEEK_HOURS, -1)).alias("recent"),
-            F.count_if(F.col("hour").between(0, _WEEK_HOURS - 1)).alias("actual_pickups"),
-        )
+    hourly = _pickups(rides).groupBy("location_id", hour.alias("hour")).count()
+    hourly, is_past = materialize(hourly, "hourly-pickups"), F.col("hour") < 0
+    weeks_back = F.floor((-1 - F.col("hour")) / _WEEK_HOURS)
+    hourly = hourly.withColumn("weight", F.when(is_past, F.pow(weekly_decay, weeks_back)))
+    hour_of_week = F.pmod("hour", F.lit(_WEEK_HOURS)).alias("hour_of_week")
+    observed = hourly.groupBy("location_id", hour_of_week).agg(
+        F.bool_or(is_past).alias("known"),
+        F.sum(F.col("count") * F.col("weight")).alias("past"),
+        F.sum(F.when(weeks_back == -1, F.col("count"))).alias("actual_pickups"),
     )
     every_hour = F.explode(F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))).alias("hour_of_week")
     grid = observed.where("known").select("location_id").distinct().select("*", every_hour)
     counts = grid.join(observed, ["location_id", "hour_of_week"], "left").fillna(0)
 
     zone, same_hour = Window.partitionBy("location_id"), Window.partitionBy("hour_of_week")
-    counts = counts.withColumn("in_city", F.sum("recent").over(same_hour))
+    counts = counts.withColumn("in_city", F.sum("past").over(same_hour))
     city_share = F.coalesce(F.try_divide("in_city", F.sum("in_city").over(zone)), F.lit(0.0))
-    implied = F.sum("recent").over(zone) * city_share
-    blended = implied * (F.col("recent") + _PRIOR_PICKUPS) / (implied + _PRIOR_PICKUPS)
+    implied = F.sum("past").over(zone) * city_share
+    blended = implied * (F.col("past") + _PRIOR_PICKUPS) / (implied + _PRIOR_PICKUPS)
     first_second = F.unix_seconds(as_instant(midnight(first_day)))
-    return counts.select(
+    weeks = _weeks_observed(hourly.where(is_past))
+    same_day = F.floor(F.col("hour_of_week") / 24) == F.col("day_of_week")
+    return counts.join(weeks, same_day, "left").select(
         "location_id",
         F.timestamp_seconds(first_second + F.col("hour_of_week") * HOUR).alias("hour_start"),
         "actual_pickups",
-        (blended / weeks).alias("forecast_pickups"),
+        F.coalesce(F.try_divide(blended, F.col("weeks")), F.lit(0.0)).alias("forecast_pickups"),
     )
 
 
@@ -81,6 +84,19 @@ def cluster_zones(rides: DataFrame, kinds: int = 4) -> DataFrame:
     return model.transform(points).drop("features").withColumn("centre_distance", distance)
 
 
+def _weeks_observed(past: DataFrame) -> DataFrame:
+    """The weighted number of ``weeks`` in which each day of the week was observed.
+
+    A day is observed in full if it has pickups in half as many zones and hours as the fullest day.
+    So a day that only a stray record reaches adds as little time as it adds pickups.
+    """
+    days = past.groupBy(F.floor(F.col("hour") / 24).alias("day"), "weight").count()
+    fullness = F.least(2 * F.col("count") / days.agg(F.max("count")).scalar(), F.lit(1.0))
+    day_of_week = F.pmod("day", F.lit(7)).alias("day_of_week")
+    weighted = days.select(day_of_week, (fullness * F.col("weight")).alias("weeks"))
+    return weighted.groupBy("day_of_week").agg(F.sum("weeks").alias("weeks"))
+
+
 def _fit_without_empty_cluster(points: DataFrame, kinds: int) -> KMeansModel:
     """Run k-means until it stands still; an unlucky start is followed by the next seed."""
     means = KMeans(k=kinds, weightCol="pickups", predictionCol="cluster_id", tol=1e-12, maxIter=500)

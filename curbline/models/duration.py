@@ -1,32 +1,29 @@
 """How long a taxi trip will take, given its zones, its distance and when it starts.
 
-Congestion stretches a trip by a factor, so the model is linear in the logarithm of the duration.
-Its prediction is then a typical duration, which the odd very slow trip does not inflate.
+Congestion stretches a trip by a factor, so the model adds up effects on the logarithm of the pace.
+Each effect is the median of what the effects before it left unexplained. That learns from every
+trip, yet a meter left running or a broken odometer counts no more than any other slow or fast trip.
 """
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.clock import DAY, HOUR, iso_weekday
-from curbline.models.least_squares import measure
-from curbline.models.spec import ModelSpec
+from curbline.functions.clock import HOUR, iso_weekday
+from curbline.models.metrics import store_metrics
+from curbline.operators import quantiles
+from curbline.operators.joins import broadcast_if_small
 from curbline.schemas import PICKUP_TIME
-from curbline.sources.tables import write_table
+from curbline.sources.tables import materialize, temporary_table, write_table
 from curbline.trips.features import trip_duration
 
-log = logging.getLogger(__name__)
-
-_SPEC = ModelSpec("log_seconds", ("origin", "goal", "hour_of_day"), ("log_miles", "log1p_miles"))
-
-# Other mean speeds come from a meter left running or a broken odometer, and are not learnt from.
-_PLAUSIBLE_MPH = (1.0, 80.0)
 # Assumed when there is nothing to learn from.
 _DEFAULT_MPH = 12.0
+# Each effect is shrunk as if this many further trips had shown there to be none.
 _PRIOR_TRIPS = 10
-# Ids outside this range are faults. They share one effect, which bounds the size of the model.
-_ZONE_IDS = (0, 999)
+# Medians are taken to a quarter of a percent, from a histogram of bounded size.
+_STEPS_PER_UNIT = 400
+# Beyond this exponent, a double is infinite or zero.
+_GREATEST_EXPONENT = 700.0
 
 
 def timed_trips(clean: DataFrame) -> DataFrame:
@@ -35,37 +32,51 @@ def timed_trips(clean: DataFrame) -> DataFrame:
     return clean.select(*inputs, trip_duration().alias("trip_duration")).where("trip_duration > 0")
 
 
-def predict_durations(train: DataFrame, held_out: DataFrame, path: str) -> DataFrame:
-    """Write the held-out trips with ``predicted_seconds``; an unseen zone counts as average."""
-    mph = F.col("trip_distance") * HOUR / F.col("trip_duration")
-    plausible = _with_model_columns(train.where(mph.between(*_PLAUSIBLE_MPH)))
-    model = measure(plausible, _SPEC).solve(label_prior_rows=_PRIOR_TRIPS)
+def predict_durations(train: DataFrame, held_out: DataFrame, folder: str) -> DataFrame:
+    """Write the held-out trips with ``predicted_seconds``, and beside them their ``metrics``.
+
+    An unseen zone counts as an average one.
+    """
+    traits = _traits()
+    assumed = F.log("trip_distance") + F.log(F.lit(HOUR / _DEFAULT_MPH))
+    unexplained = (F.log("trip_duration") - assumed).alias("unexplained")
+    scored = held_out.withColumns(traits | {"_log_seconds": assumed})
+    with temporary_table(train.withColumns(traits).select(*traits, unexplained), "paces") as paces:
+        for trait in traits:
+            effects = _median_effects(paces, trait, 0 if trait == "_all" else _PRIOR_TRIPS)
+            paces = _with_effect(paces, effects, trait, "unexplained", -1)
+            scored = _with_effect(scored, effects, trait, "_log_seconds", 1)
+    limit = F.lit(_GREATEST_EXPONENT)
+    seconds = F.exp(F.least(F.greatest("_log_seconds", -limit), limit)).alias("predicted_seconds")
+    predictions = write_table(scored.select(*held_out.columns, seconds), f"{folder}/predictions")
 
-    scored = model.predict(_with_model_columns(held_out), unseen_effect=0.0)
-    seconds = F.coalesce(F.exp("prediction"), F.col("trip_distance") * HOUR / _DEFAULT_MPH)
-    bounded = F.least(F.greatest(seconds, F.lit(1.0)), F.lit(float(DAY)))
-    rows = scored.select(*held_out.columns, bounded.alias("predicted_seconds"))
-    predictions = write_table(rows, path)
     miss = F.abs(F.col("predicted_seconds") - F.col("trip_duration"))
-    median_miss = predictions.agg(F.percentile_approx(miss, 0.5)).first()[0]
-    log.info("Held-out median absolute error of the duration: %s seconds.", median_miss)
+    misses = quantiles.condensed_histogram(predictions, [], miss, [0.5])
+    store_metrics(misses.agg(quantiles.quantile(0.5).alias("median_absolute_error")), folder)
     return predictions
 
 
-def _with_model_columns(trips: DataFrame) -> DataFrame:
-    kind_of_day = F.when(iso_weekday(PICKUP_TIME) > 5, "weekend").otherwise("workday")
-    return trips.withColumns(
-        {
-            "log_seconds": F.log("trip_duration"),
-            "origin": _zone("pulocationid"),
-            "goal": _zone("dolocationid"),
-            "hour_of_day": F.concat_ws(" ", kind_of_day, F.hour(PICKUP_TIME)),
-            "log_miles": F.log("trip_distance"),
-            "log1p_miles": F.log1p("trip_distance"),
-        }
+def _traits() -> dict[str, Column]:
+    """What has an effect on the pace, in the order in which the effects are learnt."""
+    is_weekend = (iso_weekday(PICKUP_TIME) > 5).cast("int")
+    return {
+        "_all": F.lit(0),
+        "_distance_band": F.floor(4 * F.log2("trip_distance")),
+        "_hour": F.hour(PICKUP_TIME) + 24 * is_weekend,
+        "_origin": F.col("pulocationid"),
+        "_goal": F.col("dolocationid"),
+    }
+
+
+def _median_effects(paces: DataFrame, trait: str, prior_trips: int) -> DataFrame:
+    steps = paces.groupBy(trait, F.floor(F.col("unexplained") * _STEPS_PER_UNIT)).agg(
+        F.min("unexplained").alias(quantiles.VALUE), F.count("*").alias(quantiles.FREQUENCY)
     )
+    trips = quantiles.row_count()
+    effect = (quantiles.quantile(0.5) * trips / (trips + prior_trips)).alias("_effect")
+    return broadcast_if_small(materialize(steps.groupBy(trait).agg(effect), "pace-effects"))
 
 
-def _zone(id_column: str) -> Column:
-    zone_id = F.col(id_column)
-    return F.when(zone_id.between(*_ZONE_IDS), zone_id.cast("string")).otherwise("other")
+def _with_effect(rows: DataFrame, effects: DataFrame, trait: str, on: str, sign: int) -> DataFrame:
+    changed = F.col(on) + sign * F.coalesce("_effect", F.lit(0.0))
+    return rows.join(effects, trait, "left").withColumn(on, changed).drop("_effect")

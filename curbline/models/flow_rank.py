@@ -1,21 +1,21 @@
 """Where vehicles end up in the long run: PageRank over the zones, with trips as links."""
 
-import numpy as np
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.schemas import UNKNOWN_ZONE
-from curbline.sources.tables import materialize, small_table
+from curbline.sources.tables import materialize, small_table, temporary_table
 
-# Up to this many zones, the walk's balance equations are solved directly, in 32 MB.
-DIRECT_SOLVE_ZONES = 2000
+# A jumping vehicle passes through this place, which is no zone's id. Every step of the walk is then
+# one join, and the time spent there only scales all scores alike.
+_ALOFT = -(2**40)
+_STEPS_PER_TABLE = 8
 
 
 def rank_zones(
-    trips: DataFrame,
-    follow_chance: float = 0.85,
-    tolerance: float = 1e-10,
-    direct_solve_zones: int = DIRECT_SOLVE_ZONES,
+    trips: DataFrame, follow_chance: float = 0.85, tolerance: float = 1e-11
 ) -> DataFrame:
     """Each zone's trips out and in, and its ``score``: the long-run chance of being there.
 
@@ -37,43 +37,42 @@ def rank_zones(
         ),
         "route-ends",
     )
-    zone_count = zones.count()
-    if zone_count <= direct_solve_zones:
-        scores = _solve_directly(routes, follow_chance)
-    else:
-        scores = _iterate(routes, zones, zone_count, follow_chance, tolerance)
-    return zones.join(scores, "location_id")
+    if zones.isEmpty():
+        return zones.withColumn("score", F.lit(0.0))
+    with temporary_table(_moves(routes, zones, follow_chance), "moves") as moves:
+        shares = _settle(moves, tolerance).where(F.col("place") != _ALOFT)
+    score = (F.col("share") / shares.agg(F.sum("share")).scalar()).alias("score")
+    return zones.join(shares, F.col("location_id") == F.col("place")).select(*zones.columns, score)
 
 
-def _solve_directly(routes: DataFrame, follow_chance: float) -> DataFrame:
-    """Jumps land evenly, so the scores are proportional to the visits after a jump to each zone."""
-    origin, goal, trips = (column.to_numpy() for column in routes.toArrow().columns)
-    ids = np.union1d(origin, goal)
-    moves = np.zeros((len(ids), len(ids)))
-    moves[np.searchsorted(ids, goal), np.searchsorted(ids, origin)] = trips
-    moves /= np.maximum(moves.sum(axis=0), 1)
-    visits = np.linalg.solve(np.eye(len(ids)) - follow_chance * moves, np.ones(len(ids)))
-    scores = zip(ids.tolist(), (visits / visits.sum()).tolist(), strict=True)
-    return small_table(routes.sparkSession, scores, "location_id int, score double")
+def _moves(routes: DataFrame, zones: DataFrame, follow_chance: float) -> DataFrame:
+    """The ``chance`` of each move from a ``place`` to a ``goal``."""
+    aloft, zone = F.lit(_ALOFT), F.col("location_id")
+    # Lingering keeps the walk from swinging between the air and zones without a way out.
+    lingering = [(_ALOFT, _ALOFT, 0.5)]
+    landing = zones.select(aloft, zone, F.lit(0.5 / zones.count()))
+    jump_chance = F.when(F.col("trips_out") > 0, 1 - follow_chance).otherwise(1.0)
+    following = routes.join(zones, F.col("origin") == zone).select(
+        "origin", "goal", follow_chance * F.col("trips") / F.col("trips_out")
+    )
+    moves = small_table(routes.sparkSession, lingering, "place long, goal long, chance double")
+    return moves.union(landing).union(zones.select(zone, aloft, jump_chance)).union(following)
 
 
-def _iterate(
-    routes: DataFrame, zones: DataFrame, zone_count: int, follow_chance: float, tolerance: float
-) -> DataFrame:
-    """Take steps of the walk on the cluster until the scores move by less than ``tolerance``."""
-    scores, moved = zones.withColumn("score", F.lit(1 / zone_count)), 1.0
-    while moved > tolerance:
-        carried = follow_chance * F.col("score") * F.col("trips") / F.col("trips_out")
-        arrivals = (
-            routes.join(scores.withColumnRenamed("location_id", "origin"), "origin")
-            .groupBy(F.col("goal").alias("location_id"))
-            .agg(F.sum(carried).alias("arriving"))
-        )
-        following = follow_chance * scores.where("trips_out > 0").agg(F.sum("score")).first()[0]
-        score = F.coalesce("arriving", F.lit(0.0)) + (1 - following) / zone_count
-        stepped = scores.join(arrivals, "location_id", "left").select(
-            *zones.columns, score.alias("score"), F.abs(score - F.col("score")).alias("moved")
-        )
-        scores = materialize(stepped, "zone-scores")
-        moved = scores.agg(F.sum("moved")).first()[0]
-    return scores.select("location_id", "score")
+def _settle(moves: DataFrame, tolerance: float) -> DataFrame:
+    """Take steps of the walk until the places' shares move by less than ``tolerance`` in all."""
+    shares = small_table(moves.sparkSession, [(_ALOFT, 1.0)], "place long, share double")
+    moved = 1.0
+    with ExitStack() as tables:
+        while moved > tolerance:
+            stepped = shares
+            for _ in range(_STEPS_PER_TABLE):
+                arrivals = moves.join(stepped, "place").groupBy(F.col("goal").alias("place"))
+                stepped = arrivals.agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
+            # The table of the earlier shares goes as soon as the later ones are stored.
+            with tables.pop_all():
+                stepped = tables.enter_context(temporary_table(stepped, "zone-shares"))
+                both = stepped.join(shares.toDF("place", "earlier"), "place", "left").fillna(0.0)
+                moved = both.agg(F.sum(F.abs(F.col("share") - F.col("earlier")))).first()[0]
+            shares = stepped
+        return materialize(shares, "zone-shares")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from curbline.models.linear import INTERCEPT, LinearModel, Term
 from curbline.models.spec import ModelSpec
+from curbline.sources.tables import cached
 
 # The equation takes memory in the square of this number. Two zone columns make about 530 terms.
 MAX_TERMS = 4096
@@ -85,16 +86,16 @@ def measure(rows: DataFrame, spec: ModelSpec) -> Moments:
 
 def measure_by(rows: DataFrame, spec: ModelSpec, part: Column) -> dict[object, Moments]:
     """The moments of each part of the rows, in the order of the parts, ready to be added up."""
-    sums = _sums_by_label(rows, spec, part).toArrow().to_pandas(strings_to_categorical=True)
+    with cached(_sums_by_label(rows, spec, part)) as gathered:
+        count = gathered.where("_labels = 1").select(*spec.categories).distinct().count()
+        if count > MAX_TERMS:
+            raise ValueError(f"{count} labels are too many to solve for; use models.mllib instead.")
+        sums = gathered.toArrow().to_pandas(strings_to_categorical=True)
     labels = tuple(
         (category, label)
         for category in spec.categories
         for label in sorted(sums[category].dropna().unique())
     )
-    if len(labels) > MAX_TERMS:
-        raise ValueError(
-            f"{len(labels)} labels are too many to solve for directly; use models.mllib instead."
-        )
     return {
         key: Moments(spec, labels, _product_matrix(of_part, spec, labels))
         for key, of_part in sums.groupby("_part", observed=True)

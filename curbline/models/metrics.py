@@ -1,8 +1,21 @@
 """Measures of prediction error, as aggregates that work per group as well as overall."""
 
-from pyspark.sql import Column
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbline.sources.tables import write_table
+
+log = logging.getLogger(__name__)
+
+
+def store_metrics(metrics: DataFrame, folder: str) -> None:
+    """Write a model's one row of measures as the table ``metrics`` of its folder, and log it."""
+    stored = write_table(metrics, f"{folder}/metrics")
+    if log.isEnabledFor(logging.INFO):
+        log.info("Metrics in %s: %s.", folder, stored.first().asDict())
+
 
 def rmse(target: str, prediction: str = "prediction") -> Column:
     """Root mean squared error over the rows with a prediction; null without any."""

@@ -4,6 +4,8 @@ This is for tools that expect a ``PipelineModel`` or feature vectors, and for ca
 labels than ``least_squares`` solves for. It finds the same fit, in several scans instead of one.
 """
 
+from itertools import compress
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -11,12 +13,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.models.spec import ModelSpec
+from curbline.sources.tables import small_table
+
+_ADDED_COLUMNS = (
+    "vector_size int, vector_indices array<int>, vector_values array<double>, prediction double"
+)
+
+
+def vector_predictions(train: DataFrame, rows: DataFrame, spec: ModelSpec) -> DataFrame:
+    """The rows whose labels occur in ``train``, with ``vector_columns`` and a ``prediction``."""
+    if train.isEmpty():
+        return small_table(rows.sparkSession, [], f"{rows.schema.toDDL()}, {_ADDED_COLUMNS}")
+    scored = fit_vector_model(train, spec).transform(rows)
+    return scored.select(*rows.columns, *vector_columns(), "prediction")
 
 
 def fit_vector_model(train: DataFrame, spec: ModelSpec) -> PipelineModel:
     """Fit a model that adds ``features`` and ``prediction``, and skips rows with unseen labels.
 
-    Every category needs at least two labels in ``train``.
+    There must be a training row. A category with a single label takes no place in the vector.
     """
     named, indexed, encoded = (
         [f"_{category}_{step}" for category in spec.categories]
@@ -24,10 +39,17 @@ def fit_vector_model(train: DataFrame, spec: ModelSpec) -> PipelineModel:
     )
     # The encoder names vector entries after labels and rejects an empty name, so all get a prefix.
     prefixed = [f"concat('=', {c}) AS {name}" for c, name in zip(spec.categories, named)]
-    stages = [
+    labelling = [
         SQLTransformer(statement=f"SELECT *, {', '.join(prefixed)} FROM __THIS__"),
         StringIndexer(inputCols=named, outputCols=indexed, handleInvalid="skip"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded),
+    ]
+    namer, indexer = Pipeline(stages=labelling).fit(train).stages
+    varies = [len(labels) > 1 for labels in indexer.labelsArray]
+    indexed, encoded = list(compress(indexed, varies)), list(compress(encoded, varies))
+    stages = [
+        namer,
+        indexer,
+        *([OneHotEncoder(inputCols=indexed, outputCols=encoded)] if indexed else []),
         VectorAssembler(inputCols=[*encoded, *spec.numbers], outputCol="features"),
         # A singular problem is solved by iteration, which by default stops well short of the end.
         LinearRegression(labelCol=spec.target, maxIter=1000, tol=1e-10),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from curbline.models import (
     boosted,
     demand,
+    drift,
     duration,
     encoding,
     flow_rank,
@@ -20,12 +21,13 @@ from curbline.session import work_folder
 from curbline.sources.dataset import Dataset
 from curbline.sources.tables import materialize
 from curbline.trips.cleaning import clean_trips
-from curbline.trips.features import FEATURE_COLUMNS, dated_tip_features, write_feature_table
+from curbline.trips.features import dated_tip_features, write_feature_table
 
 
 def tip_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row with its side of an 80/20 split and the linear model's predicted tip."""
-    return tip_model.train_and_evaluate(_feature_table(spark, data_dir)).predictions
+    features, folder = _feature_table(spark, data_dir), work_folder(spark, "tip-model")
+    return tip_model.train_and_evaluate(features, folder=folder).predictions
 
 
 def tip_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +39,8 @@ def tip_vector_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out fifth as ``pyspark.ml`` scores it: each row's vector and predicted tip."""
     rows = splits.stored_split(splits.with_known_tip(_feature_table(spark, data_dir)))
     is_train = F.col("split") == splits.TRAIN
-    model = mllib.fit_vector_model(rows.where(is_train), tip_model.tip_spec(rows))
-    scored = model.transform(rows.where(~is_train))
-    return scored.select(*FEATURE_COLUMNS, *mllib.vector_columns(), "prediction")
+    spec = tip_model.tip_spec(rows)
+    return mllib.vector_predictions(rows.where(is_train), rows.where(~is_train).drop("split"), spec)
 
 
 def stable_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +78,12 @@ def tip_model_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return tip_model.monthly_backtest(_features(spark, data_dir))
 
 
+def tip_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's tips and model inputs have moved from those of all earlier months."""
+    features = _features(spark, data_dir)
+    return drift.monthly_drift(features, tip_model.tip_spec(features))
+
+
 def tip_ridge_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out month's error under four ridge penalties; the best model is saved."""
     train, held_out = splits.split_at(_features(spark, data_dir))

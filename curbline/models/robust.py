@@ -4,7 +4,6 @@ The loss is quadratic up to a fixed error and linear beyond. MLlib's variant est
 along with the weights; here it is given, in the target's own unit.
 """
 
-import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +14,6 @@ from curbline.models.least_squares import pairwise_products, symmetric, with_con
 from curbline.models.spec import ModelSpec
 from curbline.sources.tables import small_table, temporary_table
 
-log = logging.getLogger(__name__)
-
 
 class _Probe(NamedTuple):
     """The mean loss at some weights, and its shape around them."""
@@ -44,12 +41,13 @@ def fit_huber(
     spec: ModelSpec,
     threshold: float = 1.0,
     tolerance: float = 1e-6,
-    max_scans: int = 100,
+    max_scans: int = 1000,
 ) -> DataFrame:
     """One row: the row count, the least mean loss, the intercept and ``w_NAME`` for each number.
 
     Each step takes one scan. Steps grow bolder while they fall short, and the search ends when
-    a bold one promises less than ``tolerance`` of the loss. Without rows there is no result row.
+    a bold one promises less than ``tolerance`` of the loss. It fails if that takes more than
+    ``max_scans``. Without rows there is no result row.
     """
     result = []
     with temporary_table(rows.select(*spec.numbers, spec.target).dropna(), "robust-fit") as stored:
@@ -78,8 +76,7 @@ def _minimize(
             caution = min(caution * 16, 1.0)
         else:
             return best
-    log.warning("The robust fit was still improving after %d scans.", max_scans)
-    return best
+    raise RuntimeError(f"The robust fit was still improving after {max_scans} scans.")
 
 
 def _probe(rows: DataFrame, spec: ModelSpec, threshold: float, weights: np.ndarray) -> _Probe:

@@ -1,4 +1,4 @@
-"""What the feature encoders return, stated in DuckDB SQL for the tests to compare with."""
+"""What the encoders and the drift report return, in DuckDB SQL for the tests to compare with."""
 
 from curbline.trips.sql import FEATURES
 
@@ -35,3 +35,39 @@ SELECT * EXCLUDE (vector), CAST(len(vector) AS INTEGER) AS vector_size,
            AS vector_indices,
        [entry FOR entry IN vector IF entry <> 0] AS vector_values
 FROM dense"""
+
+TIP_FEATURE_DRIFT = f"""
+WITH {FEATURES},
+known AS (
+    SELECT *, strftime(tpep_pickup_datetime, '%Y-%m') AS month FROM features
+    WHERE tip_amount IS NOT NULL),
+cells AS (
+    SELECT month, NULL AS label,
+           unnest(['tip_amount', 'no_tip_amount', 'starting_time', 'trip_duration',
+                   'trip_distance', 'passenger_count']) AS column_name,
+           unnest([tip_amount, no_tip_amount, starting_time, trip_duration,
+                   trip_distance, passenger_count]) AS number
+    FROM known
+    UNION ALL SELECT month, pulocation, 'pulocation', NULL FROM known
+    UNION ALL SELECT month, dolocation, 'dolocation', NULL FROM known),
+tallies AS (
+    SELECT pickup_month, column_name, number, label,
+           count(*) FILTER (month = pickup_month) AS own,
+           count(*) FILTER (month < pickup_month) AS earlier
+    FROM cells JOIN (SELECT DISTINCT month AS pickup_month FROM known) ON month <= pickup_month
+    GROUP BY ALL),
+shares AS (
+    SELECT *, CAST(sum(own) OVER whole AS BIGINT) AS month_rows,
+           CAST(sum(earlier) OVER whole AS BIGINT) AS baseline_rows,
+           sum(own) OVER rising AS own_up_to, sum(earlier) OVER rising AS earlier_up_to,
+           min(number) FILTER (earlier > 0) OVER whole AS low,
+           max(number) FILTER (earlier > 0) OVER whole AS high
+    FROM tallies
+    WINDOW whole AS (PARTITION BY pickup_month, column_name),
+           rising AS (PARTITION BY pickup_month, column_name ORDER BY number))
+SELECT pickup_month, column_name, month_rows, baseline_rows,
+       CASE WHEN count(label) > 0 THEN sum(abs(own / month_rows - earlier / baseline_rows)) / 2
+            ELSE max(abs(own_up_to / month_rows - earlier_up_to / baseline_rows)) END AS distance,
+       CAST(sum(if(coalesce(number NOT BETWEEN low AND high, earlier = 0), own, 0)) AS BIGINT)
+           AS unseen_rows
+FROM shares WHERE baseline_rows > 0 GROUP BY 1, 2, 3, 4"""

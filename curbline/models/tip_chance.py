@@ -1,7 +1,5 @@
 """The chance that a card-paying rider leaves a tip, by logistic regression."""
 
-import logging
-
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -9,22 +7,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.clock import HOUR
-from curbline.models.metrics import log_loss
+from curbline.models.metrics import log_loss, store_metrics
 from curbline.sources.tables import materialize, write_table
 from curbline.trips.features import FEATURE_COLUMNS, TIP
 
-log = logging.getLogger(__name__)
-
 # Each trait's effect is shrunk as if this many further trips had shown it to have none.
 _PRIOR_TRIPS = 20
-# One combination of traits weighs at most this share of all trips, or else as much as the prior.
-# A record that was sent a million times would otherwise bend the effects of all its traits.
-_GREATEST_SHARE = 0.002
+# A combination of traits with this share of all trips, and so many at least, has an effect of its
+# own. A record that was sent a million times then moves that, and not the effects of its traits.
+_COMMON_SHARE = 0.002
+_COMMON_TRIPS = 200
+# Its input is this many times as large as a trait's, so that its effect is hardly shrunk.
+_COMBINATION_SCALE = 10
 _LEAST_CHANCE = 1e-6
 
 
-def predict_tip_chance(train: DataFrame, held_out: DataFrame, path: str) -> DataFrame:
-    """Write the held-out rows with ``tipped`` and its ``tip_probability``.
+def predict_tip_chance(train: DataFrame, held_out: DataFrame, folder: str) -> DataFrame:
+    """Write the held-out rows with ``tipped`` and its ``tip_probability``, and their ``metrics``.
 
     A zone that was not seen in training counts as an average one.
     """
@@ -37,9 +36,8 @@ def predict_tip_chance(train: DataFrame, held_out: DataFrame, path: str) -> Data
     scored = _with_chance(held_out.withColumns(described), materialize(counts, "tip-counts"))
     chance = F.least(F.greatest("chance", F.lit(_LEAST_CHANCE)), F.lit(1 - _LEAST_CHANCE))
     rows = scored.select(*FEATURE_COLUMNS, "tipped", chance.alias("tip_probability"))
-    predictions = write_table(rows, path)
-    loss = predictions.agg(log_loss("tipped", "tip_probability")).first()[0]
-    log.info("Held-out log loss of the tip chance: %s.", loss)
+    predictions = write_table(rows, f"{folder}/predictions")
+    store_metrics(predictions.agg(log_loss("tipped", "tip_probability").alias("log_loss")), folder)
     return predictions
 
 
@@ -59,18 +57,21 @@ def _with_chance(rows: DataFrame, counts: DataFrame) -> DataFrame:
     if tips in (0, trips):
         return rows.withColumn("chance", F.lit((tips + 1) / (trips + 2)))
     words = F.array(*[F.concat_ws("=", F.lit(name), name) for name in _traits()])
+    combination = F.array_repeat(F.to_json(words), _COMBINATION_SCALE)
+    all_words = F.concat(words, combination)
+    is_common = F.col("trips") >= max(trips * _COMMON_SHARE, _COMMON_TRIPS)
     regression = GeneralizedLinearRegression(
         family="binomial",
         labelCol="share",
-        weightCol="weight",
+        weightCol="trips",
         predictionCol="chance",
         regParam=_PRIOR_TRIPS / trips,
         tol=1e-3,
     )
     stages = [CountVectorizer(inputCol="words", outputCol="features"), regression]
     observed = counts.select(
-        words.alias("words"),
+        F.when(is_common, all_words).otherwise(words).alias("words"),
         (F.col("tips") / F.col("trips")).alias("share"),
-        F.least("trips", F.lit(max(trips * _GREATEST_SHARE, _PRIOR_TRIPS))).alias("weight"),
+        "trips",
     )
-    return Pipeline(stages=stages).fit(observed).transform(rows.withColumn("words", words))
+    return Pipeline(stages=stages).fit(observed).transform(rows.withColumn("words", all_words))

@@ -1,6 +1,5 @@
 """The linear tip model: training it, measuring it, and what can be read from it."""
 
-import logging
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -11,15 +10,13 @@ from pyspark.sql import functions as F
 from curbline.functions.clock import iso_weekday, month_name, month_start
 from curbline.models.least_squares import measure, measure_by
 from curbline.models.linear import INTERCEPT, LinearModel, predict_by_key
-from curbline.models.metrics import r_squared, rmse
+from curbline.models.metrics import r_squared, rmse, store_metrics
 from curbline.models.spec import ModelSpec
 from curbline.models.splits import TEST, TRAIN, stored_split, with_known_tip
 from curbline.schemas import PICKUP_TIME
 from curbline.sources.tables import small_table, write_table
 from curbline.trips.features import FEATURE_COLUMNS, TIP
 
-log = logging.getLogger(__name__)
-
 
 class Evaluation(NamedTuple):
     """A fitted model, all feature rows with their split and prediction, and its test metrics."""
@@ -28,12 +25,6 @@ class Evaluation(NamedTuple):
     predictions: DataFrame
     metrics: DataFrame
 
-    def save(self, folder: str) -> None:
-        """Write the tables ``coefficients``, ``predictions`` and ``metrics`` under ``folder``."""
-        self.model.save(self.metrics.sparkSession, f"{folder}/coefficients")
-        write_table(self.predictions, f"{folder}/predictions")
-        write_table(self.metrics, f"{folder}/metrics")
-
 
 def tip_spec(features: DataFrame) -> ModelSpec:
     """The tip on the other feature columns: text ones as categories, the rest as numbers."""
@@ -46,16 +37,22 @@ def fit_tip_model(features: DataFrame) -> LinearModel:
 
 
 def train_and_evaluate(
-    feature_table: DataFrame, split: Callable[[DataFrame], DataFrame] = stored_split
+    feature_table: DataFrame,
+    split: Callable[[DataFrame], DataFrame] = stored_split,
+    folder: str | None = None,
 ) -> Evaluation:
-    """Fit on 80% of the stored rows that have a tip, and test on the others; a scan for each."""
+    """Fit on 80% of the stored rows that have a tip, and test on the others; a scan for each.
+
+    With a ``folder``, the tables ``coefficients``, ``predictions`` and ``metrics`` are written.
+    """
     rows = split(with_known_tip(feature_table))
     model = fit_tip_model(rows.where(F.col("split") == TRAIN))
     predictions = model.predict(rows)
-    summary = held_out_metrics(predictions)
-    metrics = summary.first()
-    log.info("Tip model on the test rows: RMSE %s, R2 %s.", metrics.rmse, metrics.r2)
-    return Evaluation(model, predictions, small_table(rows.sparkSession, [metrics], summary.schema))
+    if folder:
+        model.save(rows.sparkSession, f"{folder}/coefficients")
+        predictions = write_table(predictions, f"{folder}/predictions")
+        store_metrics(held_out_metrics(predictions), folder)
+    return Evaluation(model, predictions, held_out_metrics(predictions))
 
 
 def held_out_metrics(predictions: DataFrame) -> DataFrame:

@@ -76,12 +76,12 @@ def condensed_histogram(
     return histogram(inside, keys, F.col(VALUE)).unionByName(outside)
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
+def for_sketching(rows: DataFrame, max_tasks: int = _MAX_SKETCHES) -> DataFrame:
     """Bound the number of tasks that read rows for ``percentile_approx``.
 
     Each task makes a sizable sketch per group, and a single task merges all those of a group.
     """
-    return rows.coalesce(_MAX_SKETCHES)
+    return rows.coalesce(max_tasks)
 
 
 def _band(value: Column, bands_per_doubling: int) -> Column:

@@ -7,7 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -70,6 +70,15 @@ def scoped_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
                 spark.conf.set(key, before)
 
 
+@contextmanager
+def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change several session settings for the length of a ``with`` block."""
+    with ExitStack() as scopes:
+        for key, value in sorted(settings.items()):
+            scopes.enter_context(scoped_setting(spark, key, value))
+        yield
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

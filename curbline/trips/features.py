@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from curbline.functions.clock import seconds_between, seconds_since_midnight
 from curbline.schemas import CARD, DROPOFF_TIME, OUTSIDE_CITY, PICKUP_TIME
-from curbline.session import scoped_setting
+from curbline.session import scoped_settings
 from curbline.sources.tables import write_table
 from curbline.trips.cleaning import DEFAULT_RULES, CleaningRules
 from curbline.trips.enrichment import enrich_trips
@@ -27,6 +27,15 @@ FEATURE_COLUMNS = (
 # Totals from this amount up are outliers that would dominate a least-squares fit.
 OUTLYING_TOTAL = 250.0
 
+# The settings that decide how a scan is cut into tasks, and a task's rows into files.
+_FIXED_LAYOUT = {
+    "spark.sql.files.minPartitionNum": "32",
+    "spark.sql.files.maxPartitionNum": "1000000",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.files.maxRecordsPerFile": "0",
+}
+
 
 def trip_duration() -> Column:
     """Whole seconds on the meter; zero or negative where its clock was wrong."""
@@ -73,6 +82,5 @@ def write_feature_table(
 
     The same raw files always give the same layout, and with it the same training and test rows.
     """
-    # By default, Spark cuts a small input by the number of cores that happen to be there.
-    with scoped_setting(raw_trips.sparkSession, "spark.sql.files.minPartitionNum", "32"):
+    with scoped_settings(raw_trips.sparkSession, _FIXED_LAYOUT):
         return write_table(tip_features(raw_trips, zones, rules), path)

@@ -1,5 +1,7 @@
 """Models are checked against plain numpy fits, or against a baseline on held-out rows."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,12 +9,16 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
 from curbline.models import (
+    boosted,
     demand,
+    drift,
     duration,
     flow_rank,
     least_squares,
     metrics,
+    mllib,
     queries,
+    robust,
     splits,
     tip_chance,
     tip_model,
@@ -20,10 +26,11 @@ from curbline.models import (
 from curbline.models.linear import LinearModel
 from curbline.models.spec import ModelSpec
 from curbline.schemas import PICKUP_TIME, RIDE_TRIP, TAXI_TRIP
-from curbline.session import scoped_setting
+from curbline.session import scoped_setting, scoped_settings
 from curbline.sources.dataset import Dataset
-from curbline.sources.tables import materialize, small_table
+from curbline.sources.tables import materialize, read_tree, small_table
 from curbline.streaming.queries import stream_tip_scoring
+from curbline.trips.cleaning import clean_trips
 from curbline.trips.features import (
     FEATURE_COLUMNS,
     TIP,
@@ -33,7 +40,7 @@ from curbline.trips.features import (
 )
 from curbline.trips.sql import CLEAN, DURATION, FEATURES
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.samples import frame, ride, trip
+from tests.samples import frame, instant, ride, trip, wall
 
 LABELS = ["pulocation", "dolocation"]
 NUMBERS = ["no_tip_amount", "starting_time", "trip_duration", "trip_distance", "passenger_count"]
@@ -160,15 +167,16 @@ def test_stored_split_divides_copies_and_ignores_how_the_files_are_scanned(spark
 def test_feature_table_is_split_alike_on_clusters_of_any_size(spark, medium_dir, tmp_path):
     data = Dataset(spark, medium_dir)
 
-    def split_with(cores):
-        with (
-            scoped_setting(spark, "spark.sql.leafNodeDefaultParallelism", cores),
-            scoped_setting(spark, "spark.sql.files.openCostInBytes", "1k"),
-        ):
-            path = str(tmp_path / cores)
-            return splits.stored_split(write_feature_table(data.taxi_trips(), data.zones(), path))
+    def split_with(cores, **files):
+        settings = {f"spark.sql.files.{key}": value for key, value in files.items()}
+        with scoped_settings(spark, settings | {"spark.sql.leafNodeDefaultParallelism": cores}):
+            trips, path = read_tree(spark, str(tmp_path / "raw"), TAXI_TRIP), str(tmp_path / cores)
+            return splits.stored_split(write_feature_table(trips, data.zones(), path))
 
-    assert_same_rows(split_with("2"), split_with("7"))
+    data.taxi_trips().repartition(6).write.parquet(str(tmp_path / "raw"))
+    usual = split_with("2")
+    assert_same_rows(usual, split_with("7", openCostInBytes="1k", maxPartitionBytes="20k"))
+    assert_same_rows(usual, split_with("64", maxPartitionNum="1", maxRecordsPerFile="1000"))
 
 
 def test_evaluation_can_use_a_split_that_is_the_same_in_every_layout(spark, small_dir):
@@ -433,11 +441,95 @@ def test_flow_rank_is_left_unchanged_by_a_step_of_the_walk(spark, data_dir):
     np.testing.assert_allclose(arriving + (1 - carried.sum()) / len(zones), zones.score, atol=1e-12)
 
 
-def test_flow_rank_on_the_cluster_agrees_with_the_direct_solution(spark):
-    routes = [(1, 1), (1, 2), (1, 2), (2, 1), (2, 2), (2, 3), (4, 2), (None, 1), (264, 5)]
+def test_flow_rank_of_many_dead_ends_leaves_one_table_of_shares(spark):
+    def share_tables():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("zone-shares-*"))
+
+    routes, before = [(0, goal) for goal in range(1000, 4000)], share_tables()
     trips = small_table(spark, routes, "pulocationid int, dolocationid int")
-    iterated = flow_rank.rank_zones(trips, tolerance=1e-4, direct_solve_zones=0)
-    np.testing.assert_allclose(rows_of(iterated), rows_of(flow_rank.rank_zones(trips)), atol=1e-4)
+    scores = [score for _, score in rows_of(flow_rank.rank_zones(trips), "location_id", "score")]
+    np.testing.assert_allclose(scores, np.array([1, *[1 + 0.85 / 3000] * 3000]) / 3001.85, 1e-9)
+    assert len(share_tables() - before) == 1
+
+
+def test_every_trip_counts_in_full_for_the_tip_chance(spark, zones, tmp_path):
+    common = [trip()] * 900 + [trip(tip_amount=0.0, total_amount=12.0)] * 2100
+    rare = [trip(pulocationid=origin, dolocationid=3) for origin in (2, 3, 5)] * 10
+    features = tip_features(frame(spark, common + rare, TAXI_TRIP), zones)
+    chances = fetch(tip_chance.predict_tip_chance(features, features, str(tmp_path)))
+    assert chances.tip_probability.mean() == pytest.approx(chances.tipped.mean(), abs=1e-4)
+    assert chances.tip_probability.median() == pytest.approx(0.3, abs=0.005)
+
+
+def test_duration_model_learns_from_very_slow_trips_and_from_any_zone_id(spark, tmp_path):
+    stuck = [trip(dropoff="2024-05-08 10:00", pulocationid=5000)] * 3000
+    rows = frame(spark, stuck + [trip(pulocationid=6000)] * 3001, TAXI_TRIP)
+    trips = duration.timed_trips(rows)
+    predicted = fetch(duration.predict_durations(trips, trips, str(tmp_path)))
+    np.testing.assert_allclose(predicted.predicted_seconds, predicted.trip_duration, rtol=0.03)
+
+
+def test_forecast_learns_from_all_weeks_that_were_observed(spark):
+    tuesdays = pd.date_range("2024-06-04 08:30", periods=4, freq="7D")
+    rides = frame(spark, [ride(str(time), None) for time in tuesdays] * 5, RIDE_TRIP)
+    busy = demand.forecast_week(rides).where("forecast_pickups > 0")
+    assert rows_of(busy) == [(1, instant("2024-09-24 08:00"), 0, pytest.approx(5))]
+
+
+def test_robust_fit_that_has_not_settled_is_an_error(spark):
+    rows = small_table(spark, [(x, float(x**3)) for x in range(50)], "x int, y double")
+    with pytest.raises(RuntimeError, match="still improving"):
+        robust.fit_huber(rows, ModelSpec("y", (), ("x",)), max_scans=1)
+
+
+def test_vector_model_takes_a_category_with_one_label(spark):
+    train = small_table(spark, [("a", x, 2.0 * x) for x in range(5)], "c string, x int, y double")
+    rows = small_table(spark, [("a", 7, 0.0), ("unseen", 7, 0.0)], train.schema)
+    scored = mllib.vector_predictions(train, rows, ModelSpec("y", ("c",), ("x",)))
+    assert rows_of(scored, "c", "vector_size", "prediction") == [("a", 1, pytest.approx(14))]
+    assert mllib.vector_predictions(train.limit(0), rows, None).dtypes == scored.dtypes
+
+
+def test_models_store_their_metrics_beside_their_predictions(spark, small_dir, tmp_path):
+    def stored(name):
+        tables = (spark.read.parquet(f"{tmp_path}/{name}/{t}") for t in ("predictions", "metrics"))
+        predictions, measures = map(fetch, tables)
+        return predictions, list(measures.iloc[0])
+
+    def fit_of(rows, column):
+        error = rmse(rows[TIP], rows[column])
+        return [error, 1 - error**2 / rows[TIP].var(ddof=0)]
+
+    trips, zones = Dataset(spark, small_dir).taxi_trips(), Dataset(spark, small_dir).zones()
+    features = splits.with_known_tip(dated_tip_features(trips, zones))
+    tip_model.train_and_evaluate(features, splits.stable_split, f"{tmp_path}/linear")
+    boosted.compare_with_linear(*splits.split_at(features), f"{tmp_path}/boosted")
+    tip_chance.predict_tip_chance(*splits.split_at(features), f"{tmp_path}/chance")
+    timed = duration.timed_trips(clean_trips(trips))
+    duration.predict_durations(*splits.split_at(timed), f"{tmp_path}/duration")
+
+    rows, measures = stored("linear")
+    scored = rows[rows.split == "test"].dropna()
+    assert measures[-2:] == pytest.approx(fit_of(scored, "prediction"))
+    rows, measures = stored("boosted")
+    assert measures == pytest.approx(fit_of(rows, "linear_prediction") + fit_of(rows, "prediction"))
+    rows, measures = stored("chance")
+    given = np.where(rows.tipped, rows.tip_probability, 1 - rows.tip_probability)
+    assert measures == pytest.approx([-np.log(given).mean()])
+    rows, measures = stored("duration")
+    assert measures == pytest.approx([np.median(abs(rows.predicted_seconds - rows.trip_duration))])
+
+
+def test_drift_of_a_hand_worked_month(spark):
+    months = {1: [(1.0, "a"), (3.0, "a")], 2: [(2.0, "b"), (4.0, "a")], 4: [(2.5, "c"), (9.0, "a")]}
+    rows = [(wall(f"2024-0{m}-15 10:00"), *row) for m, some in months.items() for row in some]
+    dated = small_table(spark, rows, f"{PICKUP_TIME} timestamp_ntz, y double, c string")
+    assert rows_of(drift.monthly_drift(dated, ModelSpec("y", ("c",), ()))) == [
+        ("2024-02", "c", 2, 2, 0.5, 1),
+        ("2024-02", "y", 2, 2, 0.5, 1),
+        ("2024-04", "c", 2, 4, 0.5, 1),
+        ("2024-04", "y", 2, 4, 0.5, 1),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -445,6 +537,8 @@ def test_flow_rank_on_the_cluster_agrees_with_the_direct_solution(spark):
     [
         (queries.tip_model_metrics, 1),
         (queries.tip_ridge_selection, 4),
+        (queries.tip_regression, 0),
+        (queries.tip_vector_predictions, 0),
         (queries.tip_model_coefficients, 0),
         (queries.tip_model_error_breakdown, 0),
         (queries.tip_model_monthly_backtest, 0),
