@@ -42,8 +42,8 @@ def silences(
 
     A borough is expected to keep its overall ratio to the other boroughs. Going by that and not by
     the clock, a quiet night in a small borough is no outage. Nor is a run under ``min_minutes``,
-    which a burst elsewhere can cause. Only silences that have ended are listed, and only messages
-    from listed zones count.
+    which a burst elsewhere can cause. A silence may begin with the log, and one that lasts to its
+    end has a null ``silent_until``. Only messages from listed zones count.
     """
     located = attach_zone(decode_messages(messages), zones, output="borough", attribute="borough")
     minute = period_number("broker_time", MINUTE).alias("minute")
@@ -57,13 +57,20 @@ def silences(
         {
             "others_before": F.coalesce("before", F.lit(0)) - own_before,
             "others": F.sum("count").over(Window.partitionBy("minute")) - F.col("count"),
+            "others_total": total - own_total,
             "ratio": F.try_divide(own_total, total - own_total),
         }
     )
     heard = timeline.where(F.col("count") >= F.col("others") * F.col("ratio") * quiet_share)
-    others_until_silence = F.lag(F.col("others_before") + F.col("others")).over(in_order)
+    # Each borough is heard once more, in the minute after the log, which ends its last silence.
+    first_minute, last_minute = (counts.agg(end("minute")).scalar() for end in (F.min, F.max))
+    after_log = timeline.select("borough", "ratio", F.col("others_total").alias("others_before"))
+    after_log = after_log.distinct().withColumn("minute", last_minute + 1)
+    heard = heard.unionByName(after_log, allowMissingColumns=True)
+    others_until_silence = F.lag(F.col("others_before") + F.col("others"), 1, 0).over(in_order)
     expected = (F.col("others_before") - others_until_silence) * F.col("ratio")
-    start = F.lag("minute").over(in_order) + 1
+    start = F.coalesce(F.lag("minute").over(in_order) + 1, first_minute)
+    end = F.when(F.col("count").isNotNull(), F.col("minute"))
     return (
         heard.withColumns({"start": start, "expected_messages": expected})
         .where(F.col("expected_messages") >= min_expected)
@@ -71,7 +78,7 @@ def silences(
         .select(
             "borough",
             F.timestamp_seconds(F.col("start") * MINUTE).alias("silent_from"),
-            F.timestamp_seconds(F.col("minute") * MINUTE).alias("silent_until"),
+            F.timestamp_seconds(end * MINUTE).alias("silent_until"),
             "expected_messages",
         )
     )

@@ -111,13 +111,19 @@ minutes AS (
            sum(count(*)) OVER (PARTITION BY minute_start) - count(*) AS others,
            sum(count(*)) OVER (PARTITION BY borough) AS own_total, sum(count(*)) OVER () AS total
     FROM located GROUP BY borough, minute_start),
+ratios AS (SELECT *, own_total / nullif(total - own_total, 0) AS ratio FROM minutes),
+heard AS (
+    SELECT borough, ratio, minute_start FROM ratios WHERE own >= others * ratio / 4
+    UNION SELECT borough, ratio, NULL FROM ratios),
 gaps AS (
-    SELECT borough, own_total / nullif(total - own_total, 0) AS ratio, minute_start AS silent_until,
-           lag(minute_start) OVER (PARTITION BY borough ORDER BY minute_start) + INTERVAL 1 MINUTE
-               AS silent_from
-    FROM minutes WHERE own >= others * ratio / 4)
+    SELECT borough, ratio, minute_start AS silent_until,
+           coalesce(lag(minute_start) OVER (PARTITION BY borough ORDER BY minute_start NULLS LAST)
+                    + INTERVAL 1 MINUTE, (SELECT min(minute_start) FROM minutes)) AS silent_from,
+           coalesce(minute_start, (SELECT max(minute_start) + INTERVAL 1 MINUTE FROM minutes))
+               AS known_until
+    FROM heard)
 SELECT gaps.borough, silent_from, silent_until, sum(own) * ratio AS expected_messages
-FROM gaps JOIN minutes ON minute_start >= silent_from AND minute_start < silent_until
+FROM gaps JOIN minutes ON minute_start >= silent_from AND minute_start < known_until
 WHERE minutes.borough IS DISTINCT FROM gaps.borough
-  AND silent_until >= silent_from + INTERVAL 5 MINUTE
+  AND known_until >= silent_from + INTERVAL 5 MINUTE
 GROUP BY gaps.borough, silent_from, silent_until, ratio HAVING expected_messages >= 20"""

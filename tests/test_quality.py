@@ -1,5 +1,8 @@
+from pyspark.sql import functions as F
+
 from curbline.quality import feed, voids
 from curbline.schemas import MESSAGE, TAXI_TRIP
+from curbline.sources.dataset import Dataset
 from tests.comparing import rows_of
 from tests.samples import frame, instant, message, trip
 
@@ -39,3 +42,20 @@ def test_silence_needs_busy_neighbours_and_is_not_ended_by_a_stray_message(spark
     log = [message(i, i, time, zone) for i, (time, zone) in enumerate(north + south + stray)]
     found = feed.silences(frame(spark, log, MESSAGE), zones)
     assert rows_of(found) == [("South", instant("08:02"), instant("08:10"), 40.0)]
+
+
+def test_silences_at_both_ends_of_the_log_are_reported(spark, zones):
+    north = [(f"08:{minute:02}", 1) for minute in range(20)] * 10
+    south = [(f"08:{minute:02}", 3) for minute in range(7, 12)] * 20
+    log = [message(i, i, time, zone) for i, (time, zone) in enumerate(north + south)]
+    assert rows_of(feed.silences(frame(spark, log, MESSAGE), zones)) == [
+        ("South", instant("08:00"), instant("08:07"), 35.0),
+        ("South", instant("08:12"), None, 40.0),
+    ]
+
+
+def test_outage_is_reported_while_it_lasts(spark, large_dir):
+    data = Dataset(spark, large_dir)
+    so_far = data.ride_messages().read().where(F.col("broker_time") < instant("12:05"))
+    found = feed.silences(so_far, data.zones())
+    assert rows_of(found, "silent_from", "silent_until") == [(instant("11:25"), None)]
