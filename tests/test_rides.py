@@ -4,10 +4,11 @@ from datetime import date, datetime
 
 import pytest
 
-from curbline.rides import backfill, queries, replay, sql
+from curbline.rides import backfill, balances, queries, replay, sql, windows
+from curbline.rides.events import trip_events
 from curbline.schemas import RIDE_TRIP
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.samples import ODD_RIDES, frame, ride
+from tests.samples import ODD_RIDES, frame, instant, ride
 
 FOLDERS = ["odd_dir", "medium_dir", "empty_dir"]
 EVENT_COLUMNS = ("event_type", "event_time", "location_id")
@@ -74,3 +75,40 @@ def test_rerun_of_a_day_replaces_only_that_day(spark, tmp_path):
 
     assert days_after_rerun([overnight] * 3) == {date(2024, 9, 3): 1, date(2024, 9, 4): 3}
     assert days_after_rerun([]) == {date(2024, 9, 3): 1}
+
+
+def rides_on_feed_day(spark, *rows):
+    """Rides from a start and an end as times of day, and two zones."""
+    rides = [ride(f"2024-10-01 {start}", f"2024-10-01 {end}", *ends) for start, end, *ends in rows]
+    return frame(spark, rides, RIDE_TRIP)
+
+
+def test_league_counts_wins_with_ties_to_the_smaller_id(spark, zones):
+    # Zone 2 leads the windows from 07:56 and 07:57, ties the next three, and zone 1 has two more.
+    rides = rides_on_feed_day(spark, *[("08:00", "09:00", 2), ("08:02", "09:00", 1)] * 2)
+    league = windows.league_table(windows.historic_zone_counts(trip_events(rides), zones))
+    assert rows_of(league.drop("location")) == [
+        ("dropoff", 2, 5, 4, instant("08:56")),
+        ("pickup", 1, 5, 2, instant("07:58")),
+        ("pickup", 2, 2, 2, instant("07:56")),
+    ]
+
+
+def test_rides_under_way_peak_within_a_minute_but_not_within_an_instant(spark):
+    times = [("08:00", "08:02"), ("08:00:20", "08:00:40"), ("08:02", "08:03"), ("08:03", "08:03")]
+    assert rows_of(balances.rides_under_way(rides_on_feed_day(spark, *times))) == [
+        (instant("08:00"), 2, 1, 1, 2),
+        (instant("08:02"), 1, 1, 1, 1),
+        (instant("08:03"), 1, 2, 0, 0),
+    ]
+
+
+def test_net_flow_adds_up_over_a_day_and_starts_anew_at_midnight(spark):
+    rides = [ride("2024-10-01 22:10", "2024-10-01 23:05"), ride("2024-10-01 23:50", None)]
+    rides.append(ride("2024-10-01 23:55", "2024-10-02 00:05", origin=2, goal=1))
+    assert rows_of(balances.hourly_net_flow(frame(spark, rides, RIDE_TRIP))) == [
+        (1, instant("22:00"), 1, 0, -1, -1),
+        (1, instant("23:00"), 1, 0, -1, -2),
+        (1, instant("2024-10-02 00:00"), 0, 1, 1, 1),
+        (2, instant("23:00"), 1, 1, 0, 0),
+    ]
