@@ -20,16 +20,16 @@ from curbline.rides import queries as ride_queries
 from curbline.rides.events import decode_messages
 from curbline.schemas import RIDE_TRIP, TAXI_TRIP
 from curbline.session import build_session, local_settings
-from curbline.sources.drift import read_drifting_tree
 from curbline.sources.tables import read_tree, stream_tree, write_table
 from curbline.sources.topics import FolderTopic, KafkaTopic, Topic
+from curbline.sources.trip_files import read_trip_files
 from curbline.sources.zones import read_zone_csv
 from curbline.streaming import event_table, landing, totals, trip_files, windows
 from curbline.streaming import queries as stream_queries
 from curbline.streaming.consumer import Consumer
 from curbline.streaming.event_table import EventTable, Layout
 from curbline.streaming.monitoring import HealthLog, observe_arrivals, supervise
-from curbline.streaming.sinks import UNTIL_CAUGHT_UP, Sink, every
+from curbline.streaming.sinks import STATE_STORES, UNTIL_CAUGHT_UP, Sink, every
 from curbline.trips.cleaning import DEFAULT_RULES, CleaningRules
 
 _QUERY_MODULES = (
@@ -58,12 +58,15 @@ _OPTIONS = {
     "interval": dict(default=Consumer.refresh_interval, help="between batches"),
     "files-per-batch": dict(type=int, help="work off a folder's backlog in steps of this size"),
     "until-caught-up": dict(action="store_true", help="stop when no input is waiting"),
+    "state-partitions": dict(type=int, help="fixed at the first start; by default one per core"),
+    "state-store": dict(choices=STATE_STORES, help="fixed at the first start; by default by job"),
     "echo": dict(action="store_true", help="also print totals and winners"),
 }
 _DAYS = ("first-day", "last-day")
 _TOPIC = ("topic", "kafka", "kafka-option")
 _TABLE = ("table-name", "table-period", "by-key")
-_STREAM = ("output", "interval", "files-per-batch", "until-caught-up", "echo")
+_STATE = ("state-partitions", "state-store")
+_STREAM = ("output", "interval", "files-per-batch", "until-caught-up", "echo", *_STATE)
 
 # What `follow` can run: each job, and the inputs that it takes before its sink.
 STREAMS = {
@@ -113,7 +116,7 @@ class _Call:
         options = self.options
         if options.kafka:
             return KafkaTopic(self.spark, options.kafka, options.topic, dict(options.kafka_option))
-        return FolderTopic(self.spark, options.topic, options.files_per_batch, spread=True)
+        return FolderTopic(self.spark, options.topic, options.files_per_batch)
 
     def events(self) -> DataFrame:
         return decode_messages(observe_arrivals(self.topic().stream()))
@@ -140,7 +143,8 @@ class _Call:
     def sink(self) -> Sink:
         options = self.options
         trigger = UNTIL_CAUGHT_UP if options.until_caught_up else every(options.interval)
-        return Sink(options.output, trigger, options.echo)
+        state = options.state_partitions, options.state_store
+        return Sink(options.output, trigger, options.echo, *state)
 
 
 def _batch(call: _Call) -> None:
@@ -152,10 +156,15 @@ def _batch(call: _Call) -> None:
 
 def _load_months(call: _Call) -> None:
     """Load monthly trip files, of any layout, into the enriched table that is kept by month."""
-    trips = read_drifting_tree(call.spark, call.options.trips, TAXI_TRIP)
-    months = call.options.month or monthly_loads.source_months(trips)
-    table = monthly_loads.monthly_table(call.spark, call.options.output)
-    monthly_loads.load_deliveries(table, trips, call.zones(), months, call.rules())
+    options = call.options
+    table = monthly_loads.MonthlyTable(call.spark, options.output)
+    if options.month_from == "path":
+        root, months = options.trips, options.month
+        monthly_loads.load_month_files(table, root, call.zones(), months, call.rules())
+    else:
+        trips = read_trip_files(call.spark, options.trips)
+        months = options.month or monthly_loads.source_months(trips)
+        monthly_loads.load_deliveries(table, trips, call.zones(), months, call.rules())
 
 
 def _backfill(call: _Call) -> None:
@@ -180,6 +189,8 @@ def _consume(call: _Call) -> None:
         refresh_interval=options.interval,
         table_layout=call.layout(),
         echo=options.echo,
+        state_partitions=options.state_partitions,
+        state_store=options.state_store,
     )
     consumer.run(options.until_caught_up)
 
@@ -233,6 +244,12 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--last-stage", choices=STAGES, default=STAGES[-1])
     load = command("load-months", _load_months, "trips", "zones", "output", *_DAYS)
     load.add_argument("--month", action="append", help="source month to load; by default all")
+    load.add_argument(
+        "--month-from",
+        choices=("column", "path"),
+        default="column",
+        help="with path, a load opens only the files whose path names its month",
+    )
     history = command("backfill", _backfill, "rides", "output")
     history.add_argument("--day", type=parse_day, action="append", help="by default all days")
     publish = command("replay", _replay, "rides", *_TOPIC)

@@ -82,11 +82,20 @@ def plus_days(instant: str, days: int) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + days * DAY * 1_000_000)
 
 
-def period_number(instant: str, seconds: int) -> Column:
+def period_number(instant: Column | str, seconds: int) -> Column:
     """How many whole periods of ``seconds`` lie between the epoch and an instant."""
     return F.floor(F.unix_seconds(instant) / seconds)
 
 
+def period_of_year(instant: str, seconds: int) -> Column:
+    """A period's number, starting again every 366 days; 0 for null.
+
+    As a partition it keeps neighbouring times together, and no faulty times can make it too many.
+    """
+    number = F.coalesce(period_number(instant, seconds), F.lit(0))
+    return F.pmod(number, F.lit(366 * DAY // seconds))
+
+
 def period_start(instant: str, seconds: int) -> Column:
     """Cut an instant to its UTC minute, hour or day."""
     return F.timestamp_seconds(period_number(instant, seconds) * seconds)

@@ -1,7 +1,7 @@
 """Sorting a whole table and ranking its rows, with a single shuffle.
 
-``rank()`` over a window without partitions would pass every row through one task. Here narrow
-scans first cut the sort key into ranges and count their rows. That tells where in the output each
+``rank()`` over a window without partitions would pass every row through one task. Here a first scan
+stores the sort keys, which are cut into ranges and counted. That tells where in the output each
 range begins, so every task can rank its own ranges without hearing from the others.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.operators.joins import broadcast_if_small
-from curbline.sources.tables import small_table
+from curbline.sources.tables import small_table, temporary_table
 
 _RANGES_PER_PART = 4
 _DRAWS_PER_RANGE = 25
@@ -28,8 +28,11 @@ def sort_and_rank(rows: DataFrame, key: Column, output: str) -> DataFrame:
     so they must come in an order that a retried task repeats, as they do from a file scan.
     """
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = _with_range(rows.withColumn("_key", key.cast("double")), parts * _RANGES_PER_PART)
-    sizes = dict(ranged.groupBy("_range").count().collect())
+    keyed = rows.withColumn("_key", key.cast("double"))
+    with temporary_table(keyed.select("_key"), "sort-keys") as keys:
+        edges = _range_edges(keys, parts * _RANGES_PER_PART)
+        sizes = dict(_with_range(keys, edges).groupBy("_range").count().collect())
+    ranged = _with_range(keyed, edges)
     places = small_table(
         rows.sparkSession,
         _place_ranges(sizes, parts),
@@ -48,8 +51,8 @@ def sort_and_rank(rows: DataFrame, key: Column, output: str) -> DataFrame:
     )
 
 
-def _with_range(keyed: DataFrame, steps: int) -> DataFrame:
-    """Add ``_range``: an odd number for each quantile of the key, even ones for what lies between.
+def _range_edges(keyed: DataFrame, steps: int) -> list[float]:
+    """Edges that give each quantile of the key an odd range, and what lies between an even one.
 
     A hot key is among the quantiles, and so gets a range to itself. As in Spark's own sort, they
     are estimated from a few drawn keys; that decides how even the parts are, and never a rank.
@@ -57,7 +60,10 @@ def _with_range(keyed: DataFrame, steps: int) -> DataFrame:
     share = min(steps * _DRAWS_PER_RANGE / max(keyed.count(), 1), 1.0)
     drawn = sorted(keyed.select("_key").sample(share, seed=0).toArrow()["_key"].to_pylist())
     quantiles = {0.0, *drawn[:: max(len(drawn) // steps, 1)]}
-    edges = [edge for at in sorted(quantiles) for edge in (at, at + 0.5)]
+    return [edge for at in sorted(quantiles) for edge in (at, at + 0.5)]
+
+
+def _with_range(keyed: DataFrame, edges: list[float]) -> DataFrame:
     cutter = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="_key", outputCol="_range")
     return cutter.transform(keyed).withColumn("_range", F.col("_range").cast("int"))
 

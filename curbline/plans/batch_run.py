@@ -7,12 +7,13 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbline.models.tip_model import train_and_evaluate
 from curbline.reports.publishing import REPORT_KEYS, publish_reports
-from curbline.schemas import TAXI_TRIP
 from curbline.sources import files
 from curbline.sources.tables import read_tree, write_table
+from curbline.sources.trip_files import read_trip_files
 from curbline.sources.zones import read_zone_csv
 from curbline.trips.cleaning import DEFAULT_RULES, CleaningRules
 from curbline.trips.enrichment import enrich_trips
@@ -30,6 +31,9 @@ class BatchRun:
     Each stage writes to a folder of its name under ``output``: ``enriched`` and ``features`` are
     tables, ``reports`` holds a table per report, and ``model`` holds the tables ``coefficients``,
     ``predictions`` and ``metrics``.
+
+    The files are taken as they come, in any layout, and all their columns reach ``enriched``. Files
+    that are known to share a ``schema`` are read by it, which saves a look at every footer.
     """
 
     spark: SparkSession
@@ -37,6 +41,7 @@ class BatchRun:
     zones_csv: str
     output: str
     rules: CleaningRules = DEFAULT_RULES
+    schema: StructType | None = None
 
     def run(self, last_stage: str = STAGES[-1]) -> list[str]:
         """Run the stages up to ``last_stage`` that are not yet finished, and return their names.
@@ -75,7 +80,7 @@ class BatchRun:
 
     def write_model(self) -> None:
         """Train the tip model on the stored feature table, and write it with its results."""
-        train_and_evaluate(self.stored("features")).save(self._path("model"))
+        train_and_evaluate(self.stored("features"), folder=self._path("model"))
 
     def stored(self, table: str) -> DataFrame:
         """An output table, such as ``enriched``, ``reports/tip_by_hour`` or ``model/metrics``."""
@@ -98,7 +103,9 @@ class BatchRun:
         return counts
 
     def _raw_trips(self) -> DataFrame:
-        return read_tree(self.spark, self.trips_root, TAXI_TRIP)
+        if self.schema:
+            return read_tree(self.spark, self.trips_root, self.schema)
+        return read_trip_files(self.spark, self.trips_root)
 
     def _zones(self) -> DataFrame:
         return read_zone_csv(self.spark, self.zones_csv)
@@ -111,7 +118,7 @@ class BatchRun:
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         inputs = listing.load([self.trips_root, self.zones_csv])
         digest = inputs.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-        description = json.dumps([digest, asdict(self.rules)], default=str)
+        description = json.dumps([digest, asdict(self.rules), self.schema], default=str)
         return hashlib.sha256(description.encode()).hexdigest()
 
 

@@ -5,7 +5,9 @@ table is therefore partitioned by pickup month and, below that, by delivery. A l
 its own partitions, and never reads or rewrites what other deliveries brought.
 """
 
+import json
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,20 +15,90 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from curbline.functions.clock import month_name, month_start
 from curbline.schemas import PICKUP_TIME, TAXI_TRIP
-from curbline.sources.tables import PartitionedTable, partition_token
+from curbline.session import work_folder
+from curbline.sources import files
+from curbline.sources.tables import PartitionedTable, append_rows, partition_token, read_table
+from curbline.sources.trip_files import files_by_month, read_trip_files
 from curbline.trips.cleaning import DEFAULT_RULES, CleaningRules
 from curbline.trips.enrichment import enrich_trips
 
 _PARTITION_BY = ("pickup_month", "delivery")
-_SCHEMA = StructType(
-    [field for field in TAXI_TRIP if field.name not in ("pulocationid", "dolocationid")]
-    + [StructField(name, StringType()) for name in ("pulocation", "dolocation", *_PARTITION_BY)]
-)
+_KNOWN_COLUMNS = [
+    *[field for field in TAXI_TRIP if field.name not in ("pulocationid", "dolocationid")],
+    *[StructField(name, StringType()) for name in ("pulocation", "dolocation", *_PARTITION_BY)],
+]
 
 
-def monthly_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The enriched table stored by month at ``path``."""
-    return PartitionedTable(spark, path, _SCHEMA, _PARTITION_BY, _gather_late_trips)
+@dataclass(frozen=True)
+class MonthlyTable:
+    """The enriched table stored by month at ``path``. It takes one writer at a time.
+
+    A column that a delivery brings anew widens the table, and is null in all other deliveries.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def read(self) -> DataFrame:
+        """All rows, with ``pickup_month``, ``delivery`` and, by name, the further columns."""
+        return self._partitions().read()
+
+    def load(self, month: str, enriched: DataFrame) -> None:
+        """Replace what a source month brought earlier by these trips, which are read once.
+
+        A load that was stopped halfway is simply run again.
+        """
+        delivery = partition_token(F.lit(month))
+        place = {"pickup_month": month_name(month_start(PICKUP_TIME)), "delivery": delivery}
+        trips = enriched.withColumns({"source_month": F.lit(month), **place})
+        self._widen(trips.schema)
+        table = self._partitions()
+        loaded_before = table.partitions_of(table.read().where(F.col("delivery") == delivery))
+        table.replace(trips.to(table.schema), outdated=loaded_before)
+
+    def _partitions(self) -> PartitionedTable:
+        further = sorted(self._further_columns(), key=lambda field: field.name)
+        schema = StructType([*_KNOWN_COLUMNS, *further])
+        return PartitionedTable(self.spark, self.path, schema, _PARTITION_BY)
+
+    def _widen(self, schema: StructType) -> None:
+        further = self._further_columns()
+        types = {field.name: field.dataType for field in [*_KNOWN_COLUMNS, *further]}
+        for field in schema:
+            if types.get(field.name, field.dataType) != field.dataType:
+                raise ValueError(f"The table holds {field.name} as {types[field.name]}.")
+        added = [StructField(f.name, f.dataType) for f in schema if f.name not in types]
+        for number, field in enumerate(added, start=len(further)):
+            files.write_note(self.spark, self._note(number), field.json() + "\n")
+
+    def _further_columns(self) -> list[StructField]:
+        """Each has a numbered note. One without its line end was cut short and does not count."""
+        further = []
+        while (note := files.read_note(self.spark, self._note(len(further))) or "").endswith("\n"):
+            further.append(StructField.fromJson(json.loads(note)))
+        return further
+
+    def _note(self, number: int) -> str:
+        return f"{self.path}/_columns/{number}"
+
+
+def load_month_files(
+    table: MonthlyTable,
+    root: str,
+    zones: DataFrame,
+    months: Iterable[str] | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> None:
+    """Load some or all months from the files under ``root`` whose paths name them.
+
+    A load opens only its own month's files, whatever their layout, and carries all their columns.
+    """
+    found = files_by_month(table.spark, root)
+    for month in months or found:
+        if month not in found:
+            raise FileNotFoundError(f"No path under {root} names the month {month}.")
+        trips = read_trip_files(table.spark, root, found[month])
+        table.load(month, enrich_trips(trips, zones, rules))
 
 
 def source_months(raw_trips: DataFrame) -> list[str]:
@@ -35,27 +107,20 @@ def source_months(raw_trips: DataFrame) -> list[str]:
 
 
 def load_deliveries(
-    table: PartitionedTable,
+    table: MonthlyTable,
     raw_trips: DataFrame,
     zones: DataFrame,
-    months: Iterable[str],
+    months: list[str],
     rules: CleaningRules = DEFAULT_RULES,
 ) -> None:
-    """For each source month in turn, replace what it brought earlier by its trips in ``raw_trips``.
+    """Load months in turn from trips that lie mixed, and tell their month by ``source_month``.
 
-    A load that was stopped halfway is simply run again.
+    One scan cleans the trips and sorts them by delivery, so that each load opens only its own.
     """
-    enriched = enrich_trips(raw_trips, zones, rules)
-    trips = enriched.withColumn("pickup_month", month_name(month_start(PICKUP_TIME)))
-    for month in months:
-        delivery = partition_token(F.lit(month))
-        loaded_before = table.partitions_of(table.read().where(F.col("delivery") == delivery))
-        delivered = trips.where(F.col("source_month") == month).withColumn("delivery", delivery)
-        table.replace(delivered, outdated=loaded_before)
-
-
-def _gather_late_trips(trips: DataFrame) -> DataFrame:
-    """Shuffle only the few trips of other months; every task would make tiny files of those."""
-    on_time = month_start(PICKUP_TIME).eqNullSafe(F.col("source_month").try_cast("date"))
-    late_trips = trips.where(~on_time).hint("rebalance", *_PARTITION_BY)
-    return trips.where(on_time).unionByName(late_trips)
+    enriched = enrich_trips(raw_trips.where(F.col("source_month").isin(months)), zones, rules)
+    trips = enriched.withColumn("delivery", partition_token(F.col("source_month")))
+    with files.scratch_folder(table.spark, work_folder(table.spark, "deliveries")) as folder:
+        append_rows(trips, folder, ["delivery"])
+        sorted_out = read_table(table.spark, folder, trips.schema)
+        for month in months:
+            table.load(month, sorted_out.where(F.col("delivery") == partition_token(F.lit(month))))

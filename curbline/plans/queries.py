@@ -19,7 +19,7 @@ def monthly_trip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the monthly files in turn, reload the newest, and total the table by month and file."""
     data = Dataset(spark, data_dir)
     trips, zones = data.taxi_trips(), data.zones()
-    table = monthly_loads.monthly_table(spark, work_folder(spark, "monthly-trips"))
+    table = monthly_loads.MonthlyTable(spark, work_folder(spark, "monthly-trips"))
     months = monthly_loads.source_months(trips)
     monthly_loads.load_deliveries(table, trips, zones, months + months[-1:])
     return (

@@ -55,13 +55,15 @@ RIDE_TRIP = StructType(
     ]
 )
 
-# One message of the event topic: the zone id as its key, the event as its JSON value.
+# One message of the event topic: the zone id as its key, the event as its JSON value. Offsets
+# count within a partition; a log that has only one may leave it null.
 MESSAGE = StructType(
     [
         StructField("msg_offset", LongType()),
         StructField("msg_key", BinaryType()),
         StructField("msg_value", BinaryType()),
         StructField("broker_time", TimestampType()),
+        StructField("msg_partition", IntegerType()),
     ]
 )
 

@@ -7,20 +7,26 @@ one group per layout. Only the list of files is gathered, as it is for any file
 
 import json
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import reduce
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyarrow.parquet import read_metadata
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
-
+from pyspark.sql.types import (
+    DoubleType,
+    NumericType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+from curbline.sources.files import literal_path
 from curbline.sources.tables import read_tree, small_table
 
-_ESCAPE_GLOB = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})
 # Starting a task's Python worker takes longer than reading this many footers.
 _FOOTERS_PER_TASK = 32
 
@@ -29,51 +35,71 @@ class MissingColumnError(ValueError):
     """A file lacks a declared column, which a plain scan would silently fill with nulls."""
 
 
-def read_drifting_tree(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Read all Parquet files under ``root``, at any depth, as one table of the declared schema.
+def list_tree(spark: SparkSession, root: str) -> list[str]:
+    """The URIs of all data files under ``root``, at any depth. None is opened."""
+    return sorted(read_tree(spark, root, StructType.fromDDL("unused int")).inputFiles())
 
-    Columns are matched by name in any case and cast to the declared type; extra ones are dropped.
+
+def read_drifting_tree(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Read all Parquet files under ``root``, at any depth, as one table of the declared schema."""
+    return read_drifting_files(spark, list_tree(spark, root), schema)
+
+
+def read_drifting_files(
+    spark: SparkSession,
+    uris: list[str],
+    schema: StructType,
+    defaults: Mapping[str, Column] | None = None,
+    keep_further: bool = False,
+) -> DataFrame:
+    """Read Parquet files as one table. Columns match by name in any case and are cast as declared.
+
+    A file must have every declared column for which there is no default. Further columns are
+    dropped or, with ``keep_further``, follow in lower case and are null where a file lacks them.
+    Further numbers become doubles, as files often switch between whole and fractional ones.
     """
-    scans = []
-    for layout, paths in sorted(_files_by_layout(spark, root, schema).items()):
-        stored = {name.lower() for name in json.loads(layout)}
-        missing = [name for name in schema.names if name.lower() not in stored]
+    defaults, scans = defaults or {}, []
+    for layout, paths in sorted(_files_by_layout(spark, uris).items()):
+        present = {name.lower() for name in (*json.loads(layout), *defaults)}
+        missing = [name for name in schema.names if name.lower() not in present]
         if missing:
             raise MissingColumnError(
                 f"{min(paths)} lacks {', '.join(missing)} ({len(paths)} file(s) of this layout)"
             )
-        scans.append(_read_layout(spark, [path.translate(_ESCAPE_GLOB) for path in paths], schema))
-    return reduce(DataFrame.unionByName, scans) if scans else small_table(spark, [], schema)
+        scan = _read_layout(spark, [literal_path(uri) for uri in paths], schema, defaults)
+        scans.append(scan if keep_further else scan.select(*schema.names))
+    if not scans:
+        return small_table(spark, [], schema)
+    return reduce(lambda table, scan: table.unionByName(scan, allowMissingColumns=True), scans)
 
 
-def _read_layout(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+def _read_layout(
+    spark: SparkSession, paths: list[str], schema: StructType, defaults: Mapping[str, Column]
+) -> DataFrame:
     """Read files of one layout in their own types, and cast them to the declared ones."""
     reader = spark.read.option("recursiveFileLookup", True)
-    stored = {field.name.lower(): field for field in reader.parquet(paths[0]).schema}
-    fields, columns = [], []
-    for declared in schema:
-        field = stored[declared.name.lower()]
+    declared = {field.name.lower(): field for field in schema}
+    fields, columns = [], dict.fromkeys(schema.names) | dict(defaults)
+    for field in sorted(reader.parquet(paths[0]).schema, key=lambda field: field.name.lower()):
+        plain_type = DoubleType() if isinstance(field.dataType, NumericType) else field.dataType
+        wanted = declared.get(field.name.lower(), StructField(field.name.lower(), plain_type))
         # Read as a wall-clock time, an instant gives its UTC time. A cast would use the local zone.
-        if (field.dataType, declared.dataType) == (TimestampType(), TimestampNTZType()):
-            field = StructField(field.name, declared.dataType)
+        if (field.dataType, wanted.dataType) == (TimestampType(), TimestampNTZType()):
+            field = StructField(field.name, wanted.dataType)
         fields.append(field)
-        columns.append(F.col(field.name).cast(declared.dataType).alias(declared.name))
-    return reader.schema(StructType(fields)).parquet(*paths).select(*columns)
+        columns[wanted.name] = F.col(f"`{field.name.replace('`', '``')}`").cast(wanted.dataType)
+    scan = reader.schema(StructType(fields)).parquet(*paths)
+    return scan.select(*[column.alias(name) for name, column in columns.items()])
 
 
-def _files_by_layout(spark: SparkSession, root: str, schema: StructType) -> dict[str, list[str]]:
-    """Group the files by the stored names and types of the declared columns, as JSON text."""
-    declared = {name.lower() for name in schema.names}
+def _files_by_layout(spark: SparkSession, uris: list[str]) -> dict[str, list[str]]:
+    """Group the files by the stored names and types of their columns, as JSON text."""
 
     # Nested functions travel by value, so the executors need not have this package installed.
     def layout_of(uri: str) -> str:
         system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
         columns = read_metadata(path, filesystem=system).schema
-        types = {
-            column.path: f"{column.physical_type} {column.logical_type}"
-            for column in columns
-            if column.path.lower() in declared
-        }
+        types = {column.path: f"{column.physical_type} {column.logical_type}" for column in columns}
         return json.dumps(types, sort_keys=True)
 
     def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,9 +107,9 @@ def _files_by_layout(spark: SparkSession, root: str, schema: StructType) -> dict
             layouts = [layout_of(uri) for uri in batch["uri"].to_pylist()]
             yield batch.append_column("layout", pa.array(layouts, pa.string()))
 
-    uris = [(uri,) for uri in read_tree(spark, root, schema).inputFiles()]
-    listing = small_table(spark, uris, "uri string").coalesce(len(uris) // _FOOTERS_PER_TASK + 1)
+    tasks = len(uris) // _FOOTERS_PER_TASK + 1
+    listing = small_table(spark, [(uri,) for uri in uris], "uri string").coalesce(tasks)
     groups = defaultdict(list)
     for uri, layout in listing.mapInArrow(read_footers, "uri string, layout string").collect():
-        groups[layout].append(unquote(uri))
+        groups[layout].append(uri)
     return groups

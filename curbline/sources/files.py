@@ -1,12 +1,17 @@
 """Small operations on any file system that Spark can reach. They never touch table rows."""
 
+import time
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_ESCAPE_GLOB = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -14,12 +19,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def existing(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Those of the paths that exist. Paths in a folder that is missing are not asked for."""
+    parents = {path.rpartition("/")[0] for path in paths}
+    parents = {parent for parent in parents if exists(spark, parent)}
+    return [path for path in paths if path.rpartition("/")[0] in parents and exists(spark, path)]
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """The path spelt out from the root of its file system, and with that system's name."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).toString()
 
 
+def literal_path(uri: str) -> str:
+    """A listed file's URI as a path that Spark's readers do not take for a pattern."""
+    return unquote(uri).translate(_ESCAPE_GLOB)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is there."""
     system, location = _locate(spark, path)
@@ -74,6 +91,30 @@ def scratch_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+class ExpiringFolders:
+    """Makes a series of folders, and removes each some time after the next one took its place.
+
+    A folder that was there already is used, but never removed.
+    """
+
+    def __init__(self, spark: SparkSession, grace_seconds: float) -> None:
+        self._spark, self._grace_seconds = spark, grace_seconds
+        self._current: str | None = None
+        self._superseded: deque[tuple[float, str]] = deque()
+
+    @contextmanager
+    def successor(self, path: str) -> Iterator[None]:
+        """Let the folder that the block fills at ``path`` take the place of the one before."""
+        is_new = not exists(self._spark, path)
+        yield
+        if self._current:
+            self._superseded.append((time.monotonic() + self._grace_seconds, self._current))
+        self._current = path if is_new else None
+        while self._superseded and self._superseded[0][0] <= time.monotonic():
+            system, location = _locate(self._spark, self._superseded.popleft()[1])
+            system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,9 +1,11 @@
 """Parquet tables: whole ones, and ones that are maintained partition by partition."""
 
+import dataclasses
+import json
 import secrets
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +18,7 @@ from curbline.sources import files
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _ADAPT_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_BYTES_PER_WRITER = 64 * 1024 * 1024
 
 
 def read_tree(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
@@ -57,8 +60,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table that a job maintains; it is empty until the job first writes to it."""
     if not files.exists(spark, path):
         return small_table(spark, [], schema)
-    # Spark would otherwise start a task for every single partition folder that it lists.
-    with scoped_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+    with _few_listing_tasks(spark):
         return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
@@ -114,7 +116,7 @@ def partition_token(text: Column) -> Column:
     return F.when(text.rlike(r"^[0-9a-z-]{1,40}\z"), text).otherwise(digest)
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class PartitionedTable:
     """A table whose partitions are replaced one by one. It takes one writer at a time.
 
@@ -122,7 +124,7 @@ class PartitionedTable:
     be dates, numbers or the output of ``partition_token``, and never null.
 
     Before a write, rows are rebalanced, which gathers a small partition into one file and splits a
-    hot one over many tasks. A table that knows its writes better does that step in ``arrange``.
+    hot one over many tasks. A writer that knows its rows better does that step in ``arrange``.
     """
 
     spark: SparkSession
@@ -135,6 +137,16 @@ class PartitionedTable:
         """All rows, with their partition columns."""
         return read_table(self.spark, self.path, self.schema)
 
+    def read_only(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some partitions or their parent folders. No other folder is even listed."""
+        outermost = (name for name in folders if name.rpartition("/")[0] not in folders)
+        present = files.existing(self.spark, [f"{self.path}/{name}" for name in outermost])
+        if not present:
+            return small_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        with _few_listing_tasks(self.spark):
+            return reader.parquet(*present).select(*self.schema.names)
+
     def partition_name(self) -> Column:
         """The partition that a row belongs in. A filter on it prunes the scan."""
         levels = [F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in self.partition_by]
@@ -155,12 +167,55 @@ class PartitionedTable:
         Those of the ``outdated`` partitions that get no rows are emptied. All others stay as they
         are. Doing this twice is the same as doing it once.
         """
-        emptied = set(outdated) - self.partitions_of(rows) if outdated else set()
+        folders = files.existing(self.spark, [f"{self.path}/{name}" for name in outdated])
+        before = {folder: set(files.list_names(self.spark, folder)) for folder in folders}
         writer = self._arranged(rows).write.option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").partitionBy(*self.partition_by).parquet(self.path)
-        for name in sorted(emptied):
-            no_rows = small_table(self.spark, [], self.schema).drop(*self.partition_by)
-            write_table(no_rows, f"{self.path}/{name}")
+        # Every write names its files anew, so unchanged names mean that a partition got no rows.
+        for folder, names in before.items():
+            if names == set(files.list_names(self.spark, folder)):
+                no_rows = small_table(self.spark, [], self.schema).drop(*self.partition_by)
+                write_table(no_rows, folder)
+
+    def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Replace some partitions by rows that may come from those very partitions.
+
+        Replacing is not atomic. The new content is saved first, and then the partitions' names, so
+        that ``recover`` can finish a replacement that was cut short without losing a row.
+        """
+        if partitions:
+            write_table(rows.select(*self.schema.names), f"{self.path}/_pending/rows")
+            note = json.dumps(sorted(partitions))
+            files.write_note(self.spark, f"{self.path}/_pending/partitions", note)
+            self.recover()
+
+    def recover(self) -> None:
+        """Finish a ``rewrite`` that was cut short. A writer calls this before it reads."""
+        note = f"{self.path}/_pending/partitions"
+        listing = files.read_note(self.spark, note) or ""
+        # Without its closing bracket the note was cut short itself, before anything was replaced.
+        if listing.endswith("]"):
+            rows = read_table(self.spark, f"{self.path}/_pending/rows", self.schema)
+            partitions = json.loads(listing)
+            self.sized_for(rows, partitions).replace(rows, outdated=partitions)
+            files.write_note(self.spark, note, "")
+
+    def compact(self, partitions: Collection[str]) -> None:
+        """Join the small files of some partitions."""
+        self.recover()
+        if partitions:
+            self.rewrite(self.read_only(partitions), partitions)
+
+    def sized_for(self, rows: DataFrame, partitions: Collection[str]) -> "PartitionedTable":
+        """The table, set up to write about so many stored or cached rows to these partitions.
+
+        Rebalancing goes by bytes, and would leave one task to open all the files of a small write.
+        """
+        tasks = min(len(partitions), self.spark.sparkContext.defaultParallelism)
+        if estimated_bytes(rows) >= tasks * _BYTES_PER_WRITER:
+            return self
+        order = (*self.partition_by, self.schema.names[0])
+        return dataclasses.replace(self, arrange=lambda new: new.repartitionByRange(tasks, *order))
 
     def register(self, name: str) -> None:
         """Enter the table in the session's catalog, with all partitions that it has so far."""
@@ -191,3 +246,22 @@ class PartitionedTable:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.schema.names)
         return self.arrange(rows) if self.arrange else rows.hint("rebalance", *self.partition_by)
+
+
+class AppendTally:
+    """Tells when a partition that batch after batch adds a small file to is worth compacting."""
+
+    def __init__(self, max_appends: int = 60) -> None:
+        self._max_appends, self._appends = max_appends, Counter[str]()
+
+    def due_after(self, appended: set[str]) -> set[str]:
+        """Note a batch's partitions; name those with many appends, or several and now at rest."""
+        self._appends.update(appended)
+        full = {name for name in appended if self._appends[name] >= self._max_appends}
+        ended = full | (self._appends.keys() - appended)
+        return {name for name in ended if self._appends.pop(name) > 1}
+
+
+def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep Spark from starting a task for every single partition folder that it lists."""
+    return scoped_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism))

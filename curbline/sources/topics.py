@@ -15,16 +15,11 @@ from pyspark.sql.streaming.listener import SourceProgress
 
 from curbline.schemas import MESSAGE
 from curbline.sources import files
-from curbline.sources.tables import estimated_bytes, read_tree, stream_tree, temporary_table
+from curbline.sources.tables import read_tree, stream_tree, temporary_table
 
 # From a reader's progress and the number of messages it has had, the number still waiting for it.
 BacklogMeter = Callable[[SourceProgress, int], int]
 
-# About a million stored messages, which is what one row group of a file often holds.
-_BYTES_PER_TASK = 16 * 1024 * 1024
-# More tasks than this would gain little on a small log, and each may write a file per batch.
-_MAX_SPREAD = 16
-
 
 class Topic(Protocol):
     """An ordered log of keyed messages."""
@@ -42,35 +37,33 @@ class Topic(Protocol):
         """A way to tell how far readers are behind the log as it stands now."""
 
 
-@dataclass(frozen=True)
+@dataclass
 class FolderTopic:
     """A log kept as Parquet files under ``path``. It takes one publisher at a time.
 
     ``files_per_batch`` limits how much of a backlog a reader takes at once; by default, all of it.
-
-    Parsing a message costs far more than moving it. With ``spread``, a log that is too small to
-    be read in many parts is dealt out to several tasks, and a batch loses its inner order.
     """
 
     spark: SparkSession
     path: str
     files_per_batch: int | None = None
-    spread: bool = False
+    _counted_files: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
+    _length: int = field(default=0, init=False, repr=False, compare=False)
 
     def read(self) -> DataFrame:
         """All messages so far, as a table."""
-        return self._spread_if_small(self._log())
+        return read_tree(self.spark, self.path, MESSAGE)
 
     def stream(self) -> DataFrame:
-        arriving = stream_tree(self.spark, self.path, MESSAGE, self.files_per_batch)
-        return self._spread_if_small(arriving)
+        return stream_tree(self.spark, self.path, MESSAGE, self.files_per_batch)
 
     def publish(self, messages: DataFrame) -> None:
         # All slices are written by one job, to a folder that the underscore hides from readers.
         # Streams take files by modification time, so the files are then released in log order.
         first_offset = self._next_offset()
         offset = F.monotonically_increasing_id() + first_offset
-        log = _in_log_order(messages).withColumn("msg_offset", offset).select(*MESSAGE.names)
+        place = {"msg_offset": offset, "msg_partition": F.lit(0)}
+        log = _in_log_order(messages).withColumns(place).select(*MESSAGE.names)
         with files.scratch_folder(self.spark, f"{self.path}/_publishing") as hidden:
             log.write.mode("append").parquet(hidden)
             parts = [n for n in files.list_names(self.spark, hidden) if n.startswith("part-")]
@@ -82,22 +75,18 @@ class FolderTopic:
                 files.release(self.spark, f"{hidden}/{part}", target, released_ms)
 
     def backlog_meter(self) -> BacklogMeter:
-        length = self._log().count()
+        # A file never changes once it is in the log, so only new ones are opened.
+        if new_files := set(self.read().inputFiles()) - self._counted_files:
+            paths = map(files.literal_path, new_files)
+            self._length += self.spark.read.schema(MESSAGE).parquet(*paths).count()
+            self._counted_files |= new_files
+        length = self._length
         return lambda _, consumed: max(length - consumed, 0)
 
-    def _log(self) -> DataFrame:
-        return read_tree(self.spark, self.path, MESSAGE)
-
-    def _spread_if_small(self, messages: DataFrame) -> DataFrame:
-        tasks = min(self.spark.sparkContext.defaultParallelism, _MAX_SPREAD)
-        if self.spread and estimated_bytes(self._log()) < tasks * _BYTES_PER_TASK:
-            return messages.repartition(tasks, "msg_offset")
-        return messages
-
     def _next_offset(self) -> int:
         if not files.exists(self.spark, self.path):
             return 0
-        return self._log().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+        return self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
 
 
 @dataclass(frozen=True)
@@ -121,6 +110,7 @@ class KafkaTopic:
             F.col("key").alias("msg_key"),
             F.col("value").alias("msg_value"),
             F.col("timestamp").alias("broker_time"),
+            F.col("partition").alias("msg_partition"),
         )
 
     def publish(self, messages: DataFrame) -> None:

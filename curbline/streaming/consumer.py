@@ -36,7 +36,7 @@ class Consumer:
     ``events`` is the latest version of every event, in the catalog as ``table_name``. ``counter``
     is the number of trips under way. Both are refreshed at ``refresh_interval``. ``board`` gets
     the busiest pickup and dropoff zone of each window as soon as the window closes. With ``echo``,
-    counter and board are shown on the console as well.
+    counter and board are shown on the console as well. The state is set up as for a ``Sink``.
     """
 
     topic: Topic
@@ -46,6 +46,8 @@ class Consumer:
     refresh_interval: str = "1 minute"
     table_layout: Layout = DEFAULT_LAYOUT
     echo: bool = False
+    state_partitions: int | None = None
+    state_store: str | None = None
 
     def start(self, until_caught_up: bool = False) -> dict[str, LiveTable]:
         """Start all three streams, or none if one cannot start."""
@@ -53,7 +55,8 @@ class Consumer:
 
         def sink(name: str, interval: str) -> Sink:
             trigger = UNTIL_CAUGHT_UP if until_caught_up else every(interval)
-            return Sink(f"{self.folder}/{name}", trigger, self.echo)
+            state = self.state_partitions, self.state_store
+            return Sink(f"{self.folder}/{name}", trigger, self.echo, *state)
 
         with ExitStack() as on_failure:
             board = keep_window_winners(events, self.zones, sink("board", "0 seconds"))

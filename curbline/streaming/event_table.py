@@ -1,30 +1,43 @@
-"""The event table: the latest version of every event, merged from the message stream."""
+"""The event table: the latest version of every event, merged from the message stream.
+
+An event stays for good in the period in which its uuid first arrived. The stream's keyed state
+remembers that period, so a merge opens only the partitions that can hold its uuids, and costs the
+same however long the table is.
+"""
 
-import json
 import logging
 import time
 from collections.abc import Callable, Collection
 from contextlib import AbstractContextManager, nullcontext
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
+from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import (
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
-from curbline.functions.clock import DAY, period_number
+from curbline.functions.clock import MINUTE, period_number
 from curbline.operators.joins import broadcast_if_small
 from curbline.operators.ranking import first_per_group
 from curbline.schemas import EVENT
 from curbline.sources import files
 from curbline.sources.tables import (
+    AppendTally,
     PartitionedTable,
     cached,
-    estimated_bytes,
     is_finished,
     partition_token,
-    read_table,
     small_table,
     temporary_table,
     write_table,
@@ -33,19 +46,17 @@ from curbline.streaming.sinks import LiveTable, Sink
 
 log = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
 # How often a failed merge is tried again before the stream gives up.
 WRITE_RETRIES = 6
-# Each batch adds a small file to the partitions that it brings rows for. Every so many batches,
-# these partitions are rewritten, which joins their files.
-BATCHES_PER_COMPACTION = 60
-
-_BYTES_PER_WRITER = 64 * 1024 * 1024
 
 _ROW = StructType(
     [
         *EVENT,
         StructField("msg_key", StringType()),
         StructField("broker_time", TimestampType()),
+        StructField("msg_partition", IntegerType()),
         StructField("msg_offset", LongType()),
     ]
 )
@@ -54,18 +65,19 @@ _PARTITIONS = StructType(
 )
 _CONTENT = ("event_type", "event_time", "location_id")
 # Of two messages with one uuid, the one that is greater in these columns wins.
-_VERSION = ("broker_time", "msg_offset")
+_VERSION = ("broker_time", "msg_partition", "msg_offset")
 
 
 @dataclass(frozen=True)
 class Layout:
     """How an event table is partitioned: by period of arrival and, within it, by message key.
 
-    The heavier the feed, the shorter the period should be. A light feed can do without ``by_key``,
-    and then writes a file per batch instead of one per zone. A table cannot change that choice.
+    Periods go by the clock of the stream's batches. One superseded row rewrites its partition, so
+    the heavier the feed, the shorter the period should be. A light feed can do without ``by_key``,
+    and then writes a file per batch instead of one per zone. A table cannot change its layout.
     """
 
-    period_seconds: int = DAY
+    period_seconds: int = 5 * MINUTE
     by_key: bool = True
 
 
@@ -77,7 +89,8 @@ class EventTable:
     """A Parquet table with one row per uuid, known to the catalog as ``name`` if that is given.
 
     New rows are appended, and only the partitions that lose a row are rewritten. Most resends
-    follow their original closely, so those are recent ones.
+    follow their original closely, so those are recent ones. A table that a stream keeps takes no
+    merges from elsewhere, as the stream would not know where those put their rows.
     """
 
     spark: SparkSession
@@ -91,39 +104,46 @@ class EventTable:
 
     def open(self) -> None:
         """Prepare for writing: finish a merge that was cut short, and enter the catalog."""
-        self._finish_pending_rewrite()
+        self._table.recover()
         if self.name:
             self._table.register(self.name)
 
     def merge(
-        self,
-        events: DataFrame,
-        on_changes: Callable[[DataFrame], object] | None = None,
-        compact: bool = False,
-    ) -> None:
+        self, events: DataFrame, on_changes: Callable[[DataFrame], object] | None = None
+    ) -> set[str]:
         """Insert new uuids and replace older versions. Merging a batch again changes nothing.
 
-        ``on_changes`` is called first, with what the merge will do; see ``describe_changes``.
-        With ``compact``, the small files of the partitions that gain rows are joined as well.
+        Rows of ``track_winners`` say where they belong. For plain events, as in a one-off load, the
+        whole table is searched. ``on_changes`` is called first, with what the merge will do; see
+        ``describe_changes``. Returns the partitions that rows arrived for.
         """
-        self._finish_pending_rewrite()
-        table, stored = self._table, self._table.read()
-        with cached(self._place(_latest(events))) as arrived:
+        table, is_tracked = self._table, "key_changed" in events.columns
+        table.recover()
+        if not is_tracked:
+            period = period_number("broker_time", self.layout.period_seconds)
+            events = _latest(events).withColumn("arrival_period", period)
+        with cached(events.withColumn("message_key", partition_token(F.col("msg_key")))) as arrived:
             gaining = table.partitions_of(arrived)
-            appender = self._writer(arrived, gaining)
+            stored = self._around(arrived, gaining) if is_tracked else table.read()
             needed = stored.drop("msg_key", *(() if on_changes else _CONTENT))
+            appender = table.sized_for(arrived, gaining)
             with _look_up(needed, arrived.select("uuid")) as known:
                 if on_changes:
                     on_changes(describe_changes(arrived, known))
                 winners = _pair(arrived, known).where(_supersedes())
                 replaced = winners.where(F.col("stored").isNotNull()).select("stored.*")
-                kept = stored.join(replaced, "uuid", "left_anti")
-                self._rewrite(table.partitions_of(replaced), kept)
+                if losing := table.partitions_of(replaced):
+                    table.rewrite(table.read_only(losing).join(replaced, "uuid", "anti"), losing)
                 appender.append(winners.select("arrived.*"))
-        if compact:
-            self._rewrite(gaining, table.read())
         if self.name:
             table.announce(self.name, gaining)
+        return gaining
+
+    def compact(self, partitions: Collection[str]) -> None:
+        """Join the small files that merges have added to some partitions."""
+        self._table.compact(partitions)
+        if self.name and partitions:
+            self._table.announce(self.name, ())
 
     @property
     def _table(self) -> PartitionedTable:
@@ -131,48 +151,30 @@ class EventTable:
         levels = _PARTITIONS.names if self.layout.by_key else _PARTITIONS.names[:1]
         return PartitionedTable(self.spark, self.path, schema, levels)
 
-    def _writer(self, rows: DataFrame, partitions: Collection[str]) -> PartitionedTable:
-        """The table, set up to write about so many rows to these partitions.
+    def _around(self, arrived: DataFrame, partitions: set[str]) -> DataFrame:
+        """The stored rows of these partitions, and of each period in which a uuid changed key."""
+        moved = arrived.where("key_changed").select("arrival_period").distinct().collect()
+        return self._table.read_only(partitions | {f"arrival_period={n}" for (n,) in moved})
 
-        Rebalancing goes by bytes, and would leave one task to open all the files of a small write.
-        """
-        table, tasks = self._table, min(len(partitions), self.spark.sparkContext.defaultParallelism)
-        if estimated_bytes(rows) >= tasks * _BYTES_PER_WRITER:
-            return table
-        order = (*table.partition_by, "uuid")
-        return replace(table, arrange=lambda written: written.repartitionByRange(tasks, *order))
-
-    def _place(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(
-            {
-                "arrival_period": period_number("broker_time", self.layout.period_seconds),
-                "message_key": partition_token(F.col("msg_key")),
-            }
-        )
 
-    def _rewrite(self, partitions: set[str], kept: DataFrame) -> None:
-        """Write some partitions anew, with those of their rows that are among ``kept``.
+def track_winners(events: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Each uuid's winning message, its first ``arrival_period``, and whether its ``key_changed``.
 
-        Replacing partitions is not atomic. Their new content is saved first, and then their names,
-        so that a replacement that was cut short can be done again without losing a row.
-        """
-        if not partitions:
-            return
-        rows = kept.where(self._table.partition_name().isin(partitions))
-        write_table(rows, f"{self.path}/_pending/rows")
-        note = json.dumps(sorted(partitions))
-        files.write_note(self.spark, f"{self.path}/_pending/partitions", note)
-        self._finish_pending_rewrite()
-
-    def _finish_pending_rewrite(self) -> None:
-        note = f"{self.path}/_pending/partitions"
-        listing = files.read_note(self.spark, note) or ""
-        # Without its closing bracket the note was cut short itself, before anything was replaced.
-        if listing.endswith("]"):
-            rows = read_table(self.spark, f"{self.path}/_pending/rows", self._table.schema)
-            partitions = json.loads(listing)
-            self._writer(rows, partitions).replace(rows, outdated=partitions)
-            files.write_note(self.spark, note, "")
+    In update mode a batch gives these for its own uuids. The state has one row of fixed size for
+    each uuid, however often it is sent, and a hot uuid is reduced before the shuffle.
+    """
+    now, key = period_number(F.current_timestamp(), layout.period_seconds), F.xxhash64("msg_key")
+    return (
+        events.where(F.col("uuid").isNotNull())
+        .withColumn("arrival_period", now)
+        .groupBy("uuid")
+        .agg(
+            F.max(F.struct(*_VERSION, *_CONTENT, "msg_key")).alias("winner"),
+            F.min("arrival_period").alias("arrival_period"),
+            (F.min(key) != F.max(key)).alias("key_changed"),
+        )
+        .select("uuid", "winner.*", "arrival_period", "key_changed")
+    )
 
 
 def describe_changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
@@ -202,43 +204,31 @@ def keep_event_table(
 ) -> LiveTable:
     """Merge each batch of events into the event table of the sink."""
     table = EventTable(events.sparkSession, sink.table, name, layout)
+    return LiveTable(_start_merging(events, table, sink, lambda _: None), table.read)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        with_retries(lambda: table.merge(batch, compact=_is_time_to_compact(batch_id)))
 
-    table.open()
-    return LiveTable(sink.for_each_batch(events.select(*_ROW.names), merge), table.read)
-
-
-def keep_change_feed(
-    events: DataFrame, table: EventTable, sink: Sink, delivery: int | None = None
-) -> LiveTable:
+def keep_change_feed(events: DataFrame, table: EventTable, sink: Sink) -> LiveTable:
     """Merge each batch into ``table`` and append its changes to the feed, the sink's table.
 
-    A run that works off one delivery passes its number; otherwise batches are numbered from 1.
+    Each batch is a ``delivery``. They are numbered from 1, across restarts.
     """
 
     def numbered(changes: DataFrame, batch_id: int) -> DataFrame:
-        number = batch_id + 1 if delivery is None else delivery
-        return changes.select(F.lit(number).alias("delivery"), "*")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        def record(changes: DataFrame) -> None:
-            # A batch that is retried after its merge would look like nothing but resends.
-            if not is_finished(table.spark, sink.batch_folder(batch_id)):
-                write_table(numbered(changes, batch_id), sink.batch_folder(batch_id))
+        return changes.select(F.lit(batch_id + 1).alias("delivery"), "*")
 
-        with_retries(lambda: table.merge(batch, record, _is_time_to_compact(batch_id)))
+    def record(batch_id: int, changes: DataFrame) -> None:
+        # A batch that is retried after its merge would look like nothing but resends.
+        if not is_finished(table.spark, sink.batch_folder(batch_id)):
+            write_table(numbered(changes, batch_id), sink.batch_folder(batch_id))
 
-    table.open()
+    query = _start_merging(events, table, sink, lambda batch_id: partial(record, batch_id))
     no_rows = small_table(table.spark, [], _ROW)
-    query = sink.for_each_batch(events.select(*_ROW.names), merge)
     return sink.live_table(query, numbered(describe_changes(no_rows, no_rows), 0))
 
 
 def with_retries(
-    write: Callable[[], None], retries: int = WRITE_RETRIES, first_pause: float = 0.5
-) -> None:
+    write: Callable[[], Result], retries: int = WRITE_RETRIES, first_pause: float = 0.5
+) -> Result:
     """Run a repeatable write, and try it again after pauses that double if it fails."""
     for attempt in range(retries):
         try:
@@ -249,8 +239,21 @@ def with_retries(
     return write()
 
 
-def _is_time_to_compact(batch_id: int) -> bool:
-    return (batch_id + 1) % BATCHES_PER_COMPACTION == 0
+def _start_merging(
+    events: DataFrame, table: EventTable, sink: Sink, recorder: Callable[[int], Callable | None]
+) -> StreamingQuery:
+    """Start merging; ``recorder`` gives each batch's ``on_changes``."""
+    tally = AppendTally()
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        due = tally.due_after(with_retries(lambda: table.merge(batch, recorder(batch_id))))
+        with_retries(lambda: table.compact(due))
+
+    table.open()
+    if not files.exists(table.spark, sink.checkpoint) and not table.read().isEmpty():
+        raise ValueError(f"{table.path} holds events, but {sink.checkpoint} is not there.")
+    with sink.state_settings(table.spark, "rocksdb"):
+        return sink.for_each_batch(track_winners(events, table.layout), merge, "update")
 
 
 def _latest(events: DataFrame) -> DataFrame:

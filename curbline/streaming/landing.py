@@ -7,16 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from curbline.functions.clock import HOUR, period_number
+from curbline.functions.clock import MINUTE, period_of_year
 from curbline.functions.event_json import is_json_object
 from curbline.operators.joins import broadcast_if_small
 from curbline.schemas import EVENT
-from curbline.sources.tables import PartitionedTable, cached
+from curbline.sources.tables import AppendTally, PartitionedTable, cached
 from curbline.streaming.sinks import LiveTable, Sink
 
 LANDED_COLUMNS = ("msg_offset", "msg_key", "broker_time", *EVENT.names)
 
-_DISTINCT_EVENT = StructType([*EVENT, StructField("event_hour", LongType())])
+_DISTINCT_EVENT = StructType([*EVENT, StructField("event_period", LongType())])
 
 
 def land_events(events: DataFrame, sink: Sink) -> LiveTable:
@@ -46,26 +46,31 @@ def land_with_quarantine(events: DataFrame, sink: Sink) -> dict[str, LiveTable]:
     return sink.fan_out(judged, {"accepted": accepted, "rejected": rejected})
 
 
-def land_distinct_events(events: DataFrame, sink: Sink) -> LiveTable:
+def land_distinct_events(
+    events: DataFrame, sink: Sink, period_seconds: int = 10 * MINUTE
+) -> LiveTable:
     """Append each event that has a uuid when it is first seen, however late its copies come.
 
     The table itself is the memory of what was seen, so no state grows with the stream. Copies have
-    the same time and thus the same hourly partition, and a batch reads only the hours it holds.
+    the same time and thus the same partition, and a batch opens only the periods that it holds.
+    A table cannot change its period.
     """
-    table = PartitionedTable(events.sparkSession, sink.table, _DISTINCT_EVENT, ["event_hour"])
+    table = PartitionedTable(events.sparkSession, sink.table, _DISTINCT_EVENT, ["event_period"])
     # Compared as a struct, null equals null.
-    event = F.struct(*_DISTINCT_EVENT.names).alias("event")
+    event, tally = F.struct(*_DISTINCT_EVENT.names).alias("event"), AppendTally()
 
     def append_unseen(batch: DataFrame, _: int) -> None:
+        table.recover()
         with cached(batch.distinct()) as arrived:
-            in_same_hours = table.partition_name().isin(table.partitions_of(arrived))
-            stored = table.read().where(in_same_hours).select(event)
-            candidates = arrived.select(event)
+            touched, candidates = table.partitions_of(arrived), arrived.select(event)
+            stored = table.read_only(touched).select(event)
             seen = stored.join(broadcast_if_small(candidates), "event", "left_semi")
-            table.append(candidates.join(seen, "event", "left_anti").select("event.*"))
+            unseen = candidates.join(seen, "event", "left_anti").select("event.*")
+            table.sized_for(arrived, touched).append(unseen)
+        table.compact(tally.due_after(touched))
 
-    event_hour = F.coalesce(period_number("event_time", HOUR), F.lit(0)).alias("event_hour")
-    named = events.where(F.col("uuid").isNotNull()).select(*EVENT.names, event_hour)
+    period = period_of_year("event_time", period_seconds).alias("event_period")
+    named = events.where(F.col("uuid").isNotNull()).select(*EVENT.names, period)
     query = sink.for_each_batch(named, append_unseen)
     return LiveTable(query, lambda: table.read().select(*EVENT.names))
 

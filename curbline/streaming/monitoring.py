@@ -63,9 +63,17 @@ def supervise(outputs: Iterable[LiveTable], on_poll: Callable[[], None] = lambda
             query.stop()
 
 
-def report_late_rows(query: StreamingQuery) -> int:
-    """Log and return how many partial counts the query's recent batches dropped as late."""
-    dropped = sum(_late_rows(progress) for progress in query.recentProgress)
+def report_late_rows(output: LiveTable) -> int:
+    """Wait until a stream ends; log and return how many partial counts it dropped as late."""
+    dropped, last_batch = 0, -1
+
+    # A query remembers only its recent batches, so they are added up while it runs.
+    def add_up() -> None:
+        nonlocal dropped, last_batch
+        for progress in _batches_after(output.query, last_batch):
+            dropped, last_batch = dropped + _late_rows(progress), progress.batchId
+
+    supervise([output], add_up)
     level = logging.WARNING if dropped else logging.INFO
     log.log(level, "Dropped %d partial counts whose windows had already closed.", dropped)
     return dropped
@@ -92,13 +100,11 @@ class HealthLog:
         """Append the batches that have ended since the last call."""
         ended = []
         for name, output in outputs.items():
-            for progress in output.query.recentProgress:
-                last_batch, consumed = self._recorded.get(name, (-1, 0))
-                # An idle stream reports progress too, under the id of the batch that it awaits.
-                if progress.batchId > last_batch and "addBatch" in progress.durationMs:
-                    consumed += progress.numInputRows
-                    self._recorded[name] = (progress.batchId, consumed)
-                    ended.append((name, progress, consumed))
+            last_batch, consumed = self._recorded.get(name, (-1, 0))
+            for progress in _batches_after(output.query, last_batch):
+                consumed += progress.numInputRows
+                self._recorded[name] = (progress.batchId, consumed)
+                ended.append((name, progress, consumed))
         if ended:
             backlog = self._topic.backlog_meter()
             rows = [
@@ -108,6 +114,11 @@ class HealthLog:
             append_rows(small_table(self._spark, rows, _HEALTH).coalesce(1), self._path)
 
 
+def _batches_after(query: StreamingQuery, batch_id: int) -> list[StreamingQueryProgress]:
+    # An idle stream reports progress too, under the id of the batch that it awaits.
+    return [p for p in query.recentProgress if p.batchId > batch_id and "addBatch" in p.durationMs]
+
+
 def _health_row(name: str, progress: StreamingQueryProgress, backlog: int) -> tuple:
     started_at = datetime.fromisoformat(progress.timestamp)
     duration = progress.durationMs["triggerExecution"] / 1000

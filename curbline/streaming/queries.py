@@ -39,7 +39,8 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the messages into a table that holds the latest version of every event."""
     events, sink = _events(spark, data_dir), _sink(spark, "event-table")
-    return event_table.keep_event_table(events, sink, _unused_table_name()).result()
+    table = event_table.keep_event_table(events, sink, _unused_table_name())
+    return table.result().drop("msg_partition")
 
 
 def event_table_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:

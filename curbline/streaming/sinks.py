@@ -1,23 +1,43 @@
 """Starting streams that write to Parquet tables and can resume after any stop."""
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, field, replace
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from curbline.session import scoped_setting
-from curbline.sources.tables import cached, read_table, small_table, write_table
+from curbline.session import scoped_settings
+from curbline.sources import files
+from curbline.sources.tables import (
+    PartitionedTable,
+    cached,
+    is_finished,
+    read_table,
+    small_table,
+    write_table,
+)
 
 Trigger = Mapping[str, str | bool]
 
 # Work off what is waiting, then stop.
 UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 
+_STATE_CLASSES = "org.apache.spark.sql.execution.streaming.state"
+_STATE = "spark.sql.streaming.stateStore"
+# Where a stream keeps its state: in the executors' memory, or on their disks.
+STATE_STORES = {
+    "heap": {f"{_STATE}.providerClass": f"{_STATE_CLASSES}.HDFSBackedStateStoreProvider"},
+    "rocksdb": {
+        f"{_STATE}.providerClass": f"{_STATE_CLASSES}.RocksDBStateStoreProvider",
+        f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    },
+}
+
 _MIN_STATE_PARTITIONS = 8
-_MAX_STATE_PARTITIONS = 128
+_BATCH = "batch_id="
 
 
 def every(interval: str) -> Trigger:
@@ -45,36 +65,54 @@ class Sink:
     ``folder`` holds the output in ``table`` and the saved progress in ``checkpoint``. Starting the
     same stream on the same folder resumes it. With ``echo``, results that are written batch by
     batch are also shown on the console.
+
+    A stream's first start fixes its ``state_partitions``, by default one per core, and its
+    ``state_store``, by default the heap for small states and RocksDB for those that grow. A
+    snapshot stays readable for ``snapshot_seconds`` after the next one is published.
     """
 
     folder: str
     trigger: Trigger = field(default_factory=lambda: UNTIL_CAUGHT_UP)
     echo: bool = False
+    state_partitions: int | None = None
+    state_store: str | None = None
+    snapshot_seconds: float = 600
 
     @property
     def table(self) -> str:
         """The path of the output table."""
         return f"{self.folder}/table"
 
+    @property
+    def checkpoint(self) -> str:
+        """The path of the saved progress."""
+        return f"{self.folder}/checkpoint"
+
     def batch_folder(self, batch_id: int) -> str:
         """The partition of the output table that belongs to one batch."""
-        return f"{self.table}/batch_id={batch_id}"
+        return f"{self.table}/{_BATCH}{batch_id}"
 
     def append(self, stream: DataFrame) -> LiveTable:
         """Append each row of the stream to the table exactly once."""
-        with _few_state_partitions(stream.sparkSession):
+        with self.state_settings(stream.sparkSession):
             query = self._start(stream.writeStream.format("parquet").option("path", self.table))
         return self.live_table(query, empty_batch(stream))
 
-    def append_per_batch(
+    def append_closed(
         self, stream: DataFrame, finish: Callable[[DataFrame, int], DataFrame]
     ) -> LiveTable:
-        """Append what ``finish`` makes of each batch and its id; a retry replaces its own rows."""
+        """Append what ``finish`` makes of each batch of closed windows; a retry replaces its rows.
+
+        ``finish`` is also told the number, from 1, of the delivery that closed them.
+        """
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            self._publish(finish(batch, batch_id), self.batch_folder(batch_id))
+            delivery = self._deliveries_before(stream.sparkSession, batch_id)
+            with cached(finish(batch, delivery)) as rows:
+                if rows.count():
+                    self._publish(rows, self.batch_folder(batch_id))
 
-        with _few_state_partitions(stream.sparkSession):
+        with self.state_settings(stream.sparkSession):
             query = self.for_each_batch(stream, write)
         return self.live_table(query, finish(empty_batch(stream), 0))
 
@@ -100,17 +138,74 @@ class Sink:
     def keep_current(
         self, aggregate: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> LiveTable:
-        """After each batch, replace the table by what ``finish`` makes of the whole aggregate."""
+        """After each batch, publish what ``finish`` makes of the whole aggregate, as a snapshot.
 
-        def write(current: DataFrame, _: int) -> None:
-            # A write first clears its table, so the batch is worked out before the write begins.
-            with cached(finish(current)) as snapshot:
-                snapshot.count()
-                self._publish(snapshot, self.table)
+        Each snapshot has a folder of its own, so a reader always finds a whole one.
+        """
+        spark, no_rows = aggregate.sparkSession, finish(empty_batch(aggregate))
+        snapshots = files.ExpiringFolders(spark, self.snapshot_seconds)
+
+        def write(current: DataFrame, batch_id: int) -> None:
+            folder = self.batch_folder(batch_id)
+            if is_finished(spark, folder):
+                # A repeated batch must bring its state up to date, but leaves its readers in peace.
+                current.write.format("noop").mode("overwrite").save()
+                return
+            with snapshots.successor(folder):
+                self._publish(finish(current), folder)
+
+        def read() -> DataFrame:
+            folder = self.newest_snapshot(spark)
+            return read_table(spark, folder, no_rows.schema) if folder else no_rows
+
+        with self.state_settings(spark):
+            return LiveTable(self.for_each_batch(aggregate, write, "complete"), read)
+
+    def newest_snapshot(self, spark: SparkSession) -> str | None:
+        """The folder that ``keep_current`` last finished, or None before its first batch."""
+        names = files.list_names(spark, self.table) if files.exists(spark, self.table) else []
+        batch_ids = [int(name.removeprefix(_BATCH)) for name in names if name.startswith(_BATCH)]
+        folders = map(self.batch_folder, sorted(batch_ids, reverse=True))
+        return next((folder for folder in folders if is_finished(spark, folder)), None)
+
+    def keep_by_period(
+        self,
+        aggregate: DataFrame,
+        keys: Sequence[str],
+        period: Column,
+        finish: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> LiveTable:
+        """Keep an aggregate, or what ``finish`` makes of it, rewriting only the changed periods.
 
-        with _few_state_partitions(aggregate.sparkSession):
-            query = self.for_each_batch(aggregate, write, "complete")
-        return self.live_table(query, finish(empty_batch(aggregate)))
+        ``keys`` tell the aggregate's rows apart, and ``period`` is a whole number that follows
+        from them. ``finish`` is given whole periods, and must keep the columns of ``period``.
+        """
+        spark, no_rows = aggregate.sparkSession, empty_batch(aggregate)
+
+        def by_period(path: str, example: DataFrame) -> PartitionedTable:
+            schema = example.withColumn("period", period).schema
+            return PartitionedTable(spark, path, schema, ["period"])
+
+        totals = by_period(f"{self.folder}/totals" if finish else self.table, no_rows)
+        results = by_period(self.table, finish(no_rows)) if finish else totals
+
+        def write(updated: DataFrame, _: int) -> None:
+            totals.recover()
+            with cached(updated.withColumn("period", period)) as fresh:
+                if not (touched := totals.partitions_of(fresh)):
+                    return
+                stored = totals.read_only(touched)
+                same_keys = [stored[key].eqNullSafe(fresh[key]) for key in keys]
+                totals.rewrite(fresh.unionByName(stored.join(fresh, same_keys, "anti")), touched)
+            if finish:
+                rows = finish(totals.read_only(touched).drop("period"))
+                results.replace(rows.withColumn("period", period), outdated=touched)
+            if self.echo:
+                results.read_only(touched).drop("period").show(truncate=False)
+
+        with self.state_settings(spark, "rocksdb"):
+            query = self.for_each_batch(aggregate, write, "update")
+        return LiveTable(query, lambda: results.read().drop("period"))
 
     def for_each_batch(
         self, stream: DataFrame, action: Callable[[DataFrame, int], None], mode: str = "append"
@@ -123,11 +218,36 @@ class Sink:
         spark, schema = example.sparkSession, example.schema
         return LiveTable(query, lambda: read_table(spark, self.table, schema))
 
+    def state_settings(self, spark: SparkSession, store: str = "heap") -> AbstractContextManager:
+        """Set up the state of a stream that starts within the block, by default in ``store``.
+
+        Every state partition writes files in every batch, and adaptive execution cannot merge
+        them. So by default there are no more of them than cores.
+        """
+        key = "spark.sql.shuffle.partitions"
+        cores = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+        partitions = self.state_partitions or min(int(spark.conf.get(key)), cores)
+        settings = STATE_STORES[self.state_store or store] | {key: str(partitions)}
+        return scoped_settings(spark, settings)
+
+    def _deliveries_before(self, spark: SparkSession, batch_id: int) -> int:
+        """How many earlier batches had input. It must be asked in every batch.
+
+        Spark also runs batches without input, to close windows. These are told by offsets that
+        equal those of the batch before. Each batch leaves its count in a note for the next one.
+        """
+        log = files.read_note(spark, f"{self.checkpoint}/offsets/{batch_id}")
+        _version, _metadata, *offsets = log.splitlines()
+        notes = [f"{self.folder}/deliveries/{number % 2}" for number in (batch_id - 1, batch_id)]
+        count, reached = json.loads(files.read_note(spark, notes[0])) if batch_id else (0, None)
+        files.write_note(spark, notes[1], json.dumps([count + (offsets != reached), offsets]))
+        return count
+
     def _child(self, name: str) -> "Sink":
         return replace(self, folder=f"{self.folder}/{name}")
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = writer.option("checkpointLocation", self.checkpoint)
         return writer.trigger(**self.trigger).start()
 
     def _publish(self, rows: DataFrame, path: str) -> None:
@@ -139,15 +259,3 @@ class Sink:
 def empty_batch(stream: DataFrame) -> DataFrame:
     """A table without rows that has the stream's columns."""
     return small_table(stream.sparkSession, [], stream.schema)
-
-
-def _few_state_partitions(spark: SparkSession) -> AbstractContextManager[None]:
-    """Give a stream that starts within the block no more state partitions than there are cores.
-
-    Every state partition writes files in every batch, and adaptive execution cannot merge them.
-    The states in this package are small, so more partitions would only add delay.
-    """
-    key = "spark.sql.shuffle.partitions"
-    cores = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
-    partitions = min(int(spark.conf.get(key)), cores, _MAX_STATE_PARTITIONS)
-    return scoped_setting(spark, key, str(partitions))

@@ -6,7 +6,7 @@ Their state has one row per zone, per hour, or per both, so it does not grow wit
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbline.functions.clock import HOUR, period_start, utc_hour
+from curbline.functions.clock import HOUR, period_of_year, period_start, utc_hour
 from curbline.operators.joins import broadcast_if_small
 from curbline.rides.events import counts_by_type, is_trip_event
 from curbline.rides.windows import placed_events
@@ -54,7 +54,7 @@ def keep_distinct_estimates(events: DataFrame, sink: Sink) -> LiveTable:
             F.hll_sketch_estimate(sketch).alias("distinct_events"),
         )
     )
-    return sink.keep_current(estimates)
+    return sink.keep_by_period(estimates, ["hour_start"], period_of_year("hour_start", HOUR))
 
 
 def keep_surges(events: DataFrame, past_rides: DataFrame, sink: Sink) -> LiveTable:
@@ -69,7 +69,8 @@ def keep_surges(events: DataFrame, past_rides: DataFrame, sink: Sink) -> LiveTab
         .groupBy(period_start("event_time", HOUR).alias("hour_start"), "location_id")
         .agg(F.count("*").alias("pickups"))
     )
-    return sink.keep_current(live, lambda counts: find_surges(counts, usual))
+    keys, period = ["hour_start", "location_id"], period_of_year("hour_start", HOUR)
+    return sink.keep_by_period(live, keys, period, lambda counts: find_surges(counts, usual))
 
 
 def usual_pickups(past_rides: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that follow raw taxi trip files as they arrive."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from curbline.functions.clock import midnight, month_name, month_start
 from curbline.models.linear import LinearModel
 from curbline.models.splits import with_known_tip
+from curbline.operators.quantiles import VALUE
 from curbline.reports import tips
 from curbline.schemas import PICKUP_TIME
 from curbline.streaming.sinks import LiveTable, Sink
@@ -22,16 +24,15 @@ def keep_tip_profiles(
     """Keep the card tip profile of every pickup month and zone; late trips revise their month.
 
     The state is a histogram of tip amounts, which gives exact medians without keeping any trip.
+    A batch works out anew only the months that it has trips for.
     """
     keys = ["pickup_month", "pulocation"]
     trips = enrich_trips(raw_trips, zones, rules)
-    histogram = tips.tip_histogram(trips.withColumn("pickup_month", month_start(PICKUP_TIME)), keys)
-
-    def profiles(counts: DataFrame) -> DataFrame:
-        summary = tips.summarize_tips(counts, keys)
-        return summary.withColumn("pickup_month", month_name("pickup_month"))
-
-    return sink.keep_current(histogram, profiles)
+    dated = trips.withColumn("pickup_month", month_start(PICKUP_TIME))
+    counts = tips.tip_histogram(dated, keys).withColumn("pickup_month", month_name("pickup_month"))
+    period = F.replace("pickup_month", F.lit("-")).cast("int")
+    profiles = partial(tips.summarize_tips, keys=keys)
+    return sink.keep_by_period(counts, [*keys, VALUE], period, profiles)
 
 
 def keep_tip_predictions(

@@ -1,4 +1,9 @@
-"""Live sliding-window counts. When a window closes, it is emitted and its state is dropped."""
+"""Live sliding-window counts. When a window closes, it is emitted and its state is dropped.
+
+Spark emits a window in the batch after the one whose events closed it. If input is waiting, that
+batch has events of its own, and those still count however late they are. An emitted window never
+changes.
+"""
 
 from collections.abc import Sequence
 
@@ -41,21 +46,18 @@ def keep_window_winners(events: DataFrame, zones: DataFrame, sink: Sink) -> Live
     All zones of a window close in the same batch, so the winners need no state of their own.
     """
     counts = closed_zone_counts(events, zones)
-    return sink.append_per_batch(counts, lambda closed, _: windows.busiest_per_window(closed))
+    return sink.append_closed(counts, lambda closed, _: windows.busiest_per_window(closed))
 
 
-def keep_announcements(
-    events: DataFrame, zones: DataFrame, sink: Sink, delivery: int | None = None
-) -> LiveTable:
-    """Append the busiest pickup zone and dropoff zone among the windows that each batch closes.
+def keep_announcements(events: DataFrame, zones: DataFrame, sink: Sink) -> LiveTable:
+    """Append the busiest pickup zone and dropoff zone among the windows that each delivery closes.
 
-    A run that works off one delivery passes its number; otherwise batches are numbered from 1.
-    Windows come out one batch after the events that close them, which the numbering allows for.
+    A delivery is a batch with input. They are numbered from 1, across restarts.
     """
 
-    def announce(closed: DataFrame, batch_id: int) -> DataFrame:
+    def announce(closed: DataFrame, delivery: int) -> DataFrame:
         return windows.busiest(closed, ["event_type"]).select(
-            F.lit(batch_id if delivery is None else delivery).alias("delivery"),
+            F.lit(delivery).alias("delivery"),
             "event_type",
             "window_start",
             "window_end",
@@ -63,7 +65,7 @@ def keep_announcements(
             "event_count",
         )
 
-    return sink.append_per_batch(closed_zone_counts(events, zones), announce)
+    return sink.append_closed(closed_zone_counts(events, zones), announce)
 
 
 def keep_city_counts(events: DataFrame, sink: Sink, lateness: str = ALLOWED_LATENESS) -> LiveTable:

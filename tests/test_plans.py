@@ -4,6 +4,7 @@ from datetime import date
 import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from curbline import cli
 from curbline.plans import archive, batch_run, monthly_loads
@@ -83,7 +84,7 @@ def test_archive_rises_from_file_to_file_and_splits_a_crowded_instant(spark, tmp
 
 
 def test_reissued_file_replaces_only_its_own_trips(spark, zones, tmp_path):
-    table = monthly_loads.monthly_table(spark, str(tmp_path / "table"))
+    table = monthly_loads.MonthlyTable(spark, str(tmp_path / "table"))
 
     def load(month, *pickups):
         trips = frame(spark, [trip(time, source_month=month) for time in pickups], TAXI_TRIP)
@@ -103,6 +104,53 @@ def test_reissued_file_replaces_only_its_own_trips(spark, zones, tmp_path):
     assert january_files <= set(tmp_path.rglob("part-*"))
 
 
+def write_as_delivered(path, **further):
+    """A file of one trip that has no source month, but further columns."""
+    trips = samples.arrow([trip()], TAXI_TRIP).drop_columns("source_month")
+    for name, value in further.items():
+        trips = trips.append_column(name, [[value]])
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(trips, path)
+
+
+@pytest.fixture
+def deliveries(tmp_path):
+    root = tmp_path / "copy of 2020-01" / "files"
+    write_as_delivered(root / "yellow_2024-05.parquet", Airport_Fee=1)
+    write_as_delivered(root / "deep/2024-06/er/part-0-1234-56ab.parquet", airport_fee=1.5, NOTE="x")
+    write_as_delivered(root / "other.parquet")
+    return root
+
+
+DELIVERED = [("2024-05", 1.0, None), ("2024-06", 1.5, "x"), ("undated", None, None)]
+
+
+def test_load_opens_only_its_own_files_and_widens_the_table(spark, zones, deliveries, tmp_path):
+    table = monthly_loads.MonthlyTable(spark, str(tmp_path / "table"))
+    monthly_loads.load_month_files(table, str(deliveries), zones, ["2024-05"])
+    assert "note" not in table.read().columns
+    # The file is spoilt on purpose: opening it again would fail.
+    (deliveries / "yellow_2024-05.parquet").write_bytes(b"spoilt")
+    monthly_loads.load_month_files(table, str(deliveries), zones, ["2024-06", "undated", "2024-06"])
+    assert rows_of(table.read(), "source_month", "airport_fee", "note") == DELIVERED
+
+    write_as_delivered(deliveries / "2024-07.parquet", note=7)
+    with pytest.raises(ValueError, match="holds note as"):
+        monthly_loads.load_month_files(table, str(deliveries), zones, ["2024-07"])
+
+
+def test_batch_takes_files_as_they_come(run, deliveries):
+    enriched = replace(run, trips_root=str(deliveries)).write_enriched()
+    assert rows_of(enriched, "source_month", "airport_fee", "note") == DELIVERED
+
+
+def test_archive_scans_the_trips_twice(spark, tmp_path):
+    scanned = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: scanned.add(1) or True, "boolean").asNondeterministic()
+    archive.write_archive(frame(spark, [trip()] * 5, TAXI_TRIP).where(counted()), str(tmp_path))
+    assert scanned.value == 2 * 5
+
+
 def test_command_line_runs_the_batch_jobs(spark, run, odd_dir, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda *_: spark)
     august = "--first-day 2024-8-1 --last-day 2024-8-31"

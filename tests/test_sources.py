@@ -5,16 +5,15 @@ import pyarrow as pa
 import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import SourceProgress
 from pyspark.sql.types import StructType
 
 from curbline.schemas import MESSAGE, TAXI_TRIP
 from curbline.session import scoped_setting, work_folder
-from curbline.sources import topics
 from curbline.sources.dataset import Dataset
 from curbline.sources.drift import MissingColumnError, read_drifting_tree
 from curbline.sources.tables import (
+    AppendTally,
     PartitionedTable,
     read_tree,
     small_table,
@@ -178,16 +177,25 @@ def test_folder_topic_hands_out_slices_in_rising_order(spark, tmp_path):
     assert offsets == sorted(set(offsets))
 
 
-def test_only_a_small_log_is_dealt_out_to_all_cores(spark, tmp_path, monkeypatch):
-    samples.write_file(tmp_path / "log.parquet", samples.ODD_MESSAGES, MESSAGE)
-    topic = FolderTopic(spark, str(tmp_path), spread=True)
+def test_stream_of_a_small_log_is_a_plain_scan(spark, odd_dir, capsys):
+    Dataset(spark, odd_dir).ride_messages().stream().explain()
+    assert "Exchange" not in capsys.readouterr().out
 
-    def tasks():
-        return len(set(rows_of(topic.read().select(F.spark_partition_id()))))
 
-    assert tasks() == spark.sparkContext.defaultParallelism
-    monkeypatch.setattr(topics, "estimated_bytes", lambda _: 10**12)
-    assert tasks() == 1
+def test_backlog_opens_each_file_of_the_log_once(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path))
+    samples.write_file(tmp_path / "first [1].parquet", samples.ODD_MESSAGES[:3], MESSAGE)
+    assert topic.backlog_meter()(None, 1) == 2
+    # The file is spoilt on purpose: reading it again would fail.
+    (tmp_path / "first [1].parquet").write_bytes(b"spoilt")
+    samples.write_file(tmp_path / "second.parquet", samples.ODD_MESSAGES[3:5], MESSAGE)
+    assert topic.backlog_meter()(None, 1) == 4
+
+
+def test_partition_is_compacted_when_it_comes_to_rest_or_has_many_files():
+    tally = AppendTally(max_appends=3)
+    batches = [{"a", "b", "c"}, {"a", "b"}, {"a"}, {"a"}, set()]
+    assert [tally.due_after(batch) for batch in batches] == [set(), set(), {"a", "b"}, set(), set()]
 
 
 def stand_in_broker(spark, folder):
@@ -204,13 +212,14 @@ def test_kafka_topic_sends_keys_and_values_slice_by_slice(spark, tmp_path):
 
 def test_kafka_records_arrive_as_messages(spark, tmp_path):
     sent = samples.instant("08:00")
-    record = {"key": b"1", "value": b"{}", "partition": 0, "offset": 4, "timestamp": sent}
+    record = {"key": b"1", "value": b"{}", "partition": 2, "offset": 4, "timestamp": sent}
     (tmp_path / "broker").mkdir()
     pq.write_table(pa.Table.from_pylist([record]), tmp_path / "broker" / "log.parquet")
     with scoped_setting(spark, "spark.sql.streaming.schemaInference", "true"):
         stream = stand_in_broker(spark, tmp_path / "broker").stream()
     assert stream.columns == MESSAGE.names
-    assert rows_of(Sink(str(tmp_path / "out")).append(stream).result()) == [(4, b"1", b"{}", sent)]
+    landed = Sink(str(tmp_path / "out")).append(stream).result()
+    assert rows_of(landed) == [(4, b"1", b"{}", sent, 2)]
 
 
 def test_kafka_backlog_adds_up_the_partitions(spark, tmp_path):

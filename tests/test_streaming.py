@@ -1,6 +1,8 @@
 """Streams are fed in several deliveries here, and stopped and restarted between them."""
 
+import os
 import time
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -16,13 +18,23 @@ from curbline.quality.rules import ReconciliationError
 from curbline.rides.events import decode_messages
 from curbline.rides.sql import DECODED
 from curbline.schemas import MESSAGE, RIDE_TRIP, TAXI_TRIP
-from curbline.session import side_by_side
+from curbline.session import scoped_setting, side_by_side
 from curbline.sources.tables import PartitionedTable, small_table, stream_tree
 from curbline.sources.topics import FolderTopic
-from curbline.streaming import event_table, landing, queries, sql, totals, trip_files, windows
+from curbline.streaming import (
+    event_table,
+    landing,
+    monitoring,
+    queries,
+    sql,
+    totals,
+    trip_files,
+    windows,
+)
 from curbline.streaming.consumer import Consumer, check_replay, summarize
 from curbline.streaming.event_table import EventTable, Layout
 from curbline.streaming.monitoring import report_late_rows, supervise
+from curbline.streaming.reconciliation import reconcile_counts
 from curbline.streaming.sinks import LiveTable, Sink, every
 from tests import samples
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -82,11 +94,29 @@ def rejected_only(events, _, sink):
     return LiveTable(rejected.query, lambda: rejected.read().drop("msg_key", "msg_value"))
 
 
+def latest_only(events, _, sink):
+    table = event_table.keep_event_table(events, sink)
+    return LiveTable(table.query, lambda: table.read().drop("msg_partition"))
+
+
+@contextmanager
+def spoilt(paths):
+    """Spoil some files on purpose during a block, which must neither read nor replace them."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"spoilt")
+    yield
+    for path, content in contents.items():
+        assert path.read_bytes() == b"spoilt"
+        path.write_bytes(content)
+
+
 ORDER_FREE_JOBS = {
     "decoded": (lambda e, _, s: landing.land_events(e, s), sql.STREAM_DECODE_EVENTS),
     "rejected": (rejected_only, sql.STREAM_MESSAGE_QUARANTINE),
     "distinct": (lambda e, _, s: landing.land_distinct_events(e, s), sql.STREAM_DEDUP_EVENTS),
-    "latest": (lambda e, _, s: event_table.keep_event_table(e, s), sql.STREAM_UPSERT_EVENTS),
+    "latest": (latest_only, sql.STREAM_UPSERT_EVENTS),
     "counter": (lambda e, _, s: totals.keep_ongoing_trips(e, s), sql.STREAM_ONGOING_TRIPS),
     "balances": (totals.keep_zone_balances, sql.STREAM_ZONE_BALANCE),
     "estimates": (lambda e, _, s: totals.keep_distinct_estimates(e, s), DISTINCT_UUIDS_PER_HOUR),
@@ -123,7 +153,7 @@ def test_late_event_counts_only_in_its_windows_that_are_still_open(feed, zones,
     def deliver(*messages):
         counts = windows.keep_zone_counts(feed.deliver(*messages), zones, sink)
         closed = rows_of(counts.result(), "window_end", "event_count")
-        return {end.minute: count for end, count in closed}, report_late_rows(counts.query)
+        return {end.minute: count for end, count in closed}, report_late_rows(counts)
 
     assert deliver(message(1, 1, "08:00"), message(2, 2, "08:07", zone=999)) == ({1: 1, 2: 1}, 0)
     assert deliver(message(3, 3, "08:00:59"), message(4, 4, "08:09:59.999", zone=999)) == (
@@ -134,17 +164,146 @@ def test_late_event_counts_only_in_its_windows_that_are_still_open(feed, zones,
 
 def test_each_delivery_is_announced_once_with_ties_to_the_earliest(feed, zones, sink):
     tie = [message(1, 1, "08:00", zone=2), message(2, 2, "08:00"), message(3, 3, "09:00", zone=2)]
-    windows.keep_announcements(feed.deliver(*tie), zones, sink, delivery=1).result()
+    windows.keep_announcements(feed.deliver(*tie), zones, sink).result()
     later = [message(4, 4, "09:00", zone=2), message(5, 5, "10:00", kind="dropoff")]
-    windows.keep_announcements(feed.deliver(*later), zones, sink, delivery=2).result()
+    windows.keep_announcements(feed.deliver(*later), zones, sink).result()
     lose_last_commit(sink)
-    board = windows.keep_announcements(feed.events(), zones, sink, delivery=2).result()
+    board = windows.keep_announcements(feed.events(), zones, sink).result()
     assert rows_of(board, "delivery", "event_type", "window_start", "location", "event_count") == [
         (1, "pickup", instant("07:56"), HARBOUR, 1),
         (2, "pickup", instant("08:56"), HILL, 2),
     ]
 
 
+def back_to_back(feed, *deliveries):
+    """The stream of deliveries that all wait at its start, and are taken one per batch."""
+    for number, messages in enumerate(deliveries, start=1):
+        feed.deliver(*messages)
+        os.utime(f"{feed.topic.path}/{number}.parquet", (1e9 + number, 1e9 + number))
+    return decode_messages(FolderTopic(feed.topic.spark, feed.topic.path, 1).stream())
+
+
+@pytest.mark.parametrize("restarts", [False, True])
+def test_deliveries_are_numbered_in_turn(feed, zones, sink, restarts):
+    hours = [[message(n, n, f"0{n}:00"), message(n + 10, n + 10, f"0{n}:30")] for n in (1, 2, 3)]
+    starts = (feed.deliver(*hour) for hour in hours) if restarts else [back_to_back(feed, *hours)]
+    for events in starts:
+        board = windows.keep_announcements(events, zones, sink).result()
+    assert rows_of(board, "delivery") == [(1,), (2,), (3,)]
+    assert len(list(Path(sink.table).glob("batch_id=*"))) == 3
+
+
+def test_late_event_counts_until_its_window_is_emitted(spark, feed, zones, sink, monkeypatch):
+    # The first delivery closes the windows, and the batch of the second emits them.
+    late = [[message(n, n, "08:00", sent="09:01")] for n in range(3, 9)]
+    events = back_to_back(feed, [message(1, 1, "08:00"), message(2, 2, "09:00")], *late)
+    monkeypatch.setattr(monitoring, "_POLL_SECONDS", 0.02)
+    with scoped_setting(spark, "spark.sql.streaming.numRecentProgressUpdates", "5"):
+        counts = windows.keep_zone_counts(events, zones, sink)
+        assert report_late_rows(counts) == 5 * (len(late) - 1)
+    assert rows_of(counts.read(), "event_count") == [(2,)] * 5
+
+
+def test_city_counts_resume_with_their_open_windows(feed, sink):
+    windows.keep_city_counts(feed.deliver(message(1, 1), message(2, 2, "08:07")), sink).result()
+    later = [message(3, 3, "08:04", zone=None, kind="dropoff"), message(4, 4, "08:10")]
+    windows.keep_city_counts(feed.deliver(*later), sink).result()
+    lose_last_commit(sink)
+    counts = windows.keep_city_counts(feed.events(), sink).result()
+    expected = [(instant(f"08:0{end}"), 1, int(end == 5)) for end in range(1, 6)]
+    assert rows_of(counts, "window_end", "pickups", "dropoffs") == expected
+
+
+def test_surges_resume_and_are_revised_only_in_the_hours_of_a_batch(spark, feed, sink):
+    def start(events):
+        return totals.keep_surges(events, frame(spark, past, RIDE_TRIP), sink)
+
+    past = [ride(f"2024-09-03 0{hour}:30", None, origin=2) for hour in (7, 8, 9)] * 8
+    first = [message(n, n, at) for n, at in enumerate(["07:10"] * 5 + ["08:10"] * 5 + ["09:10"])]
+    assert start(feed.deliver(*first)).result().count() == 2
+    earliest = min(path.name for path in Path(sink.table).glob("period=*"))
+    # Other zones catch up at eight, which ends that surge, and a new one builds up at nine.
+    later = [*[message(20, 20, "08:20", zone=2)] * 13, *[message(21, 21, "09:20")] * 8]
+    with spoilt(Path(sink.folder).glob(f"*/{earliest}/part-*")):
+        start(feed.deliver(*later)).result()
+    lose_last_commit(sink)
+    assert rows_of(start(feed.events()).result(), "hour_start", "location_id", "pickups") == [
+        (instant("07:00"), 1, 5),
+        (instant("09:00"), 1, 9),
+    ]
+
+
+@pytest.mark.parametrize("start", [totals.keep_distinct_estimates, landing.land_distinct_events])
+def test_batch_leaves_the_files_of_other_hours_alone(feed, sink, start):
+    start(feed.deliver(message(1, "a", "07:00")), sink).result()
+    with spoilt(Path(sink.table).glob("*period=*/part-*")):
+        table = start(feed.deliver(message(2, "b", "08:00")), sink)
+        supervise([table])
+    assert table.read().count() == 2
+
+
+def test_unexplained_difference_from_the_live_counts_is_an_error(spark, feed, zones, sink):
+    sent = [message(1, "a"), message(2, "a"), message(3, None), message(4, "b", "08:06")]
+    published = windows.keep_zone_counts(feed.deliver(*sent), zones, sink).result()
+    log = decoded(spark, *sent, message(5, "c", sent="08:07"))
+    log = log.withColumn("delivery", (F.col("msg_offset") > 4).cast("int"))
+    report = reconcile_counts(published, log.where("msg_offset IN (2, 4, 5)"), log, zones)
+    assert rows_of(report) == [(instant("07:56"), 1, "pickup", 3, 2, 1, 1, 1)]
+    with pytest.raises(ReconciliationError, match="1 window counts"):
+        reconcile_counts(published.limit(0), log.where("msg_offset IN (2, 4, 5)"), log, zones)
+
+
+@pytest.mark.parametrize("periods", [3, 30])
+def test_merge_reads_and_rewrites_the_same_rows_in_a_table_of_any_length(spark, tmp_path, periods):
+    def tracked(*messages):
+        first_period = F.substring_index("uuid", "/", 1).cast("long")
+        hints = {"arrival_period": first_period, "key_changed": F.lit(False)}
+        return decoded(spark, *messages).withColumns(hints)
+
+    table = EventTable(spark, str(tmp_path))
+    history = [message(n, f"{p}/{n}", zone=n % 2) for p in range(periods) for n in range(10)]
+    table.merge(tracked(*history))
+    before = set(tmp_path.glob("arrival_period=*/*/part-*"))
+    with spoilt(before - set(tmp_path.glob("arrival_period=1/message_key=1/part-*"))):
+        table.merge(tracked(message(50, "1/3"), message(51, f"{periods}/0")))
+
+    written = set(tmp_path.glob("arrival_period=*/*/part-*")) - before
+    assert spark.read.parquet(*map(str, written)).count() == 5 + 1
+    assert table.read().count() == len(history) + 1
+
+
+def test_stream_finds_a_uuid_in_its_first_period_under_any_key(feed, sink):
+    def deliver(*messages):
+        time.sleep(1)
+        table = event_table.keep_event_table(feed.deliver(*messages), sink, layout=Layout(1))
+        supervise([table])
+        return set(Path(sink.table).glob("arrival_period=*/*/part-*")), table
+
+    first_files, _ = deliver(message(1, "moves"), message(2, "stays", zone=5))
+    with spoilt(deliver(message(3, "bystander"))[0] - first_files):
+        _, table = deliver(message(4, "moves", zone=2), message(5, "stays", zone=5))
+    assert rows_of(table.read(), "uuid", "msg_offset") == [
+        ("bystander", 3),
+        ("moves", 4),
+        ("stays", 5),
+    ]
+
+
+def test_stream_without_its_state_refuses_a_filled_table(spark, feed, sink):
+    EventTable(spark, sink.table).merge(decoded(spark, message(1, "a")))
+    with pytest.raises(ValueError, match="holds events"):
+        event_table.keep_event_table(feed.deliver(message(2, "a")), sink)
+
+
+def test_tie_between_partitions_has_one_winner_for_every_session(spark, feed, sink):
+    first = [message(9, "a", msg_partition=0), message(1, "b", zone=2, msg_partition=1)]
+    second = [message(2, "a", zone=2, msg_partition=1), message(10, "b", msg_partition=0)]
+    for delivery in (first, second):
+        event_table.keep_event_table(feed.deliver(*delivery), sink, "partitioned_events").result()
+    found = spark.newSession().table("partitioned_events")
+    assert rows_of(found, "uuid", "msg_partition", "location_id") == [("a", 1, 2), ("b", 1, 2)]
+
+
 def test_surge_must_be_strictly_above_three_times_the_expectation(spark):
     past = frame(spark, [ride("2024-09-03 08:30", None, origin=2)] * 8, RIDE_TRIP)
     counts = [(1, 6), (2, 5), (3, 7)]
@@ -178,7 +337,7 @@ def test_new_events_are_appended_until_their_partition_is_compacted(spark, tmp_p
         assert seen_files < set(tmp_path.glob("arrival_period=*/part-*"))
         seen_files = set(tmp_path.glob("arrival_period=*/part-*"))
 
-    table.merge(decoded(spark, message(9, "last")), compact=True)
+    table.compact(table.merge(decoded(spark, message(9, "last"))))
 
     assert len(list(tmp_path.glob("arrival_period=*/part-*"))) < len(seen_files) / 2
     assert table.read().select("uuid").distinct().count() == table.read().count() == 25
@@ -350,6 +509,24 @@ def test_running_stream_picks_up_new_messages(feed, tmp_path):
         counter.query.stop()
 
 
+@pytest.mark.parametrize("job", ["counter", "balances"])
+def test_reader_of_a_running_total_never_sees_it_fail_or_fall(feed, zones, tmp_path, job):
+    events = back_to_back(feed, *[[message(n, n)] for n in range(8)])
+    total, seen = ORDER_FREE_JOBS[job][0](events, zones, Sink(str(tmp_path / "out"))), []
+    while total.query.isActive:
+        seen.append(sum(pickups for (pickups,) in rows_of(total.read(), "pickups")))
+    assert seen == sorted(seen) and len(set(seen)) > 2
+    assert rows_of(total.result(), "pickups") == [(8,)]
+
+
+def test_snapshots_go_when_their_time_is_up(feed, tmp_path):
+    sink = Sink(f"{tmp_path}/out", state_partitions=2, state_store="rocksdb", snapshot_seconds=0)
+    events = back_to_back(feed, *[[message(n, n)] for n in range(3)])
+    assert rows_of(sink.keep_current(events.groupBy("location_id").count()).result()) == [(1, 3)]
+    assert [path.name for path in Path(sink.table).iterdir()] == ["batch_id=2"]
+    assert len(list(Path(sink.checkpoint).glob("state/0/*/1.changelog"))) == 2
+
+
 def test_late_trip_file_revises_an_earlier_month(spark, zones, sink, tmp_path):
     def deliver(name, *trips):
         samples.write_file(tmp_path / "trips" / name, trips, TAXI_TRIP)
@@ -363,6 +540,12 @@ def test_late_trip_file_revises_an_earlier_month(spark, zones, sink, tmp_path):
         ("2024-06", 1, 2.0),
     ]
 
+    samples.write_file(tmp_path / "trips/more.parquet", [trip("2024-06-02 10:00")], TAXI_TRIP)
+    with spoilt(Path(sink.folder).glob("*/period=202405/part-*")):
+        stream = stream_tree(spark, str(tmp_path / "trips"), TAXI_TRIP)
+        supervise([profiles := trip_files.keep_tip_profiles(stream, zones, sink)])
+    assert rows_of(profiles.read(), "pickup_month", "trips") == [("2024-05", 2), ("2024-06", 2)]
+
 
 def test_saved_model_scores_each_arriving_trip_once(spark, zones, sink, tmp_path):
     terms = [("intercept", None, 1.0), ("trip_distance", None, 0.5), ("pulocation", HARBOUR, 0.25)]
@@ -408,12 +591,14 @@ def test_command_line_follows_the_feed_with_every_job(spark, odd_dir, tmp_path,
     def follow(job):
         inputs = " ".join(options[name] for name in cli.STREAMS[job][1])
         cli.main(f"follow {job} {inputs} --output {tmp_path}/{job} --until-caught-up".split())
-        assert list((tmp_path / job).glob("**/table/**/part-*"))
+        # These few messages make no surge, but they are counted.
+        written = "totals" if job == "surges" else "table"
+        assert list((tmp_path / job).glob(f"**/{written}/**/part-*"))
         assert list((tmp_path / job).glob("health/part-*"))
 
     side_by_side(spark, follow, cli.STREAMS)
 
-    balances = spark.read.parquet(f"{tmp_path}/zone-balances/table")
+    balances = spark.read.parquet(Sink(f"{tmp_path}/zone-balances").newest_snapshot(spark))
     assert_same_rows(balances, run_sql(odd_dir, sql.STREAM_ZONE_BALANCE))
     assert spark.table("followed_events").count() == len(run_sql(odd_dir, sql.STREAM_UPSERT_EVENTS))
 
