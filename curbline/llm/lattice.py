@@ -161,8 +161,10 @@ def _sweep(
     sums: np.ndarray, origins: np.ndarray, ends: np.ndarray, depths: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
     """Fill in the sums at the edges' ends, for all words at once, from depth 1 to the deepest."""
-    order = np.argsort(depths * len(sums) + ends)
+    # Ends come in a few sorted runs and depths fit a small type, so both sorts take linear time.
+    order = np.argsort(ends, kind="stable")
     order = order[depths[order] > 0]
+    order = order[np.argsort(depths[order].astype(np.min_scalar_type(depths.max())), kind="stable")]
     origins, ends, weights = origins[order], ends[order], weights.take(order, axis=0)
     first_edges = np.flatnonzero(np.diff(ends, prepend=-1, append=-1))
     nodes, node_depths = ends[first_edges[:-1]], depths[order[first_edges[:-1]]]
