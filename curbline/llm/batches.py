@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -11,23 +12,39 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
+Item = TypeVar("Item")
 
 # Working on text takes some twenty times its size, so a batch is worked off in slices.
 _SLICE_BYTES = 3 * 1024 * 1024
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def share_package(spark: SparkSession) -> None:
-    """Let Python workers also look for this package where the submitting process found it."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Set the session up for running this package in Python workers.
+
+    They also look for the package where the submitting process found it. Unless the session says
+    otherwise, they are sent batches of about a slice, as both sides hold several copies of each.
+    """
     root, environment = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
     if root not in folders:
         environment["PYTHONPATH"] = os.pathsep.join([*folders, root])
+    # Arrow's own allocator holds on to far more memory than is ever in use at once.
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_SLICE_BYTES * 9 // 10))
+
+
+def releasing_memory(results: Iterator[Item]) -> Iterator[Item]:
+    """A task's results, after which the worker, which lives on, hands its freed memory back."""
+    yield from results
+    pa.default_memory_pool().release_unused()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
-    share_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: releasing_memory(function(batches)), schema)
 
 
 def map_groups(
@@ -38,7 +55,7 @@ def map_groups(
     def apply(group: pa.Table) -> pa.Table:
         return function(group)
 
-    share_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 

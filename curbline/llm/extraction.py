@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm.batches import share_package, text_or_empty, text_ranges, to_list
+from curbline.llm.batches import prepare_workers, text_or_empty, text_ranges, to_list
 from curbline.llm.markup import HEADINGS, Element, Line, page_lines
 
 WINDOW_LINES = 3
@@ -49,7 +49,7 @@ def extract_main_text(
         each_page = (page for rows in text_ranges(html) for page in to_list(html[rows]))
         return pa.array([main_text(page, window, surge) for page in each_page], pa.string())
 
-    share_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     extracted = pages.withColumn("text", extract(text_or_empty("html"))).drop("html")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 

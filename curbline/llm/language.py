@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm.batches import share_package, text_or_empty, text_ranges
+from curbline.llm.batches import prepare_workers, releasing_memory, text_or_empty, text_ranges
 from curbline.llm.joins import broadcast_if_few
 from curbline.llm.lattice import Vocabulary
 from curbline.llm.piece_model import PieceModel
@@ -71,7 +71,7 @@ class LanguageModel:
         language was learned. A tie goes to the first language by name. Each row gives one row,
         other columns stay, and columns with the two new names are overwritten.
         """
-        share_package(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         guess = self._prediction()
         return documents.withColumns({"lang_pred": guess["lang"], "score": guess["score"]})
 
@@ -87,7 +87,7 @@ class LanguageModel:
         """
         if not self.languages:
             return documents.where(_has_letter())
-        share_package(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         guess, languages = self._prediction(), self.languages if wanted is None else wanted
         is_accepted = guess["lang"].isin(list(languages)) & (guess["score"] >= min_score)
         return documents.where(_has_letter() & is_accepted)
@@ -99,18 +99,21 @@ class LanguageModel:
 
         @F.arrow_udf("lang string, score double")
         def most_probable(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            score = self.pieces.scorer()
-            for texts in batches:
-                likelihoods = np.empty((len(texts), len(self.languages)))
-                for rows in text_ranges(texts):
-                    likelihoods[rows] = score(_letter_runs(texts[rows]))
-                joint = likelihoods + np.log(self.n_texts)
-                names = pa.array(self.languages).take(joint.argmax(axis=1))
-                odds = np.exp(joint - joint.max(axis=1, keepdims=True))
-                yield pa.StructArray.from_arrays([names, 1 / odds.sum(axis=1)], ["lang", "score"])
+            return releasing_memory(self._most_probable(batches))
 
         return F.when(_has_letter(), most_probable(text_or_empty("text"))).otherwise(undetermined)
 
+    def _most_probable(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        score = self.pieces.scorer()
+        for texts in batches:
+            likelihoods = np.empty((len(texts), len(self.languages)))
+            for rows in text_ranges(texts):
+                likelihoods[rows] = score(_letter_runs(texts[rows]))
+            joint = likelihoods + np.log(self.n_texts)
+            names = pa.array(self.languages).take(joint.argmax(axis=1))
+            odds = np.exp(joint - joint.max(axis=1, keepdims=True))
+            yield pa.StructArray.from_arrays([names, 1 / odds.sum(axis=1)], ["lang", "score"])
+
 
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
