@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     """From edges between an ``id`` and a smaller ``root``, the smallest id that each id reaches.
 
     The smallest id of a component gets no row. Large-star and small-star steps (Kiveris et al.,
-    2014) alternate until only stars are left, which takes few rounds even for long chains. Both
+    2014) alternate until only stars are left, which takes few passes even for long chains. Both
     are a minimum and a join, so the neighbours of a hub never meet in one task.
     """
 
