@@ -1,7 +1,6 @@
 """Token ids from the file of a public tokenizer."""
 
 import hashlib
-import json
 import os
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
@@ -18,6 +17,7 @@ from curbline.llm.batches import bounded_ranges, bounds_of, from_bytes, to_bytes
 from curbline.llm.words import WordMemo, Words
 
 Encoder = Callable[[pa.Array], pa.LargeListArray]
+Respelling = Callable[[pa.Array], pa.Array]
 
 # The library keeps some hundred bytes for each byte that it encodes in one call.
 _BYTES_PER_CALL = 64 * 1024
@@ -28,8 +28,9 @@ _WIDE_SPACE_ENDS = [
 # Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others from U+0100 on.
 _IS_HIDDEN = np.array([byte == 32 or not chr(byte).isprintable() for byte in range(256)])
 _BYTE_SPELLING = np.where(_IS_HIDDEN, 255 + np.cumsum(_IS_HIDDEN), np.arange(256)).astype("<u2")
-# A run of Latin letters, which the byte-level pre-tokenizer leaves whole.
-_PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+# A plain word is a run of these letters, which a byte-level pre-tokenizer leaves whole.
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
+_PLAIN_WORD = f"^ ?[{_LATIN_LETTERS}]+$"
 _PROBE = "It's one of the  2,048\n\n Été's \t(words)\nin a text, e.g. this. \n"
 
 
@@ -48,7 +49,6 @@ class Tokenizer:
     version: str
     definition: str = field(repr=False)
     by_word: bool
-    byte_level: bool
 
     @classmethod
     def load(cls, path: str | Path, by_word: bool = True) -> "Tokenizer":
@@ -60,7 +60,7 @@ class Tokenizer:
         """
         content = Path(path).read_bytes()
         version = f"{Path(path).stem}@{hashlib.sha256(content).hexdigest()[:8]}"
-        tokenizer = cls(version, content.decode(), by_word, _is_byte_level(json.loads(content)))
+        tokenizer = cls(version, content.decode(), by_word)
         probe = pa.array([_PROBE])
         if tokenizer.encoder()(probe) != _encode(tokenizer._open(), probe):
             raise ValueError(f"{version} looks across words; load it with by_word=False.")
@@ -68,10 +68,14 @@ class Tokenizer:
 
     def encoder(self) -> Encoder:
         """A function from non-null texts to their lists of ids, for use within one task."""
+        library = self._open()
+        encode = partial(_encode, library)
         if not self.by_word:
-            return partial(_encode, self._open())
-        encode_words = partial(_encode_byte_level if self.byte_level else _encode, self._open())
-        return partial(_encode_by_word, WordMemo(encode_words))
+            return encode
+        for respell in (_unchanged, _folded):
+            if _reaches_model(library, respell):
+                encode = partial(_encode_byte_level, library, respell)
+        return partial(_encode_by_word, WordMemo(encode))
 
     def _open(self) -> tokenizers.Tokenizer:
         # Spark gives a task one core; the library would start a thread for each of the machine's.
@@ -83,15 +87,31 @@ class Tokenizer:
         return library
 
 
-def _is_byte_level(definition: dict) -> bool:
-    """Whether a plain word reaches the model unchanged, but for the spelling of its bytes."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and not splitter["add_prefix_space"]
-        and not definition["normalizer"]
-        and all(token["special"] for token in definition["added_tokens"])
-    )
+def _unchanged(words: pa.Array) -> pa.Array:
+    return words
+
+
+def _folded(words: pa.Array) -> pa.Array:
+    return pc.utf8_lower(pc.utf8_ltrim(words, " "))
+
+
+def _reaches_model(library: tokenizers.Tokenizer, respell: Respelling) -> bool:
+    """Whether the library hands a plain word to its model as the bytes of this respelling."""
+    added = library.get_added_tokens_decoder().values()
+    if library.pre_tokenizer is None or not all(token.special for token in added):
+        return False
+    for word in (_LATIN_LETTERS, f" {_LATIN_LETTERS}"):
+        normal = word if library.normalizer is None else library.normalizer.normalize_str(word)
+        parts = [part for part, _ in library.pre_tokenizer.pre_tokenize_str(normal)]
+        if parts != _byte_spellings(respell(pa.array([word]))):
+            return False
+    return True
+
+
+def _byte_spellings(words: pa.Array) -> list[str]:
+    data, bounds = to_bytes(words)
+    spelt = _BYTE_SPELLING[data].tobytes().decode("utf-16-le")
+    return [spelt[start:stop] for start, stop in pairwise(bounds.tolist())]
 
 
 def _encode_by_word(encode_words: Encoder, texts: pa.Array) -> pa.LargeListArray:
@@ -122,15 +142,15 @@ def _encode(library: tokenizers.Tokenizer, texts: pa.Array) -> pa.LargeListArray
     return _in_small_calls(encode, texts)
 
 
-def _encode_byte_level(library: tokenizers.Tokenizer, words: pa.Array) -> pa.LargeListArray:
+def _encode_byte_level(
+    library: tokenizers.Tokenizer, respell: Respelling, words: pa.Array
+) -> pa.LargeListArray:
     """Like ``_encode``, but plain words go straight to the model, at a third of the cost."""
     tokenize = library.model.tokenize
 
     def encode_plain(some: pa.Array) -> pa.LargeListArray:
-        data, bounds = to_bytes(some)
-        spelt, sizes, ids = _BYTE_SPELLING[data].tobytes().decode("utf-16-le"), [], []
-        for start, stop in pairwise(bounds.tolist()):
-            tokens = tokenize(spelt[start:stop])
+        sizes, ids = [], []
+        for tokens in map(tokenize, _byte_spellings(respell(some))):
             sizes.append(len(tokens))
             ids += [token.id for token in tokens]
         return _id_lists(sizes, ids)

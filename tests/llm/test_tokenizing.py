@@ -32,6 +32,15 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(name, texts):
     assert encode(pa.array(["skipped", *texts])[1:]).to_pylist() == expected
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_pair_of_latin_characters_is_encoded_alike(name):
+    encode, library = encoders(name)
+    characters = [chr(code) for code in range(33, 256)]
+    texts = [" ".join(first + second for second in characters) for first in characters]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_tokenizer_that_looks_across_words_must_be_loaded_as_such(tmp_path):
     definition = json.loads(tokenizer_file("byte_bpe_50k.json").read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
