@@ -207,14 +207,13 @@ def _verify(survivors: DataFrame, texts: DataFrame, settings: JoinSettings) -> D
             columns = [batch["id"], _fingerprints(hashes, bounds), from_bytes(hashes, bounds)]
             yield pa.record_batch(columns, ["id", "fingerprint", "shingles"])
 
-    survivors = broadcast_if_few(survivors)
-    needed = texts.join(survivors, "id", "semi")
+    needed = with_ids(texts, survivors, "id")
     shingled = map_batches(
         needed.select("id", text_or_empty("text")),
         shingle,
         "id long, fingerprint binary, shingles binary",
     )
-    tiles = shingled.join(survivors, ["id", "fingerprint"])
+    tiles = shingled.join(broadcast_if_few(survivors), ["id", "fingerprint"])
     verify = partial(_verify_tile, settings.threshold)
     return map_groups(tiles, TILE, verify, "id long, links long, root long")
 

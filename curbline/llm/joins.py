@@ -1,12 +1,15 @@
 """Joins with stored tables that are often small, but grow with the corpus."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.sources.tables import estimated_bytes
+from curbline.sources.tables import estimated_bytes, materialize
 
 _BROADCAST_BYTES = 16 * 1024 * 1024
 _BROADCAST_ROWS = 500_000
+# A sieve is a bitmap of 32 MB, in pages of the size that Spark's bitmap aggregate makes.
+_SIEVE_PAGES = 8192
+_PAGE_BITS = 32_768
 
 
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
@@ -15,16 +18,45 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
     Ids compress so well that the size of the files alone would not bound their memory. A larger
     table takes part in a shuffle join, whose hot keys adaptive execution splits.
     """
-    is_small = estimated_bytes(stored) <= _BROADCAST_BYTES and stored.count() <= _BROADCAST_ROWS
-    return F.broadcast(stored) if is_small else stored
+    return F.broadcast(stored) if _is_few(stored) else stored
 
 
-def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in a stored table, with their columns unchanged."""
-    return documents.join(broadcast_if_few(ids), documents["doc_id"] == ids["doc_id"], "semi")
+def with_ids(documents: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents whose id is in a stored table, with their columns unchanged."""
+    if _is_few(ids):
+        return documents.join(F.broadcast(ids), documents[key] == ids[key], "semi")
+    maybe, _ = _sieved(documents, ids, key)
+    return maybe.join(ids, maybe[key] == ids[key], "semi")
 
 
-def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is neither null nor in a stored table."""
-    named = documents.dropna(subset="doc_id")
-    return named.join(broadcast_if_few(ids), named["doc_id"] == ids["doc_id"], "anti")
+def without_ids(documents: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents whose id is neither null nor in a stored table."""
+    named = documents.dropna(subset=key)
+    if _is_few(ids):
+        return named.join(F.broadcast(ids), named[key] == ids[key], "anti")
+    maybe, others = _sieved(named, ids, key)
+    return others.union(maybe.join(ids, maybe[key] == ids[key], "anti"))
+
+
+def _is_few(stored: DataFrame) -> bool:
+    return estimated_bytes(stored) <= _BROADCAST_BYTES and stored.count() <= _BROADCAST_ROWS
+
+
+def _sieved(documents: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have one of the ids, and those that surely do not.
+
+    They are told apart by a bitmap of the ids' hashes, so that only the first need be shuffled. Its
+    size is fixed: 50 million ids let a sixth of the other documents through, and a billion most.
+    """
+
+    def place(rows: DataFrame) -> tuple[Column, Column]:
+        bit = F.pmod(F.xxhash64(rows[key].cast("long")), F.lit(_SIEVE_PAGES * _PAGE_BITS))
+        return F.floor(bit / _PAGE_BITS), (bit % _PAGE_BITS).cast("int")
+
+    # Gathering the bits by page first keeps every task from building a whole bitmap of its own.
+    pages = ids.select(*place(ids)).toDF("page", "bit").repartition("page").groupBy("page")
+    sieve = materialize(pages.agg(F.bitmap_construct_agg("bit").alias("bits")), "id-sieve")
+    page, bit = place(documents)
+    byte = F.conv(F.hex(F.substring(sieve["bits"], F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10)
+    is_set = (sieve["page"] == page) & (F.bit_get(byte.cast("int"), bit % 8) == 1)
+    return tuple(documents.join(F.broadcast(sieve), is_set, how) for how in ("semi", "anti"))

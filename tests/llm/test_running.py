@@ -1,7 +1,9 @@
 from curbline.llm import __main__ as command_line
 from curbline.llm import joins
+from curbline.llm.jaccard import drop_near_duplicates
 from curbline.sources.tables import materialize
-from tests.llm.samples import stored_rows
+from tests.comparing import rows_of
+from tests.llm.samples import documents, prose, stored_rows, with_clashes
 
 
 def test_command_line_stores_a_result(spark, small_dir, tmp_path, monkeypatch):
@@ -14,3 +16,21 @@ def test_many_rows_in_small_files_are_not_broadcast(spark):
     few, many = (materialize(spark.range(n).selectExpr("1 AS id"), "test") for n in (9, 600_000))
     assert joins.broadcast_if_few(few) is not few
     assert joins.broadcast_if_few(many) is many
+
+
+def test_ids_that_slip_through_a_crowded_sieve_are_still_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "_SIEVE_PAGES", 2)
+    rows = with_clashes(spark.range(60_000).selectExpr("int(id) AS doc_id"), "page", "bit", "bits")
+    ids = materialize(spark.range(0, 90_000, 3).toDF("doc_id"), "test")
+    kept, others = joins.with_ids(rows, ids), joins.without_ids(rows, ids)
+    assert kept.columns == others.columns == rows.columns
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(0, 60_000, 3)]
+    assert rows_of(others, "doc_id") == [(n,) for n in range(60_000) if n % 3]
+
+
+def test_near_duplicates_go_without_any_list_being_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_BROADCAST_ROWS", 0)
+    texts = [prose(0, 99), prose(0, 100), prose(0, 99), prose(1, 99), prose(1, 99)]
+    kept = drop_near_duplicates(documents(spark, texts, [1, 2, 3, 4, 4]))
+    assert rows_of(kept, "doc_id") == [(1,), (4,)]
