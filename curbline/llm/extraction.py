@@ -7,7 +7,7 @@ it ends. Pages are independent of each other, so the job is one scan without a s
 
 from collections import Counter
 from collections.abc import Callable
-from itertools import groupby
+from itertools import groupby, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,8 +19,16 @@ from curbline.llm.markup import HEADINGS, Element, Line, page_lines
 
 WINDOW_LINES = 3
 SURGE_CHARS = 80
-# Text under a headline is taken for the article unless other text is this many times as long.
+# Text under a headline is taken for the article unless other text is this many times as long, for
+# each of its first few paragraphs.
 _HEADLINE_FACTOR = 4
+_CREDITED_PARAGRAPHS = 3
+# So many lines may go with a headline, such as a rubric, a standfirst and a date.
+_HEAD_LINES = 3
+# A shorter line that is no sentence may be a name or a date.
+_BYLINE_CHARS = 60
+_ITEMS = frozenset("dd dt li td th".split())
+_WHOLE_PAGE = ("body", "html", "")
 
 
 class _Stretch(NamedTuple):
@@ -58,33 +66,28 @@ def main_text(html: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -
     """The blocks from the first surge of the page's article to its last dive, joined by spaces.
 
     The heaviest stretch is the article's. So are the other stretches of its ``<article>`` element
-    or, failing that, those of its own or a like container whose window sums reach ``surge``.
+    or, failing that, those whose window sums reach ``surge`` and that lie in its own or a like
+    container, or read on under the same headline.
     """
     lines = _spread_out(_without_furniture(page_lines(html)), window)
-    stretches = _stretches(lines, window)
+    stretches = _stretches(lines, window, surge)
     if not stretches:
         return ""
     heaviest = max(stretches, key=lambda stretch: stretch.weight)
     article = lines[heaviest.first].block.article
+    running = _under_headline(lines, stretches, heaviest, surge)
     own = [
         stretch
         for stretch in stretches
         if stretch is heaviest
         or (article and lines[stretch.first].block.article is article)
-        or (stretch.peak >= surge and _continues(heaviest, stretch))
+        or (stretch.peak >= surge and (stretch in running or _continues(heaviest, stretch)))
     ]
     between = stretches[stretches.index(own[0]) : stretches.index(own[-1]) + 1]
-    kept = [
-        line
-        for stretch in between
-        for line in lines[stretch.first : stretch.stop]
-        if line.length or line.block.tag == "p" or line.block.tag in HEADINGS
-    ]
+    kept = [line for part in between for line in lines[part.first : part.stop] if _is_text(line)]
     if not article:
         kept = _without_boxed_ends(kept)
-    if not any(line.block.tag == "h1" for line in kept) and kept[0].block.tag not in HEADINGS:
-        kept = _headline_above(lines[: own[0].first], window) + kept
-    return " ".join(line.text for line in kept)
+    return " ".join(line.text for line in _with_headline(kept, lines[: own[0].first]))
 
 
 def _without_furniture(lines: list[Line]) -> list[Line]:
@@ -93,11 +96,19 @@ def _without_furniture(lines: list[Line]) -> list[Line]:
         line
         for line in lines
         if not line.block.furniture
-        and (not line.block.in_header or (line.block.article and line.block.tag in HEADINGS))
+        and (not line.block.in_header or (line.block.in_story and line.block.tag in HEADINGS))
+        and not _heads_links(line)
     ]
     return _within(_within(shown, lambda block: block.main), lambda block: block.article)
 
 
+def _heads_links(line: Line) -> bool:
+    """Whether this is the heading of a box that holds nothing else but links."""
+    block, box = line.block, line.block.container
+    is_heading = block.tag in HEADINGS and not block.is_headline
+    return is_heading and box.lines > 2 and box.length == line.length
+
+
 def _within(lines: list[Line], part_of: Callable[[Element], Element | None]) -> list[Line]:
     """Keep the lines of the page's heaviest part of some kind, unless that is a mere teaser."""
     weights: Counter[Element] = Counter()
@@ -105,11 +116,21 @@ def _within(lines: list[Line], part_of: Callable[[Element], Element | None]) ->
         if part := part_of(line.block):
             weights[part] += line.length * (_HEADLINE_FACTOR if part.holds_headline else 1)
     for part, weight in weights.most_common(1):
-        if part.holds_headline or _HEADLINE_FACTOR * weight >= sum(line.length for line in lines):
-            return [line for line in lines if part_of(line.block) is part]
+        is_large = _HEADLINE_FACTOR * weight >= sum(line.length for line in lines)
+        is_one_of_many = len(weights) > 1 and _has_own_story(lines, part_of)
+        if part.holds_headline or (is_large and not is_one_of_many):
+            before = list(takewhile(lambda line: part_of(line.block) is not part, lines))
+            return _with_headline([line for line in lines if part_of(line.block) is part], before)
     return lines
 
 
+def _has_own_story(lines: list[Line], part_of: Callable[[Element], Element | None]) -> bool:
+    """Whether a headline and a paragraph share a container outside all parts of some kind."""
+    outside = [line.block for line in lines if line.length and not part_of(line.block)]
+    headed = {block.container for block in outside if block.is_headline}
+    return any(block.tag == "p" and block.container in headed for block in outside)
+
+
 def _spread_out(lines: list[Line], window: int) -> list[Line]:
     """Leave a window of blank lines in place of the markup between two containers."""
     spread: list[Line] = []
@@ -118,7 +139,7 @@ def _spread_out(lines: list[Line], window: int) -> list[Line]:
     return spread
 
 
-def _stretches(lines: list[Line], window: int) -> list[_Stretch]:
+def _stretches(lines: list[Line], window: int, surge: int) -> list[_Stretch]:
     lengths = [line.length for line in lines]
     sums = [sum(lengths[start : start + window]) for start in range(len(lines))]
     stretches = []
@@ -129,13 +150,67 @@ def _stretches(lines: list[Line], window: int) -> list[_Stretch]:
             peak, container = max(sums[first:stop]), lines[first].block.container
             # A headline that stands alone speaks for the text after it.
             since = stretches[-1].first if stretches and not stretches[-1].weight else first
-            stretches.append(_Stretch(first, stop, peak, _weight(lines[since:stop]), container))
+            weight = _weight(lines[since:stop], surge)
+            stretches.append(_Stretch(first, stop, peak, weight, container))
     return stretches
 
 
-def _weight(lines: list[Line]) -> int:
-    body = [line.length for line in lines if line.block.tag != "h1"]
-    return sum(body) * (_HEADLINE_FACTOR if len(body) < len(lines) else 1)
+def _weight(lines: list[Line], surge: int) -> int:
+    body = [line.length for line in lines if not line.block.is_headline]
+    paragraphs = min(sum(length >= surge for length in body), _CREDITED_PARAGRAPHS)
+    return sum(body) * (_HEADLINE_FACTOR * max(paragraphs, 1) if len(body) < len(lines) else 1)
+
+
+def _under_headline(
+    lines: list[Line], stretches: list[_Stretch], heaviest: _Stretch, surge: int
+) -> set[_Stretch]:
+    """The stretches of the element that the heaviest one's headline opens, while they read on."""
+    above = (line.block for line in reversed(lines[: heaviest.stop]) if line.block.is_headline)
+    headline = next(above, None)
+    home = headline and _opened_by(headline)
+    if not home or not home.holds(heaviest.container):
+        return set()
+
+    def reads_on(stretch: _Stretch) -> bool:
+        if stretch.first <= heaviest.first:
+            return True
+        own, opening = lines[stretch.first : stretch.stop], lines[stretch.first]
+        if opening.block.tag in HEADINGS:
+            is_next_level = int(opening.block.tag[1]) == int(headline.tag[1]) + 1
+            return is_next_level and _is_prose(own)
+        is_byline = opening.length < _BYLINE_CHARS and not opening.text.endswith((".", "!", "?"))
+        follows_link = bool(lines[stretch.first - 1].text)
+        return stretch.peak < surge or (_is_prose(own) and not is_byline and not follows_link)
+
+    return set(takewhile(reads_on, (each for each in stretches if home.holds(each.container))))
+
+
+def _opened_by(headline: Element) -> Element | None:
+    """The container, short of the page, that a headline begins; if possible, more than its head."""
+    own = wider = headline.container
+    while wider.parent and wider.lines == own.lines <= 1 + _HEAD_LINES:
+        wider = wider.parent.container
+    for home in (wider, own):
+        if headline.texts_before - home.texts_before <= _HEAD_LINES and home.tag not in _WHOLE_PAGE:
+            return home
+    return None
+
+
+def _is_prose(lines: list[Line]) -> bool:
+    bare = (line.length for line in lines if line.block.tag == "p" and not _is_boxed(line.block))
+    return 2 * sum(bare) > sum(line.length for line in lines)
+
+
+def _is_boxed(block: Element) -> bool:
+    boxes = () if block.tag in HEADINGS else (block, block.parent)
+    return any(box and box.tag == "div" and box.lines == 1 for box in boxes)
+
+
+def _is_text(line: Line) -> bool:
+    """Whether a line within the article is part of it. Links are, unless they make up a menu."""
+    block = line.block
+    is_among_text = block.tag in _ITEMS and block.parent.length > 0
+    return line.length > 0 or is_among_text or block.tag == "p" or block.tag in HEADINGS
 
 
 def _continues(heaviest: _Stretch, other: _Stretch) -> bool:
@@ -148,24 +223,26 @@ def _continues(heaviest: _Stretch, other: _Stretch) -> bool:
 
 
 def _outside_sections(container: Element) -> Element:
-    while container.tag == "section" and container.parent.container.tag not in ("body", "html", ""):
+    while container.tag == "section" and container.parent.container.tag not in _WHOLE_PAGE:
         container = container.parent.container
     return container
 
 
 def _without_boxed_ends(lines: list[Line]) -> list[Line]:
     """Drop lines in boxes of their own from both ends of text that mostly stands in none."""
-
-    def is_boxed(block: Element) -> bool:
-        boxes = () if block.tag in HEADINGS else (block, block.parent)
-        return any(box and box.tag == "div" and box.lines == 1 for box in boxes)
-
-    bare = [number for number, line in enumerate(lines) if not is_boxed(line.block)]
+    bare = [number for number, line in enumerate(lines) if not _is_boxed(line.block)]
     is_mostly_bare = 2 * sum(lines[n].length for n in bare) > sum(line.length for line in lines)
     return lines[bare[0] : bare[-1] + 1] if is_mostly_bare else lines
 
 
-def _headline_above(lines: list[Line], window: int) -> list[Line]:
-    """The headline among the last few lines before an article, if there is one."""
-    nearest = [line for line in lines if line.text][-window:]
-    return [line for line in nearest if line.block.tag == "h1"][-1:]
+def _with_headline(text: list[Line], before: list[Line]) -> list[Line]:
+    """Give a text without a headline the one among the last few lines before it, if any.
+
+    A text that begins with a heading takes only a headline whose element it lies in.
+    """
+    nearest = [line for line in before if line.text][-_HEAD_LINES:]
+    above = [line for line in nearest if line.block.is_headline][-1:]
+    if not above or any(line.block.is_headline for line in text):
+        return text
+    home, opening = _opened_by(above[0].block), text[0].block
+    return above + text if opening.tag not in HEADINGS or (home and home.holds(opening)) else text

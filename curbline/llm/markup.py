@@ -8,14 +8,20 @@ from typing import NamedTuple
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z) | [!?][^>]*>?
-    | (script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)
+    | (script|style|title|textarea|noscript)(?=[\s>])(.*?)(?:</\1\s*>|\Z)
     | (/?)([a-z][^\s/>]*) ((?:[^>=]+ | =\s*"[^"]*" | =\s*'[^']*' | =)*+) >? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names that tell of an element's topic or state, and not of what it is.
-_QUALIFIER = re.compile(r"\b(?:tag|category|has|with|no)[-_]\S*")
+_QUALIFIER = re.compile(r"\b(?:(?:tag|category|has|with|no)[-_]\S*|comments[-_](?:open|closed))")
+# Headings over readers' comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |reader'?s?'? )?(?:comments?|replies|kommentare?|commentaires?|comentarios?)"
+    r"(?: \(\d+\))?:?|\d+ (?:responses?|thoughts?)(?: (?:to|on) .*)?|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # No character has such a number, and Python refuses to read a very long one.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -31,15 +37,25 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _ENDED_BY_THEIR_LIKE = frozenset("a dd dt li option td th tr".split())
 # Elements, and words in classes, ids and roles, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav select svg template video".split()
+    "aside audio button canvas dialog footer iframe label menu nav select svg template"
+    " video".split()
 )
+_FURNITURE_STEMS = (
+    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb"
+    " breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright"
+    " dialog disclaimer foot footer gdpr legal masthead menu modal nav navigation newsletter notice"
+    " pager pagination popup promo recommended related replies reply respond share sharing side"
+    " sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
+).split()
+# Names are often run together, as in "topnav" and "commentlist".
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs"
-    " comment comments complementary consent contentinfo cookie cookies dialog foot footer gdpr"
-    " masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo"
-    " recommended related replies reply respond share sharing side sidebar signup social sponsor"
-    " sponsored subscribe toolbar topbar widget".split()
+    before + stem + after
+    for before in ["", *"bottom left main right site sub top".split()]
+    for stem in _FURNITURE_STEMS
+    for after in ["", *"area bar block box form links list section slot unit wrap".split()]
 )
+# Words that mark the article itself.
+_STORY_WORDS = frozenset("article content entry post story".split())
 
 
 @dataclass(eq=False, slots=True)
@@ -54,16 +70,29 @@ class Element:
     suspect: bool = False
     in_header: bool = False
     in_link: bool = False
+    names_story: bool = False
+    in_story: bool = False
+    # A headline is an <h1>, or another heading that the page's title repeats.
+    is_headline: bool = False
     holds_headline: bool = False
     holds_main: bool = False
+    holds_suspect: bool = False
     lines: int = 0
     length: int = 0
+    # Its place among the page's elements, that of its last descendant, and the texts before it.
+    number: int = 0
+    last: int = 0
+    texts_before: int = 0
     # The nearest block, article, main part and container of several lines; each may be itself.
     block: "Element | None" = None
     article: "Element | None" = None
     main: "Element | None" = None
     container: "Element | None" = None
 
+    def holds(self, other: "Element") -> bool:
+        """Whether the other element is this one or lies in it."""
+        return self.number <= other.number <= self.last
+
 
 class Line(NamedTuple):
     """The text of a block, and how long it is without links; 0 if it is hardly more than links."""
@@ -82,11 +111,13 @@ def page_lines(html: str) -> list[Line]:
     for match in _MARKUP.finditer(html):
         page.add_text(html[position : match.start()])
         position = match.end()
-        _, closing, tag, attributes = match.groups()
+        unshown_tag, unshown, closing, tag, attributes = match.groups()
         if closing:
             page.close(tag.lower())
         elif tag:
             page.open(tag.lower(), attributes)
+        elif unshown_tag and unshown_tag.lower() == "title" and not page.title:
+            page.title = " ".join(unescape(unshown.partition(">")[2]).split())
     page.add_text(html[position:])
     return page.finish()
 
@@ -97,14 +128,17 @@ class _Page:
     def __init__(self) -> None:
         root = Element("")
         root.block = root.container = root
-        self._elements, self._innermost = [root], root
+        self.title = ""
+        self._elements, self._innermost, self._texts = [root], root, 0
         self._open: dict[str, list[Element]] = defaultdict(list)
         self._lines: list[Line] = []
         self._parts: list[tuple[str, bool]] = []
 
     def add_text(self, text: str) -> None:
-        if text and not self._innermost.furniture:
-            self._parts.append((unescape(text), self._innermost.in_link))
+        if text:
+            self._texts += not text.isspace()
+            if not self._innermost.furniture:
+                self._parts.append((unescape(text), self._innermost.in_link))
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -115,9 +149,11 @@ class _Page:
             self.close("p")
         if tag in _ENDED_BY_THEIR_LIKE and tag in (self._innermost.tag, self._innermost.block.tag):
             self.close(tag)
-        self._innermost = _element(tag, attributes, self._innermost)
-        self._elements.append(self._innermost)
-        self._open[tag].append(self._innermost)
+        self._innermost = element = _element(tag, attributes, self._innermost)
+        element.number = element.last = len(self._elements)
+        element.texts_before = self._texts
+        self._elements.append(element)
+        self._open[tag].append(element)
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -132,18 +168,23 @@ class _Page:
     def finish(self) -> list[Line]:
         self._end_line()
         root, *elements = self._elements
+        headlines = (e for e in elements if e.is_headline and (e.in_story or not e.in_header))
+        if lead_article := next(headlines, root).article:
+            lead_article.holds_main = True
         for element in reversed(elements):
-            element.parent.lines += element.lines
-            element.parent.length += element.length
-            element.parent.holds_headline |= element.holds_headline
-            element.parent.holds_main |= element.holds_main
+            parent = element.parent
+            parent.lines += element.lines
+            parent.length += element.length
+            parent.last = max(parent.last, element.last)
+            parent.holds_headline |= element.holds_headline
+            parent.holds_main |= element.holds_main
+            parent.holds_suspect |= element.suspect or element.holds_suspect
         for element in elements:
-            holds_most = element.holds_headline and 2 * element.length > root.length
-            is_frame = element.holds_main or holds_most
-            element.furniture |= element.parent.furniture or (element.suspect and not is_frame)
+            is_marked = element.suspect and not _is_frame(element, root)
+            element.furniture |= element.parent.furniture or is_marked
             is_container = element.tag in _CONTAINERS and element.lines > 1
             element.container = element if is_container else element.parent.container
-        return self._lines
+        return _without_comment_sections(self._lines)
 
     def _end_line(self) -> None:
         parts, self._parts = self._parts, []
@@ -152,9 +193,33 @@ class _Page:
             line = Line(text, _length_without_links(text, parts, block), block)
             block.lines += 1
             block.length += line.length
+            if block.tag in HEADINGS and 3 * len(text) > len(self.title) and text in self.title:
+                block.is_headline = block.holds_headline = True
             self._lines.append(line)
 
 
+def _is_frame(element: Element, root: Element) -> bool:
+    """Whether an element with the name of furniture rather surrounds the article."""
+    may_hold_article = element.holds_headline or (element.names_story and element.holds_suspect)
+    return element.holds_main or (may_hold_article and 2 * element.length > root.length)
+
+
+def _without_comment_sections(lines: list[Line]) -> list[Line]:
+    """Drop what follows a heading such as "3 comments", up to its container's end or its like."""
+    kept, heading = [], None
+    for line in lines:
+        block, is_heading = line.block, line.block.tag in HEADINGS
+        if heading and heading.container.holds(block):
+            if not is_heading or block.tag > heading.tag:
+                continue
+        is_plain = line.length and not (block.is_headline or block.furniture or block.in_header)
+        begins_comments = is_heading and is_plain and _COMMENTS_HEADING.fullmatch(line.text)
+        heading = block if begins_comments else None
+        if not heading:
+            kept.append(line)
+    return kept
+
+
 def _length_without_links(text: str, parts: list[tuple[str, bool]], block: Element) -> int:
     unlinked = [part for part, in_link in parts if not in_link]
     if len(unlinked) == len(parts):
@@ -167,7 +232,8 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
     """A new element, marked by its own tag and attributes and by those around it."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     words = _name_words(tag, values) if values else set()
-    element = Element(tag, parent, values.get("class", ""), holds_headline=tag == "h1")
+    element = Element(tag, parent, values.get("class", ""))
+    element.is_headline = element.holds_headline = tag == "h1"
     element.holds_main = tag == "main" or values.get("role") == "main"
     element.suspect = tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
     element.furniture = (
@@ -180,6 +246,9 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
     )
     element.in_header = parent.in_header or tag == "header" or "header" in words
     element.in_link = parent.in_link or (tag == "a" and "href" in values)
+    element.names_story = tag == "article" or not words.isdisjoint(_STORY_WORDS)
+    begins_story = element.holds_main or (element.names_story and not parent.in_header)
+    element.in_story = parent.in_story or begins_story
     element.block = element if tag in _BLOCKS else parent.block
     element.article = element if tag == "article" else parent.article
     element.main = element if element.holds_main else parent.main

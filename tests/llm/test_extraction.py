@@ -7,10 +7,12 @@ from curbline.llm.extraction import extract_main_text, main_text
 from curbline.llm.queries import page_main_texts
 from curbline.sources.tables import small_table
 from tests.comparing import rows_of
+from tests.llm.pages import random_page
 from tests.llm.samples import prose, stored_rows, with_clashes
 
 ONE, TWO, OTHER = prose(1, 60), prose(2, 40), prose(3, 50)
 BODY = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><p>{TWO}</p><p>End.</p>"
+TEXT = BODY.removeprefix("<h1>Title</h1>")
 ARTICLE = f"Title {ONE} Short. {TWO} End."
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Part {n}</a>' for n in range(5)) + "</ul>"
 REMARK = f'<div><div><a href="/u">Reader</a></div><p>{OTHER}</p></div>'
@@ -64,6 +66,36 @@ LAYOUTS = {
     "frames around the page": (
         f'<form><div class="sidebar-left"><div>{BODY}</div><div class="sidebar">Offer</div></div>'
     ),
+    "parts without a common class": (
+        f'{MENU}<div><h1>Title</h1><p class="lead">{ONE}</p><div class="rest"><h2>Short.</h2>'
+        f"<p>{TWO}</p><p>End.</p></div>{REMARK * 3}</div><div>Legal</div>"
+    ),
+    "header of the main part": f"<main><header><h1>Title</h1></header>{TEXT}</main>",
+    "header of a post": (
+        '<div class="site-header"><h1>Site</h1></div><div class="post">'
+        f'<div class="entry-header"><h1>Title</h1></div><div>{TEXT}</div></div>'
+    ),
+    "headline before the article": f"<h1>Title</h1><article>{TEXT}</article>",
+    "headline known by the title": (
+        f"<title>Title | Site</title><div><h2>Title</h2>{TEXT}</div>"
+        f"<div>{f'<p>{OTHER}</p>' * 9}</div>"
+    ),
+    "comments known by their heading": f"<article>{BODY}<h2>3 Comments</h2>{REMARK * 3}</article>",
+    "names run together": (
+        f'<article><div class="adslot">{OTHER}</div>{BODY}<ol class="commentlist"><li>{OTHER}'
+    ),
+    "box of links with a heading": f"<article>{BODY}<div><h3>More</h3>{MENU}</div></article>",
+    "state in a class name": f'<div class="post comments-open"><h2>Title</h2>{TEXT}</div>',
+    "frame without a headline": (
+        f'<div class="content-sidebar"><div><h2>Title</h2>{TEXT}</div><div class="sidebar">Offer'
+    ),
+    "frame beside long comments": (
+        f'<div class="sidebar-right"><article>{BODY}</article></div><div id="comments">{REMARK * 9}'
+    ),
+    "only teasers are articles": (
+        f"<div>{BODY}</div><div>{f'<article><h3>Teaser</h3><p>{OTHER * 2}</p></article>' * 2}</div>"
+    ),
+    "frame that closes itself": f'<article><iframe src="/film"/>{BODY}</article>',
     "hidden text": (
         f'<title>{OTHER}</title><script>let a = "</p><p>{OTHER}"</script><style>p {{}}</style>'
         f'<div title="a > b"><!-- <p>{OTHER}</p> -->{BODY}<p hidden>{OTHER}</p>'
@@ -77,6 +109,17 @@ def test_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("hints", ["tags", "names", "nothing"])
+def test_articles_of_random_layouts(hints):
+    pages = [random_page(seed, hints) for seed in range(300)]
+    assert [seed for seed, (page, text) in enumerate(pages) if main_text(page) != text] == []
+
+
+def test_links_stay_in_a_list_that_has_other_text():
+    items = '<ul><li><a href="/">The report</a><li>A plain item</ul>'
+    assert main_text(f"<p>{ONE}</p>{items}<p>{TWO}</p>") == f"{ONE} The report A plain item {TWO}"
+
+
 def test_surge_and_window_decide_where_the_text_ends():
     page = f'{ONE}<br><a href="/">Link</a><br><a href="/">Link</a><br>A last remark'
     assert main_text(page, window=3) == f"{ONE} A last remark"
