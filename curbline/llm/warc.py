@@ -3,11 +3,14 @@
 A long record is split into segments, which may lie in different files. Reading groups the segments
 by the id of their origin, orders them by number, verifies the total length, and then undoes the
 chunked transfer framing of the HTTP message. Only segmented records are shuffled.
+
+Files are ``.warc.gz`` with one gzip member for each record, as crawlers write them.
 """
 
 import gzip
 import io
 import re
+import time
 import zlib
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
@@ -19,8 +22,11 @@ from pyspark.sql import functions as F
 
 from curbline.llm.batches import Batches, bounded_ranges, map_batches, to_list
 from curbline.llm.binary import cut_bytes, join_bytes
+from curbline.llm.file_streams import map_files
 from curbline.llm.joins import broadcast_if_few
 from curbline.llm.scratch import Store, scratch_tables
+from curbline.session import side_by_side
+from curbline.sources import files
 from curbline.sources.tables import materialize
 
 SEGMENT_BYTES = 16 * 1024
@@ -61,7 +67,7 @@ def write_warc(
     A null id ranks last and a null url is written as ``about:blank``. A repeated row repeats its
     record. Further columns are ignored, and an empty table gives an archive without records.
 
-    The gzipped files come from Spark's text writer, so a failed task leaves none behind.
+    Spark commits the files, so a failed task leaves none behind. ``_SUCCESS`` marks the end.
     """
     captures = _captures(pages)
     date = F.lit(captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
@@ -69,23 +75,20 @@ def write_warc(
         revisits = _revisits(captures, store)
         responses = captures.join(broadcast_if_few(revisits), "record_id", "anti")
         records = _response_records(responses, date, segment_bytes, chunk_bytes)
-        writer = records.union(_revisit_records(revisits, date)).write
-        writer = writer.option("maxRecordsPerFile", records_per_file)
-        writer.option("zlib.compress.level", "BEST_SPEED").text(path, "gzip", lineSep=2 * _CRLF)
+        _write_files(records.union(_revisit_records(revisits, date)), path, records_per_file)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """One row for each whole record of the plain or gzipped archives under ``path``.
+    """One row for each whole record of the ``.warc`` and ``.gz`` files under ``path``.
 
     The columns are ``record_id``, ``record_type``, ``page_id``, ``url``, ``refers_to``, all
     ``headers`` by their lower-case names, the ``payload``, and a ``fault`` that is null for a sound
     record. A record that is ``unreadable`` or ``cut_short``, or has a ``missing_segment``, a
     ``wrong_length``, ``bad_chunks`` or a ``wrong_digest``, keeps its row and has a null payload.
-    A repeated record gives two rows, unless it is segmented: a repeated segment counts once. A task
-    holds one compressed file at a time.
+    A repeated record gives two rows, unless it is segmented: a repeated segment counts once. Files
+    may be of any size, as a task holds only a few megabytes of records at a time.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    stored = map_batches(reader.load(path).select("content"), _split_files, _RECORD_COLUMNS)
+    stored = map_files(spark, path, (".gz", ".warc"), _record_batches, _RECORD_COLUMNS)
     is_segment = _header("warc-segment-number").isNotNull()
     whole = stored.where(~is_segment).unionByName(_reassemble(stored.where(is_segment)))
     decoded = map_batches(whole, _decode_blocks, _RECORD_COLUMNS)
@@ -191,7 +194,7 @@ def _revisit_records(revisits: DataFrame, date: Column) -> DataFrame:
 
 
 def _record(headers: dict[str, Column], date: Column, block: Column) -> Column:
-    """A record without its closing blank lines. Headers whose value is null are left out."""
+    """A record with its closing blank lines. Headers whose value is null are left out."""
     headers = headers | {
         "WARC-Date": date,
         "WARC-Target-URI": F.col("url"),
@@ -200,7 +203,37 @@ def _record(headers: dict[str, Column], date: Column, block: Column) -> Column:
     }
     lines = [F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in headers.items()]
     parts = [F.lit("WARC/1.1"), *lines, F.lit(""), block.cast("string")]
-    return F.concat_ws(_CRLF, *parts).alias("record")
+    return F.concat_ws(_CRLF, *parts, F.lit(_CRLF)).cast("binary").alias("record")
+
+
+def _write_files(records: DataFrame, path: str, records_per_file: int) -> None:
+    """Write each record as a gzip member, and give the files their extension."""
+    spark = records.sparkSession
+
+    # The text writer must put something after each row, and so gets to write its last byte.
+    def compress(batches: Batches) -> Batches:
+        for batch in batches:
+            members = [_gzipped(record)[:-1] for record in to_list(batch["record"])]
+            yield pa.record_batch({"member": pa.array(members, pa.binary())})
+
+    def rename(name: str) -> None:
+        target = f"{path}/{name.removesuffix('.txt')}.warc.gz"
+        files.release(spark, f"{path}/{name}", target, time.time_ns() // 1_000_000)
+
+    members = map_batches(records, compress, "member binary").select(F.col("member").cast("string"))
+    writer = members.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.option("maxRecordsPerFile", records_per_file).text(path, "none", lineSep="\0")
+    side_by_side(spark, rename, [n for n in files.list_names(spark, path) if n.endswith(".txt")])
+    files.write_note(spark, f"{path}/_SUCCESS", "")
+
+
+def _gzipped(record: bytes) -> bytes:
+    """The record as gzip data that ends in a zero byte.
+
+    A member ends with the top byte of its length. From 16 MB on, an empty member has to follow.
+    """
+    member = zlib.compress(record, zlib.Z_BEST_SPEED, wbits=16 + zlib.MAX_WBITS)
+    return member + _gzipped(b"") if member[-1] else member
 
 
 def _header(name: str) -> Column:
@@ -227,23 +260,20 @@ def _reassemble(segments: DataFrame) -> DataFrame:
     return joined.select("headers", "block", fault.alias("fault"))
 
 
-def _split_files(batches: Batches) -> Batches:
-    for content in (content for batch in batches for content in batch["content"]):
-        records, size = [], 0
-        for headers, block, fault in _split_file(content.as_py()):
-            records.append({"headers": headers, "block": block, "fault": fault})
-            size += len(block) + 64 * len(headers)
-            if size >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(records, _RECORD)
-                records, size = [], 0
-        yield pa.RecordBatch.from_pylist(records, _RECORD)
+def _record_batches(file: io.BufferedReader) -> Batches:
+    records, size = [], 0
+    for headers, block, fault in _split_file(file):
+        records.append({"headers": headers, "block": block, "fault": fault})
+        size += len(block) + 64 * len(headers)
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(records, _RECORD)
+            records, size = [], 0
+    yield pa.RecordBatch.from_pylist(records, _RECORD)
 
 
-def _split_file(content: bytes) -> Iterator[tuple[dict[str, str], bytes, str | None]]:
+def _split_file(file: io.BufferedReader) -> Iterator[tuple[dict[str, str], bytes, str | None]]:
     """Each record's headers, block and fault. Lengths tell where a block ends, never its bytes."""
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
+    stream = gzip.GzipFile(fileobj=file) if file.peek().startswith(b"\x1f\x8b") else file
     try:
         while line := stream.readline():
             if line.startswith(b"WARC/"):

@@ -1,4 +1,5 @@
 import gzip
+import zlib
 from datetime import UTC, datetime
 
 import pytest
@@ -56,6 +57,30 @@ def test_round_trip_through_segments_in_many_files(spark, tmp_path):
         assert b"\r\nWARC-Date: 2024-05-01T12:00:00Z\r\n" in content
 
 
+def test_each_record_is_a_gzip_member(spark, tmp_path):
+    write_warc(small_table(spark, PAGES[:-1], PAGE), str(tmp_path / "out"), NOON)
+    members = []
+    for path in tmp_path.glob("out/part-*"):
+        assert path.name.endswith(".warc.gz")
+        rest = path.read_bytes()
+        while rest:
+            reader = zlib.decompressobj(16 + zlib.MAX_WBITS)
+            members.append(reader.decompress(rest))
+            assert reader.eof
+            rest = reader.unused_data
+    assert len(members) == len(PAGES) - 1
+    assert all(each.startswith(b"WARC/1.1\r\n") and each.endswith(b"\r\n\r\n") for each in members)
+    assert (tmp_path / "out/_SUCCESS").exists()
+
+
+def test_round_trip_of_a_very_long_unsegmented_record(spark, tmp_path):
+    html, path = "long " * 3_500_000, str(tmp_path / "out")
+    pages = small_table(spark, [(1, "u", html)], PAGE)
+    write_warc(materialize(pages, "test"), path, NOON, segment_bytes=2**25, chunk_bytes=2**22)
+    found = read_warc(spark, path).selectExpr("length(payload)", "fault")
+    assert rows_of(found) == [(len(html), None)]
+
+
 def test_foreign_archives_and_their_faults(spark, tmp_path):
     # These records are damaged on purpose.
     message = CHUNKED + b"5;note=1\r\nhello\r\nA\r\n, archive!\r\n0\r\nTrailer: x\r\n\r\n"
