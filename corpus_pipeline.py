@@ -19,7 +19,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages that the documents are labelled with, and drop texts that are in none.
 
     Null and empty texts go, as do those without a letter and those for which no language is more
-    likely than not. A text with a null label is judged like any other. Repeated rows all stay.
+    likely than not, such as texts in a language that no label names. A text with a null label is
+    judged like any other. Repeated rows all stay.
     """
     return LanguageModel.fit(docs, piece_vocabulary()).keep_identified(docs)
 

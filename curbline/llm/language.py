@@ -3,6 +3,9 @@
 Every language gets its own probabilities for the pieces of one fixed, public vocabulary. A text's
 likelihood under a language is the sum over all ways to spell it in those pieces, and Bayes' rule
 turns the likelihoods into the probability of each language.
+
+The vocabulary's own probabilities stand for all languages that were not learned. They compete with
+the learned ones, so a text in a strange script scores near 0 instead of going to the least bad fit.
 """
 
 from collections.abc import Iterator
@@ -26,6 +29,13 @@ TEXTS_PER_LANGUAGE = 20_000
 # A model holds a number for each language and piece, and travels with every task.
 MAX_LANGUAGES = 500
 MIN_SCORE = 0.5
+# The share of a text's words that are expected to be foreign to it, such as names, codes and
+# quotations. It bounds what any one word can count for an unknown language.
+FOREIGN_WORDS = 0.1
+# A longer run of letters counts as several words, as some scripts are written without spaces.
+_WORD_BYTES = 8
+# The odds, before a text is read, that it is in none of the learned languages.
+UNKNOWN_ODDS = 0.001
 
 
 @dataclass(frozen=True, eq=False)
@@ -64,7 +74,10 @@ class LanguageModel:
         return cls(tuple(sizes), np.array(list(sizes.values())), pieces)
 
     def identify(self, documents: DataFrame) -> DataFrame:
-        """Add ``lang_pred``, the most probable language, and ``score``, its probability.
+        """Add ``lang_pred``, the most probable learned language, and a ``score`` from 0 to 1.
+
+        The score is that language's probability among the learned ones or, if less, the probability
+        that the text is in any of them.
 
         Only the ``text`` is read, whole, and its case, digits and ASCII punctuation are ignored.
         A null text or one without a letter is ``und`` with score 0, and so is every text if no
@@ -104,15 +117,25 @@ class LanguageModel:
         return F.when(_has_letter(), most_probable(text_or_empty("text"))).otherwise(undetermined)
 
     def _most_probable(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        score = self.pieces.scorer()
+        score = self.pieces.with_prior().scorer(_with_evidence)
         for texts in batches:
-            likelihoods = np.empty((len(texts), len(self.languages)))
+            sums = np.empty((len(texts), len(self.languages) + 1))
             for rows in text_ranges(texts):
-                likelihoods[rows] = score(_letter_runs(texts[rows]))
-            joint = likelihoods + np.log(self.n_texts)
+                sums[rows] = score(_letter_runs(texts[rows]))
+            joint = sums[:, :-1] + np.log(self.n_texts)
             names = pa.array(self.languages).take(joint.argmax(axis=1))
-            odds = np.exp(joint - joint.max(axis=1, keepdims=True))
-            yield pa.StructArray.from_arrays([names, 1 / odds.sum(axis=1)], ["lang", "score"])
+            among_learned = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            is_learned = np.exp(-np.logaddexp(0, np.log(UNKNOWN_ODDS) - sums[:, -1]))
+            scores = np.minimum(among_learned, is_learned)
+            yield pa.StructArray.from_arrays([names, scores], ["lang", "score"])
+
+
+def _with_evidence(words: pa.Array, sums: np.ndarray) -> np.ndarray:
+    """Replace the last column, the unknown language's, by how far each word speaks against it."""
+    learned, unknown = sums[:, :-1], sums[:, -1]
+    foreign = np.ceil(pc.binary_length(words).to_numpy() / _WORD_BYTES) * np.log(FOREIGN_WORDS)
+    native = np.log1p(-np.exp(foreign)) + learned.max(axis=1) - unknown
+    return np.column_stack([learned, np.logaddexp(native, foreign)])
 
 
 def _has_letter() -> Column:

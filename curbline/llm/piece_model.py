@@ -55,16 +55,23 @@ class PieceModel:
             model = cls(vocabulary, np.log(shares))
         return model
 
-    def scorer(self) -> Callable[[Words], np.ndarray]:
+    def with_prior(self) -> "PieceModel":
+        """The model with a further, last label, which has the vocabulary's own probabilities."""
+        return PieceModel(self.vocabulary, np.column_stack([self.weights, self.vocabulary.prior]))
+
+    def scorer(
+        self, adjust: Callable[[pa.Array, np.ndarray], np.ndarray] = lambda _, sums: sums
+    ) -> Callable[[Words], np.ndarray]:
         """A function, for one task, that gives each text's natural log likelihood under each label.
 
         No piece spans two words, so the sum over all spellings of a text is the product of its
-        words' sums, and each different word is swept once.
+        words' sums, and each different word is swept once. ``adjust`` may change those sums; it
+        gets the words, and a row of logs for each.
         """
         speller, labels = Speller(self.vocabulary), self.weights.shape[1]
 
         def sweep(words: pa.Array) -> pa.Array:
-            sums = speller.log_likelihoods(words, self.weights)
+            sums = adjust(words, speller.log_likelihoods(words, self.weights))
             return pa.FixedSizeListArray.from_arrays(sums.ravel(), labels)
 
         def score(words: Words) -> np.ndarray:

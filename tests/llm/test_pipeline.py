@@ -12,6 +12,7 @@ CLEAN = [
     (11, prose(11, 30_000, SOFT), None, None, None),
 ]
 LETTERLESS = [(20, None, "soft", "web", 0), (21, "", None, "web", 0), (22, "1+1", "hard", "web", 3)]
+FOREIGN = [(25, prose(25, 60, "абвгдеклмно"), None, "web", 1)]
 COPIES = [
     CLEAN[0],
     (30, *CLEAN[1][1:]),
@@ -28,7 +29,7 @@ def data_folder(spark, folder, rows):
 
 
 def test_each_filter_drops_its_own_cases_and_changes_nothing_else(spark, tmp_path):
-    docs, folder = data_folder(spark, tmp_path, CLEAN + LETTERLESS + COPIES + LEAKS)
+    docs, folder = data_folder(spark, tmp_path, CLEAN + LETTERLESS + FOREIGN + COPIES + LEAKS)
     columns, outcomes = docs.dtypes, [CLEAN + COPIES + LEAKS, CLEAN + LEAKS, CLEAN]
     for (_, stage), kept in zip(corpus_pipeline.STAGES[:-1], outcomes, strict=True):
         docs = materialize(stage(spark, docs, folder), "test")
@@ -38,7 +39,7 @@ def test_each_filter_drops_its_own_cases_and_changes_nothing_else(spark, tmp_pat
 
 
 def test_run_packs_the_clean_documents(spark, tmp_path):
-    _, folder = data_folder(spark, tmp_path, CLEAN + LETTERLESS + COPIES + LEAKS)
+    _, folder = data_folder(spark, tmp_path, CLEAN + LETTERLESS + FOREIGN + COPIES + LEAKS)
     packed = corpus_pipeline.run(spark, folder)
     assert rows_of(packed.where("piece = 0"), "doc_id") == [(row[0],) for row in CLEAN]
     assert packed.where("length(ids) != 4 * length OR offset + length > 2048").isEmpty()
