@@ -24,6 +24,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from curbline.session import side_by_side
 from curbline.sources.files import literal_path
 from curbline.sources.tables import read_tree, small_table
 
@@ -93,12 +94,19 @@ def _read_layout(
 
 
 def _files_by_layout(spark: SparkSession, uris: list[str]) -> dict[str, list[str]]:
-    """Group the files by the stored names and types of their columns, as JSON text."""
+    """Group the files by the stored names and types of their columns, as JSON text.
+
+    pyarrow knows neither Spark's credentials nor all of its file systems. The footers that it
+    cannot open are read by Spark, which takes a small job for each.
+    """
 
     # Nested functions travel by value, so the executors need not have this package installed.
-    def layout_of(uri: str) -> str:
-        system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        columns = read_metadata(path, filesystem=system).schema
+    def layout_of(uri: str) -> str | None:
+        try:
+            system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+            columns = read_metadata(path, filesystem=system).schema
+        except (OSError, pa.ArrowException):
+            return None
         types = {column.path: f"{column.physical_type} {column.logical_type}" for column in columns}
         return json.dumps(types, sort_keys=True)
 
@@ -107,9 +115,15 @@ def _files_by_layout(spark: SparkSession, uris: list[str]) -> dict[str, list[str
             layouts = [layout_of(uri) for uri in batch["uri"].to_pylist()]
             yield batch.append_column("layout", pa.array(layouts, pa.string()))
 
+    def layout_by_spark(uri: str) -> str:
+        return json.dumps(dict(spark.read.parquet(literal_path(uri)).dtypes), sort_keys=True)
+
     tasks = len(uris) // _FOOTERS_PER_TASK + 1
     listing = small_table(spark, [(uri,) for uri in uris], "uri string").coalesce(tasks)
     groups = defaultdict(list)
     for uri, layout in listing.mapInArrow(read_footers, "uri string, layout string").collect():
         groups[layout].append(uri)
+    unopened = groups.pop(None, [])
+    for uri, layout in zip(unopened, side_by_side(spark, layout_by_spark, unopened), strict=True):
+        groups[layout].append(uri)
     return groups

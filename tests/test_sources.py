@@ -100,6 +100,19 @@ def test_drifting_layouts_are_brought_to_the_declared_schema(spark, tmp_path):
     assert_same_rows(everything, pa.concat_tables([trips] * 3))
 
 
+def test_drifting_files_are_read_where_only_spark_can_open_them(spark, tmp_path):
+    trips = samples.arrow(samples.ODD_TRIPS, TAXI_TRIP)
+    counts = trips["passenger_count"].cast(pa.float64())
+    retyped = trips.drop_columns("passenger_count").append_column("PASSENGER_COUNT", counts)
+    pq.write_table(trips, tmp_path / "new.parquet")
+    pq.write_table(retyped, tmp_path / "old.parquet")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./raw", tmp_path.as_uri())
+
+    everything = read_drifting_tree(spark, "viewfs://lake/raw", TAXI_TRIP)
+
+    assert_same_rows(everything, pa.concat_tables([trips] * 2))
+
+
 def test_file_without_a_declared_column_is_named(spark, tmp_path):
     trips = samples.arrow([samples.trip()], TAXI_TRIP)
     pq.write_table(trips, tmp_path / "whole.parquet")
