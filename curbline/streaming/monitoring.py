@@ -46,7 +46,10 @@ _HEALTH = StructType(
 
 
 def supervise(outputs: Iterable[LiveTable], on_poll: Callable[[], None] = lambda: None) -> None:
-    """Wait until all streams end. If one fails, stop the others and raise its error."""
+    """Wait until all streams end. If one fails, stop the others and raise its error.
+
+    ``on_poll`` is called every few seconds, and a last time when the streams have ended or failed.
+    """
     queries = [output.query for output in outputs]
     try:
         while True:
@@ -55,12 +58,13 @@ def supervise(outputs: Iterable[LiveTable], on_poll: Callable[[], None] = lambda
                 if error := query.exception():
                     raise error
             if not running:
-                return on_poll()
+                return
             if not running[0].awaitTermination(_POLL_SECONDS):
                 on_poll()
     finally:
         for query in queries:
             query.stop()
+        on_poll()
 
 
 def report_late_rows(output: LiveTable) -> int:

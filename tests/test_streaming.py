@@ -483,6 +483,21 @@ def test_failure_of_one_output_stops_the_consumer(spark, feed, zones, tmp_path,
     assert spark.streams.active == []
 
 
+def test_batches_before_a_failure_are_in_the_health_log(spark, feed, sink, tmp_path):
+    def fail_in_second_batch(batch, batch_id):
+        if batch.count() and batch_id == 1:
+            raise ValueError("broken output")
+
+    feed.deliver(message(1, "a"))
+    feed.deliver(message(2, "b"))
+    topic = FolderTopic(spark, feed.topic.path, files_per_batch=1)
+    health = monitoring.HealthLog(spark, str(tmp_path / "health"), topic)
+    output = LiveTable(sink.for_each_batch(topic.stream(), fail_in_second_batch), topic.read)
+    with pytest.raises(StreamingQueryException, match="broken output"):
+        supervise([output], lambda: health.record({"output": output}))
+    assert rows_of(health.read(), "batch_id", "input_rows", "backlog_rows") == [(0, 1, 1)]
+
+
 def test_failed_batch_leaves_the_last_snapshot_in_place(feed, sink):
     def start(events):
         limit = F.assert_true(F.col("count") < 2, "made to fail").isNull()
