@@ -7,7 +7,6 @@ chunked transfer framing of the HTTP message. Only segmented records are shuffle
 Files are ``.warc.gz`` with one gzip member for each record, as crawlers write them.
 """
 
-import gzip
 import io
 import re
 import time
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from curbline.llm.batches import Batches, bounded_ranges, map_batches, to_list
 from curbline.llm.binary import cut_bytes, join_bytes
 from curbline.llm.file_streams import map_files
+from curbline.llm.gzip_members import MEMBER_START, DamagedMemberError, MemberReader
 from curbline.llm.joins import broadcast_if_few
 from curbline.llm.scratch import Store, scratch_tables
 from curbline.session import side_by_side
@@ -37,6 +37,7 @@ MIN_REVISIT_BYTES = 100
 RECORDS_PER_FILE = 8192
 
 _CRLF = "\r\n"
+_RECORD_START = b"WARC/"
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     b"Transfer-Encoding: chunked\r\n\r\n"
@@ -50,6 +51,7 @@ _RECORD = pa.schema(
     {"headers": pa.map_(pa.string(), pa.string()), "block": pa.binary(), "fault": pa.string()}
 )
 _RECORD_COLUMNS = "headers map<string, string>, block binary, fault string"
+_RawRecord = tuple[dict[str, str], bytes, str | None]
 
 
 def write_warc(
@@ -86,7 +88,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     record. A record that is ``unreadable`` or ``cut_short``, or has a ``missing_segment``, a
     ``wrong_length``, ``bad_chunks`` or a ``wrong_digest``, keeps its row and has a null payload.
     A repeated record gives two rows, unless it is segmented: a repeated segment counts once. Files
-    may be of any size, as a task holds only a few megabytes of records at a time.
+    may be of any size, as a task holds only a few megabytes of records at a time. A damaged gzip
+    member gives an ``unreadable`` row, and reading goes on with the next one that begins a record.
     """
     stored = map_files(spark, path, (".gz", ".warc"), _record_batches, _RECORD_COLUMNS)
     is_segment = _header("warc-segment-number").isNotNull()
@@ -271,21 +274,28 @@ def _record_batches(file: io.BufferedReader) -> Batches:
     yield pa.RecordBatch.from_pylist(records, _RECORD)
 
 
-def _split_file(file: io.BufferedReader) -> Iterator[tuple[dict[str, str], bytes, str | None]]:
+def _split_file(file: io.BufferedReader) -> Iterator[_RawRecord]:
     """Each record's headers, block and fault. Lengths tell where a block ends, never its bytes."""
-    stream = gzip.GzipFile(fileobj=file) if file.peek().startswith(b"\x1f\x8b") else file
-    try:
-        while line := stream.readline():
-            if line.startswith(b"WARC/"):
-                headers = _read_headers(stream)
-                length = headers.get("content-length", "")
-                if not re.fullmatch("[0-9]{1,9}", length):
-                    yield headers, b"", "unreadable"
-                    continue
-                block = stream.read(int(length))
-                yield headers, block, "cut_short" if len(block) < int(length) else None
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield {}, b"", "unreadable"
+    is_gzipped = file.peek().startswith(MEMBER_START)
+    stream = io.BufferedReader(MemberReader(file, _RECORD_START)) if is_gzipped else file
+    while True:
+        try:
+            yield from _split_records(stream)
+            return
+        except DamagedMemberError:
+            yield {}, b"", "unreadable"
+
+
+def _split_records(stream: io.BufferedReader) -> Iterator[_RawRecord]:
+    while line := stream.readline():
+        if line.startswith(_RECORD_START):
+            headers = _read_headers(stream)
+            length = headers.get("content-length", "")
+            if not re.fullmatch("[0-9]{1,9}", length):
+                yield headers, b"", "unreadable"
+                continue
+            block = stream.read(int(length))
+            yield headers, block, "cut_short" if len(block) < int(length) else None
 
 
 def _read_headers(stream: io.BufferedIOBase) -> dict[str, str]:
