@@ -1,4 +1,5 @@
 import math
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,27 @@ def test_public_vocabulary_is_a_distribution_in_the_order_of_its_scores():
     assert vocabulary.pieces[lattice.END] == b"" and b"<unk>" not in prior
 
 
+def test_scores_of_a_unigram_vocabulary_are_taken_as_log_probabilities(tmp_path):
+    def message(piece: str, score: float, kind: int = 1) -> bytes:
+        spelling = piece.encode()
+        fields = struct.pack(f"<BB{len(spelling)}s", 0x0A, len(spelling), spelling)
+        fields += struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    # A model file made up for this test, in protocol-buffer form. Kind 2 is the unknown piece.
+    scores = {"▁": -2.5, "▁a": -1.25, "a": -2.0, "b": -3.5, "ab": -0.75}
+    path = tmp_path / "unigram.model"
+    path.write_bytes(message("<unk>", 0, 2) + b"".join(map(message, scores, scores.values())))
+    vocabulary = Vocabulary.load(path)
+    chance = dict(zip(vocabulary.pieces, np.exp(vocabulary.prior), strict=True))
+    assert chance[b"ab"] / chance[b" a"] == pytest.approx(math.exp(0.5))
+    assert chance[b" "] / chance[b"b"] == pytest.approx(math.exp(1))
+
+    paths = [(b" a", b"b"), (b" ", b"ab"), (b" ", b"a", b"b")]
+    found = Speller(vocabulary).log_likelihoods(pa.array(["ab"]), vocabulary.prior[:, None])
+    assert math.exp(found[0, 0]) == pytest.approx(sum(math.prod(map(chance.get, p)) for p in paths))
+
+
 def test_each_iteration_makes_the_words_more_likely(spark):
     counts = small_table(spark, [(0, w, 50) for w in WORDS], "label int, word string, count long")
     models = [PieceModel.fit(counts, VOCABULARY, labels=2, iterations=n) for n in range(3)]
