@@ -17,7 +17,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from curbline.sources.tables import append_rows, read_table, small_table
+from curbline.sources.tables import AppendTally, PartitionedTable, small_table
 from curbline.sources.topics import Topic
 from curbline.streaming.sinks import LiveTable
 
@@ -43,6 +43,8 @@ _HEALTH = StructType(
         StructField("late_rows_dropped", LongType()),
     ]
 )
+_HOUR = "epoch_hour"
+_STORED_HEALTH = StructType([*_HEALTH, StructField(_HOUR, LongType())])
 
 
 def supervise(outputs: Iterable[LiveTable], on_poll: Callable[[], None] = lambda: None) -> None:
@@ -89,16 +91,21 @@ def observe_arrivals(messages: DataFrame) -> DataFrame:
 
 
 class HealthLog:
-    """A table with one row per batch of each output that reads ``topic``."""
+    """The writer of a table with one row per batch of each output that reads ``topic``.
+
+    The table is kept by hour, and an hour's small files are joined as they pile up.
+    """
 
     def __init__(self, spark: SparkSession, path: str, topic: Topic) -> None:
-        self._spark, self._path, self._topic = spark, path, topic
+        self._table = PartitionedTable(spark, path, _STORED_HEALTH, [_HOUR], _in_one_task)
+        self._topic, self._appends = topic, AppendTally()
+        self._table.recover()
         totals = self.read().groupBy("output").agg(F.max("batch_id"), F.sum("input_rows"))
         self._recorded = {output: (batch_id, rows) for output, batch_id, rows in totals.collect()}
 
     def read(self) -> DataFrame:
         """All rows so far."""
-        return read_table(self._spark, self._path, _HEALTH)
+        return self._table.read().drop(_HOUR)
 
     def record(self, outputs: Mapping[str, LiveTable]) -> None:
         """Append the batches that have ended since the last call."""
@@ -115,7 +122,13 @@ class HealthLog:
                 _health_row(name, progress, backlog(progress.sources[0], consumed))
                 for name, progress, consumed in ended
             ]
-            append_rows(small_table(self._spark, rows, _HEALTH).coalesce(1), self._path)
+            self._table.append(small_table(self._table.spark, rows, _STORED_HEALTH))
+            if crowded := self._appends.due_after({f"{_HOUR}={hour}" for *_, hour in rows}):
+                self._table.compact(crowded)
+
+
+def _in_one_task(rows: DataFrame) -> DataFrame:
+    return rows.coalesce(1)
 
 
 def _batches_after(query: StreamingQuery, batch_id: int) -> list[StreamingQueryProgress]:
@@ -141,6 +154,7 @@ def _health_row(name: str, progress: StreamingQueryProgress, backlog: int) -> tu
         sum(state.numRowsTotal for state in progress.stateOperators),
         sum(state.memoryUsedBytes for state in progress.stateOperators),
         _late_rows(progress),
+        int(started_at.timestamp() // 3600),
     )
 
 
