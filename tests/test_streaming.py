@@ -609,7 +609,7 @@ def test_command_line_follows_the_feed_with_every_job(spark, odd_dir, tmp_path,
         # These few messages make no surge, but they are counted.
         written = "totals" if job == "surges" else "table"
         assert list((tmp_path / job).glob(f"**/{written}/**/part-*"))
-        assert list((tmp_path / job).glob("health/part-*"))
+        assert list((tmp_path / job).glob("health/epoch_hour=*/part-*"))
 
     side_by_side(spark, follow, cli.STREAMS)
 
