@@ -4,8 +4,9 @@
 2. The first lists come from the leaves of random projection trees.
 3. In each step the neighbours of a node, in both directions, are compared with each other, and
    better ones replace worse ones. A list that holds nothing but links is saturated and is enlarged.
-4. Nodes that saturate even the largest list are compared exactly with the other such nodes of their
-   component, in tiles, so that no link is lost to the size of a list.
+4. A node is crowded for good once its list is saturated or a cell holds more of its links than fit.
+   Any other node lists every link it meets. Crowded nodes are compared exactly with the other such
+   nodes of their component, in tiles, so that no link is lost to the size of a list.
 5. The links of some nodes are counted by brute force. If too few of them were found, more trees are
    planted and the descent goes on.
 """
@@ -129,8 +130,8 @@ class _Graph:
     """The neighbour lists, stored anew after each step, and the bridges between linked nodes.
 
     A list has a row for each ``neighbour``, which is ``fresh`` if the last step brought it. Every
-    row repeats the list's ``capacity``, the ``floor`` that a newcomer must reach, whether the list
-    is ``saturated``, and whether it is ``closed`` because it cannot be enlarged any more.
+    row repeats the list's ``capacity``, the ``floor`` that a newcomer must reach, whether the node
+    has ever been ``crowded``, and whether the list is ``closed``: saturated at the largest size.
     """
 
     def __init__(self, nodes: DataFrame, settings: DescentSettings, store: Store) -> None:
@@ -198,7 +199,7 @@ class _Graph:
         links = store(listed.agg(F.max("cosine").alias("cosine")))
         roots = classes.connected_components(self._bridges.select(*ends), store)
 
-        crowded = self._lists.where(F.col("saturated") & (F.col("rank") == 1)).select("id")
+        crowded = self._lists.where(F.col("crowded") & (F.col("rank") == 1)).select("id")
         among_crowded = links.join(crowded, "id").join(crowded.toDF("root"), "root")
         elsewhere = (
             links.join(among_crowded, ["id", "root"], "anti")
@@ -216,11 +217,14 @@ class _Graph:
         probes = self.nodes.join(F.broadcast(drawn), "id", "semi").select("id", "vector").toArrow()
 
         def count_links(batches: Batches) -> Batches:
-            ids, exact = probes["id"].to_numpy(), np.zeros(len(probes), np.int64)
+            ids, place = np.unique(probes["id"].to_numpy(), return_inverse=True)
+            exact = np.zeros(len(ids), np.int64)
             for cell in _cells(batches, settings.cell_size):
                 is_link = vectors.cosines(probes["vector"], cell["vector"]) >= settings.threshold
-                probe, other = np.nonzero(is_link & (ids[:, None] != cell["id"].to_numpy()))
-                np.add.at(exact, probe, cell["copies"].to_numpy()[other])
+                probe, other = np.nonzero(is_link & (ids[place, None] != cell["id"].to_numpy()))
+                joined = np.zeros((len(ids), len(cell)), bool)
+                joined[place[probe], other] = True
+                exact += joined @ cell["copies"].to_numpy()
             yield pa.record_batch({"id": ids, "exact": exact}).filter(exact > 0)
 
         nodes = self.nodes.select("id", "vector", "copies")
@@ -245,7 +249,7 @@ class _Graph:
         best = (
             known.union(offered)
             .groupBy("id", "neighbour")
-            .agg(F.max("cosine"), F.max("capacity"), F.min("fresh"))
+            .agg(F.max("cosine"), F.max("capacity"), F.max("crowded"), F.min("fresh"))
             .toDF(*known.columns)
             .withColumn("rank", F.row_number().over(of_node.orderBy(F.desc("cosine"), "neighbour")))
             # This constant bound lets Spark cut the offers to a hub before they are shuffled.
@@ -259,7 +263,7 @@ class _Graph:
         enlarged = F.least(capacity * _LIST_GROWTH, F.lit(settings.max_neighbours))
         floor = F.when(closed, math.inf).when(~saturated, worst)
         state = {
-            "saturated": saturated,
+            "crowded": saturated | F.max("crowded").over(of_node),
             "closed": closed,
             "capacity": F.when(saturated, enlarged).otherwise(capacity),
             "floor": F.coalesce(floor, F.lit(settings.horizon)),
@@ -267,14 +271,19 @@ class _Graph:
         self._lists = self._store(best.withColumns(state))
 
     def _count_exactly(self, crowded: DataFrame, roots: DataFrame) -> DataFrame:
-        """The links of nodes with saturated lists to the other such nodes of their component."""
+        """The links of crowded nodes to the other such nodes of their component."""
         threshold = self._settings.threshold
 
         def count_links(tile: pa.Table) -> pa.Table:
             is_link = vectors.cosines(tile["vector"], tile["vector"]) >= threshold
             left, right = np.nonzero(is_link & pairs_of(tile))
-            links = classes.local_links(tile["copies"].to_numpy(), left, right)
-            return pa.table({"id": tile["id"], "links": links})
+            # As in the lists, a link joins two ids, however many vectors each of them has.
+            ids, place = np.unique(tile["id"].to_numpy(), return_inverse=True)
+            copies = np.bincount(place, tile["copies"].to_numpy()).astype(np.int64)
+            joined = np.zeros((len(ids), len(ids)), bool)
+            joined[place[left], place[right]] = True
+            links = classes.local_links(copies, *np.nonzero(np.triu(joined | joined.T, 1)))
+            return pa.table({"id": ids, "links": links})
 
         placed = self.nodes.join(crowded, "id").join(broadcast_if_few(roots), "id", "left")
         members = placed.select(F.coalesce("root", "id").alias("group"), "id", "vector", "copies")

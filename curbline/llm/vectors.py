@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 from curbline.llm.classes import local_roots
 
-PROPOSAL_COLUMNS = "id long, neighbour long, cosine double, capacity int"
+PROPOSAL_COLUMNS = "id long, neighbour long, cosine double, capacity int, crowded boolean"
 _CODE_BITS = 62
 
 
@@ -49,6 +49,7 @@ def propose_neighbours(threshold: float, cell: pa.Table) -> pa.Table:
 
     A linked member also gets a bridge: a row with a null cosine, to the smallest id that its links
     in this cell reach. So a link that finds no room in a list still joins two components.
+    A member with more links than room is marked as ``crowded``.
     """
     ids, capacity = cell["id"].to_numpy(), cell["capacity"].to_numpy()
     similar = cosines(cell["vector"], cell["vector"])
@@ -58,11 +59,12 @@ def propose_neighbours(threshold: float, cell: pa.Table) -> pa.Table:
     has_room = np.arange(len(member)) - np.searchsorted(member, member) < capacity[member]
     member, other = member[has_room], other[has_room]
 
-    roots = local_roots(ids, *np.nonzero(similar >= threshold))
+    is_link = similar >= threshold
+    crowded = is_link.sum(axis=1) > capacity
+    roots = local_roots(ids, *np.nonzero(is_link))
     bridged = np.flatnonzero(roots != ids)
     rows = np.concatenate([member, bridged])
     cosine = pa.concat_arrays([pa.array(similar[member, other]), pa.nulls(len(bridged), "double")])
     neighbour = np.concatenate([ids[other], roots[bridged]])
-    return pa.table(
-        {"id": ids[rows], "neighbour": neighbour, "cosine": cosine, "capacity": capacity[rows]}
-    )
+    state = {"capacity": capacity[rows], "crowded": crowded[rows]}
+    return pa.table({"id": ids[rows], "neighbour": neighbour, "cosine": cosine, **state})

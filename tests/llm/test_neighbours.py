@@ -26,6 +26,14 @@ def clusters(sizes, noise, seed=0, length=32):
     return draw.permutation(centres + noise * draw.normal(size=centres.shape))
 
 
+def linked_groups(sizes, cosine=0.95, length=32):
+    """Two tight groups whose centres have the given cosine."""
+    centres = np.zeros((2, length))
+    centres[0, 0], centres[1, :2] = 1, (cosine, math.sqrt(1 - cosine**2))
+    noise = np.random.default_rng(0).normal(size=(sum(sizes), length))
+    return centres.repeat(sizes, axis=0) + 0.002 * noise
+
+
 def by_brute_force(matrix):
     unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     is_link = (unit @ unit.T >= 0.9).tolist()
@@ -47,6 +55,27 @@ def test_groups_far_larger_than_lists_and_cells_lose_no_link(spark):
     assert found.recall == 1
 
 
+def test_links_between_two_tight_groups_are_all_counted(spark):
+    # Each member's first list fills with its own group, which then fits in the enlarged list.
+    matrix = linked_groups([12, 12])
+    found = find_near_duplicates(table(spark, matrix.tolist()))
+    assert rows_of(found.vectors, *COLUMNS) == by_brute_force(matrix)
+    assert found.recall == 1
+
+
+def test_links_between_a_tight_group_and_a_heap_are_all_counted(spark):
+    # These links are too small a share of all for the audit to object to their loss.
+    matrix = linked_groups([10, 490])
+    found = find_near_duplicates(table(spark, matrix.tolist()))
+    assert recall_of(found.vectors, by_brute_force(matrix)) == 1
+
+
+def test_vectors_under_one_id_count_a_shared_link_once(spark):
+    rows = table(spark, clusters([12], noise=0.05).tolist(), ids=[0, *range(11)])
+    found = find_near_duplicates(rows).vectors
+    assert rows_of(found, *COLUMNS) == [*[(0, 10, 0)] * 2, *[(n, 11, 0) for n in range(1, 11)]]
+
+
 def test_recall_near_the_threshold(spark):
     matrix = clusters([150, *[10] * 10, *[2] * 400, *[1] * 500], noise=0.32)
     found = find_near_duplicates(table(spark, matrix.tolist()), DescentSettings(cell_size=128))
