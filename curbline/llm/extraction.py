@@ -5,9 +5,9 @@ it. Summed over a sliding window, line lengths surge where the article begins an
 it ends. Pages are independent of each other, so the job is one scan without a shuffle.
 """
 
-from collections import Counter
 from collections.abc import Callable
 from itertools import groupby, takewhile
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,6 +23,9 @@ SURGE_CHARS = 80
 # each of its first few paragraphs.
 _HEADLINE_FACTOR = 4
 _CREDITED_PARAGRAPHS = 3
+# Teasers and comments are tagged as articles too, so a tag on its own only settles a close call.
+_TAG_FACTOR = 1.5
+_TAGGED_PARTS = (attrgetter("main"), attrgetter("article"))
 # So many lines may go with a headline, such as a rubric, a standfirst and a date.
 _HEAD_LINES = 3
 # A shorter line that is no sentence may be a name or a date.
@@ -32,13 +35,20 @@ _WHOLE_PAGE = ("body", "html", "")
 
 
 class _Stretch(NamedTuple):
-    """The lines from where the window sums rise above zero to where they dive back to it."""
+    """The lines from where the window sums rise above zero to where they dive back to it.
+
+    Its pieces in different ``<main>`` or ``<article>`` elements are weighed apart but share a peak.
+    """
 
     first: int
     stop: int
     peak: int
     weight: int
     container: Element
+    headed: bool
+    boxed: bool
+    main: Element | None
+    article: Element | None
 
 
 def extract_main_text(
@@ -65,22 +75,25 @@ def extract_main_text(
 def main_text(html: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> str:
     """The blocks from the first surge of the page's article to its last dive, joined by spaces.
 
-    The heaviest stretch is the article's. So are the other stretches of its ``<article>`` element
-    or, failing that, those whose window sums reach ``surge`` and that lie in its own or a like
-    container, or read on under the same headline.
+    The heaviest stretch of the whole page is the article's. So are the other stretches of its
+    ``<article>`` element, and those whose window sums reach ``surge`` and that lead into it, lie in
+    its own or a like container, or read on under the same headline. The text of one ``<article>``
+    does not go on in another.
     """
     lines = _spread_out(_without_furniture(page_lines(html)), window)
     stretches = _stretches(lines, window, surge)
     if not stretches:
         return ""
-    heaviest = max(stretches, key=lambda stretch: stretch.weight)
-    article = lines[heaviest.first].block.article
-    running = _under_headline(lines, stretches, heaviest, surge)
+    heaviest = _heaviest(stretches, surge)
+    leads = {_lead(stretches, part_of) for part_of in _TAGGED_PARTS if part_of(heaviest)}
+    if article := heaviest.article:
+        stretches = [stretch for stretch in stretches if stretch.article in (article, None)]
+    running = _under_headline(lines, stretches, heaviest, surge) | leads
     own = [
         stretch
         for stretch in stretches
         if stretch is heaviest
-        or (article and lines[stretch.first].block.article is article)
+        or (article and stretch.article is article)
         or (stretch.peak >= surge and (stretch in running or _continues(heaviest, stretch)))
     ]
     between = stretches[stretches.index(own[0]) : stretches.index(own[-1]) + 1]
@@ -92,14 +105,13 @@ def main_text(html: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -
 
 def _without_furniture(lines: list[Line]) -> list[Line]:
     """Drop what the markup itself sets apart from the article."""
-    shown = [
+    return [
         line
         for line in lines
         if not line.block.furniture
         and (not line.block.in_header or (line.block.in_story and line.block.tag in HEADINGS))
         and not _heads_links(line)
     ]
-    return _within(_within(shown, lambda block: block.main), lambda block: block.article)
 
 
 def _heads_links(line: Line) -> bool:
@@ -109,28 +121,6 @@ def _heads_links(line: Line) -> bool:
     return is_heading and box.lines > 2 and box.length == line.length
 
 
-def _within(lines: list[Line], part_of: Callable[[Element], Element | None]) -> list[Line]:
-    """Keep the lines of the page's heaviest part of some kind, unless that is a mere teaser."""
-    weights: Counter[Element] = Counter()
-    for line in lines:
-        if part := part_of(line.block):
-            weights[part] += line.length * (_HEADLINE_FACTOR if part.holds_headline else 1)
-    for part, weight in weights.most_common(1):
-        is_large = _HEADLINE_FACTOR * weight >= sum(line.length for line in lines)
-        is_one_of_many = len(weights) > 1 and _has_own_story(lines, part_of)
-        if part.holds_headline or (is_large and not is_one_of_many):
-            before = list(takewhile(lambda line: part_of(line.block) is not part, lines))
-            return _with_headline([line for line in lines if part_of(line.block) is part], before)
-    return lines
-
-
-def _has_own_story(lines: list[Line], part_of: Callable[[Element], Element | None]) -> bool:
-    """Whether a headline and a paragraph share a container outside all parts of some kind."""
-    outside = [line.block for line in lines if line.length and not part_of(line.block)]
-    headed = {block.container for block in outside if block.is_headline}
-    return any(block.tag == "p" and block.container in headed for block in outside)
-
-
 def _spread_out(lines: list[Line], window: int) -> list[Line]:
     """Leave a window of blank lines in place of the markup between two containers."""
     spread: list[Line] = []
@@ -142,16 +132,22 @@ def _spread_out(lines: list[Line], window: int) -> list[Line]:
 def _stretches(lines: list[Line], window: int, surge: int) -> list[_Stretch]:
     lengths = [line.length for line in lines]
     sums = [sum(lengths[start : start + window]) for start in range(len(lines))]
+    tagged = [(line.block.main, line.block.article) for line in lines]
     stretches = []
     for has_text, run in groupby(range(len(lines)), lambda start: sums[start] > 0):
         if has_text:
             filled = [number for number in run if lengths[number]]
-            first, stop = filled[0], filled[-1] + 1
-            peak, container = max(sums[first:stop]), lines[first].block.container
-            # A headline that stands alone speaks for the text after it.
-            since = stretches[-1].first if stretches and not stretches[-1].weight else first
-            weight = _weight(lines[since:stop], surge)
-            stretches.append(_Stretch(first, stop, peak, weight, container))
+            peak = max(sums[filled[0] : filled[-1] + 1])
+            for parts, piece in groupby(filled, tagged.__getitem__):
+                numbers = list(piece)
+                first, stop = numbers[0], numbers[-1] + 1
+                # A headline that stands alone speaks for the text after it.
+                since = stretches[-1].first if stretches and not stretches[-1].weight else first
+                weight, container = _weight(lines[since:stop], surge), lines[first].block.container
+                headed = weight > 0 and any(line.block.is_headline for line in lines[since:stop])
+                boxed = all(_is_boxed(lines[number].block) for number in numbers)
+                stretch = _Stretch(first, stop, peak, weight, container, headed, boxed, *parts)
+                stretches.append(stretch)
     return stretches
 
 
@@ -161,6 +157,36 @@ def _weight(lines: list[Line], surge: int) -> int:
     return sum(body) * (_HEADLINE_FACTOR * max(paragraphs, 1) if len(body) < len(lines) else 1)
 
 
+def _heaviest(stretches: list[_Stretch], surge: int) -> _Stretch:
+    """The stretch that weighs most once ``<main>`` and ``<article>`` have had their say.
+
+    A part that holds a headline or has a lead weighs like text under a headline. Beside a story
+    with a headline of its own, tags count for nothing unless that story is their lead.
+    """
+    weights: dict[_Stretch, float] = {stretch: stretch.weight for stretch in stretches}
+    lead = None
+    for part_of in _TAGGED_PARTS:
+        credited, lead = lead, _lead(stretches, part_of)
+        outside = (stretch for stretch in stretches if not part_of(stretch))
+        if lead or not any(stretch.headed and stretch.peak >= surge for stretch in outside):
+            for stretch in filter(part_of, stretches):
+                is_headed = (lead and lead is not credited) or part_of(stretch).holds_headline
+                weights[stretch] *= _HEADLINE_FACTOR if is_headed else _TAG_FACTOR
+    return max(stretches, key=weights.__getitem__)
+
+
+def _lead(
+    stretches: list[_Stretch], part_of: Callable[[_Stretch], Element | None]
+) -> _Stretch | None:
+    """The headed stretch right before the only part of some kind, if that lacks a headline."""
+    inside = [number for number, stretch in enumerate(stretches) if part_of(stretch)]
+    parts = {part_of(stretches[number]) for number in inside}
+    if len(parts) != 1 or parts.pop().holds_headline or inside[0] == 0:
+        return None
+    before = stretches[inside[0] - 1]
+    return before if before.headed else None
+
+
 def _under_headline(
     lines: list[Line], stretches: list[_Stretch], heaviest: _Stretch, surge: int
 ) -> set[_Stretch]:
@@ -172,7 +198,7 @@ def _under_headline(
         return set()
 
     def reads_on(stretch: _Stretch) -> bool:
-        if stretch.first <= heaviest.first:
+        if stretch.first <= heaviest.first or lines[stretch.first - 1].length:
             return True
         own, opening = lines[stretch.first : stretch.stop], lines[stretch.first]
         if opening.block.tag in HEADINGS:
@@ -188,7 +214,8 @@ def _under_headline(
 def _opened_by(headline: Element) -> Element | None:
     """The container, short of the page, that a headline begins; if possible, more than its head."""
     own = wider = headline.container
-    while wider.parent and wider.lines == own.lines <= 1 + _HEAD_LINES:
+    tagged = (headline.main, headline.article)
+    while wider.parent and wider not in tagged and wider.lines == own.lines <= 1 + _HEAD_LINES:
         wider = wider.parent.container
     for home in (wider, own):
         if headline.texts_before - home.texts_before <= _HEAD_LINES and home.tag not in _WHOLE_PAGE:
@@ -214,7 +241,13 @@ def _is_text(line: Line) -> bool:
 
 
 def _continues(heaviest: _Stretch, other: _Stretch) -> bool:
-    """Whether the other stretch lies in the same container, in a section of it, or in its twin."""
+    """Whether the other stretch lies in the same container, in a section of it, or in its twin.
+
+    Lines in boxes of their own and a tagged part beside them do not continue each other.
+    """
+    are_apart = any(part_of(heaviest) is not part_of(other) for part_of in _TAGGED_PARTS)
+    if are_apart and (heaviest.boxed or other.boxed):
+        return False
     home, there = heaviest.container, other.container
     if _outside_sections(home) is _outside_sections(there):
         return True

@@ -115,6 +115,44 @@ def test_articles_of_random_layouts(hints):
     assert [seed for seed, (page, text) in enumerate(pages) if main_text(page) != text] == []
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+def test_story_outweighs_a_single_tagged_teaser(tag, heading):
+    story = f"<div><{heading}>Title</{heading}><p>{ONE} {TWO}</p></div>"
+    teaser = f"<{tag}><p>{OTHER}</p></{tag}>"
+    assert main_text(story + teaser) == main_text(teaser + story) == f"Title {ONE} {TWO}"
+
+
+def test_story_outweighs_a_teaser_with_a_headline_of_its_own():
+    assert main_text(f"<div>{BODY}</div><article><h1>Teaser</h1><p>{OTHER}</p>") == ARTICLE
+
+
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_lead_stays_with_the_tagged_text_that_it_introduces(tag):
+    page = f"<div><h1>Title</h1><p>{TWO}</p></div><{tag}><p>{ONE}</p><p>{OTHER}</p></{tag}>"
+    assert main_text(page) == f"Title {TWO} {ONE} {OTHER}"
+
+
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_tag_decides_between_texts_of_like_length(tag):
+    assert main_text(f"<div><p>{ONE}</p></div><{tag}><p>{OTHER}</p></{tag}>") == OTHER
+
+
+def test_story_outweighs_a_teaser_in_both_tags():
+    page = f"<div><h1>Title</h1><p>{ONE} {TWO}</p></div><main><article><p>{OTHER}</p></article>"
+    assert main_text(page) == f"Title {ONE} {TWO}"
+
+
+def test_short_article_does_not_read_on_into_the_next_box():
+    page = f"<div><article><h1>Title</h1><p>{ONE}</p></article><div><p>{TWO}</p><p>{OTHER}</p>"
+    assert main_text(page) == f"Title {ONE}"
+
+
+def test_story_goes_on_after_an_embedded_article():
+    page = f"<div><h1>Title</h1><p>{ONE}</p><article>A quote</article><p>End.</p></div>"
+    assert main_text(page) == f"Title {ONE} A quote End."
+
+
 def test_links_stay_in_a_list_that_has_other_text():
     items = '<ul><li><a href="/">The report</a><li>A plain item</ul>'
     assert main_text(f"<p>{ONE}</p>{items}<p>{TWO}</p>") == f"{ONE} The report A plain item {TWO}"
