@@ -1,8 +1,14 @@
-"""An identity for rows of tables that have no key and may repeat a row exactly."""
+"""Finding and telling apart the copies in tables that have no key and may repeat a row exactly."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbline.operators.joins import broadcast_if_small
+from curbline.sources.tables import materialize
+
 
 def number_copies(rows: DataFrame, output: str, run_length: int = 100_000) -> DataFrame:
     """Add ``output``, which numbers the copies of each distinct row from 1.
@@ -26,3 +32,36 @@ def number_copies(rows: DataFrame, output: str, run_length: int = 100_000) -> Da
     numbers = F.sequence(first, F.least(first + (run_length - 1), copies))
     runs = first_runs.unionByName(later_runs)
     return runs.select(*rows.columns, F.explode(numbers).alias(output))
+
+
+def repeated_rows(rows: DataFrame, output: str, hashes_per_task: int = 500_000) -> DataFrame:
+    """Each distinct row that occurs more than once, with its number of copies as ``output``.
+
+    Grouping by all columns would make every task hold all the rows that it reads. So hashes are
+    counted first, and only rows that share theirs are compared whole. A collision costs one more
+    comparison, and never changes the result.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(rows.count() // hashes_per_task + 1, cores)
+    shared = materialize(_shared_hashes(hashed.select("_hash"), tasks), "shared-hashes")
+    suspects = hashed.join(broadcast_if_small(shared), "_hash", "left_semi")
+    return suspects.groupBy(*rows.columns).agg(F.count("*").alias(output)).where(F.col(output) > 1)
+
+
+def _shared_hashes(hashes: DataFrame, tasks: int) -> DataFrame:
+    """The values of ``_hash`` that occur more than once, counted by so many tasks."""
+
+    # Counting batch by batch cuts a hot row down before the shuffle, in memory of a fixed size.
+    def count_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(batch["_hash"].value_counts().flatten(), ["_hash", "_rows"])
+
+    return (
+        hashes.mapInArrow(count_per_batch, "_hash long, _rows long")
+        .repartition(tasks, "_hash")
+        .groupBy("_hash")
+        .agg(F.sum("_rows").alias("_rows"))
+        .where(F.col("_rows") > 1)
+        .select("_hash")
+    )

@@ -6,33 +6,46 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.clock import month_name, month_start
+from curbline.operators.copies import repeated_rows
 from curbline.operators.quantiles import for_sketching
 from curbline.rides.events import decode_messages
 from curbline.schemas import DROPOFF_TIME, PICKUP_TIME
 from curbline.trips.enrichment import attach_zone
 from curbline.trips.features import trip_duration
 
+_FILE_COUNTS = (
+    "row_count",
+    "repeated_rows",
+    "rows_with_null",
+    "other_month_rows",
+    "bad_duration_rows",
+)
 _MEASURES = ("fare_amount", "tip_amount", "total_amount", "trip_distance", "trip_duration")
 
 
 def profile_files(raw_trips: DataFrame) -> DataFrame:
     """Per monthly file: its rows, repeats, nulls, stray dates and impossible durations."""
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
-
     has_null = F.greatest(*[F.col(name).isNull() for name in raw_trips.columns])
-    is_stray = month_name(month_start(PICKUP_TIME)) != F.col("source_month")
-    distinct_rows = raw_trips.groupBy(*raw_trips.columns).agg(F.count("*").alias("copies"))
-    return distinct_rows.groupBy("source_month").agg(
-        F.sum("copies").alias("row_count"),
-        F.sum(F.col("copies") - 1).alias("repeated_rows"),
-        rows_where(has_null).alias("rows_with_null"),
-        rows_where(is_stray).alias("other_month_rows"),
-        rows_where(F.col(DROPOFF_TIME) <= F.col(PICKUP_TIME)).alias("bad_duration_rows"),
+    is_stray = month_name("pickup_month") != F.col("source_month")
+    months = raw_trips.groupBy("source_month", month_start(PICKUP_TIME).alias("pickup_month")).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(has_null).alias("rows_with_null"),
+        F.count_if(F.col(DROPOFF_TIME) <= F.col(PICKUP_TIME)).alias("bad_duration_rows"),
         F.min(PICKUP_TIME).alias("first_pickup"),
         F.max(PICKUP_TIME).alias("last_pickup"),
     )
+    months = months.withColumn("other_month_rows", F.when(is_stray, F.col("row_count")))
+    surplus = (F.col("copies") - 1).alias("repeated_rows")
+    repeats = repeated_rows(raw_trips, "copies").select("source_month", surplus)
+    return (
+        months.unionByName(repeats, allowMissingColumns=True)
+        .groupBy("source_month")
+        .agg(
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _FILE_COUNTS],
+            F.min("first_pickup").alias("first_pickup"),
+            F.max("last_pickup").alias("last_pickup"),
+        )
+    )
 
 
 def tail_cutoffs(

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbline.operators import quantiles
-from curbline.operators.copies import number_copies
+from curbline.operators.copies import number_copies, repeated_rows
 from curbline.operators.joins import broadcast_if_small
 from curbline.operators.ordering import sort_and_rank
 from curbline.operators.ranking import top_per_group
@@ -102,6 +102,15 @@ def test_copies_of_one_hot_row_are_unfolded_by_several_tasks(spark):
     assert max(count for _, count in per_task.collect()) < 5_000
 
 
+def test_repeats_are_found_across_tasks_and_not_taken_from_equal_hashes(spark):
+    once = spark.range(300, numPartitions=3).select(F.col("id").alias("a"), F.col("id").alias("b"))
+    # A hash skips nulls, so these rows all have the same one.
+    colliding = small_table(spark, [(7, None), (None, 7), (None, 7)], "a long, b long")
+    rows = once.union(once.where("a % 100 = 0")).union(colliding)
+    found = rows_of(repeated_rows(rows, "copies", hashes_per_task=40))
+    assert Counter(found) == Counter([(0, 0, 2), (100, 100, 2), (200, 200, 2), (None, 7, 2)])
+
+
 def test_top_per_group_keeps_small_groups_whole(spark):
     rows = small_table(spark, [("a", 3), ("a", 1), ("a", 2), (None, 9)], "key string, x int")
     top = top_per_group(rows, ["key"], [F.desc("x")], 2)

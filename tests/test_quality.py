@@ -1,10 +1,10 @@
 from pyspark.sql import functions as F
 
-from curbline.quality import feed, voids
+from curbline.quality import feed, profiles, voids
 from curbline.schemas import MESSAGE, TAXI_TRIP
 from curbline.sources.dataset import Dataset
 from tests.comparing import rows_of
-from tests.samples import frame, instant, message, trip
+from tests.samples import frame, instant, message, trip, wall
 
 
 def void(record, **changes):
@@ -12,6 +12,16 @@ def void(record, **changes):
     return record | {name: -record[name] for name in amounts if record[name] is not None} | changes
 
 
+def test_profile_takes_both_zeros_and_all_nans_and_nulls_as_equal(spark):
+    tips = (0.0, -0.0, float("nan"), -float("nan"), None, None, 1.0)
+    records = [*[trip(tip_amount=tip) for tip in tips], trip(source_month="2024-06")]
+    pickup = wall("2024-05-06 10:00")
+    assert rows_of(profiles.profile_files(frame(spark, records, TAXI_TRIP))) == [
+        ("2024-05", 7, 3, 2, 0, 0, pickup, pickup),
+        ("2024-06", 1, 0, 0, 1, 0, pickup, pickup),
+    ]
+
+
 def test_each_void_cancels_one_equal_trip_from_any_file(spark):
     thrice, untipped, unknown_tip = trip(), trip(tip_amount=0.0), trip(tip_amount=None)
     records = [

@@ -10,11 +10,14 @@ from curbline.models import splits
 from curbline.operators.ordering import sort_and_rank
 from curbline.operators.ranking import first_per_group
 from curbline.quality import queries as quality
+from curbline.quality.profiles import profile_files
 from curbline.reports import queries as reports
 from curbline.rides import queries as rides
 from curbline.rides.events import decode_messages
 from curbline.rides.windows import placed_events
+from curbline.schemas import TAXI_TRIP
 from curbline.sources.dataset import Dataset
+from tests.samples import frame, trip
 
 
 @pytest.fixture
@@ -56,6 +59,15 @@ def test_hot_group_is_cut_down_before_the_shuffle(spark, plan_of):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(first_per_group(rows, ["key"], ["id"])))
 
 
+def test_profile_groups_only_repeated_trips_by_all_their_columns(spark, plan_of):
+    trips = [trip(trip_distance=float(miles)) for miles in (*range(500), 7, 7)]
+    profile = profile_files(frame(spark, trips, TAXI_TRIP))
+    (month,) = profile.collect()
+    assert (month.row_count, month.repeated_rows) == (502, 2)
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_of(profile))
+    assert max(map(float, shuffled)) < 10
+
+
 def test_comparing_the_zones_of_a_window_takes_no_further_shuffle(spark, small_dir, plan_of):
     counts = plan_of(rides.ride_window_counts(spark, small_dir))
     winners = plan_of(rides.ride_busiest_per_window(spark, small_dir))
