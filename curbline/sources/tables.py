@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from curbline.session import scoped_setting, work_folder
+from curbline.session import scoped_setting, scoped_settings, work_folder
 from curbline.sources import files
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _ADAPT_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-_BYTES_PER_WRITER = 64 * 1024 * 1024
+_COMPRESS_CACHE = "spark.sql.inMemoryColumnarStorage.compressed"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+# The least that rebalancing gives a task of its own, and that is worth a file of its own.
+_BYTES_PER_WRITER = 1024 * 1024
 
 
 def read_tree(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
@@ -78,10 +81,16 @@ def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors during a ``with`` block; lost ones are computed again."""
+def cached(rows: DataFrame, compress: bool = True) -> Iterator[DataFrame]:
+    """Keep rows on the executors during a ``with`` block; lost ones are computed again.
+
+    It does not pay to ``compress`` rows that consist mostly of unique values.
+    """
     # Without this, every use of a small result would start a task per shuffle partition.
-    with scoped_setting(rows.sparkSession, _ADAPT_CACHED_PARTITIONS, "true"):
+    settings = {_ADAPT_CACHED_PARTITIONS: "true"}
+    if not compress:
+        settings[_COMPRESS_CACHE] = "false"
+    with scoped_settings(rows.sparkSession, settings):
         rows.persist()
     try:
         yield rows
@@ -177,19 +186,25 @@ class PartitionedTable:
                 no_rows = small_table(self.spark, [], self.schema).drop(*self.partition_by)
                 write_table(no_rows, folder)
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
+    def rewrite(
+        self, rows: DataFrame, partitions: Collection[str], arrange_first: bool = False
+    ) -> None:
         """Replace some partitions by rows that may come from those very partitions.
 
         Replacing is not atomic. The new content is saved first, and then the partitions' names, so
-        that ``recover`` can finish a replacement that was cut short without losing a row.
+        that ``recover`` can finish a replacement that was cut short without losing a row. With
+        ``arrange_first`` it is saved already arranged, which spreads both writes evenly over the
+        tasks. That pays for rows that come straight from a scan of unequal partitions.
         """
         if partitions:
+            if arrange_first:
+                rows = self.sized_for(rows, partitions)._arranged(rows)
             write_table(rows.select(*self.schema.names), f"{self.path}/_pending/rows")
             note = json.dumps(sorted(partitions))
             files.write_note(self.spark, f"{self.path}/_pending/partitions", note)
-            self.recover()
+            self.recover(is_arranged=arrange_first)
 
-    def recover(self) -> None:
+    def recover(self, is_arranged: bool = False) -> None:
         """Finish a ``rewrite`` that was cut short. A writer calls this before it reads."""
         note = f"{self.path}/_pending/partitions"
         listing = files.read_note(self.spark, note) or ""
@@ -197,7 +212,9 @@ class PartitionedTable:
         if listing.endswith("]"):
             rows = read_table(self.spark, f"{self.path}/_pending/rows", self.schema)
             partitions = json.loads(listing)
-            self.sized_for(rows, partitions).replace(rows, outdated=partitions)
+            as_saved = dataclasses.replace(self, arrange=lambda saved: saved)
+            writer = as_saved if is_arranged else self.sized_for(rows, partitions)
+            writer.replace(rows, outdated=partitions)
             files.write_note(self.spark, note, "")
 
     def compact(self, partitions: Collection[str]) -> None:
@@ -210,9 +227,15 @@ class PartitionedTable:
         """The table, set up to write about so many stored or cached rows to these partitions.
 
         Rebalancing goes by bytes, and would leave one task to open all the files of a small write.
+        Without adaptive execution, as in the batches of a stream with state, Spark skips it, and
+        every task opens a file in every partition. A write that is too small for either is cut
+        into ranges instead, at the cost of one more pass to sample its rows.
         """
-        tasks = min(len(partitions), self.spark.sparkContext.defaultParallelism)
-        if estimated_bytes(rows) >= tasks * _BYTES_PER_WRITER:
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = min(len(partitions), cores)
+        is_adaptive = rows.sparkSession.conf.get(_ADAPTIVE).lower() == "true"
+        writers = tasks if is_adaptive else cores * len(partitions)
+        if estimated_bytes(rows) >= writers * _BYTES_PER_WRITER:
             return self
         order = (*self.partition_by, self.schema.names[0])
         return dataclasses.replace(self, arrange=lambda new: new.repartitionByRange(tasks, *order))

@@ -122,7 +122,8 @@ class EventTable:
         if not is_tracked:
             period = period_number("broker_time", self.layout.period_seconds)
             events = _latest(events).withColumn("arrival_period", period)
-        with cached(events.withColumn("message_key", partition_token(F.col("msg_key")))) as arrived:
+        events = events.withColumn("message_key", partition_token(F.col("msg_key")))
+        with cached(events, compress=False) as arrived:
             gaining = table.partitions_of(arrived)
             stored = self._around(arrived, gaining) if is_tracked else table.read()
             needed = stored.drop("msg_key", *(() if on_changes else _CONTENT))
@@ -131,9 +132,7 @@ class EventTable:
                 if on_changes:
                     on_changes(describe_changes(arrived, known))
                 winners = _pair(arrived, known).where(_supersedes())
-                replaced = winners.where(F.col("stored").isNotNull()).select("stored.*")
-                if losing := table.partitions_of(replaced):
-                    table.rewrite(table.read_only(losing).join(replaced, "uuid", "anti"), losing)
+                self._remove(winners.where(F.col("stored").isNotNull()).select("stored.*"))
                 appender.append(winners.select("arrived.*"))
         if self.name:
             table.announce(self.name, gaining)
@@ -156,6 +155,16 @@ class EventTable:
         moved = arrived.where("key_changed").select("arrival_period").distinct().collect()
         return self._table.read_only(partitions | {f"arrival_period={n}" for (n,) in moved})
 
+    def _remove(self, stored: DataFrame) -> None:
+        """Rewrite the partitions of some stored rows without them."""
+        table = self._table
+        # Once cached, their size is known, and a few of them go without a shuffle of all the rest.
+        with cached(stored.select("uuid", *table.partition_by)) as replaced:
+            if losing := table.partitions_of(replaced):
+                uuids = broadcast_if_small(replaced.select("uuid"))
+                survivors = table.read_only(losing).join(uuids, "uuid", "anti")
+                table.rewrite(survivors, losing, arrange_first=True)
+
 
 def track_winners(events: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Each uuid's winning message, its first ``arrival_period``, and whether its ``key_changed``.
@@ -252,7 +261,7 @@ def _start_merging(
     table.open()
     if not files.exists(table.spark, sink.checkpoint) and not table.read().isEmpty():
         raise ValueError(f"{table.path} holds events, but {sink.checkpoint} is not there.")
-    with sink.state_settings(table.spark, "rocksdb"):
+    with sink.state_settings(table.spark, "rocksdb", is_large=True):
         return sink.for_each_batch(track_winners(events, table.layout), merge, "update")
 
 

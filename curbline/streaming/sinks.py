@@ -27,12 +27,13 @@ UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 
 _STATE_CLASSES = "org.apache.spark.sql.execution.streaming.state"
 _STATE = "spark.sql.streaming.stateStore"
+_LOG_STATE_CHANGES = f"{_STATE}.rocksdb.changelogCheckpointing.enabled"
 # Where a stream keeps its state: in the executors' memory, or on their disks.
 STATE_STORES = {
     "heap": {f"{_STATE}.providerClass": f"{_STATE_CLASSES}.HDFSBackedStateStoreProvider"},
     "rocksdb": {
         f"{_STATE}.providerClass": f"{_STATE_CLASSES}.RocksDBStateStoreProvider",
-        f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+        _LOG_STATE_CHANGES: "true",
     },
 }
 
@@ -218,16 +219,24 @@ class Sink:
         spark, schema = example.sparkSession, example.schema
         return LiveTable(query, lambda: read_table(spark, self.table, schema))
 
-    def state_settings(self, spark: SparkSession, store: str = "heap") -> AbstractContextManager:
+    def state_settings(
+        self, spark: SparkSession, store: str = "heap", is_large: bool = False
+    ) -> AbstractContextManager:
         """Set up the state of a stream that starts within the block, by default in ``store``.
 
         Every state partition writes files in every batch, and adaptive execution cannot merge
         them. So by default there are no more of them than cores.
+
+        RocksDB saves a log of changes, which Spark folds into files only while a stream keeps
+        running. One that stops when it has caught up would replay that log row by row at every
+        start, so if its state ``is_large`` it saves RocksDB's new files with each batch instead.
         """
         key = "spark.sql.shuffle.partitions"
         cores = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
         partitions = self.state_partitions or min(int(spark.conf.get(key)), cores)
         settings = STATE_STORES[self.state_store or store] | {key: str(partitions)}
+        if is_large and self.trigger == UNTIL_CAUGHT_UP:
+            settings[_LOG_STATE_CHANGES] = "false"
         return scoped_settings(spark, settings)
 
     def _deliveries_before(self, spark: SparkSession, batch_id: int) -> int:

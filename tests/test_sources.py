@@ -130,6 +130,26 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, tmp_path):
     assert rows_of(table.read()) == [(3, "007"), (4, "a")]
 
 
+def test_rewrite_arranges_its_rows_before_it_saves_them(spark, tmp_path):
+    schema = StructType.fromDDL("x long, part long")
+    table = PartitionedTable(spark, str(tmp_path), schema, ["part"])
+    in_one_task = spark.range(400, numPartitions=1).selectExpr("id AS x", "id % 4 AS part")
+    table.rewrite(in_one_task, table.partitions_of(in_one_task), arrange_first=True)
+    saved = [pq.read_metadata(path).num_rows for path in tmp_path.glob("_pending/rows/part-*")]
+    assert sum(saved) == 400 and max(saved) < 200
+    assert rows_of(table.read()) == rows_of(in_one_task)
+
+
+def test_write_without_adaptive_execution_is_not_scattered_over_small_files(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), StructType.fromDDL("x long, p long"), ["p"])
+    rows = spark.range(4000, numPartitions=4).selectExpr("id AS x", "id % 100 AS p")
+    large_batch = spark.range(40_000_000)
+    with scoped_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        table.sized_for(large_batch, table.partitions_of(rows)).append(rows)
+    assert len(list(tmp_path.glob("p=*/part-*"))) < 110
+    assert table.read().count() == 4000
+
+
 def test_append_ignores_what_a_killed_write_left_behind(spark, tmp_path):
     schema = StructType.fromDDL("x int, part string")
     orphan = tmp_path / "_temporary/0/task_202410010000_0001_m_000000/part=a/part-00000.parquet"

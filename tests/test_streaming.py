@@ -356,6 +356,32 @@ def test_rewrite_reads_only_the_partitions_that_lose_a_row(spark, tmp_path):
     assert rows_of(table.read(), "uuid", "location_id") == [("a", 2), ("b", 5)]
 
 
+def test_few_superseded_rows_go_without_a_shuffle_join(spark, tmp_path, monkeypatch, capsys):
+    table = EventTable(spark, str(tmp_path))
+    table.merge(decoded(spark, message(1, "a"), message(2, "b")))
+    monkeypatch.setattr(PartitionedTable, "rewrite", lambda _, rows, *__, **___: rows.explain())
+    with scoped_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        table.merge(decoded(spark, message(3, "a", zone=2)))
+    (join,) = [line for line in capsys.readouterr().out.splitlines() if "LeftAnti" in line]
+    assert "BroadcastHashJoin" in join
+
+
+def test_catching_up_leaves_no_state_log_to_replay_and_can_follow_a_live_run(feed, sink):
+    def saved(pattern):
+        return {path.name for path in Path(sink.checkpoint).glob(f"state/0/*/{pattern}")}
+
+    live_sink = Sink(sink.folder, every("200 milliseconds"))
+    live = event_table.keep_event_table(feed.deliver(message(1, "a"), message(2, "b")), live_sink)
+    try:
+        live.query.processAllAvailable()
+    finally:
+        live.query.stop()
+    table = event_table.keep_event_table(feed.deliver(message(3, "a", zone=2)), sink).result()
+
+    assert rows_of(table, "uuid", "location_id") == [("a", 2), ("b", 1)]
+    assert (saved("*.changelog"), saved("2.zip")) == ({"1.changelog"}, {"2.zip"})
+
+
 def test_merge_survives_losing_its_cached_rows(spark, tmp_path):
     table = EventTable(spark, str(tmp_path))
     table.merge(decoded(spark, message(1, "a"), message(2, "b", sent="09:00")))
