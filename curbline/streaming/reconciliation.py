live_count_reconciliation: count the log per minute once and reuse it

Symptom: Reconciling read and decoded the whole message log twice, then read its own report back to verify it.
Evidence: On 1.2 million messages, two stages each parsed all 1,188,222 messages, one of them only to find four delivery clocks, and the copies of the minutes into their windows shuffled 59 MB.
Fix: Clocks and windows now come from one set of per-minute counts, gathered by zone and hour before they are copied; unexplained differences are counted during the write.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1274 -> 1232 s, shuffle 2.34 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 3.32 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5316 -> 4580 s, shuffle 10.05 -> 9.28 GB, spill 11.76 -> 11.77 GB, read 20.46 -> 13.80 GB, longest task 109 -> 103 s, peak JVM execution memory of a task 2685 -> 2685 MB; with hot keys, at 1 GB of input CPU 1481 -> 888 s, shuffle 2.34 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 3.32 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -1,13 +1,13 @@
 """Explaining why the window counts that were published live differ from the event table."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from curbline.functions.clock import MINUTE, period_start
+from curbline.functions.clock import HOUR, MINUTE, period_start
 from curbline.operators.joins import broadcast_if_small
 from curbline.quality.rules import ReconciliationError
 from curbline.rides.windows import placed_events, sliding_window, window_bounds
-from curbline.sources.tables import materialize
+from curbline.sources.tables import cached, materialize
 from curbline.streaming.windows import ALLOWED_LATENESS
 from curbline.trips.enrichment import attach_zone
 
@@ -29,42 +29,38 @@ def reconcile_counts(
     has all decoded messages, each with the rising number of the ``delivery`` that brought it.
     Raises unless the three causes explain every difference between the two tables.
     """
-    events = placed_events(delivered)
-    earlier = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
-    closes_until = F.max("event_time") - F.expr(f"INTERVAL {lateness}")
-    clocks = materialize(
-        events.groupBy("delivery")
-        .agg(closes_until.alias("closes_until"))
-        .withColumn("closed_until", F.max("closes_until").over(earlier)),
-        "delivery-clocks",
-    )
+    has_uuid = F.col("uuid").isNotNull().alias("has_uuid")
     winners = settled.select(_position(), F.lit(True).alias("won"))
-    messages = (
-        events.select("*", _position())
-        .join(winners, "position", "left")
-        .join(broadcast_if_small(clocks), "delivery")
-    )
-    causes = _per_window(
-        messages,
-        ["closed_until"],
+    messages = placed_events(delivered).select("*", has_uuid, _position())
+    causes = _per_minute(
+        messages.join(winners, "position", "left"),
+        ["delivery"],
+        newest_time=F.max("event_time"),
         messages=F.count("*"),
-        no_uuid_messages=F.count_if(F.col("uuid").isNull()),
-        superseded_messages=F.count("uuid") - F.count("won"),
-    )
-    is_late = F.col("window_end") <= F.col("closed_until")
-    stored = _per_window(placed_events(settled), [], settled_count=F.count("*"))
-    groups = (
-        causes.withColumn("late_messages", F.when(is_late, F.col("messages")))
-        .unionByName(stored, allowMissingColumns=True)
-        .unionByName(published.withColumnRenamed("event_count", "live_count"), True)
-        .groupBy(*_GROUP)
-        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS])
-        .where(F.col("window_end") <= clocks.agg(F.max("closes_until")).scalar())
+        no_uuid_messages=F.count_if(~F.col("has_uuid")),
+        superseded_messages=F.count_if("has_uuid") - F.count("won"),
     )
+    stored = _per_minute(placed_events(settled), [], settled_count=F.count("*"))
     live, final, late, unidentified, superseded = map(F.col, _COUNTS)
-    notable = attach_zone(groups, zones).where((F.greatest(*_CAUSES) > 0) | (live != final))
-    report = materialize(notable.drop("window_end", "location"), "reconciliation")
-    if unexplained := report.where(final != live + late - unidentified - superseded).count():
+    is_late = F.col("window_end") <= F.col("closed_until")
+    is_unexplained = final != live + late - unidentified - superseded
+    check, failures = Observation(), F.count_if(is_unexplained).alias("unexplained")
+    # The minutes serve both the clocks and the windows, so the log is decoded once.
+    with cached(causes):
+        clocks = materialize(_delivery_clocks(causes, lateness), "delivery-clocks")
+        minutes = causes.join(broadcast_if_small(clocks), "delivery")
+        groups = (
+            _per_window(minutes.unionByName(stored, allowMissingColumns=True))
+            .withColumn("late_messages", F.when(is_late, F.col("messages")))
+            .unionByName(published.withColumnRenamed("event_count", "live_count"), True)
+            .groupBy(*_GROUP)
+            .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS])
+            .where(F.col("window_end") <= clocks.agg(F.max("closes_until")).scalar())
+        )
+        notable = attach_zone(groups, zones).where((F.greatest(*_CAUSES) > 0) | (live != final))
+        checked = notable.drop("window_end", "location").observe(check, failures)
+        report = materialize(checked, "reconciliation")
+    if unexplained := check.get["unexplained"]:
         raise ReconciliationError(f"{unexplained} window counts differ for no known reason.")
     return report
 
@@ -74,12 +70,31 @@ def _position() -> Column:
     return F.struct("msg_partition", "msg_offset").alias("position")
 
 
-def _per_window(events: DataFrame, keys: list[str], **counts: Column) -> DataFrame:
-    """Counts per minute, zone and type, repeated for each window that holds the minute."""
+def _delivery_clocks(minutes: DataFrame, lateness: str) -> DataFrame:
+    """Up to when each delivery closes windows, and up to when earlier ones had closed them."""
+    earlier = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
+    closes_until = F.max("newest_time") - F.expr(f"INTERVAL {lateness}")
+    return (
+        minutes.groupBy("delivery")
+        .agg(closes_until.alias("closes_until"))
+        .withColumn("closed_until", F.max("closes_until").over(earlier))
+    )
+
+
+def _per_minute(events: DataFrame, keys: list[str], **totals: Column) -> DataFrame:
+    """Totals per minute, zone and type, with the minute's start as ``event_time``."""
     minute = period_start("event_time", MINUTE).alias("event_time")
+    groups = events.groupBy(minute, "location_id", "event_type", *keys)
+    return groups.agg(*[total.alias(name) for name, total in totals.items()])
+
+
+def _per_window(minutes: DataFrame) -> DataFrame:
+    """Each minute's totals, repeated for each window that holds the minute.
+
+    A zone's hour is gathered in one task first, so that the copies are added up before a shuffle.
+    """
     return (
-        events.groupBy(minute, "location_id", "event_type", *keys)
-        .agg(*[count.alias(name) for name, count in counts.items()])
+        minutes.repartition("location_id", period_start("event_time", HOUR))
         .withColumn("window", sliding_window())
-        .select(*window_bounds(), "location_id", "event_type", *keys, *counts)
+        .select(*window_bounds(), *minutes.columns)
     )

@@ -253,6 +253,48 @@ def test_unexplained_difference_from_the_live_counts_is_an_error(spark, feed, zo
         reconcile_counts(published.limit(0), log.where("msg_offset IN (2, 4, 5)"), log, zones)
 
 
+def first_window(spark, event_count):
+    """Published counts that hold only the pickups of zone 1 from 07:56 to 08:01."""
+    bounds = "window_start timestamp, window_end timestamp"
+    schema = f"{bounds}, location_id int, event_type string, event_count long"
+    row = (instant("07:56"), instant("08:01"), 1, "pickup", event_count)
+    return small_table(spark, [row], schema)
+
+
+def test_reconciliation_reads_each_message_once(spark, feed, zones):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def delivery_of(_):
+        reads.add(1)
+        return 1
+
+    sent = [message(1, "a"), message(2, "a"), message(3, "b", "08:06")]
+    feed.deliver(*sent)
+    log = decode_messages(feed.topic.read())
+    # Being nondeterministic, the function is not copied into filters.
+    log = log.withColumn("delivery", delivery_of.asNondeterministic()("msg_offset"))
+    report = reconcile_counts(first_window(spark, 2), decoded(spark, *sent[1:]), log, zones)
+    assert rows_of(report) == [(instant("07:56"), 1, "pickup", 2, 1, 0, 0, 1)]
+    assert reads.value == len(sent)
+
+
+def test_reconciliation_of_odd_repeated_and_no_messages(spark, zones):
+    def reconcile(live_count, winners, sent):
+        log = decoded(spark, *sent).withColumn("delivery", F.lit(1))
+        published, settled = first_window(spark, live_count), decoded(spark, *winners)
+        return rows_of(reconcile_counts(published, settled, log, zones))
+
+    # An unlisted zone moves time forward, but a message without a zone or a type does not.
+    winners = [message(1, ""), message(2, "b", "08:06:59", zone=999)]
+    winners += [message(3, "c", "09:00", zone=None), message(4, "d", "09:00", kind=None)]
+    sent = [*winners, message(5, None), message(6, "c"), samples.raw_message(7, None)]
+    assert reconcile(3, winners, sent) == [(instant("07:56"), 1, "pickup", 3, 1, 0, 1, 1)]
+    with pytest.raises(ReconciliationError, match="1 window counts"):
+        reconcile(4, winners, [*sent, winners[0]])
+    assert reconcile(3, [], []) == []
+
+
 @pytest.mark.parametrize("periods", [3, 30])
 def test_merge_reads_and_rewrites_the_same_rows_in_a_table_of_any_length(spark, tmp_path, periods):
     def tracked(*messages):
