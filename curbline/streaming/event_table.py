@@ -124,8 +124,10 @@ class EventTable:
             events = _latest(events).withColumn("arrival_period", period)
         events = events.withColumn("message_key", partition_token(F.col("msg_key")))
         with cached(events, compress=False) as arrived:
-            gaining = table.partitions_of(arrived)
-            stored = self._around(arrived, gaining) if is_tracked else table.read()
+            if is_tracked:
+                gaining, stored = self._around(arrived)
+            else:
+                gaining, stored = table.partitions_of(arrived), table.read()
             needed = stored.drop("msg_key", *(() if on_changes else _CONTENT))
             appender = table.sized_for(arrived, gaining)
             with _look_up(needed, arrived.select("uuid")) as known:
@@ -150,10 +152,17 @@ class EventTable:
         levels = _PARTITIONS.names if self.layout.by_key else _PARTITIONS.names[:1]
         return PartitionedTable(self.spark, self.path, schema, levels)
 
-    def _around(self, arrived: DataFrame, partitions: set[str]) -> DataFrame:
-        """The stored rows of these partitions, and of each period in which a uuid changed key."""
-        moved = arrived.where("key_changed").select("arrival_period").distinct().collect()
-        return self._table.read_only(partitions | {f"arrival_period={n}" for (n,) in moved})
+    def _around(self, arrived: DataFrame) -> tuple[set[str], DataFrame]:
+        """The partitions that tracked rows belong in, and the stored rows that they can replace.
+
+        Those lie in the same partitions or, if a uuid changed key, anywhere in its period.
+        """
+        table = self._table
+        places = arrived.groupBy(*table.partition_by).agg(F.bool_or("key_changed").alias("moved"))
+        found = places.select(table.partition_name(), "arrival_period", "moved").collect()
+        partitions = {name for name, _, _ in found}
+        periods = {f"arrival_period={period}" for _, period, moved in found if moved}
+        return partitions, table.read_only(partitions | periods)
 
     def _remove(self, stored: DataFrame) -> None:
         """Rewrite the partitions of some stored rows without them."""
@@ -274,12 +283,13 @@ def _latest(events: DataFrame) -> DataFrame:
 def _look_up(stored: DataFrame, uuids: DataFrame) -> AbstractContextManager[DataFrame]:
     """A copy of the stored rows of some uuids, which stays readable while the table is rewritten.
 
-    A small batch finds them in one scan, without shuffling the table.
+    A small batch finds them in one scan, without shuffling the table. The copy is read several
+    times, so its files follow its own size and not the number of tasks that scanned the table.
     """
-    if stored.isEmpty():
+    if not stored.inputFiles():
         return nullcontext(small_table(stored.sparkSession, [], stored.schema))
     found = stored.join(broadcast_if_small(uuids), "uuid", "left_semi")
-    return temporary_table(found, "known-events")
+    return temporary_table(found.hint("rebalance"), "known-events")
 
 
 def _pair(arrived: DataFrame, stored: DataFrame) -> DataFrame:

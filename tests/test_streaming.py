@@ -5,6 +5,7 @@ import time
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow.csv
 import pytest
@@ -112,6 +113,21 @@ def spoilt(paths):
         path.write_bytes(content)
 
 
+def stages_run_by(spark, action):
+    """Spark's account of the stages that an action completes."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, java_context = context.statusTracker(), context._jsc.sc()
+    java_context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(java_context.statusStore().lastStageAttempt, {n for j in jobs for n in j.stageIds})
+    return [stage for stage in stages if stage.numCompleteTasks()]
+
+
 ORDER_FREE_JOBS = {
     "decoded": (lambda e, _, s: landing.land_events(e, s), sql.STREAM_DECODE_EVENTS),
     "rejected": (rejected_only, sql.STREAM_MESSAGE_QUARANTINE),
@@ -398,6 +414,39 @@ def test_rewrite_reads_only_the_partitions_that_lose_a_row(spark, tmp_path):
     assert rows_of(table.read(), "uuid", "location_id") == [("a", 2), ("b", 5)]
 
 
+def test_lookup_reads_each_stored_row_once_and_keeps_few_rows_in_one_file(spark, tmp_path):
+    table = EventTable(spark, str(tmp_path))
+    table.merge(decoded(spark, *[message(n, n, zone=n % 8) for n in range(40)]))
+    uuids = small_table(spark, [(str(n),) for n in range(8)], "uuid string")
+
+    def look_up():
+        with event_table._look_up(table.read(), uuids) as known:
+            copies.extend(known.inputFiles())
+
+    copies = []
+    assert sum(stage.inputRecords() for stage in stages_run_by(spark, look_up)) == 40
+    assert len(copies) == 1
+
+
+def test_change_feed_of_null_keys_repeated_messages_and_emptied_partitions(spark, feed, sink):
+    table = EventTable(spark, f"{sink.folder}/events")
+    deliveries = [
+        [*[message(1, "", zone=None)] * 2, message(2, None)],
+        [message(3, "", zone=2), message(4, "b", zone=2)],
+        [message(5, None)],
+        [message(6, "", zone=None)],
+    ]
+    for delivery in deliveries:
+        changes = event_table.keep_change_feed(feed.deliver(*delivery), table, sink).result()
+    assert rows_of(changes, "delivery", "uuid", "change_type", "previous_offset") == [
+        (1, "", "insert", None),
+        (2, "", "update", 1),
+        (2, "b", "insert", None),
+        (4, "", "update", 3),
+    ]
+    assert rows_of(table.read(), "uuid", "location_id") == [("", None), ("b", 2)]
+
+
 def test_few_superseded_rows_go_without_a_shuffle_join(spark, tmp_path, monkeypatch, capsys):
     table = EventTable(spark, str(tmp_path))
     table.merge(decoded(spark, message(1, "a"), message(2, "b")))
