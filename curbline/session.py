ride_stream_consumer: take the log's length from its Parquet footers

Symptom: Besides its three outputs, the consumer went over the message log a fourth time, only to report the backlog.
Evidence: On 1.2 million messages, that count made up 1,188,222 of the 5,892,986 rows read, though only 0.1 CPU seconds.
Fix: A folder topic pushes the count down to the file footers, in a copy of the session so that running streams keep their settings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 905 -> 868 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.45 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 3604 -> 3401 s, shuffle 3.52 -> 3.52 GB, spill 11.75 -> 11.69 GB, read 13.62 -> 8.74 GB, longest task 115 -> 107 s, peak JVM execution memory of a task 2685 -> 2685 MB; with hot keys, at 1 GB of input CPU 832 -> 785 s, shuffle 1.09 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.45 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -79,6 +79,11 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
         yield
 
 
+def copy_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session, for settings that must not reach the jobs of other threads."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -7,6 +7,7 @@ import json
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import SourceProgress
 
 from curbline.schemas import MESSAGE
+from curbline.session import copy_session
 from curbline.sources import files
 from curbline.sources.tables import read_tree, stream_tree, temporary_table
 
 # From a reader's progress and the number of messages it has had, the number still waiting for it.
 BacklogMeter = Callable[[SourceProgress, int], int]
 
+# Only Spark's newer Parquet source answers a count from the files' footers.
+_COUNT_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 class Topic(Protocol):
     """An ordered log of keyed messages."""
@@ -78,11 +86,15 @@ class FolderTopic:
         # A file never changes once it is in the log, so only new ones are opened.
         if new_files := set(self.read().inputFiles()) - self._counted_files:
             paths = map(files.literal_path, new_files)
-            self._length += self.spark.read.schema(MESSAGE).parquet(*paths).count()
+            self._length += self._counting_session.read.schema(MESSAGE).parquet(*paths).count()
             self._counted_files |= new_files
         length = self._length
         return lambda _, consumed: max(length - consumed, 0)
 
+    @cached_property
+    def _counting_session(self) -> SparkSession:
+        return copy_session(self.spark, _COUNT_FROM_FOOTERS)
+
     def _next_offset(self) -> int:
         if not files.exists(self.spark, self.path):
             return 0

@@ -589,6 +589,18 @@ def test_consumer_resumes_and_records_its_health(spark, feed, zones, tmp_path, c
         check_replay(topic.read(), tables)
 
 
+def test_backlog_counts_odd_and_repeated_messages_without_reading_them(spark, feed):
+    feed.deliver()
+    settings = spark.conf.getAll
+    assert feed.topic.backlog_meter()(None, 0) == 0
+    feed.deliver(*[message(1, "a"), samples.raw_message(2, None, key=None)] * 50)
+    stages = stages_run_by(spark, feed.topic.backlog_meter)
+    assert feed.topic.backlog_meter()(None, 1) == 99
+    # A footer's count comes as one row.
+    assert sum(stage.inputRecords() for stage in stages) == 1
+    assert spark.conf.getAll == settings
+
+
 def test_failure_of_one_output_stops_the_consumer(spark, feed, zones, tmp_path, monkeypatch):
     def fail(*_, **__):
         raise ValueError("broken output")
